@@ -20,6 +20,11 @@ def instant(moment: datetime) -> Column:
     return F.lit(moment if moment.tzinfo else moment.replace(tzinfo=UTC))
 
 
+def parse_instant(text: Column) -> Column:
+    """A time in ISO form, taken as UTC unless it names an offset; null if it is unreadable."""
+    return F.from_csv(text, F.lit("moment timestamp"), {"timeZone": "UTC"})["moment"]
+
+
 def _date_part(text: Column, index: int) -> Column:
     return F.get(F.split(F.translate(text, "-", "/"), "/"), index)
 

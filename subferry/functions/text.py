@@ -1,6 +1,6 @@
 """General tests and normal forms of text."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -75,6 +75,6 @@ def labels_that_apply(conditions: Mapping[str, Column]) -> Column:
     return null_if_empty(F.concat_ws(",", *(F.when(holds, label) for label, holds in conditions.items())))
 
 
-def differing_fields(left: Column, right: Column, fields: tuple[str, ...]) -> Column:
+def differing_fields(left: Column, right: Column, fields: Iterable[str]) -> Column:
     """The names of the fields in which two structs differ, where null equals only null."""
     return labels_that_apply({field: ~left[field].eqNullSafe(right[field]) for field in fields})

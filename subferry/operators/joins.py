@@ -1,9 +1,12 @@
 """Joins from many rows to a table with few rows per key, where one key may hold most of the rows."""
 
 import re
+from collections import Counter
 from collections.abc import Sequence
+from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -28,62 +31,57 @@ def fits_broadcast(table: DataFrame) -> bool:
         return False
     texts = (or_zero(F.octet_length(field.name)) for field in table.schema if field.dataType == StringType())
     row_bytes = sum(texts, F.lit(_BYTES_PER_FIELD * len(table.columns)))
-    return table.agg(or_zero(F.sum(row_bytes))).first()[0] <= limit
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
-def _heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The hashes of the keys that fill more than one task's share, and how many ``_shares`` each fills.
+class SaltedJoin:
+    """Joins on ``keys`` that spread the rows of each heavy key, null included, over several tasks.
 
-    There cannot be more such keys than shares. They are fetched once, so that both sides of a join
-    and every retried task agree on them.
+    A key is heavy if it fills more than one task's share of ``like``: any frame with the key columns
+    whose rows are distributed like those to be joined, and that is cheap to scan. There cannot be
+    more such keys than shares. They are fetched once, so both sides and every retried task agree.
     """
-    heavy = (
-        balance_sample(rows.select(F.xxhash64(*keys).alias("_heavy_hash")))
-        .groupBy("_heavy_hash")
-        .agg(F.ceil(F.count("*") / SAMPLED_PER_SHARE).alias("_shares"))
-        .where(F.col("_shares") > 1)
-    )
-    return rows.sparkSession.createDataFrame(heavy.toArrow(), heavy.schema)
 
-
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str, how: str = "left") -> DataFrame:
-    """A left, inner, semi or anti join that spreads the rows of each heavy key, null included, over tasks.
-
-    ``row_id`` is a column of ``rows`` that varies within a key. Only the ``table`` rows of heavy keys
-    are copied, once per task that they go to.
-    """
-    heavy = F.broadcast(_heavy_keys(rows, keys))
-    shares = F.coalesce(F.col("_shares"), F.lit(1))
-
-    def with_salt(side: DataFrame, salt) -> DataFrame:
-        marked = side.join(heavy, F.xxhash64(*keys) == F.col("_heavy_hash"), "left")
+    def __init__(self, like: DataFrame, keys: Sequence[str]):
+        self._keys = list(keys)
+        sampled = Counter(key_hash for (key_hash,) in balance_sample(like.select(F.xxhash64(*keys))).collect())
+        heavy = [
+            {"_heavy_hash": key_hash, "_salts": ceil(2 * count / SAMPLED_PER_SHARE)}
+            for key_hash, count in sampled.items()
+            if count > SAMPLED_PER_SHARE
+        ]
+        self._heavy = like.sparkSession.createDataFrame(pa.Table.from_pylist(heavy)) if heavy else None
+
+    def join(self, rows: DataFrame, table: DataFrame, row_id: str, how: str = "left") -> DataFrame:
+        """A left, inner, semi or anti join. ``row_id`` is a column of ``rows`` that varies within a key.
+
+        Only the ``table`` rows of heavy keys are copied, once per salt.
+        """
+        if self._heavy is None:
+            return rows.join(table, self._keys, how)
+        salts = F.coalesce(F.col("_salts"), F.lit(1))
+        spread = self._with_salt(rows, F.pmod(F.xxhash64(row_id), salts))
+        copied = self._with_salt(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+        return spread.join(copied, [*self._keys, "_salt"], how).drop("_salt")
+
+    def _with_salt(self, side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(F.broadcast(self._heavy), F.xxhash64(*self._keys) == F.col("_heavy_hash"), "left")
         return marked.select(*side.columns, salt.alias("_salt"))
 
-    spread = with_salt(rows, F.pmod(F.xxhash64(row_id), shares))
-    copied = with_salt(table, F.explode(F.sequence(F.lit(0), shares - 1)))
-    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
-
 
 def lookup_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str, how: str = "left", small: bool | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    row_id: str,
+    how: str = "left",
+    like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join by broadcast if ``table`` is measured to be small enough, else by ``salted_join``.
+    """Join by broadcast if ``table`` is measured to be small enough, else as a ``SaltedJoin``.
 
-    Measuring evaluates ``table``, so materialize one that is costly. ``small`` passes on what
-    ``fits_broadcast`` already said of the table, or of one that it was reduced from.
+    Measuring evaluates ``table``, so materialize one that is costly. If ``rows`` are costly, pass the
+    table that they come from as ``like``.
     """
-    if fits_broadcast(table) if small is None else small:
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    return salted_join(rows, table, keys, row_id, how)
-
-
-def resolve_id(
-    rows: DataFrame, column: str, named_ids: DataFrame, output: str, default: int, small: bool | None = None
-) -> DataFrame:
-    """Add ``output``: the smallest ``id`` in ``named_ids`` whose ``name`` equals ``column``, else ``default``.
-
-    ``rows`` are identified by ``id``. Null matches nothing, and a repeated name repeats no row.
-    """
-    smallest = named_ids.groupBy(F.col("name").alias(column)).agg(F.min("id").alias(output))
-    joined = lookup_join(rows, smallest, [column], "id", small=fits_broadcast(named_ids) if small is None else small)
-    return joined.withColumn(output, F.coalesce(F.col(output), F.lit(default)))
+    return SaltedJoin(rows if like is None else like, keys).join(rows, table, row_id, how)

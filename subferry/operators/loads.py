@@ -12,7 +12,16 @@ from subferry.operators.picking import first_per_key
 
 def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` whose key is not in ``stored``. A key with a null in it equals nothing."""
-    return rows.join(stored.select(*keys).distinct(), list(keys), "left_anti")
+    return rows.join(stored.select(*keys), list(keys), "left_anti")
+
+
+def touched_by(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``stored`` rows whose key occurs in ``batch``.
+
+    An anti or outer join would shuffle a large stored table even for a small batch. Narrowed like
+    this first, it is only scanned whenever Spark finds the batch small enough to broadcast.
+    """
+    return stored.join(batch.select(*keys).distinct(), list(keys), "left_semi")
 
 
 def first_of_new_keys(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -25,16 +34,18 @@ def first_of_new_keys(batch: DataFrame, stored: DataFrame, keys: Sequence[str])
 
 
 def rows_to_insert(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """As ``first_of_new_keys``, plus every row with a null in its key, since such a key equals nothing."""
+    """As ``first_of_new_keys`` for a key that nothing enforces: it may repeat in ``stored``, or hold a null.
+
+    Every row with a null in its key is inserted, since such a key equals nothing.
+    """
     keyless = reduce(operator.or_, (F.col(key).isNull() for key in keys))
-    return first_of_new_keys(batch.where(~keyless), stored, keys).unionByName(
-        batch.where(keyless).withColumn("row_count", F.lit(1))
-    )
+    keyed = first_of_new_keys(batch.where(~keyless), stored.select(*keys).distinct(), keys)
+    return keyed.unionByName(batch.where(keyless).withColumn("row_count", F.lit(1)))
 
 
 def overlay(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``stored`` after an upsert of ``changes``, which hold one row per key."""
-    return stored.join(changes.select(*keys), list(keys), "left_anti").unionByName(changes).select(stored.columns)
+    return absent_from(stored, changes, keys).unionByName(changes).select(stored.columns)
 
 
 def highest_id(stored: DataFrame) -> int:

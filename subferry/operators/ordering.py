@@ -5,7 +5,7 @@ A plain window sends all rows of a key to one task, and all rows of the table if
 window inside each slice, and corrects it with a summary of the key's other slices. Only keys that
 lie on a border have other slices, so those summaries are bounded by the number of slices.
 
-A row's slice is a pure function of its values and the borders, which are literals in the plan. A
+A row's slice is a pure function of its values and the borders, which are constants in the plan. A
 task that is lost and run again therefore gives the same rows, and nothing has to be checkpointed.
 """
 
@@ -19,8 +19,10 @@ from pyspark.sql.types import ArrayType
 from subferry.functions.numbers import or_zero
 from subferry.operators.sampling import SAMPLED_PER_SHARE, balance_sample
 
+# Slices are hashed to tasks, which evens out only if each task gets several.
+SLICES_PER_SHARE = 4
+
 _SLICE = "_slice"
-_OTHER_SLICE = "_other_slice"
 _POSITION = "_position"
 _KEY_HASH = "_key_hash"
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
@@ -30,33 +32,33 @@ _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone"
 class Calculation:
     """A window function in three steps.
 
-    ``summary`` aggregates one slice. ``carry`` aggregates the summaries of the key's other slices.
+    ``summary`` aggregates one slice. ``carry`` gets the window over a key's summaries and the summary.
     ``finish`` gets the window over a row's own slice and the carry, which is null for an uncut key.
     """
 
     summary: Column
-    carry: Callable[[Column], Column]
+    carry: Callable[[WindowSpec, Column], Column]
     finish: Callable[[WindowSpec, Column], Column]
 
 
-def _is_earlier() -> Column:
-    return F.col(_OTHER_SLICE) < F.col(_SLICE)
-
-
-def _latest_earlier(summary: Column) -> Column:
-    return F.max_by(summary, F.when(_is_earlier() & summary.isNotNull(), F.col(_OTHER_SLICE)))
+def _before(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def _whole(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def running_sum(value: Column) -> Calculation:
     """The sum of ``value`` over the key's rows up to and including this one; nulls count as 0."""
     return Calculation(
         summary=F.sum(value),
-        carry=lambda total: F.sum(F.when(_is_earlier(), total)),
-        finish=lambda window, carried: or_zero(F.sum(value).over(_so_far(window))) + or_zero(carried),
+        carry=lambda slices, total: F.sum(total).over(_before(slices)),
+        finish=lambda rows, carried: or_zero(F.sum(value).over(_so_far(rows))) + or_zero(carried),
     )
 
 
@@ -67,11 +69,10 @@ def row_number() -> Calculation:
 
 def key_sum(value: Column) -> Calculation:
     """The sum of ``value`` over all rows of the key; nulls count as 0."""
-    frame = (Window.unboundedPreceding, Window.unboundedFollowing)
     return Calculation(
-        summary=F.sum(value),
-        carry=F.sum,
-        finish=lambda window, carried: or_zero(F.sum(value).over(window.rowsBetween(*frame))) + or_zero(carried),
+        summary=or_zero(F.sum(value)),
+        carry=lambda slices, total: F.sum(total).over(_whole(slices)) - total,
+        finish=lambda rows, carried: or_zero(F.sum(value).over(_whole(rows))) + or_zero(carried),
     )
 
 
@@ -79,8 +80,8 @@ def last_known(value: Column) -> Calculation:
     """The latest non-null ``value`` among the key's rows up to and including this one."""
     return Calculation(
         summary=F.max_by(value, F.when(value.isNotNull(), F.col(_POSITION))),
-        carry=_latest_earlier,
-        finish=lambda window, carried: F.coalesce(F.last(value, ignorenulls=True).over(_so_far(window)), carried),
+        carry=lambda slices, last: F.last(last, ignorenulls=True).over(_before(slices)),
+        finish=lambda rows, carried: F.coalesce(F.last(value, ignorenulls=True).over(_so_far(rows)), carried),
     )
 
 
@@ -89,8 +90,8 @@ def previous_row(*columns: str) -> Calculation:
     row = F.struct(*columns)
     return Calculation(
         summary=F.max_by(row, _POSITION),
-        carry=_latest_earlier,
-        finish=lambda window, carried: F.coalesce(F.lag(row).over(window), carried),
+        carry=lambda slices, last: F.lag(last).over(slices),
+        finish=lambda rows, carried: F.coalesce(F.lag(row).over(rows), carried),
     )
 
 
@@ -99,8 +100,8 @@ def next_row(*columns: str) -> Calculation:
     row = F.struct(*columns)
     return Calculation(
         summary=F.min_by(row, _POSITION),
-        carry=lambda first: F.min_by(first, F.when(~_is_earlier(), F.col(_OTHER_SLICE))),
-        finish=lambda window, carried: F.coalesce(F.lead(row).over(window), carried),
+        carry=lambda slices, first: F.lead(first).over(slices),
+        finish=lambda rows, carried: F.coalesce(F.lead(row).over(rows), carried),
     )
 
 
@@ -118,24 +119,24 @@ class SlicedWindow:
         self._key_hash = F.xxhash64(*keys) if keys else F.lit(0)
         self._position = F.struct(self._key_hash.alias(_KEY_HASH), *order)
 
-        sample = balance_sample(like.select(self._position.alias(_POSITION)))
+        sample = balance_sample(like.select(*keys, *order)).select(self._position.alias(_POSITION))
         in_order = F.sort_array(F.collect_list(_POSITION))
-        borders = F.filter(in_order, lambda _, index: (index + 1) % SAMPLED_PER_SHARE == 0)
-        self._border_count, as_json = sample.agg(F.size(borders), F.to_json(borders, _EXACT_TIMES)).first()
+        borders = F.filter(in_order, lambda _, index: (index + 1) % (SAMPLED_PER_SHARE // SLICES_PER_SHARE) == 0)
+        self._border_hashes, as_json = sample.agg(borders[_KEY_HASH], F.to_json(borders, _EXACT_TIMES)).first()
         self._borders = F.from_json(F.lit(as_json), ArrayType(sample.schema[_POSITION].dataType), _EXACT_TIMES)
 
     def with_columns(self, rows: DataFrame, **calculations: Calculation) -> DataFrame:
         """``rows`` with one more column per calculation, for one shuffle of the rows and one more scan."""
         sliced = self.with_slice(rows)
-        window = Window.partitionBy(_SLICE, *self._keys).orderBy(*self._order)
+        own_slice = Window.partitionBy(*self._keys, _SLICE).orderBy(*self._order)
         carries = F.broadcast(self._carries(sliced, calculations))
-        results = (step.finish(window, F.col(f"_carry_{name}")).alias(name) for name, step in calculations.items())
+        results = (step.finish(own_slice, F.col(f"_carry_{name}")).alias(name) for name, step in calculations.items())
         return sliced.join(carries, self._slice_of_key() == F.col("_receiver"), "left").select(*rows.columns, *results)
 
     def with_slice(self, rows: DataFrame) -> DataFrame:
         """``rows`` with ``_slice``, the number of borders at or before each, by a binary search."""
         rows = rows.withColumns({_POSITION: self._position, _SLICE: F.lit(0)})
-        for bit in reversed(range(self._border_count.bit_length())):
+        for bit in reversed(range(len(self._border_hashes).bit_length())):
             further = F.col(_SLICE) + 2**bit
             reached = F.get(self._borders, further - 1) <= F.col(_POSITION)
             rows = rows.withColumn(_SLICE, F.when(reached, further).otherwise(F.col(_SLICE)))
@@ -146,23 +147,19 @@ class SlicedWindow:
 
     def _carries(self, sliced: DataFrame, calculations: dict[str, Calculation]) -> DataFrame:
         """One row for each slice of each key on a border: at most two per border."""
-        hashes = self._borders[_KEY_HASH]
+        on_border = f"{_KEY_HASH} IN ({', '.join(map(str, sorted(set(self._border_hashes)))) or 'NULL'})"
         summaries = (
-            sliced.where(F.array_contains(hashes, self._key_hash))
-            .groupBy(F.col(_SLICE).alias(_OTHER_SLICE), *self._keys)
-            .agg(*(step.summary.alias(f"_summary_{name}") for name, step in calculations.items()))
-        )
-        first_slice = F.size(F.filter(hashes, lambda border: border < self._key_hash))
-        last_slice = F.size(F.filter(hashes, lambda border: border <= self._key_hash))
-        return (
-            summaries.withColumn(_SLICE, F.explode(F.sequence(first_slice, last_slice)))
-            .where(F.col(_SLICE) != F.col(_OTHER_SLICE))
-            .groupBy(self._slice_of_key().alias("_receiver"))
-            .agg(*(step.carry(F.col(f"_summary_{name}")).alias(f"_carry_{name}") for name, step in calculations.items()))
+            sliced.withColumn(_KEY_HASH, self._key_hash)
+            .where(on_border)
+            .groupBy(*self._keys, _SLICE)
+            .agg(F.min(_KEY_HASH).alias(_KEY_HASH), *(step.summary.alias(name) for name, step in calculations.items()))
         )
+        slices = Window.partitionBy(_KEY_HASH, *self._keys).orderBy(_SLICE)
+        carries = (step.carry(slices, F.col(name)).alias(f"_carry_{name}") for name, step in calculations.items())
+        return summaries.select(self._slice_of_key().alias("_receiver"), *carries)
 
 
-def assign_ids(rows: DataFrame, order: str, after: int, name: str = "id") -> DataFrame:
-    """Number ``rows`` consecutively by the unique column ``order``, starting at ``after`` + 1."""
-    numbered = SlicedWindow(rows, [], [order]).with_columns(rows, **{name: row_number()})
-    return numbered.withColumn(name, F.col(name) + after)
+def assign_ids(rows: DataFrame, after: int, order: str = "ord") -> DataFrame:
+    """Add ``id``, which numbers the rows consecutively by the unique column ``order``, from ``after`` + 1."""
+    numbered = SlicedWindow(rows, [], [order]).with_columns(rows, id=row_number())
+    return numbered.withColumn("id", F.col("id") + after)

@@ -15,6 +15,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from subferry.operators.sampling import shuffle_partitions
+
 # The work factor that the web application's database uses, as a power of two.
 BCRYPT_COST = 6
 
@@ -64,5 +66,5 @@ def with_password_hash(rows: DataFrame, column: str, output: str, cost: int = BC
         bcrypt = load_bcrypt()
         return passwords.map(lambda password: bcrypt(password.encode(), _random_setting(cost)).decode())
 
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(tasks, column).withColumn(output, hash_passwords.asNondeterministic()(column))
+    spread = rows.repartition(shuffle_partitions(rows.sparkSession), column)
+    return spread.withColumn(output, hash_passwords.asNondeterministic()(column))

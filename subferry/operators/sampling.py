@@ -3,7 +3,7 @@
 They only decide how work is spread over tasks. No result depends on which rows were drawn.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # Work is spread over one share per shuffle partition, up to this many.
 MAX_SHARES = 8192
@@ -11,8 +11,12 @@ MAX_SHARES = 8192
 SAMPLED_PER_SHARE = 32
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def balance_sample(rows: DataFrame) -> DataFrame:
     """About ``SAMPLED_PER_SHARE`` rows for each share, however large the table is."""
-    shares = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SHARES)
-    wanted = shares * SAMPLED_PER_SHARE
+    wanted = min(shuffle_partitions(rows.sparkSession), MAX_SHARES) * SAMPLED_PER_SHARE
     return rows.sample(fraction=wanted / max(rows.count(), wanted), seed=0)

@@ -110,7 +110,6 @@ def account_history(spark: SparkSession, source: str, target: str | None = None)
 
     The current period has no ``valid_to``. Going back to earlier values starts a new period.
     """
-    tables = Target(spark, target)
-    with tables.publishing() as draft:
+    with Target(spark, target).publishing() as draft:
         draft.replace(ACCOUNT_HISTORY, account_periods(read_table(spark, source, LEGACY_CLIENT)))
-    return tables.read(ACCOUNT_HISTORY)
+    return draft.read(ACCOUNT_HISTORY)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subferry.functions.numbers import money_cents
+from subferry.functions.numbers import money_cents, or_zero
 from subferry.sources.inputs import LEGACY_PRINT
 from subferry.sources.tables import Table, read_table
 from subferry.sources.target import Target
@@ -11,6 +11,9 @@ from subferry.sources.target import Target
 BILL = "BILL"
 RECEIPT = "RECEIPT"
 
+# The order of an account's documents. Rows that were extracted late fall into place.
+PRINT_ORDER = ["printed_at", "ord"]
+
 PRINTED_DOCUMENT = Table(
     "printed_document",
     "ord bigint, account_number, account_name, doc_type, amount_due, amount_cents bigint, printed_at timestamp",
@@ -22,6 +25,12 @@ def is_bill() -> Column:
     return F.col("doc_type") == BILL
 
 
+def billed_and_received() -> list[Column]:
+    """Aggregates of documents: the cents ``billed`` and the cents ``received``, 0 if there are none."""
+    kinds = {"billed": is_bill(), "received": ~is_bill()}
+    return [or_zero(F.sum(F.when(is_kind, F.col("amount_cents")))).alias(name) for name, is_kind in kinds.items()]
+
+
 def delivered_documents(prints: DataFrame) -> DataFrame:
     """The bills and receipts with a readable ``amount_cents``, as often as they were delivered."""
     typed = prints.where(F.col("doc_type").isin(BILL, RECEIPT)).select(
@@ -47,4 +56,5 @@ def documents(prints: DataFrame) -> DataFrame:
 def bill_extract(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write every printed row once, of any type, with its amount in cents or null if that is unreadable."""
     rows = once_per_ord(read_table(spark, source, LEGACY_PRINT))
-    return Target(spark, target).store(PRINTED_DOCUMENT, rows.withColumn("amount_cents", money_cents(F.col("amount_due"))))
+    typed = rows.withColumn("amount_cents", money_cents(F.col("amount_due")))
+    return Target(spark, target).store(PRINTED_DOCUMENT, typed)

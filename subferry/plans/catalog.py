@@ -1,35 +1,45 @@
 """Servers, plans and groupings of the normalised model: insert what is absent, change nothing."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subferry.functions.numbers import price_cents, speed_unit, speed_value
 from subferry.operators.loads import first_of_new_keys, highest_id, rows_to_insert
 from subferry.operators.ordering import assign_ids
-from subferry.operators.rejects import accepted_rows
+from subferry.operators.rejects import accepted_rows, breaks_any
 from subferry.plans.screening import plan_rules, quarantined_plans
 from subferry.plans.summary import Load
 from subferry.sources.inputs import LEGACY_GROUP, LEGACY_PLAN, LEGACY_SERVER
 from subferry.sources.outputs import GROUPING, PLAN, PLAN_REJECTS, SERVER
-from subferry.sources.scratch import materialize
 from subferry.sources.tables import read_table
-from subferry.sources.target import Draft, Target
+from subferry.sources.target import Draft, Release, Target
 
 PLAN_KEY = ("name", "speed", "unit")
 
 
+def inserted_by(release: Release) -> Column:
+    """Whether a stored plan or subscription came with the given release."""
+    return F.col("release").eqNullSafe(release.number)
+
+
+def flag_inserted(rows: DataFrame, release: Release) -> DataFrame:
+    """Stored plans or subscriptions with the flag ``inserted`` in place of their tracing columns."""
+    return rows.withColumn("inserted", inserted_by(release)).drop("source_ord", "release")
+
+
 def parsed_plans(plans: DataFrame) -> DataFrame:
     """Legacy plans with the speed split into number and unit and the price in cents; rate limits stay text."""
+    speed = F.col("speed")
     return plans.withColumns(
-        {"speed": speed_value(F.col("speed")), "unit": speed_unit(F.col("speed")), "price": price_cents(F.col("price"))}
+        {"speed": speed_value(speed), "unit": speed_unit(speed), "price": price_cents(F.col("price"))}
     )
 
 
 def server_load(servers: DataFrame, stored: DataFrame) -> Load:
     """The first row of each new location, and every row without a location."""
-    batch = servers.withColumns({"name": F.col("location"), "host": F.col("address")}).drop("address")
+    batch = servers.withColumnRenamed("address", "host")
     inserted = rows_to_insert(batch, stored, ["location"]).withColumnRenamed("ord", "source_ord")
-    return Load(SERVER, servers, stored, inserted)
+    return Load(SERVER, servers, stored, inserted.withColumn("name", F.col("location")))
 
 
 def grouping_load(groups: DataFrame, stored: DataFrame) -> Load:
@@ -39,68 +49,61 @@ def grouping_load(groups: DataFrame, stored: DataFrame) -> Load:
 
 
 def plan_load(plans: DataFrame, stored: DataFrame) -> Load:
-    """The first accepted row of each new name, speed and unit.
-
-    All accepted rows are numbered on from the largest stored id, so a skipped row leaves a gap.
-    """
-    numbered = assign_ids(parsed_plans(accepted_rows(plans, plan_rules())), "ord", after=highest_id(stored))
-    inserted = (
-        first_of_new_keys(numbered, stored, PLAN_KEY)
-        .withColumn("description", F.concat_ws(" ", *PLAN_KEY))
-        .withColumnRenamed("ord", "source_ord")
-    )
-    return Load(PLAN, plans, stored, materialize(inserted), rejected=quarantined_plans(plans, plan_rules()))
+    """The first accepted row of each new name, speed and unit, still without an id."""
+    new = first_of_new_keys(parsed_plans(accepted_rows(plans, plan_rules())), stored, PLAN_KEY)
+    described = new.withColumn("description", F.concat_ws(" ", *PLAN_KEY))
+    return Load(PLAN, plans, stored, described, rejected=breaks_any(plan_rules()))
 
 
 def add_servers(draft: Draft, servers: DataFrame) -> Load:
     """Add the new servers to a draft."""
     load = server_load(servers, draft.read(SERVER))
-    draft.append(SERVER, load.inserted)
+    draft.append(SERVER, load.changes)
     return load
 
 
 def add_groupings(draft: Draft, groups: DataFrame) -> Load:
     """Add the new groupings to a draft."""
     load = grouping_load(groups, draft.read(GROUPING))
-    draft.append(GROUPING, load.inserted)
+    draft.append(GROUPING, load.changes)
     return load
 
 
 def add_plans(draft: Draft, plans: DataFrame) -> Load:
-    """Add the new plans, and the quarantine of the refused ones, to a draft."""
+    """Add the new plans, and the quarantine of the refused ones, to a draft.
+
+    All accepted rows are numbered on from the largest stored id, so a skipped row leaves a gap.
+    """
     load = plan_load(plans, draft.read(PLAN))
-    draft.append(PLAN, load.inserted)
-    draft.replace(PLAN_REJECTS, load.rejected)
+    ids = assign_ids(accepted_rows(plans, plan_rules()).select("ord"), after=highest_id(load.stored))
+    traced = load.changes.withColumns({"source_ord": F.col("ord"), "release": F.lit(draft.number)})
+    draft.append(PLAN, traced.join(ids, "ord"))
+    draft.replace(PLAN_REJECTS, quarantined_plans(plans, plan_rules()))
     return load
 
 
-def flag_inserted(table: DataFrame) -> DataFrame:
-    """Replace ``source_ord`` by ``inserted``: whether a migration added the row."""
-    return table.withColumn("inserted", F.col("source_ord").isNotNull()).drop("source_ord")
-
-
 def import_servers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Insert the servers whose exact location is new; return all servers, without passwords.
 
     A null location equals nothing, so such rows are inserted by every run.
     """
-    tables = Target(spark, target, source)
-    with tables.publishing() as draft:
+    with Target(spark, target, source).publishing() as draft:
         add_servers(draft, read_table(spark, source, LEGACY_SERVER))
-    return tables.read(SERVER).drop("password")
+    return draft.read(SERVER).drop("password")
 
 
 def import_groupings(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Insert each new group name once; return all groupings. Rows without a name are inserted by every run."""
-    tables = Target(spark, target, source)
-    with tables.publishing() as draft:
+    """Insert each new group name once; return all groupings.
+
+    A null name equals nothing, so such rows are inserted by every run.
+    """
+    with Target(spark, target, source).publishing() as draft:
         add_groupings(draft, read_table(spark, source, LEGACY_GROUP))
-    return tables.read(GROUPING).select("source_ord", "name")
+    return draft.read(GROUPING).select("source_ord", "name")
 
 
 def import_plans(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Insert the plans whose name, speed and unit are new; return all plans, flagging the migrated ones."""
-    tables = Target(spark, target, source)
-    with tables.publishing() as draft:
+    """Insert the plans whose name, speed and unit are new; return all plans, flagging the inserted ones."""
+    with Target(spark, target, source).publishing() as draft:
         add_plans(draft, read_table(spark, source, LEGACY_PLAN))
-    return flag_inserted(tables.read(PLAN))
+    return flag_inserted(draft.read(PLAN), draft)

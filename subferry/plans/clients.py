@@ -5,6 +5,7 @@ already has is left alone, children included.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +13,10 @@ from pyspark.sql import functions as F
 from subferry.defaults import PILOT_SERVERS
 from subferry.functions.contacts import email_or_unknown, email_verdict, number_piece, number_verdict, storable
 from subferry.functions.text import has_enye
-from subferry.operators.joins import salted_join
-from subferry.operators.loads import first_of_new_keys
+from subferry.operators.joins import lookup_join
+from subferry.operators.loads import first_of_new_keys, touched_by
 from subferry.operators.rejects import accepted_rows, breaks_any
-from subferry.plans.catalog import flag_inserted
+from subferry.plans.catalog import flag_inserted, inserted_by
 from subferry.plans.lookups import CODE_LIST_OF_FIELD, CodeLists, with_plan_id
 from subferry.plans.screening import client_rules, quarantined_clients
 from subferry.plans.summary import Load
@@ -44,37 +45,30 @@ def is_selected(servers: Sequence[str]) -> Column:
     return location.isNotNull() & location.isin(*servers) if servers else F.lit(True)
 
 
-def new_accounts(clients: DataFrame, subscriptions: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``columns`` of the first accepted row of each account without a subscription, as ``id``."""
-    accepted = accepted_rows(clients, client_rules()).select(F.col("account_number").alias("id"), *columns)
-    return materialize(first_of_new_keys(accepted, subscriptions, ["id"]))
-
-
 def client_load(
-    clients: DataFrame,
-    subscriptions: DataFrame,
-    plans: DataFrame,
-    servers: Sequence[str] = (),
-    columns: Sequence[str] = _MIGRATED_COLUMNS,
+    clients: DataFrame, stored: DataFrame, servers: Sequence[str] = (), columns: Sequence[str] = _MIGRATED_COLUMNS
 ) -> Load:
-    """The new accounts of the selected servers with their ``plan_id``. The clients are shuffled once."""
-    selected = clients.where(is_selected(servers))
-    inserted = with_plan_id(new_accounts(selected, subscriptions, columns), plans, default=None)
-    return Load(
-        SUBSCRIPTION,
-        clients,
-        subscriptions,
-        inserted.fillna({"plan_id": DEFAULT_PLAN_ID}),
-        filtered=clients.where(~is_selected(servers)),
-        rejected=quarantined_clients(selected, client_rules()),
-        defaulted=inserted.where(F.col("plan_id").isNull()),
-    )
+    """``columns`` of the first accepted row of each new account of the selected servers, by ``id``.
+
+    This is the only shuffle of the clients. Its result is materialized, as several tables are cut from it.
+    """
+    selected = is_selected(servers)
+    accepted = accepted_rows(clients.where(selected), client_rules())
+    new = first_of_new_keys(accepted.select(F.col("account_number").alias("id"), *columns), stored, ["id"])
+    rejected = selected & breaks_any(client_rules())
+    return Load(SUBSCRIPTION, clients, stored, materialize(new), filtered=~selected, rejected=rejected)
+
+
+def with_matched_plans(load: Load, plans: DataFrame) -> Load:
+    """A load of clients in which each change has its ``plan_id``, or null."""
+    return replace(load, changes=with_plan_id(load.changes, plans), planless=F.col("plan_id").isNull())
 
 
 def subscription_rows(accounts: DataFrame, codes: CodeLists) -> DataFrame:
-    """Subscriptions for accounts that have their ``plan_id``. Dates are stored as they were typed."""
+    """Subscriptions for accounts whose plans were matched. Dates are stored as they were typed."""
     return codes.with_ids(accounts, CODE_LIST_OF_FIELD, DEFAULT_CODE_ID).withColumns(
         {
+            "plan_id": F.coalesce("plan_id", F.lit(DEFAULT_PLAN_ID)),
             "name": F.col("client_name"),
             "server_name": F.col("server_location"),
             "registration_date": F.col("date_entry"),
@@ -93,7 +87,6 @@ def detail_rows(accounts: DataFrame) -> DataFrame:
             "mobile": storable(number_piece(contact, 1)),
             "mobile_alt": storable(number_piece(contact, 2)),
             "facebook_url": F.col("facebook"),
-            "source_ord": F.col("ord"),
         }
     )
 
@@ -119,42 +112,46 @@ def add_clients(draft: Draft, clients: DataFrame, servers: Sequence[str] = (), c
     Log and quarantine describe one extract. ``continued`` says that ``clients`` are a further batch
     of the same extract, so that both are extended instead of replaced.
     """
-    load = client_load(clients, draft.read(SUBSCRIPTION), draft.read(PLAN), servers)
-    accounts = load.inserted
-    draft.append(SUBSCRIPTION, subscription_rows(accounts, CodeLists(draft.read(CODE))))
+    stored, codes = draft.read(SUBSCRIPTION), CodeLists(draft.read(CODE))
+    selected = clients.where(is_selected(servers))
+    if continued:
+        stored = touched_by(stored, selected.select(F.col("account_number").alias("id")), ["id"])
+    record = draft.append if continued else draft.replace
+    record(IMPORT_LOG, log_rows(selected))
+    record(CLIENT_REJECTS, quarantined_clients(selected, client_rules()))
+
+    load = client_load(clients, stored, servers)
+    accounts = load.changes
     # A detail may be left over from a subscription that is gone; the new one takes its place.
     draft.upsert(DETAIL, detail_rows(accounts))
     draft.append(PROFILE, accounts.withColumnsRenamed({"authentication_mode": "mode", "account_name": "username"}))
     draft.append(INSTALLATION, accounts.withColumnRenamed("date_entry", "date"))
 
-    record = draft.append if continued else draft.replace
-    record(IMPORT_LOG, log_rows(clients.where(is_selected(servers))))
-    record(CLIENT_REJECTS, load.rejected)
+    load = with_matched_plans(load, draft.read(PLAN))
+    draft.append(SUBSCRIPTION, subscription_rows(load.changes, codes).withColumn("release", F.lit(draft.number)))
     return load
 
 
-def children_side_by_side(release: Release) -> DataFrame:
-    """One row per subscription that has all three children, without the password."""
+def with_children(subscriptions: DataFrame, release: Release) -> DataFrame:
+    """Subscriptions with their stored detail, profile and installation side by side, without the password."""
     installations = release.read(INSTALLATION).toDF("id", "installation_date", "installation_address")
-    profiles = release.read(PROFILE).drop("password")
-    return release.read(DETAIL).drop("source_ord").join(profiles, "id").join(installations, "id")
-
-
-def _publish_clients(spark: SparkSession, source: str, target: str | None) -> Release:
-    tables = Target(spark, target, source)
-    with tables.publishing() as draft:
-        add_clients(draft, read_table(spark, source, LEGACY_CLIENT))
-    return tables.latest()
+    for child in (release.read(DETAIL), release.read(PROFILE).drop("password"), installations):
+        subscriptions = subscriptions.join(child, "id", "left")
+    return subscriptions
 
 
 def import_clients(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Load the clients against the plans as they stand; return all subscriptions, flagging the migrated ones."""
-    return flag_inserted(_publish_clients(spark, source, target).read(SUBSCRIPTION))
+    """Load the clients against the plans as they stand; return all subscriptions, flagging the inserted ones."""
+    with Target(spark, target, source).publishing() as draft:
+        add_clients(draft, read_table(spark, source, LEGACY_CLIENT))
+    return flag_inserted(draft.read(SUBSCRIPTION), draft)
 
 
 def import_client_children(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Load the clients; return the detail, profile and installation of each migrated subscription."""
-    return children_side_by_side(_publish_clients(spark, source, target))
+    """Load the clients; return the detail, profile and installation of each inserted subscription."""
+    with Target(spark, target, source).publishing() as draft:
+        add_clients(draft, read_table(spark, source, LEGACY_CLIENT))
+    return with_children(draft.read(SUBSCRIPTION).where(inserted_by(draft)).select("id"), draft)
 
 
 def import_log(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -162,17 +159,20 @@ def import_log(spark: SparkSession, source: str, target: str | None = None) -> D
     return Target(spark, target).store(IMPORT_LOG, log_rows(read_table(spark, source, LEGACY_CLIENT)))
 
 
-def row_outcomes(clients: DataFrame, servers: Sequence[str], before: DataFrame, after: DataFrame) -> DataFrame:
-    """What became of each client row in the load that took the subscriptions from ``before`` to ``after``."""
-    existing = before.select("id", F.lit(True).alias("existed"))
-    accounts = after.select("id", "source_ord").join(existing, "id", "left").withColumnRenamed("id", "account_number")
+def row_outcomes(clients: DataFrame, servers: Sequence[str], release: Release) -> DataFrame:
+    """What became of each client row in the load that made ``release``."""
+    inserted = release.read(SUBSCRIPTION).where(inserted_by(release))
     set_aside = F.when(~is_selected(servers), "filtered").when(breaks_any(client_rules()), "rejected")
     rows = clients.select("ord", "account_number", "server_location", set_aside.alias("outcome"))
-    outcome = F.when(F.col("existed"), "existing").when(F.col("ord") == F.col("source_ord"), "inserted")
-    loaded = salted_join(rows.where(F.col("outcome").isNull()), accounts, ["account_number"], "ord")
-    return rows.where(F.col("outcome").isNotNull()).union(
-        loaded.withColumn("outcome", outcome.otherwise("repeat")).select(rows.columns)
+    loaded = lookup_join(
+        accepted_rows(clients.where(is_selected(servers)), client_rules()),
+        inserted.select(F.col("id").alias("account_number"), "source_ord"),
+        ["account_number"],
+        "ord",
     )
+    source_ord = F.col("source_ord")
+    outcome = F.when(source_ord.isNull(), "existing").when(source_ord == F.col("ord"), "inserted").otherwise("repeat")
+    return rows.where(F.col("outcome").isNotNull()).union(loaded.withColumn("outcome", outcome).select(rows.columns))
 
 
 def migrate_selected_servers(
@@ -184,7 +184,6 @@ def migrate_selected_servers(
     inserted one. Filtered and rejected rows never block a later row of their account.
     """
     clients = read_table(spark, source, LEGACY_CLIENT)
-    tables = Target(spark, target, source)
-    with tables.publishing() as draft:
-        before = add_clients(draft, clients, servers).stored
-    return row_outcomes(clients, servers, before, tables.read(SUBSCRIPTION))
+    with Target(spark, target, source).publishing() as draft:
+        add_clients(draft, clients, servers)
+    return row_outcomes(clients, servers, draft)

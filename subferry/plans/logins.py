@@ -8,6 +8,7 @@ from subferry.functions.text import is_filled
 from subferry.operators.loads import absent_from, highest_id
 from subferry.operators.ordering import assign_ids
 from subferry.operators.passwords import BCRYPT_COST, with_password_hash
+from subferry.plans.catalog import inserted_by
 from subferry.plans.clients import add_clients
 from subferry.sources.inputs import LEGACY_CLIENT
 from subferry.sources.outputs import DETAIL, SUBSCRIPTION, USER, USER_ROLE, USER_SUBSCRIPTION
@@ -18,6 +19,8 @@ from subferry.sources.target import Draft, Release, Target
 SUBSCRIBER_ROLE_ID = 3
 
 INITIAL_PASSWORD = Table("initial_password", "username, password_hash")
+# The logins that the last contact sync changed.
+SYNCED_LOGINS = Table("synced_logins", "id bigint")
 
 
 def missing_logins(details: DataFrame, users: DataFrame) -> DataFrame:
@@ -26,26 +29,26 @@ def missing_logins(details: DataFrame, users: DataFrame) -> DataFrame:
     return absent_from(wanted, users, ["username"])
 
 
-def add_logins(draft: Draft, details: DataFrame, initial_passwords: bool = False) -> None:
-    """Add the missing logins to a draft, links for those only, and roles for those links only.
+def add_logins(draft: Draft, logins: DataFrame, initial_passwords: bool = False) -> int:
+    """Add ``missing_logins`` to a draft, links for those only, and roles for those links only.
 
-    Ids follow the largest stored one in username order, so a retried task hands out the same ids.
+    Ids follow the largest stored one, which is returned. They are given in username order, so a
+    retried task hands out the same ids.
     """
-    users = draft.read(USER)
-    created = assign_ids(materialize(missing_logins(details, users)), "username", after=highest_id(users))
+    last_id = highest_id(draft.read(USER))
+    created = assign_ids(materialize(logins), after=last_id, order="username")
     if initial_passwords:
         created = with_password_hash(created, "username", "password")
     else:
         created = created.withColumn("password", F.lit(None).cast("string"))
     created = materialize(created.withColumn("verified", F.lit(True)))
 
+    # No stored link or role can have one of the new ids, so these need no check for conflicts.
     links = created.select(F.col("id").alias("user_id"), F.col("username").alias("subscription_id"))
-    links = absent_from(links, draft.read(USER_SUBSCRIPTION), USER_SUBSCRIPTION.columns)
-    roles = links.select("user_id", F.lit(SUBSCRIBER_ROLE_ID).cast("bigint").alias("role_id"))
-    roles = absent_from(roles, draft.read(USER_ROLE), USER_ROLE.columns)
     draft.append(USER, created)
     draft.append(USER_SUBSCRIPTION, links)
-    draft.append(USER_ROLE, roles)
+    draft.append(USER_ROLE, links.withColumn("role_id", F.lit(SUBSCRIBER_ROLE_ID)))
+    return last_id
 
 
 def provisioned_logins(release: Release) -> DataFrame:
@@ -67,13 +70,13 @@ def provision_web_users(
 ) -> DataFrame:
     """Give every subscriber without a login one, publishing logins, links and roles together.
 
-    A new login has no password and ``needs_credential``. With ``initial_passwords`` it gets the hash of
-    its account number instead, which anyone who knows the number can guess. A rerun creates nothing.
+    Returns the new logins; a rerun creates none. A new login has no password and ``needs_credential``.
+    With ``initial_passwords`` it gets the hash of its account number instead, which anyone who knows
+    the number can guess.
     """
-    tables = Target(spark, target, source)
-    with tables.publishing() as draft:
-        add_logins(draft, draft.read(DETAIL), initial_passwords)
-    return provisioned_logins(tables.latest())
+    with Target(spark, target, source).publishing() as draft:
+        last_id = add_logins(draft, missing_logins(draft.read(DETAIL), draft.read(USER)), initial_passwords)
+    return provisioned_logins(draft).where(F.col("user_id") > last_id)
 
 
 def initial_password_hashes(
@@ -94,12 +97,11 @@ def migrate_then_provision(spark: SparkSession, source: str, target: str | None
 
     ``migrated_now`` tells whether the subscriber came with this run.
     """
-    tables = Target(spark, target, source)
-    with tables.publishing() as draft:
-        before = add_clients(draft, read_table(spark, source, LEGACY_CLIENT)).stored
-    logins = provision_web_users(spark, source, tables.folder)
+    with Target(spark, target, source).publishing() as draft:
+        add_clients(draft, read_table(spark, source, LEGACY_CLIENT))
+    logins = provision_web_users(spark, source, draft.target.folder)
 
-    migrated = absent_from(tables.read(SUBSCRIPTION).where(F.col("source_ord").isNotNull()), before, ["id"])
+    migrated = draft.read(SUBSCRIPTION).where(inserted_by(draft))
     flags = migrated.select(F.col("id").alias("username"), F.lit(True).alias("migrated_now"))
     flagged = logins.join(flags, "username", "left").fillna({"migrated_now": False})
     return flagged.select("username", "user_id", "email", "phone", "role_id", "migrated_now")
@@ -122,10 +124,9 @@ def login_contact_sync(spark: SparkSession, source: str, target: str | None = No
 
     An unknown address or an empty number never overwrites what a login has. A rerun changes nothing.
     """
-    tables = Target(spark, target, source)
-    draft = tables.draft()
-    changes = materialize(outdated_logins(draft.read(USER), draft.read(DETAIL)))
-    draft.upsert(USER, changes)
-    draft.publish()
-    flagged = draft.read(USER).join(changes.select("id", F.lit(True).alias("updated")), "id", "left")
+    with Target(spark, target, source).publishing() as draft:
+        changes = materialize(outdated_logins(draft.read(USER), draft.read(DETAIL)))
+        draft.upsert(USER, changes)
+        draft.replace(SYNCED_LOGINS, changes)
+    flagged = draft.read(USER).join(draft.read(SYNCED_LOGINS).withColumn("updated", F.lit(True)), "id", "left")
     return flagged.select("id", "username", "email", "phone", F.col("updated").isNotNull().alias("updated"))

@@ -1,11 +1,14 @@
-"""Turning the names typed in the legacy system into the ids of the new one."""
+"""Turning the names typed in the legacy system into the ids of the new one, and back.
+
+Rows are identified by ``id`` throughout. Null matches nothing, and a repeated name repeats no row.
+"""
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from subferry.operators.joins import fits_broadcast, lookup_join, resolve_id
+from subferry.operators.joins import lookup_join
 from subferry.operators.wildcards import match_patterns
 from subferry.sources.scratch import materialize
 
@@ -17,37 +20,72 @@ CODE_LIST_OF_FIELD = {
     "disconnection_mode": "disconnection_mode",
 }
 
+# A code table of up to this many rows is written into the query as constants; a larger one is joined.
+MAX_INLINE_CODES = 200
+
+
+def with_named_id(
+    rows: DataFrame, column: str, named_ids: DataFrame, output: str, like: DataFrame | None = None
+) -> DataFrame:
+    """Add ``output``: the smallest ``id`` in ``named_ids`` whose ``name`` equals ``column``, or null."""
+    smallest = named_ids.groupBy(F.col("name").alias(column)).agg(F.min("id").alias(output))
+    return lookup_join(rows, smallest, [column], "id", like=like)
+
+
+def with_plan_id(rows: DataFrame, plans: DataFrame) -> DataFrame:
+    """Add ``plan_id``: the smallest id among the plans that ``profile`` matches, or null.
+
+    Each distinct profile is matched once. ``rows`` are scanned twice.
+    """
+    matches = match_patterns(rows, "profile", plans).select("profile", F.col("match_id").alias("plan_id"))
+    return lookup_join(rows, materialize(matches), ["profile"], "id")
+
+
+def with_plan(rows: DataFrame, plans: DataFrame, row_id: str = "id") -> DataFrame:
+    """Add ``plan_name`` and ``plan_price`` by ``plan_id``; null if there is no such plan."""
+    described = plans.select("id", "name", "price").toDF("plan_id", "plan_name", "plan_price")
+    return lookup_join(rows, described, ["plan_id"], row_id)
+
+
+def _translated(column: str, translations: dict, result_type: str) -> Column:
+    if not translations:
+        return F.lit(None).cast(result_type)
+    constants = F.create_map(*(F.lit(item) for pair in translations.items() for item in pair))
+    return F.try_element_at(constants, column).cast(result_type)
+
 
 class CodeLists:
-    """The code table, measured once for all the lookups that a job makes in it."""
+    """The code table, fetched once for all the lookups that a job makes in it."""
 
     def __init__(self, codes: DataFrame):
         self._codes = codes
-        self.small = fits_broadcast(codes)
+        fetched = codes.head(MAX_INLINE_CODES + 1)
+        self._inline = fetched if len(fetched) <= MAX_INLINE_CODES else None
 
     def entries(self, field: str) -> DataFrame:
         """The ``id`` and ``name`` of each entry in the list of ``field``."""
         return self._codes.where(F.col("list_name") == CODE_LIST_OF_FIELD[field]).select("id", "name")
 
-    def with_ids(self, rows: DataFrame, fields: Iterable[str], default: int) -> DataFrame:
+    def with_ids(self, rows: DataFrame, fields: Iterable[str], default: int | None = None) -> DataFrame:
         """Add each field's id: the smallest among the entries of exactly that name, else ``default``."""
-        for field in fields:
-            rows = resolve_id(rows, field, self.entries(field), f"{field}_id", default, self.small)
-        return rows
+        outputs = {field: f"{field}_id" for field in fields}
+        for field, output in outputs.items():
+            if self._inline is None:
+                rows = with_named_id(rows, field, self.entries(field), output)
+            else:
+                largest_first = sorted(self._names(field).items(), reverse=True)
+                ids = {name: code for code, name in largest_first if name is not None}
+                rows = rows.withColumn(output, _translated(field, ids, "bigint"))
+        return rows if default is None else rows.fillna(default, list(outputs.values()))
 
     def with_names(self, rows: DataFrame, fields: Iterable[str]) -> DataFrame:
         """Add each field's name, from its id; null if the list lacks the id."""
         for field in fields:
-            names = self.entries(field).toDF(f"{field}_id", field)
-            rows = lookup_join(rows, names, [f"{field}_id"], "id", small=self.small)
+            if self._inline is None:
+                rows = lookup_join(rows, self.entries(field).toDF(f"{field}_id", field), [f"{field}_id"], "id")
+            else:
+                rows = rows.withColumn(field, _translated(f"{field}_id", self._names(field), "string"))
         return rows
 
-
-def with_plan_id(rows: DataFrame, plans: DataFrame, default: int | None) -> DataFrame:
-    """Add ``plan_id``: the smallest id among the plans that ``profile`` matches, else ``default``.
-
-    Each distinct profile is matched once. ``rows`` are identified by ``id`` and are scanned twice.
-    """
-    matches = match_patterns(rows, "profile", plans).select("profile", F.col("match_id").alias("plan_id"))
-    joined = lookup_join(rows, materialize(matches), ["profile"], "id")
-    return joined.withColumn("plan_id", F.coalesce(F.col("plan_id"), F.lit(default)))
+    def _names(self, field: str) -> dict[int, str | None]:
+        return {code.id: code.name for code in self._inline if code.list_name == CODE_LIST_OF_FIELD[field]}

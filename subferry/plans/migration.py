@@ -7,30 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subferry.defaults import RUN_TIME
-from subferry.operators.joins import lookup_join
-from subferry.plans.catalog import add_plans, add_servers, plan_load, server_load
-from subferry.plans.clients import add_clients, children_side_by_side, client_load
+from subferry.plans.catalog import add_plans, add_servers, inserted_by, plan_load, server_load
+from subferry.plans.clients import add_clients, client_load, with_children, with_matched_plans
+from subferry.plans.lookups import with_plan
 from subferry.plans.summary import summarize
 from subferry.sources.inputs import LEGACY_CLIENT, LEGACY_PLAN, LEGACY_SERVER
 from subferry.sources.outputs import LOAD_SUMMARY, PLAN, SERVER, SUBSCRIPTION
-from subferry.sources.tables import read_table
+from subferry.sources.tables import read_tables
 from subferry.sources.target import Release, Target
 
 
-def _extracts(spark: SparkSession, source: str) -> list[DataFrame]:
-    return [read_table(spark, source, table) for table in (LEGACY_SERVER, LEGACY_PLAN, LEGACY_CLIENT)]
-
-
-def with_plan(rows: DataFrame, plans: DataFrame, row_id: str = "id", how: str = "left") -> DataFrame:
-    """Add ``plan_name`` and ``plan_price`` by ``plan_id``."""
-    described = plans.select("id", "name", "price").toDF("plan_id", "plan_name", "plan_price")
-    return lookup_join(rows, described, ["plan_id"], row_id, how)
-
-
 def migrated_subscribers(release: Release) -> DataFrame:
-    """One row per migrated subscription with its plan and the main fields of its children."""
-    subscriptions = release.read(SUBSCRIPTION).where(F.col("source_ord").isNotNull())
-    return with_plan(subscriptions, release.read(PLAN)).join(children_side_by_side(release), "id", "left").select(
+    """One row per subscription that came with a release, with its plan and the main fields of its children."""
+    subscriptions = release.read(SUBSCRIPTION).where(inserted_by(release))
+    return with_children(with_plan(subscriptions, release.read(PLAN)), release).select(
         *("id", "status_id", "plan_id", "connection_type_id", "subscription_mode_id", "disconnection_mode_id"),
         *("name", "server_name", "registration_date", "plan_name", "plan_price"),
         *("email", "mobile", "mobile_alt", "username", F.col("installation_address").alias("address")),
@@ -44,19 +34,22 @@ def migrate_subscribers(
     servers: Sequence[str] = (),
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
-    """Run the migration and return the migrated subscriptions.
+    """Migrate servers, plans and clients in one run, and return the inserted subscriptions.
 
     One release holds servers, plans, subscriptions, their three child tables, the import log, both
     quarantines and a load summary stamped with ``run_time``. Profiles are matched against old and
     new plans. ``servers`` limits the clients to those locations. A rerun adds no plan, subscription
     or child again.
     """
-    legacy_servers, legacy_plans, clients = _extracts(spark, source)
-    tables = Target(spark, target, source)
-    with tables.publishing() as draft:
-        loads = [add_servers(draft, legacy_servers), add_plans(draft, legacy_plans), add_clients(draft, clients, servers)]
+    legacy_servers, legacy_plans, clients = read_tables(spark, source, LEGACY_SERVER, LEGACY_PLAN, LEGACY_CLIENT)
+    with Target(spark, target, source).publishing() as draft:
+        loads = [
+            add_servers(draft, legacy_servers),
+            add_plans(draft, legacy_plans),
+            add_clients(draft, clients, servers),
+        ]
         draft.replace(LOAD_SUMMARY, summarize(loads, run_time))
-    return migrated_subscribers(tables.latest())
+    return migrated_subscribers(draft)
 
 
 def migration_summary(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -64,13 +57,11 @@ def migration_summary(spark: SparkSession, source: str, target: str | None = Non
 
     ``default_plans`` counts the new subscriptions whose profile matches no plan, old or new.
     """
-    legacy_servers, legacy_plans, clients = _extracts(spark, source)
+    legacy_servers, legacy_plans, legacy_clients = read_tables(spark, source, LEGACY_SERVER, LEGACY_PLAN, LEGACY_CLIENT)
     stored = Target(spark, target, source).latest()
     plans = plan_load(legacy_plans, stored.read(PLAN))
-    all_plans = plans.stored.union(plans.inserted.select(PLAN.columns))
-    loads = [
-        server_load(legacy_servers, stored.read(SERVER)),
-        plans,
-        client_load(clients, stored.read(SUBSCRIPTION), all_plans, columns=("ord", "profile")),
-    ]
+    clients = client_load(legacy_clients, stored.read(SUBSCRIPTION), columns=("ord", "profile"))
+    # Only whether a plan matches is counted, so the new plans need no real ids.
+    all_plans = plans.stored.select("id", "name").union(plans.changes.select("ord", "name"))
+    loads = [server_load(legacy_servers, stored.read(SERVER)), plans, with_matched_plans(clients, all_plans)]
     return summarize(loads, RUN_TIME).drop("filtered", "updated", "run_time")

@@ -12,34 +12,42 @@ from subferry.plans.lookups import with_plan_id
 from subferry.sources.inputs import LEGACY_CLIENT, LEGACY_PLAN
 from subferry.sources.outputs import DETAIL, PLAN, SUBSCRIPTION
 from subferry.sources.scratch import materialize
-from subferry.sources.tables import read_table
+from subferry.sources.tables import Table, read_table, read_tables
 from subferry.sources.target import Target
 
+# What the last run of each repair did, published with its changes.
+PLAN_REPAIRS = Table("plan_repairs", "id, old_plan_id bigint, profile, plan_id bigint, repaired boolean")
+DETAIL_BACKFILLS = Table("detail_backfills", "id, email_filled boolean, mobile_filled boolean")
+
 
 def _by_subscription_id(clients: DataFrame) -> DataFrame:
     return clients.where(F.col("account_number").isNotNull()).withColumnRenamed("account_number", "id")
 
 
+def planless_subscriptions(subscriptions: DataFrame, plans: DataFrame, clients: DataFrame) -> DataFrame:
+    """The subscriptions whose ``old_plan_id`` is no plan's, with the ``profile`` of their last legacy row."""
+    plan_ids = plans.select(F.col("id").alias("plan_id"))
+    planless = lookup_join(subscriptions, plan_ids, ["plan_id"], "id", "left_anti")
+    profiles = last_per_key(_by_subscription_id(clients).select("id", "ord", "profile"), ["id"])
+    return planless.withColumnRenamed("plan_id", "old_plan_id").join(profiles.select("id", "profile"), "id", "left")
+
+
 def default_plan_repair(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Load the new plans, then match again the subscriptions whose plan id pointed to no plan.
 
     The profile is that of the account's last legacy row. Returns one row per such subscription; one
     that still matches nothing keeps its old id. Plans and subscriptions are published together.
     """
-    clients = _by_subscription_id(read_table(spark, source, LEGACY_CLIENT))
-    draft = Target(spark, target, source).draft()
-    plan_ids = draft.read(PLAN).select(F.col("id").alias("plan_id"))
-    planless = lookup_join(draft.read(SUBSCRIPTION), plan_ids, ["plan_id"], "id", "left_anti")
-    profiles = last_per_key(clients.select("id", "ord", "profile"), ["id"]).select("id", "profile")
-    planless = materialize(planless.withColumnRenamed("plan_id", "old_plan_id").join(profiles, "id", "left"))
-
-    add_plans(draft, read_table(spark, source, LEGACY_PLAN))
-    matched = with_plan_id(planless, draft.read(PLAN), default=None)
-    repaired = F.col("plan_id").isNotNull()
-    draft.upsert(SUBSCRIPTION, matched.where(repaired))
-    draft.publish()
-    plan_id = F.coalesce("plan_id", "old_plan_id")
-    return matched.select("id", "old_plan_id", "profile", plan_id.alias("plan_id"), repaired.alias("repaired"))
+    clients, plans = read_tables(spark, source, LEGACY_CLIENT, LEGACY_PLAN)
+    with Target(spark, target, source).publishing() as draft:
+        planless = planless_subscriptions(draft.read(SUBSCRIPTION), draft.read(PLAN), clients)
+        add_plans(draft, plans)
+        matched = with_plan_id(materialize(planless), draft.read(PLAN))
+        repaired = F.col("plan_id").isNotNull()
+        draft.upsert(SUBSCRIPTION, matched.where(repaired))
+        outcome = {"plan_id": F.coalesce("plan_id", "old_plan_id"), "repaired": repaired}
+        draft.replace(PLAN_REPAIRS, matched.withColumns(outcome))
+    return draft.read(PLAN_REPAIRS)
 
 
 def backfilled_details(details: DataFrame, clients: DataFrame) -> DataFrame:
@@ -75,10 +83,9 @@ def detail_contact_backfill(spark: SparkSession, source: str, target: str | None
 
     Returns every detail, with a flag for each field that changed. A rerun changes nothing.
     """
-    draft = Target(spark, target, source).draft()
-    changes = materialize(backfilled_details(draft.read(DETAIL), read_table(spark, source, LEGACY_CLIENT)))
-    draft.upsert(DETAIL, changes)
-    draft.publish()
-    flags = ["email_filled", "mobile_filled"]
+    with Target(spark, target, source).publishing() as draft:
+        changes = materialize(backfilled_details(draft.read(DETAIL), read_table(spark, source, LEGACY_CLIENT)))
+        draft.upsert(DETAIL, changes)
+        draft.replace(DETAIL_BACKFILLS, changes)
     details = draft.read(DETAIL).select("id", "email", "mobile")
-    return details.join(changes.select("id", *flags), "id", "left").fillna(False, flags)
+    return details.join(draft.read(DETAIL_BACKFILLS), "id", "left").fillna(False)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from subferry.plans.clients import add_clients
 from subferry.sources.inputs import LEGACY_CLIENT
 from subferry.sources.outputs import DETAIL, IMPORT_LOG, INSTALLATION, PROFILE, SUBSCRIPTION
-from subferry.sources.scratch import scratch_scope
 from subferry.sources.tables import read_table
 from subferry.sources.target import Draft, Release, Target
 
@@ -16,43 +15,37 @@ from subferry.sources.target import Draft, Release, Target
 PROGRESS = "client_batches"
 
 
-def _after(clients: DataFrame, last_ord: int | None) -> DataFrame:
-    return clients if last_ord is None else clients.where(F.col("ord") > last_ord)
-
-
 def _batch_ends(clients: DataFrame, batches: int) -> list[int]:
     """The last ``ord`` of each of up to ``batches`` batches of similar size."""
+    if batches < 1:
+        raise ValueError("batches must be at least 1")
     fractions = [number / batches for number in range(1, batches + 1)]
     ends, last = clients.agg(F.percentile_approx("ord", fractions), F.max("ord")).first()
     return [] if last is None else sorted({end for end in ends[:-1] if end < last} | {last})
 
 
-def write_next_batch(target: Target, clients: DataFrame, batches: int) -> Draft | None:
-    """Write the batch after the last published one and return it unpublished; ``None`` if no row is left.
+def add_next_batch(draft: Draft, clients: DataFrame, batches: int) -> bool:
+    """Add the batch after the last published one to a draft; return whether there was one.
 
     The draft carries the progress along with the rows, so the two can never disagree. When no planned
     batch is left, any rows that the extract has gained since are planned as ``batches`` more.
     """
-    if batches < 1:
-        raise ValueError("batches must be at least 1")
-    draft = target.draft()
     progress = draft.progress.get(PROGRESS, {"published_through": None, "planned": []})
     done = progress["published_through"]
-    remaining = _after(clients, done)
+    remaining = clients if done is None else clients.where(F.col("ord") > done)
     planned = progress["planned"] or _batch_ends(remaining, batches)
-    if not planned:
-        return None
-    with scratch_scope():
+    if planned:
         add_clients(draft, remaining.where(F.col("ord") <= planned[0]), continued=done is not None)
-        draft.write()
-    draft.progress[PROGRESS] = {"published_through": planned[0], "planned": planned[1:]}
-    return draft
+        draft.progress[PROGRESS] = {"published_through": planned[0], "planned": planned[1:]}
+    return bool(planned)
 
 
-def load_in_batches(target: Target, clients: DataFrame, batches: int) -> None:
-    """Publish batch after batch of rising ``ord``, going on from wherever the target says it stopped."""
-    while draft := write_next_batch(target, clients, batches):
-        draft.publish()
+def publish_next_batch(target: Target, clients: DataFrame, batches: int) -> bool:
+    """Publish one more batch, going on from wherever the target says it stopped; return whether there was one."""
+    with target.drafting() as draft:
+        if found := add_next_batch(draft, clients, batches):
+            draft.publish()
+    return found
 
 
 def stored_row_counts(release: Release) -> DataFrame:
@@ -65,14 +58,19 @@ def stored_row_counts(release: Release) -> DataFrame:
     }
     stacked = reduce(DataFrame.union, (rows.select("id", F.lit(kind).alias("kind")) for kind, rows in counted.items()))
     counts = stacked.groupBy("id").agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in counted))
-    migrated = release.read(SUBSCRIPTION).where(F.col("source_ord").isNotNull())
+    migrated = release.read(SUBSCRIPTION).where(F.col("release").isNotNull())
     return migrated.select("id", "name", "server_name").join(counts, "id", "left").fillna(0, list(counted))
 
 
 def migrate_in_batches(spark: SparkSession, source: str, target: str | None = None, batches: int = 10) -> DataFrame:
-    """Start or continue a batched client load; return the stored row counts of each migrated subscription."""
+    """Start or continue a client load in batches of rising ``ord``, each published on its own.
+
+    Returns the stored row counts of each migrated subscription.
+    """
     tables = Target(spark, target, source)
-    load_in_batches(tables, read_table(spark, source, LEGACY_CLIENT), batches)
+    clients = read_table(spark, source, LEGACY_CLIENT)
+    while publish_next_batch(tables, clients, batches):
+        pass
     return stored_row_counts(tables.latest())
 
 
@@ -84,7 +82,8 @@ def migrate_resume(spark: SparkSession, source: str, target: str | None = None,
     """
     tables = Target(spark, target, source)
     clients = read_table(spark, source, LEGACY_CLIENT)
-    if first := write_next_batch(tables, clients, batches):
-        first.publish()
-        write_next_batch(tables, clients, batches)
+    publish_next_batch(tables, clients, batches)
+    with tables.drafting() as abandoned:
+        add_next_batch(abandoned, clients, batches)
+        abandoned.finish_writing()
     return migrate_in_batches(spark, source, tables.folder, batches)

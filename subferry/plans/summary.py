@@ -3,52 +3,55 @@
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subferry.functions.dates import instant
-from subferry.functions.numbers import or_zero
+from subferry.sources.outputs import LOAD_SUMMARY
 from subferry.sources.tables import Table
 
+_COUNTS = ("rows_read", "filtered", "rejected", "inserted", "updated", "rows_before", "rows_of_new_keys")
+
 
 @dataclass(frozen=True)
 class Load:
     """What loading one extract does to one table. All frames are lazy.
 
-    ``inserted`` and ``updated`` hold the rows to store, each with the ``row_count`` of the accepted
-    source rows that have its key. ``stored`` is the table before the load.
+    ``stored`` is the table before the load. ``changes`` are the rows to store, each with the
+    ``row_count`` of the accepted source rows that have its key. ``filtered`` and ``rejected`` are
+    conditions on the source rows; ``updated`` and ``planless`` are conditions on the changes.
     """
 
     table: Table
     source: DataFrame
     stored: DataFrame
-    inserted: DataFrame
-    updated: DataFrame | None = None
-    filtered: DataFrame | None = None
-    rejected: DataFrame | None = None
-    defaulted: DataFrame | None = None
+    changes: DataFrame
+    filtered: Column | bool = False
+    rejected: Column | bool = False
+    updated: Column | bool = False
+    planless: Column | None = None
 
     def tallies(self) -> list[DataFrame]:
-        """One narrow frame per measure, whose ``amount`` adds up to it."""
-        one = F.lit(1)
-        measures = (
-            ("read", self.source.sparkSession.range(1), F.lit(0)),
-            ("read", self.source, one),
-            ("stored", self.stored, one),
-            ("inserted", self.inserted, one),
-            ("of_new_keys", self.inserted, F.col("row_count")),
-            ("updated", self.updated, one),
-            ("filtered", self.filtered, one),
-            ("rejected", self.rejected, one),
-            ("defaulted", self.defaulted, one),
-        )
-        labels = (F.lit(self.table.name).alias("target"), F.lit(self.defaulted is not None).alias("has_plans"))
+        """Narrow frames whose columns add up to the load's counts. The first lets an empty load show."""
+
+        def tally(rows: DataFrame, **amounts: Column | int | None) -> DataFrame:
+            numbers = (F.lit(amount).cast("bigint").alias(name) for name, amount in amounts.items())
+            return rows.select(F.lit(self.table.name).alias("target"), *numbers)
+
+        is_new = ~F.lit(self.updated)
         return [
-            rows.select(*labels, F.lit(name).alias("measure"), amount.cast("bigint").alias("amount"))
-            for name, rows, amount in measures
-            if rows is not None
+            tally(self.source.sparkSession.range(1, numPartitions=1), default_plans=None if self.planless is None else 0),
+            tally(self.source, rows_read=1, filtered=self.filtered, rejected=self.rejected),
+            tally(self.stored, rows_before=1),
+            tally(
+                self.changes,
+                inserted=is_new,
+                updated=self.updated,
+                rows_of_new_keys=F.when(is_new, F.col("row_count")),
+                default_plans=self.planless,
+            ),
         ]
 
 
@@ -58,18 +61,13 @@ def summarize(loads: Iterable[Load], run_time: datetime) -> DataFrame:
     ``skipped_existing`` counts accepted rows whose key the table had and that changed nothing;
     ``skipped_repeat`` counts the further rows of a key that this load inserted.
     """
-
-    def total(measure: str) -> Column:
-        return or_zero(F.sum(F.when(F.col("measure") == measure, F.col("amount"))))
-
-    tallies = reduce(DataFrame.union, (tally for load in loads for tally in load.tallies()))
-    accepted = total("read") - total("filtered") - total("rejected")
-    summary = tallies.groupBy("target", "has_plans").agg(
-        total("read").alias("rows_read"),
-        *(total(measure).alias(measure) for measure in ("filtered", "rejected", "inserted", "updated")),
-        (accepted - total("of_new_keys") - total("updated")).alias("skipped_existing"),
-        (total("of_new_keys") - total("inserted")).alias("skipped_repeat"),
-        (total("stored") + total("inserted")).alias("rows_after"),
-        F.when(F.col("has_plans"), total("defaulted")).alias("default_plans"),
-    )
-    return summary.drop("has_plans").withColumn("run_time", instant(run_time))
+    stack = partial(DataFrame.unionByName, allowMissingColumns=True)
+    tallies = reduce(stack, (tally for load in loads for tally in load.tallies()))
+    totals = tallies.groupBy("target").agg(*(F.sum(name).alias(name) for name in (*_COUNTS, "default_plans")))
+    derived = {
+        "skipped_existing": F.expr("rows_read - filtered - rejected - rows_of_new_keys - updated"),
+        "skipped_repeat": F.expr("rows_of_new_keys - inserted"),
+        "rows_after": F.expr("rows_before + inserted"),
+        "run_time": instant(run_time),
+    }
+    return totals.fillna(0, _COUNTS).withColumns(derived).select(LOAD_SUMMARY.columns)

@@ -13,12 +13,11 @@ from subferry.defaults import RUN_TIME
 from subferry.functions.contacts import storable
 from subferry.functions.dates import instant, parse_date, utc_date
 from subferry.functions.text import differing_fields
-from subferry.operators.joins import resolve_id
-from subferry.operators.loads import absent_from
+from subferry.operators.loads import absent_from, touched_by
 from subferry.operators.picking import last_per_key
-from subferry.operators.rejects import accepted_rows
-from subferry.plans.clients import DEFAULT_CODE_ID, DEFAULT_PLAN_ID, detail_rows
-from subferry.plans.lookups import CodeLists, with_plan_id
+from subferry.operators.rejects import accepted_rows, breaks_any
+from subferry.plans.clients import DEFAULT_CODE_ID, DEFAULT_PLAN_ID, detail_rows, with_children
+from subferry.plans.lookups import CodeLists, with_named_id, with_plan_id
 from subferry.plans.screening import quarantined_clients, wide_client_rules
 from subferry.plans.summary import Load, summarize
 from subferry.plans.wide_catalog import UNKNOWN_ID, add_wide_groupings, add_wide_plans, add_wide_servers
@@ -26,7 +25,7 @@ from subferry.sources import outputs
 from subferry.sources.inputs import LEGACY_CLIENT, LEGACY_GROUP, LEGACY_PLAN, LEGACY_SERVER
 from subferry.sources.outputs import WIDE_SUBSCRIPTION
 from subferry.sources.scratch import materialize
-from subferry.sources.tables import read_table
+from subferry.sources.tables import read_table, read_tables
 from subferry.sources.target import Draft, Release, Target
 
 # The status of a wide row whose status text is in no list.
@@ -48,56 +47,73 @@ COPIED_FROM = {
 }
 
 
-def _last_rows(clients: DataFrame, *more_columns: str) -> DataFrame:
-    """Each account's last accepted row, with ``id``, ``source_ord`` and the copied wide columns."""
-    needed = dict.fromkeys((*COPIED_FROM.values(), *more_columns))
-    accepted = accepted_rows(clients, wide_client_rules())
-    last = last_per_key(accepted.select(F.col("account_number").alias("id"), "ord", *needed), ["id"])
-    copies = (F.col(original).alias(copy) for copy, original in COPIED_FROM.items())
-    return last.select("id", F.col("ord").alias("source_ord"), "row_count", *copies, *more_columns)
+def _accepted(clients: DataFrame) -> DataFrame:
+    """The accepted client rows under the wide table's column names, with the texts still to be resolved."""
+    return accepted_rows(clients, wide_client_rules()).select(
+        F.col("account_number").alias("id"),
+        F.col("ord").alias("source_ord"),
+        *(F.col(original).alias(copy) for copy, original in COPIED_FROM.items()),
+        *("password", "status", "date_entry", "profile", "server_location", "group_name"),
+    )
 
 
-def _with_ids_and_dates(rows: DataFrame, release: Release, run_time: datetime) -> DataFrame:
+def _with_catalog_ids(winners: DataFrame, release: Release) -> DataFrame:
     locations = release.read(outputs.WIDE_SERVER).select("id", F.col("location").alias("name"))
-    rows = with_plan_id(rows, release.read(outputs.WIDE_PLAN), UNKNOWN_ID)
-    rows = resolve_id(rows, "server_location", locations, "server_id", UNKNOWN_ID)
-    rows = resolve_id(rows, "group_name", release.read(outputs.WIDE_GROUPING), "grouping_id", UNKNOWN_ID)
-    rows = CodeLists(release.read(outputs.CODE)).with_ids(rows, ["status"], DEFAULT_STATUS_ID)
-    rows = rows.withColumn("reg_date", F.coalesce(parse_date(F.col("date_entry")), instant(run_time)))
-    return rows.withColumns({"date_created": F.col("reg_date"), "date_updated": F.col("reg_date")})
+    rows = with_plan_id(winners, release.read(outputs.WIDE_PLAN))
+    rows = with_named_id(rows, "server_location", locations, "server_id", like=winners)
+    rows = with_named_id(rows, "group_name", release.read(outputs.WIDE_GROUPING), "grouping_id", like=winners)
+    return rows.fillna(UNKNOWN_ID, ["plan_id", "server_id", "grouping_id"])
 
 
 def upsert_wide_clients(draft: Draft, clients: DataFrame, run_time: datetime, continued: bool = False) -> Load:
     """Upsert each account's last accepted row into the wide table, keeping the stored ``cpnum_2``.
 
+    The winning rows are chosen and looked up on a few narrow columns. The rest, long notes included,
+    join them at the end by ``ord``, which has no heavy keys, and so cross the network once at most.
+
     ``continued`` says that ``clients`` are a further batch of the same extract. A row then replaces
     only a row from a lower ``ord``, so batches may come in any order, and the quarantine is extended.
     """
-    stored = draft.read(WIDE_SUBSCRIPTION)
+    record = draft.append if continued else draft.replace
+    record(outputs.WIDE_CLIENT_REJECTS, quarantined_clients(clients, wide_client_rules()))
+
+    accepted, stored = _accepted(clients), draft.read(WIDE_SUBSCRIPTION)
     kept = stored.select("id", "cpnum_2", F.col("source_ord").alias("stored_ord"), F.lit(True).alias("existed"))
-    last = _last_rows(clients, "password", "status", "profile", "server_location", "group_name", "date_entry")
-    changes = last.join(kept, "id", "left")
+    narrow = accepted.select("id", "source_ord", "profile", "server_location", "group_name")
+    last = last_per_key(narrow, ["id"], "source_ord")
     if continued:
-        changes = changes.where(F.col("stored_ord").isNull() | (F.col("source_ord") > F.col("stored_ord")))
-    changes = materialize(changes)
-
-    draft.upsert(WIDE_SUBSCRIPTION, _with_ids_and_dates(changes, draft, run_time))
-    rejected = quarantined_clients(clients, wide_client_rules())
-    (draft.append if continued else draft.replace)(outputs.WIDE_CLIENT_REJECTS, rejected)
-    inserted, updated = changes.where(F.col("existed").isNull()), changes.where(F.col("existed"))
-    return Load(WIDE_SUBSCRIPTION, clients, stored, inserted, updated, rejected=rejected)
-
-
-def migrate_wide(spark: SparkSession, source: str, target: str | None = None, run_time: datetime = RUN_TIME) -> DataFrame:
+        is_newer = F.col("stored_ord").isNull() | (F.col("source_ord") > F.col("stored_ord"))
+        winners = materialize(last.join(touched_by(kept, accepted, ["id"]), "id", "left").where(is_newer))
+    else:
+        winners = materialize(last.join(kept, "id", "left"))
+
+    resolved = _with_catalog_ids(winners, draft).select("source_ord", "cpnum_2", "plan_id", "server_id", "grouping_id")
+    rows = CodeLists(draft.read(outputs.CODE)).with_ids(
+        accepted.join(resolved, "source_ord"), ["status"], DEFAULT_STATUS_ID
+    )
+    signed_up = F.coalesce(parse_date(F.col("date_entry")), instant(run_time))
+    dated = rows.withColumns(dict.fromkeys(("date_created", "date_updated", "reg_date"), signed_up))
+    if continued:
+        draft.upsert(WIDE_SUBSCRIPTION, dated)
+    else:
+        # A whole extract overwrites most rows, so readers are better served by a new version than by a patch.
+        untouched = absent_from(stored, winners, ["id"])
+        draft.replace(WIDE_SUBSCRIPTION, untouched.unionByName(dated.select(stored.columns)))
+    rejected, updated = breaks_any(wide_client_rules()), F.col("existed").isNotNull()
+    return Load(WIDE_SUBSCRIPTION, clients, stored, winners, rejected=rejected, updated=updated)
+
+
+def migrate_wide(
+    spark: SparkSession, source: str, target: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """Run the wide migration and return the whole wide table, without passwords.
 
     One release holds plans, groupings, servers, the wide table, both quarantines and a load summary.
     ``run_time`` stands in for unreadable sign-up dates; a rerun with the same one changes no wide row.
     """
     extracts = (LEGACY_PLAN, LEGACY_GROUP, LEGACY_SERVER, LEGACY_CLIENT)
-    plans, groups, servers, clients = (read_table(spark, source, table) for table in extracts)
-    tables = Target(spark, target, source)
-    with tables.publishing() as draft:
+    plans, groups, servers, clients = read_tables(spark, source, *extracts)
+    with Target(spark, target, source).publishing() as draft:
         loads = [
             add_wide_plans(draft, plans),
             add_wide_groupings(draft, groups),
@@ -105,7 +121,7 @@ def migrate_wide(spark: SparkSession, source: str, target: str | None = None, ru
             upsert_wide_clients(draft, clients, run_time),
         ]
         draft.replace(outputs.WIDE_LOAD_SUMMARY, summarize(loads, run_time))
-    return tables.read(WIDE_SUBSCRIPTION).drop("password", "source_ord")
+    return draft.read(WIDE_SUBSCRIPTION).drop("password", "source_ord")
 
 
 def wide_upsert_changes(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -114,10 +130,11 @@ def wide_upsert_changes(spark: SparkSession, source: str, target: str | None = N
     For an update, ``changed_columns`` names the copied columns that would be overwritten.
     """
     copies = F.struct(*COPIED_FROM)
-    arriving = _last_rows(read_table(spark, source, LEGACY_CLIENT)).select("id", "source_ord", copies.alias("new"))
+    accepted = _accepted(read_table(spark, source, LEGACY_CLIENT))
+    arriving = last_per_key(accepted.select("id", "source_ord", copies.alias("new")), ["id"], "source_ord")
     stored = Target(spark, target, source).read(WIDE_SUBSCRIPTION).select("id", copies.alias("old"))
     old, new = F.col("old"), F.col("new")
-    changed = F.when(old.isNotNull() & new.isNotNull(), differing_fields(old, new, tuple(COPIED_FROM)))
+    changed = F.when(old.isNotNull() & new.isNotNull(), differing_fields(old, new, COPIED_FROM))
     action = (
         F.when(old.isNull(), "insert")
         .when(new.isNull(), "untouched")
@@ -136,7 +153,7 @@ def add_normalised_rows(draft: Draft, wide: DataFrame, codes: CodeLists) -> None
     """
     as_client = {copy: original for copy, original in COPIED_FROM.items() if copy != "installation_address"}
     rows = absent_from(wide, draft.read(outputs.SUBSCRIPTION), ["id"]).withColumnsRenamed(as_client)
-    rows = rows.withColumns({"ord": F.col("source_ord"), "date": F.date_format(utc_date(F.col("reg_date")), "M/d/yyyy")})
+    rows = rows.withColumn("date", F.date_format(utc_date(F.col("reg_date")), "M/d/yyyy"))
 
     modes = ("connection_type", "subscription_mode", "disconnection_mode")
     subscriptions = codes.with_ids(rows, modes, DEFAULT_CODE_ID).withColumns(
@@ -146,6 +163,7 @@ def add_normalised_rows(draft: Draft, wide: DataFrame, codes: CodeLists) -> None
             "server_name": F.lit(None),
             "registration_date": F.col("date"),
             "activation_date": F.col("date"),
+            "release": F.lit(draft.number),
         }
     )
     second_number = F.coalesce(F.col("mobile_alt"), storable(F.col("cpnum_2")))
@@ -165,8 +183,7 @@ def wide_to_normalised(spark: SparkSession, source: str, target: str | None = No
     current = Target(spark, tables.folder, source).latest()
     with tables.publishing() as draft:
         add_normalised_rows(draft, current.read(WIDE_SUBSCRIPTION), CodeLists(current.read(outputs.CODE)))
-    release = tables.latest()
-    return release.read(outputs.SUBSCRIPTION).join(children_side_by_side(release), "id").select(
+    return with_children(draft.read(outputs.SUBSCRIPTION), draft).select(
         *("id", "status_id", "connection_type_id", "subscription_mode_id", "disconnection_mode_id", "name"),
         *("email", "mobile", "mobile_alt", "facebook_url", "address", "username", "installation_address"),
     )

@@ -5,19 +5,19 @@ with running ids, and a skipped row leaves a gap.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subferry.operators.loads import absent_from, highest_id, rows_to_insert
+from subferry.operators.loads import highest_id, rows_to_insert
 from subferry.operators.ordering import assign_ids
-from subferry.operators.rejects import accepted_rows
+from subferry.operators.rejects import accepted_rows, breaks_any
 from subferry.plans.catalog import PLAN_KEY, parsed_plans
 from subferry.plans.screening import quarantined_plans, wide_plan_rules
 from subferry.plans.summary import Load
 from subferry.sources.inputs import LEGACY_GROUP, LEGACY_PLAN, LEGACY_SERVER
 from subferry.sources.outputs import WIDE_GROUPING, WIDE_PLAN, WIDE_PLAN_REJECTS, WIDE_SERVER
-from subferry.sources.scratch import materialize
 from subferry.sources.tables import Table, read_table
 from subferry.sources.target import Draft, Target
 
@@ -40,60 +40,57 @@ UNKNOWN_SERVER = dict.fromkeys(("location", "host_addr", "port", "username", "pa
 
 def _add_seeded(
     draft: Draft, table: Table, default_row: Mapping[str, object], batch: DataFrame, keys: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """Add the default row if absent, then the new rows of ``batch``; return the seeded table and those rows."""
-    stored = draft.read(table)
-    values = (F.lit(value).alias(name) for name, value in {"id": UNKNOWN_ID, **default_row}.items())
-    seed = absent_from(table.conform(batch.sparkSession.range(1).select(*values)), stored, ["id"])
-    seeded = stored.unionByName(seed)
-    numbered = assign_ids(batch, "ord", after=max(highest_id(stored), UNKNOWN_ID))
-    inserted = materialize(rows_to_insert(numbered, seeded, keys))
-    draft.append(table, seed.unionByName(inserted.select(table.columns)))
-    return seeded, inserted
+) -> Load:
+    """Add the new rows of ``batch``, after the default row if this is the table's first load."""
+    if draft.holds(table):
+        stored = draft.read(table)
+        last_id = highest_id(stored)
+    else:
+        values = (F.lit(value).alias(name) for name, value in {"id": UNKNOWN_ID, **default_row}.items())
+        stored = table.conform(batch.sparkSession.range(1, numPartitions=1).select(*values))
+        last_id = UNKNOWN_ID
+    inserted = rows_to_insert(assign_ids(batch, after=last_id), stored, keys)
+    added = inserted.select(table.columns)
+    draft.append(table, added if draft.holds(table) else stored.union(added))
+    return Load(table, batch, stored, rows_to_insert(batch, stored, keys))
 
 
 def add_wide_plans(draft: Draft, plans: DataFrame) -> Load:
     """Add the default plan and the new plans, described and tagged by their name, which may be null."""
+    draft.replace(WIDE_PLAN_REJECTS, quarantined_plans(plans, wide_plan_rules()))
     batch = parsed_plans(accepted_rows(plans, wide_plan_rules()))
     batch = batch.withColumns({"description": F.col("name"), "tag": F.col("name")})
-    stored, inserted = _add_seeded(draft, WIDE_PLAN, UNKNOWN_PLAN, batch, PLAN_KEY)
-    rejected = quarantined_plans(plans, wide_plan_rules())
-    draft.replace(WIDE_PLAN_REJECTS, rejected)
-    return Load(WIDE_PLAN, plans, stored, inserted, rejected=rejected)
+    load = _add_seeded(draft, WIDE_PLAN, UNKNOWN_PLAN, batch, PLAN_KEY)
+    return replace(load, source=plans, rejected=breaks_any(wide_plan_rules()))
 
 
 def add_wide_groupings(draft: Draft, groups: DataFrame) -> Load:
     """Add the default grouping and the new group names."""
-    stored, inserted = _add_seeded(draft, WIDE_GROUPING, UNKNOWN_GROUPING, groups.select("ord", "name"), ["name"])
-    return Load(WIDE_GROUPING, groups, stored, inserted)
+    return _add_seeded(draft, WIDE_GROUPING, UNKNOWN_GROUPING, groups.select("ord", "name"), ["name"])
 
 
 def add_wide_servers(draft: Draft, servers: DataFrame) -> Load:
     """Add the default server and the new locations."""
     batch = servers.withColumnRenamed("address", "host_addr")
-    stored, inserted = _add_seeded(draft, WIDE_SERVER, UNKNOWN_SERVER, batch, ["location"])
-    return Load(WIDE_SERVER, servers, stored, inserted)
+    return _add_seeded(draft, WIDE_SERVER, UNKNOWN_SERVER, batch, ["location"])
 
 
 def seeded_plan_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Load the wide model's plans, one per name, speed and unit, and return the table."""
-    tables = Target(spark, target)
-    with tables.publishing() as draft:
+    with Target(spark, target).publishing() as draft:
         add_wide_plans(draft, read_table(spark, source, LEGACY_PLAN))
-    return tables.read(WIDE_PLAN)
+    return draft.read(WIDE_PLAN)
 
 
 def seeded_grouping_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Load the wide model's groupings, one per exact name, and return the table."""
-    tables = Target(spark, target)
-    with tables.publishing() as draft:
+    with Target(spark, target).publishing() as draft:
         add_wide_groupings(draft, read_table(spark, source, LEGACY_GROUP))
-    return tables.read(WIDE_GROUPING)
+    return draft.read(WIDE_GROUPING)
 
 
 def seeded_server_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Load the wide model's servers, one per exact location, and return the table without passwords."""
-    tables = Target(spark, target)
-    with tables.publishing() as draft:
+    with Target(spark, target).publishing() as draft:
         add_wide_servers(draft, read_table(spark, source, LEGACY_SERVER))
-    return tables.read(WIDE_SERVER).drop("password")
+    return draft.read(WIDE_SERVER).drop("password")

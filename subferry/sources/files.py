@@ -36,7 +36,7 @@ class SharedPath:
             stream.close()
         if self.exists() or not self._system.rename(partial, self._path):
             self._system.delete(partial, False)
-            raise FileExistsError(self._location)
+            raise FileExistsError(self.location)
 
 
 class TemporaryFolder(SharedPath):

@@ -1,30 +1,35 @@
 """The tables of the new system, as the migrations publish them in a target folder.
 
-``source_ord`` traces a row to the extract row that it came from. It is null in rows that the new
-system had before.
+``source_ord`` traces a row to the extract row that it came from, and ``release`` to the run that
+inserted it. Both are null in rows that the new system had before.
 """
 
-from subferry.sources import inputs
+from subferry.sources.inputs import (
+    TARGET_CODE,
+    TARGET_DETAIL,
+    TARGET_PLAN,
+    TARGET_SERVER,
+    TARGET_SUBSCRIPTION,
+    TARGET_USER,
+    TARGET_WIDE,
+)
 from subferry.sources.tables import Table
 
-
-def _traced(name: str, baseline: Table, key: tuple[str, ...] = ()) -> Table:
-    return Table(name, f"{baseline.layout}, source_ord bigint", key, baseline)
-
-
-CODE = Table("code", inputs.TARGET_CODE.layout, baseline=inputs.TARGET_CODE)
+CODE = Table("code", TARGET_CODE.layout, baseline=TARGET_CODE)
 
 # The normalised model.
-SERVER = _traced("server", inputs.TARGET_SERVER)
-PLAN = _traced("plan", inputs.TARGET_PLAN)
+SERVER = Table("server", f"{TARGET_SERVER.layout}, source_ord bigint", baseline=TARGET_SERVER)
+PLAN = Table("plan", f"{TARGET_PLAN.layout}, source_ord bigint, release bigint", baseline=TARGET_PLAN)
 GROUPING = Table("grouping", "name, source_ord bigint")
-SUBSCRIPTION = _traced("subscription", inputs.TARGET_SUBSCRIPTION, key=("id",))
-DETAIL = _traced("subscriber_detail", inputs.TARGET_DETAIL, key=("id",))
+SUBSCRIPTION = Table(
+    "subscription", f"{TARGET_SUBSCRIPTION.layout}, source_ord bigint, release bigint", ("id",), TARGET_SUBSCRIPTION
+)
+DETAIL = Table("subscriber_detail", TARGET_DETAIL.layout, ("id",), TARGET_DETAIL)
 PROFILE = Table("subscription_profile", "id, mode, username, password")
 INSTALLATION = Table("subscription_installation", "id, date, address")
 
 # Web logins.
-USER = Table("user", inputs.TARGET_USER.layout, key=("id",), baseline=inputs.TARGET_USER)
+USER = Table("user", TARGET_USER.layout, ("id",), TARGET_USER)
 USER_SUBSCRIPTION = Table("user_subscription", "user_id bigint, subscription_id")
 USER_ROLE = Table("user_role", "user_id bigint, role_id bigint")
 
@@ -32,7 +37,7 @@ USER_ROLE = Table("user_role", "user_id bigint, role_id bigint")
 WIDE_PLAN = Table("wide_plan", "id bigint, name, description, speed bigint, unit, price bigint, tag, tx, rx")
 WIDE_GROUPING = Table("wide_grouping", "id bigint, name")
 WIDE_SERVER = Table("wide_server", "id bigint, location, host_addr, port, username, password")
-WIDE_SUBSCRIPTION = _traced("wide_subscription", inputs.TARGET_WIDE, key=("id",))
+WIDE_SUBSCRIPTION = Table("wide_subscription", f"{TARGET_WIDE.layout}, source_ord bigint", ("id",), TARGET_WIDE)
 
 # What a run says about itself. None of these has a password column.
 IMPORT_LOG = Table(

@@ -71,3 +71,8 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     path = table.path_in(folder)
     table.require_columns(spark.read.parquet(path).columns)
     return spark.read.schema(table.schema).parquet(path)
+
+
+def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
+    """Read several tables, so that a job fails on a missing input before it does any work."""
+    return [read_table(spark, folder, table) for table in tables]

@@ -10,8 +10,8 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
 
@@ -60,15 +60,20 @@ class Target:
         """The table as last published."""
         return self.latest().read(table)
 
-    def draft(self) -> Draft:
-        """Start the next release."""
-        return Draft(self, self.latest_number())
+    @contextmanager
+    def drafting(self) -> Iterator[Draft]:
+        """The next release. When the block ends, unfinished writes stop and its scratch tables are removed."""
+        with scratch_scope():
+            draft = Draft(self, self.latest_number())
+            try:
+                yield draft
+            finally:
+                draft.stop_writing()
 
     @contextmanager
     def publishing(self) -> Iterator[Draft]:
-        """A draft that is published if the block ends without an error; its scratch tables are then removed."""
-        with scratch_scope():
-            draft = self.draft()
+        """A draft that is published if the block ends without an error. It can still be read afterwards."""
+        with self.drafting() as draft:
             yield draft
             draft.publish()
 
@@ -76,7 +81,7 @@ class Target:
         """Publish ``rows`` as the new content of one table, and read them back."""
         with self.publishing() as draft:
             draft.replace(table, rows)
-        return self.read(table)
+        return draft.read(table)
 
 
 class Release:
@@ -89,10 +94,15 @@ class Release:
         self.progress: dict = listing.get("progress", {})
         self._parts: dict[str, list[str]] = listing.get("parts", {})
         self._patches: dict[str, list[str]] = listing.get("patches", {})
+        self._initial: dict[Table, DataFrame] = {}
+
+    def holds(self, table: Table) -> bool:
+        """Whether a job has written ``table`` by this release."""
+        return table.name in self._parts
 
     def read(self, table: Table) -> DataFrame:
         """The rows of ``table``: its parts, overlaid by key with its patches in their order."""
-        if table.name not in self._parts:
+        if not self.holds(table):
             return self._initial_rows(table)
         rows = self._scan(table, self._parts[table.name])
         if self._patches.get(table.name):
@@ -100,14 +110,18 @@ class Release:
         return rows
 
     def _initial_rows(self, table: Table) -> DataFrame:
-        spark = self.target.spark
-        if table.baseline and self.target.baseline:
-            return table.conform(read_table(spark, self.target.baseline, table.baseline))
-        return table.conform(spark.range(1).limit(0))
+        if table not in self._initial:
+            spark, baseline = self.target.spark, self.target.baseline
+            has_rows = table.baseline and baseline
+            rows = read_table(spark, baseline, table.baseline) if has_rows else spark.range(1).limit(0)
+            self._initial[table] = table.conform(rows)
+        return self._initial[table]
+
+    def _path(self, folder: str) -> str:
+        return f"{self.target.folder}/{folder}"
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        paths = [f"{self.target.folder}/{folder}" for folder in folders]
-        return self.target.spark.read.schema(table.schema).parquet(*paths)
+        return self.target.spark.read.schema(table.schema).parquet(*map(self._path, folders))
 
     def _merged_patches(self, table: Table) -> DataFrame:
         patches = [self._scan(table, [folder]) for folder in self._patches[table.name]]
@@ -118,64 +132,90 @@ class Release:
 
 
 class Draft(Release):
-    """The next release in the making. It reads its own changes; nobody else does before ``publish``."""
+    """The next release in the making. It reads its own changes; nobody else does before ``publish``.
 
-    def __init__(self, target: Target, number: int):
-        super().__init__(target, number)
-        self._unwritten: dict[str, DataFrame] = {}
+    Each change starts its Spark job at once, so tables that do not depend on each other are written
+    side by side. A failed write raises when its table is next read, or on ``publish``.
+    """
+
+    def __init__(self, target: Target, previous: int):
+        super().__init__(target, previous)
+        self.number = previous + 1
+        self._job_tag = f"subferry-draft-{uuid.uuid4().hex}"
+        self._writers = ThreadPoolExecutor()
+        self._writes: dict[str, Future] = {}
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of ``table``."""
-        self._parts[table.name] = [self._new_folder(table, rows)]
+        self._parts[table.name] = [self._start_write(table, rows)]
         self._patches.pop(table.name, None)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add ``rows``. The first change copies the baseline; later ones write only their own rows."""
         rows = rows.select(table.columns)
-        if table.name not in self._parts:
+        if not self.holds(table):
             self.replace(table, self.read(table).union(rows))
             return
         first, *additions = self._parts[table.name]
         if len(additions) >= MAX_INCREMENTS:
-            additions = [self._new_folder(table, self._scan(table, additions))]
-        self._parts[table.name] = [first, *additions, self._new_folder(table, rows)]
+            additions = [self._start_write(table, self._scan(table, additions))]
+        self._parts[table.name] = [first, *additions, self._start_write(table, rows)]
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Add ``rows``, one per key, in place of stored rows with their keys, without rewriting the rest."""
         rows = rows.select(table.columns)
-        if table.name not in self._parts:
+        if not self.holds(table):
             self.replace(table, overlay(self.read(table), rows, table.key))
             return
         patches = self._patches.get(table.name, [])
         if len(patches) >= MAX_INCREMENTS:
-            patches = [self._new_folder(table, self._merged_patches(table))]
-        self._patches[table.name] = [*patches, self._new_folder(table, rows)]
-
-    def write(self) -> None:
-        """Write the changes made so far, as concurrent Spark jobs, without publishing them."""
-
-        @inheritable_thread_target(self.target.spark)
-        def write_folder(folder: str) -> None:
-            self._unwritten[folder].write.parquet(f"{self.target.folder}/{folder}")
-
-        with ThreadPoolExecutor() as pool:
-            list(pool.map(write_folder, self._unwritten))
-        self._unwritten.clear()
+            patches = [self._start_write(table, self._merged_patches(table))]
+        self._patches[table.name] = [*patches, self._start_write(table, rows)]
+
+    def split(self, tables: Sequence[Table], rows: DataFrame, by: str) -> None:
+        """Replace several tables in one pass over ``rows``, whose column ``by`` names the table of each."""
+        folder = self._new_folder("-".join(table.name for table in tables))
+        rows.write.partitionBy(by).parquet(self._path(folder))
+        for table in tables:
+            part = f"{folder}/{by}={table.name}"
+            if SharedPath(self.target.spark, self._path(part)).exists():
+                self._parts[table.name] = [part]
+            else:
+                self.replace(table, rows.limit(0))
+
+    def finish_writing(self) -> None:
+        """Wait until the changes made so far are written, without publishing them."""
+        for write in self._writes.values():
+            write.result()
+
+    def stop_writing(self) -> None:
+        """Cancel the writes that are still running."""
+        if not all(write.done() for write in self._writes.values()):
+            self.target.spark.sparkContext.cancelJobsWithTag(self._job_tag)
+        self._writers.shutdown(cancel_futures=True)
 
     def publish(self) -> None:
         """Make all changes visible at once. Raises ``FileExistsError`` if another run published first."""
-        self.write()
+        self.finish_writing()
         listing = {"parts": self._parts, "patches": self._patches, "progress": self.progress}
-        self.target.release_file(self.number + 1).create_text(json.dumps(listing, indent=1))
-        self.number += 1
+        self.target.release_file(self.number).create_text(json.dumps(listing, indent=1))
 
-    def _new_folder(self, table: Table, rows: DataFrame) -> str:
+    def _new_folder(self, name: str) -> str:
+        return f"tables/{name}/{self.number}-{uuid.uuid4().hex}"
+
+    def _start_write(self, table: Table, rows: DataFrame) -> str:
         table.require_columns(rows.columns)
-        folder = f"tables/{table.name}/{uuid.uuid4().hex}"
-        self._unwritten[folder] = table.conform(rows)
+        folder = self._new_folder(table.name)
+
+        @inheritable_thread_target(self.target.spark)
+        def write() -> None:
+            self.target.spark.sparkContext.addJobTag(self._job_tag)
+            table.conform(rows).write.parquet(self._path(folder))
+
+        self._writes[folder] = self._writers.submit(write)
         return folder
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        if any(folder in self._unwritten for folder in folders):
-            self.write()
+        for folder in self._writes.keys() & folders:
+            self._writes[folder].result()
         return super()._scan(table, folders)

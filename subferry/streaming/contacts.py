@@ -1,0 +1,51 @@
+"""The contact audit as events: an account's e-mail address or mobile number turns invalid, or is fixed."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from subferry.operators.loads import touched_by
+from subferry.operators.ordering import SlicedWindow, previous_row
+from subferry.operators.picking import last_per_key
+from subferry.plans.accounts import ACCOUNT, account_rows
+from subferry.reports.contacts import NO_EMAILS, NO_PHONE, audit_failures
+from subferry.sources.inputs import LEGACY_CLIENT
+from subferry.sources.scratch import materialize
+from subferry.sources.tables import Table
+from subferry.sources.target import Draft, Target
+from subferry.streaming.feed import Feed
+
+_REPORTS = (NO_EMAILS.name, NO_PHONE.name)
+
+CONTACT_EVENTS = Table("contact_events", "report, ord bigint, account_number, event")
+# Whether each account's latest row belongs in each report.
+CONTACT_VERDICTS = Table(
+    "contact_verdicts", f"account_number, ord bigint, {NO_EMAILS.name} boolean, {NO_PHONE.name} boolean", ("account_number",)
+)
+
+
+def add_contact_events(draft: Draft, verdicts: DataFrame) -> None:
+    """Add an event for each verdict that differs from the account's previous one, stored or in the batch."""
+    arrived = materialize(verdicts).withColumn("is_new", F.lit(True))
+    stored = touched_by(draft.read(CONTACT_VERDICTS), arrived, ACCOUNT).withColumn("is_new", F.lit(False))
+    draft.upsert(CONTACT_VERDICTS, last_per_key(arrived, ACCOUNT))
+
+    in_turn = SlicedWindow(arrived, ACCOUNT, ["is_new", "ord"])
+    compared = in_turn.with_columns(stored.unionByName(arrived), before=previous_row(*_REPORTS)).where("is_new")
+    changes = []
+    for report in _REPORTS:
+        fails, failed = F.col(report), F.coalesce(F.col("before")[report], F.lit(False))
+        event = F.when(fails & ~failed, "opened").when(failed & ~fails, "resolved")
+        changes.append(F.struct(F.lit(report).alias("report"), event.alias("event")))
+    events = compared.select("ord", *ACCOUNT, F.inline(F.array(*changes))).where(F.col("event").isNotNull())
+    draft.append(CONTACT_EVENTS, events)
+
+
+def audit_arriving_contacts(feed: Feed, target: Target) -> StreamingQuery:
+    """Record when an account enters an audit report (``opened``) and when it leaves it (``resolved``).
+
+    Files must arrive in rising ``ord``. An account counts as passing before its first row.
+    """
+    failures = (fails.alias(report) for report, fails in audit_failures().items())
+    verdicts = account_rows(feed.rows(target.spark, LEGACY_CLIENT)).select(*ACCOUNT, "ord", *failures)
+    return feed.publish(verdicts, target, "contact_audit", add_contact_events)
