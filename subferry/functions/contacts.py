@@ -13,7 +13,7 @@ from subferry.functions.text import ascii_digits, matches_whole
 # lengths of a number that is worth storing, and what is stored for an unknown e-mail address.
 EMAIL_PATTERN = r"\b[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Z|a-z]{2,7}\b"
 MOBILE_PATTERN = r"(\d\d\s?|0)\d{3}\s?\d{3}\s?\d{4}"
-NUMBER_SEPARATORS = "; |, |/"
+NUMBER_SEPARATORS = ("; ", ", ", "/")
 STORABLE_LENGTHS = (6, 15)
 UNKNOWN_EMAIL = "N/A"
 
@@ -39,7 +39,11 @@ def email_or_unknown(email: Column) -> Column:
 
 def number_pieces(contact: Column) -> Column:
     """The untrimmed pieces of a contact field, empty ones included."""
-    return F.split(contact, NUMBER_SEPARATORS)
+    # Splitting at a single character is several times faster than at a pattern.
+    *longer, single = NUMBER_SEPARATORS
+    for separator in longer:
+        contact = F.replace(contact, F.lit(separator), F.lit(single))
+    return F.split(contact, single)
 
 
 def number_piece(contact: Column, position: int) -> Column:
@@ -47,14 +51,18 @@ def number_piece(contact: Column, position: int) -> Column:
     return F.get(number_pieces(contact), position - 1)
 
 
+def _has_storable_length(piece: Column) -> Column:
+    return F.length(piece).between(*STORABLE_LENGTHS)
+
+
 def storable(piece: Column) -> Column:
     """The piece if its length is plausible for a phone number, else null."""
-    return F.when(F.length(piece).between(*STORABLE_LENGTHS), piece)
+    return F.when(_has_storable_length(piece), piece)
 
 
 def number_verdict(piece: Column) -> Column:
     """The log's word on a piece: ``true`` if stored, ``false`` if absent, else the refused text."""
-    return F.when(storable(piece).isNotNull(), "true").otherwise(F.coalesce(piece, F.lit("false")))
+    return F.when(_has_storable_length(piece), "true").otherwise(F.coalesce(piece, F.lit("false")))
 
 
 def email_verdict(email: Column) -> Column:

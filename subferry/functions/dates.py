@@ -25,15 +25,18 @@ def parse_instant(text: Column) -> Column:
     return F.from_csv(text, F.lit("moment timestamp"), {"timeZone": "UTC"})["moment"]
 
 
-def _date_part(text: Column, index: int) -> Column:
-    return F.get(F.split(F.translate(text, "-", "/"), "/"), index)
+def _month_day_year(text: Column) -> tuple[Column, Column, Column]:
+    slashed = F.replace(text, F.lit("-"), F.lit("/"))
+    day = F.substring_index(F.substring_index(slashed, "/", 2), "/", -1)
+    return F.substring_index(slashed, "/", 1), day, F.substring_index(slashed, "/", -1)
 
 
 def parse_date(text: Column) -> Column:
     """Midnight UTC of the day that the untrimmed text names; null if it names no real day."""
-    month, day, year = (_date_part(text, index).try_cast("int") for index in range(3))
+    parts = _month_day_year(text)
+    month, day, year = (part.try_cast("int") for part in parts)
     full_year = (
-        F.when(F.length(_date_part(text, 2)) == 4, F.nullif(year, F.lit(0)))
+        F.when(F.length(parts[-1]) == 4, F.when(year > 0, year))
         .when(year >= CENTURY_PIVOT, year + 1900)
         .otherwise(year + 2000)
     )
@@ -45,7 +48,7 @@ def parse_date(text: Column) -> Column:
 def date_layout(text: Column) -> Column:
     """The format of a text that ``parse_date`` reads, such as ``m/d/yyyy`` or ``m-d-yy``."""
     month_and_day = F.when(text.contains("/"), "m/d/").otherwise("m-d-")
-    return F.concat(month_and_day, F.repeat(F.lit("y"), F.length(_date_part(text, 2))))
+    return F.concat(month_and_day, F.repeat(F.lit("y"), F.length(_month_day_year(text)[-1])))
 
 
 def utc_date(moment: Column) -> Column:

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subferry.functions.contacts import comparable_email, number_pieces, subscriber_numbers
-from subferry.functions.numbers import or_zero
 from subferry.functions.text import labels_that_apply, repair_enye, squeezed
 from subferry.matching.links import MAX_HOLDERS
 from subferry.matching.mixture import CONTACT_FIELDS, FIELD_BITS, PATTERNS, PairMixture, exact_pattern_counts, fit_mixture
@@ -78,7 +77,8 @@ def neighbouring_pairs(accounts: DataFrame) -> DataFrame:
 
 
 def _agreeing() -> Column:
-    return labels_that_apply({field: _has_bit(bit) for field, bit in FIELD_BITS.items()}).alias("agreeing")
+    fields = labels_that_apply({field: _has_bit(bit) for field, bit in FIELD_BITS.items()})
+    return F.coalesce(fields, F.lit("none")).alias("agreeing")
 
 
 def _probability() -> Column:
@@ -105,14 +105,20 @@ class DuplicateModel:
         return cls(fit_mixture(pairs, accounts), accounts, neighbours)
 
     def scored_pairs(self) -> DataFrame:
-        """Each pair of neighbours once. A placeholder weighs less by as much as it is likelier to be shared."""
+        """Each pair of neighbours once.
+
+        A placeholder weighs less than another value by as much as it is likelier to be shared, down to nothing.
+        """
         # Neighbours in one line are also neighbours in the line of all that they agree in.
         pairs = last_per_key(self.neighbours.drop("earlier"), PAIR, "pattern")
-        discounts = (
-            or_zero(F.log2(F.greatest(F.col(f"{field}_crowd") / (max(self.accounts, 1) * chance), F.lit(1.0))))
-            for field, chance in self.mixture.chance.items()
-        )
-        weighed = pairs.withColumn("match_weight", F.lit(self.mixture.log_odds)[F.col("pattern")] - sum(discounts))
+        discount, placeholder_bits = F.lit(0.0), F.lit(0)
+        for field, chance in self.mixture.chance.items():
+            crowd = F.col(f"{field}_crowd")
+            discount += F.log2(F.greatest(crowd / (max(self.accounts, 1) * chance), F.lit(1.0)))
+            placeholder_bits += crowd.isNotNull().cast("int") * FIELD_BITS[field]
+        log_odds, pattern = F.lit(self.mixture.log_odds), F.col("pattern")
+        weight = F.greatest(log_odds[pattern] - discount, log_odds[pattern - placeholder_bits])
+        weighed = pairs.withColumn("match_weight", weight)
         return weighed.select(*PAIR, _agreeing(), "match_weight", _probability())
 
 

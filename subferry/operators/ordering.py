@@ -1,9 +1,9 @@
 """Window calculations in which no task has to hold a whole key.
 
 A plain window sends all rows of a key to one task, and all rows of the table if there is no key.
-``SlicedWindow`` cuts the order into slices of similar size at borders taken from a sample, runs the
-window inside each slice, and corrects it with a summary of the key's other slices. Only keys that
-lie on a border have other slices, so those summaries are bounded by the number of slices.
+``SlicedWindow`` cuts each heavy key into slices of similar size at borders taken from a sample, runs
+the window inside each slice, and corrects it with a summary of the key's other slices. The size of
+the sample bounds the number of borders and summaries. Without heavy keys it is a plain window.
 
 A row's slice is a pure function of its values and the borders, which are constants in the plan. A
 task that is lost and run again therefore gives the same rows, and nothing has to be checkpointed.
@@ -21,6 +21,7 @@ from subferry.operators.sampling import SAMPLED_PER_SHARE, balance_sample
 
 # Slices are hashed to tasks, which evens out only if each task gets several.
 SLICES_PER_SHARE = 4
+_SAMPLED_PER_SLICE = SAMPLED_PER_SHARE // SLICES_PER_SHARE
 
 _SLICE = "_slice"
 _POSITION = "_position"
@@ -117,28 +118,39 @@ class SlicedWindow:
         self._keys = list(keys)
         self._order = list(order)
         self._key_hash = F.xxhash64(*keys) if keys else F.lit(0)
-        self._position = F.struct(self._key_hash.alias(_KEY_HASH), *order)
+        self._position = F.struct(_KEY_HASH, *order)
 
-        sample = balance_sample(like.select(*keys, *order)).select(self._position.alias(_POSITION))
-        in_order = F.sort_array(F.collect_list(_POSITION))
-        borders = F.filter(in_order, lambda _, index: (index + 1) % (SAMPLED_PER_SHARE // SLICES_PER_SHARE) == 0)
-        self._border_hashes, as_json = sample.agg(borders[_KEY_HASH], F.to_json(borders, _EXACT_TIMES)).first()
-        self._borders = F.from_json(F.lit(as_json), ArrayType(sample.schema[_POSITION].dataType), _EXACT_TIMES)
+        sample = balance_sample(like.select(self._key_hash.alias(_KEY_HASH), *order))
+        in_order = sample.groupBy(_KEY_HASH).agg(F.sort_array(F.collect_list(self._position)).alias("positions"))
+        placed = in_order.select(_KEY_HASH, F.posexplode("positions").alias("place", _POSITION))
+        starts_slice = (F.col("place") > 0) & (F.col("place") % _SAMPLED_PER_SLICE == 0)
+        borders = sorted(placed.where(starts_slice).withColumn(_POSITION, F.to_json(_POSITION, _EXACT_TIMES)).collect())
+
+        self._border_count = len(borders)
+        heavy_hashes = ", ".join(dict.fromkeys(str(row[_KEY_HASH]) for row in borders))
+        self._is_heavy = F.expr(f"{_KEY_HASH} IN ({heavy_hashes or 'NULL'})")
+        as_json = f"[{','.join(row[_POSITION] for row in borders)}]"
+        self._borders = F.from_json(F.lit(as_json), ArrayType(placed.schema[_POSITION].dataType), _EXACT_TIMES)
 
     def with_columns(self, rows: DataFrame, **calculations: Calculation) -> DataFrame:
-        """``rows`` with one more column per calculation, for one shuffle of the rows and one more scan."""
+        """``rows`` with one more column per calculation, for one shuffle and one more scan for the heavy keys."""
         sliced = self.with_slice(rows)
+        carried = dict.fromkeys(calculations, F.lit(None))
+        if self._border_count:
+            carries = F.broadcast(self._carries(sliced, calculations))
+            sliced = sliced.join(carries, self._slice_of_key() == F.col("_receiver"), "left")
+            carried = {name: F.col(f"_carry_{name}") for name in calculations}
         own_slice = Window.partitionBy(*self._keys, _SLICE).orderBy(*self._order)
-        carries = F.broadcast(self._carries(sliced, calculations))
-        results = (step.finish(own_slice, F.col(f"_carry_{name}")).alias(name) for name, step in calculations.items())
-        return sliced.join(carries, self._slice_of_key() == F.col("_receiver"), "left").select(*rows.columns, *results)
+        results = (step.finish(own_slice, carried[name]).alias(name) for name, step in calculations.items())
+        return sliced.select(*rows.columns, *results)
 
     def with_slice(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with ``_slice``, the number of borders at or before each, by a binary search."""
-        rows = rows.withColumns({_POSITION: self._position, _SLICE: F.lit(0)})
-        for bit in reversed(range(len(self._border_hashes).bit_length())):
+        """``rows`` with ``_slice``: 0, or for a heavy key the number of borders up to the row, by a binary search."""
+        rows = rows.withColumn(_KEY_HASH, self._key_hash)
+        rows = rows.withColumns({_POSITION: F.when(self._is_heavy, self._position), _SLICE: F.lit(0)})
+        for bit in reversed(range(self._border_count.bit_length())):
             further = F.col(_SLICE) + 2**bit
-            reached = F.get(self._borders, further - 1) <= F.col(_POSITION)
+            reached = F.col(_POSITION) >= F.get(self._borders, further - 1)
             rows = rows.withColumn(_SLICE, F.when(reached, further).otherwise(F.col(_SLICE)))
         return rows
 
@@ -146,11 +158,9 @@ class SlicedWindow:
         return F.struct(_SLICE, *self._keys)
 
     def _carries(self, sliced: DataFrame, calculations: dict[str, Calculation]) -> DataFrame:
-        """One row for each slice of each key on a border: at most two per border."""
-        on_border = f"{_KEY_HASH} IN ({', '.join(map(str, sorted(set(self._border_hashes)))) or 'NULL'})"
+        """One row for each slice of each heavy key: at most two per border."""
         summaries = (
-            sliced.withColumn(_KEY_HASH, self._key_hash)
-            .where(on_border)
+            sliced.where(self._is_heavy)
             .groupBy(*self._keys, _SLICE)
             .agg(F.min(_KEY_HASH).alias(_KEY_HASH), *(step.summary.alias(name) for name, step in calculations.items()))
         )

@@ -48,13 +48,11 @@ COPIED_FROM = {
 
 
 def _accepted(clients: DataFrame) -> DataFrame:
-    """The accepted client rows under the wide table's column names, with the texts still to be resolved."""
-    return accepted_rows(clients, wide_client_rules()).select(
-        F.col("account_number").alias("id"),
-        F.col("ord").alias("source_ord"),
-        *(F.col(original).alias(copy) for copy, original in COPIED_FROM.items()),
-        *("password", "status", "date_entry", "profile", "server_location", "group_name"),
-    )
+    return accepted_rows(clients, wide_client_rules()).withColumnsRenamed({"account_number": "id", "ord": "source_ord"})
+
+
+def _with_copies(clients: DataFrame) -> DataFrame:
+    return clients.withColumns({copy: F.col(original) for copy, original in COPIED_FROM.items()})
 
 
 def _with_catalog_ids(winners: DataFrame, release: Release) -> DataFrame:
@@ -62,7 +60,17 @@ def _with_catalog_ids(winners: DataFrame, release: Release) -> DataFrame:
     rows = with_plan_id(winners, release.read(outputs.WIDE_PLAN))
     rows = with_named_id(rows, "server_location", locations, "server_id", like=winners)
     rows = with_named_id(rows, "group_name", release.read(outputs.WIDE_GROUPING), "grouping_id", like=winners)
-    return rows.fillna(UNKNOWN_ID, ["plan_id", "server_id", "grouping_id"])
+    ids = ["plan_id", "server_id", "grouping_id"]
+    return rows.select("source_ord", "cpnum_2", *ids).fillna(UNKNOWN_ID, ids)
+
+
+def _wide_rows(accepted: DataFrame, winners: DataFrame, release: Release, run_time: datetime) -> DataFrame:
+    """The whole rows of the winners, with names resolved to ids and the sign-up date parsed."""
+    rows = _with_copies(accepted.join(_with_catalog_ids(winners, release), "source_ord"))
+    rows = CodeLists(release.read(outputs.CODE)).with_ids(rows, ["status"], DEFAULT_STATUS_ID)
+    rows = rows.withColumn("reg_date", F.coalesce(parse_date(F.col("date_entry")), instant(run_time)))
+    rows = rows.withColumns({"date_created": F.col("reg_date"), "date_updated": F.col("reg_date")})
+    return rows.select(WIDE_SUBSCRIPTION.columns)
 
 
 def upsert_wide_clients(draft: Draft, clients: DataFrame, run_time: datetime, continued: bool = False) -> Load:
@@ -87,18 +95,12 @@ def upsert_wide_clients(draft: Draft, clients: DataFrame, run_time: datetime, co
     else:
         winners = materialize(last.join(kept, "id", "left"))
 
-    resolved = _with_catalog_ids(winners, draft).select("source_ord", "cpnum_2", "plan_id", "server_id", "grouping_id")
-    rows = CodeLists(draft.read(outputs.CODE)).with_ids(
-        accepted.join(resolved, "source_ord"), ["status"], DEFAULT_STATUS_ID
-    )
-    signed_up = F.coalesce(parse_date(F.col("date_entry")), instant(run_time))
-    dated = rows.withColumns(dict.fromkeys(("date_created", "date_updated", "reg_date"), signed_up))
-    if continued:
-        draft.upsert(WIDE_SUBSCRIPTION, dated)
+    rows = _wide_rows(accepted, winners, draft, run_time)
+    if continued and draft.holds(WIDE_SUBSCRIPTION):
+        draft.upsert(WIDE_SUBSCRIPTION, rows)
     else:
         # A whole extract overwrites most rows, so readers are better served by a new version than by a patch.
-        untouched = absent_from(stored, winners, ["id"])
-        draft.replace(WIDE_SUBSCRIPTION, untouched.unionByName(dated.select(stored.columns)))
+        draft.replace(WIDE_SUBSCRIPTION, absent_from(stored, winners, ["id"]).unionByName(rows))
     rejected, updated = breaks_any(wide_client_rules()), F.col("existed").isNotNull()
     return Load(WIDE_SUBSCRIPTION, clients, stored, winners, rejected=rejected, updated=updated)
 
@@ -131,7 +133,8 @@ def wide_upsert_changes(spark: SparkSession, source: str, target: str | None = N
     """
     copies = F.struct(*COPIED_FROM)
     accepted = _accepted(read_table(spark, source, LEGACY_CLIENT))
-    arriving = last_per_key(accepted.select("id", "source_ord", copies.alias("new")), ["id"], "source_ord")
+    last = last_per_key(accepted.select("id", "source_ord", *dict.fromkeys(COPIED_FROM.values())), ["id"], "source_ord")
+    arriving = _with_copies(last).select("id", "source_ord", copies.alias("new"))
     stored = Target(spark, target, source).read(WIDE_SUBSCRIPTION).select("id", copies.alias("old"))
     old, new = F.col("old"), F.col("new")
     changed = F.when(old.isNotNull() & new.isNotNull(), differing_fields(old, new, COPIED_FROM))

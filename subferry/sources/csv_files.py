@@ -37,39 +37,42 @@ def _field_count(record: Column) -> Column:
     return F.length(F.regexp_replace(record, r'"[^"]*+"|[^,]', "")) + 1
 
 
-def read_csv(spark: SparkSession, folder: str, table: Table, line_end: str = "\n") -> DataFrame:
-    """Each record under ``folder`` with its ``file`` and, if it is broken, its number of ``fields`` and a ``reason``.
+def read_csv(spark: SparkSession, folder: str, table: Table, windows_lines: bool = False) -> DataFrame:
+    """Each record under ``folder`` with its ``file``, a ``reason`` if it is broken, and any wrong number of ``fields``.
 
     Reading fails on a file whose header is not the table's columns. The text of a broken record is not
     passed on, since a password may have slipped into any of its fields.
     """
-    records = (
-        spark.read.schema(table.schema.add(_BROKEN_RECORD, "string"))
-        .options(**_FORMAT, lineSep=line_end, multiLine=True, recursiveFileLookup=True)
+    # Spark converts only the columns that a query selects. Left to it, whether a record is broken would
+    # depend on the query, so all columns are read as text and converted here.
+    texts = (
+        spark.read.schema(", ".join(f"{name} string" for name in (*table.columns, _BROKEN_RECORD)))
+        .options(**_FORMAT, lineSep="\r\n" if windows_lines else "\n", multiLine=True, recursiveFileLookup=True)
         .options(enforceSchema=False, columnPruning=False, columnNameOfCorruptRecord=_BROKEN_RECORD)
         # Spark takes quoted empty text for null too, unless null is spelt in a way that no value has.
         .csv(folder, nullValue=uuid.uuid4().hex)
     )
-    fields, declared = F.col("fields"), len(table.columns)
+    converted = table.converted_from_text()
+    is_unreadable = F.array_max(F.array(*(F.col(name).isNotNull() & value.isNull() for name, value in converted.items())))
+    fields = _field_count(F.col(_BROKEN_RECORD))
     reason = (
-        F.when(fields < declared, "too_few_fields")
-        .when(fields > declared, "too_many_fields")
-        .when(fields == declared, "unreadable_value")
+        F.when(fields < len(table.columns), "too_few_fields")
+        .when(fields.isNotNull(), "too_many_fields")
+        .when(is_unreadable, "unreadable_value")
         .when(F.col("ord").isNull(), "null_ord")
     )
-    counted = records.select(
-        *table.columns, F.col("_metadata.file_path").alias("file"), _field_count(F.col(_BROKEN_RECORD)).alias("fields")
-    )
-    return counted.withColumn("reason", reason)
+    findings = {"file": F.col("_metadata.file_path"), "fields": fields, "reason": reason}
+    return texts.withColumns(converted | findings).drop(_BROKEN_RECORD)
 
 
-def ingest_client_csv(spark: SparkSession, files: str, landing: str, line_end: str = "\n") -> DataFrame:
+def ingest_client_csv(spark: SparkSession, files: str, landing: str, windows_lines: bool = False) -> DataFrame:
     """Land the client extract from a folder of CSV files in a source folder, quarantining broken records.
 
     Returns each record's ``outcome``, ``loaded`` or ``quarantined``, with the main fields of the loaded.
-    Only the files that turn out to hold broken records are parsed a second time.
+    Only the files that turn out to hold broken records are parsed a second time. With ``windows_lines``,
+    records end in a carriage return and a line feed.
     """
-    records = read_csv(spark, files, LEGACY_CLIENT, line_end)
+    records = read_csv(spark, files, LEGACY_CLIENT, windows_lines)
     is_broken = F.col("reason").isNotNull()
     first_pass = Observation()
     watched = records.observe(first_pass, F.collect_set(F.when(is_broken, F.col("file"))).alias("damaged"))

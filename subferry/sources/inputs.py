@@ -38,3 +38,5 @@ TARGET_WIDE = Table(
     "date_updated timestamp, reg_date timestamp, installation_address, plan_id bigint, server_id bigint, "
     "grouping_id bigint, name, sub_mode, dc_mode, conn_type, password, note, acc_name, cpnum_2",
 )
+
+SNAPSHOT_TABLES = (TARGET_CODE, TARGET_PLAN, TARGET_SERVER, TARGET_SUBSCRIPTION, TARGET_DETAIL, TARGET_USER, TARGET_WIDE)

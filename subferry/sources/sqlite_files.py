@@ -121,9 +121,8 @@ def _table_rows(ranges: DataFrame, tasks: int, table: Table, raw: bool) -> DataF
         partial(_read_ranges, _select(table, raw), schema),
         ", ".join(["ord bigint", *(f"{name} string" for name in texts), "file_number bigint"]),
     )
-    times = {field.name: parse_instant(F.col(field.name)) for field in table.schema if field.dataType == TimestampType()}
     offset = F.col("file_number") * _POSITIONS_PER_FILE if raw else 0
-    return rows.withColumns({"ord": F.col("ord") + offset, **times}).select(table.columns)
+    return rows.withColumns(table.converted_from_text() | {"ord": F.col("ord") + offset}).select(table.columns)
 
 
 def control_totals(rows: DataFrame, table: Table) -> DataFrame:

@@ -5,10 +5,19 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, LongType, StringType, StructField, StructType, TimestampType
 
-_TYPES = {"": StringType(), "bigint": LongType(), "boolean": BooleanType(), "date": DateType(), "timestamp": TimestampType()}
+from subferry.functions.dates import parse_instant
+
+_TYPES = {
+    "": StringType(),
+    "bigint": LongType(),
+    "boolean": BooleanType(),
+    "date": DateType(),
+    "timestamp": TimestampType(),
+}
 
 
 class MissingColumnsError(ValueError):
@@ -55,6 +64,16 @@ class Table:
         if missing:
             raise MissingColumnsError(f"{self.name} lacks the columns {', '.join(sorted(missing))}")
 
+    def converted_from_text(self) -> dict[str, Column]:
+        """For rows that were read as text, the value of each column of another type; null if it is unreadable."""
+        return {
+            field.name: parse_instant(F.col(field.name))
+            if field.dataType == TimestampType()
+            else F.col(field.name).try_cast(field.dataType)
+            for field in self.schema
+            if field.dataType != StringType()
+        }
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """``rows`` with exactly the declared columns and types; absent columns become null."""
         values = {name: f"`{name}`" for name in rows.columns}

@@ -13,6 +13,7 @@ from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field
 from functools import reduce
 
 from pyspark import inheritable_thread_target
@@ -29,6 +30,16 @@ from subferry.sources.tables import Table, read_table
 MAX_INCREMENTS = 16
 
 
+@dataclass
+class _Stored:
+    """What a release file says of one table. Rows in ``patches`` replace earlier rows of the same ``key``."""
+
+    layout: str
+    key: Sequence[str]
+    parts: list[str]
+    patches: list[str] = field(default_factory=list)
+
+
 class Target:
     """A target folder. Without ``folder`` it is a scratch folder, which makes the run a trial.
 
@@ -92,22 +103,24 @@ class Release:
         self.number = number
         listing = json.loads(target.release_file(number).read_text()) if number else {}
         self.progress: dict = listing.get("progress", {})
-        self._parts: dict[str, list[str]] = listing.get("parts", {})
-        self._patches: dict[str, list[str]] = listing.get("patches", {})
+        self._stored = {name: _Stored(**entry) for name, entry in listing.get("tables", {}).items()}
         self._initial: dict[Table, DataFrame] = {}
 
     def holds(self, table: Table) -> bool:
         """Whether a job has written ``table`` by this release."""
-        return table.name in self._parts
+        return table.name in self._stored
+
+    def tables(self) -> dict[str, Table]:
+        """The tables that jobs have written by this release, by name."""
+        return {name: Table(name, stored.layout, tuple(stored.key)) for name, stored in self._stored.items()}
 
     def read(self, table: Table) -> DataFrame:
         """The rows of ``table``: its parts, overlaid by key with its patches in their order."""
         if not self.holds(table):
             return self._initial_rows(table)
-        rows = self._scan(table, self._parts[table.name])
-        if self._patches.get(table.name):
-            return overlay(rows, self._merged_patches(table), table.key)
-        return rows
+        stored = self._stored[table.name]
+        rows = self._scan(table, stored.parts)
+        return overlay(rows, self._merged_patches(table), table.key) if stored.patches else rows
 
     def _initial_rows(self, table: Table) -> DataFrame:
         if table not in self._initial:
@@ -124,7 +137,7 @@ class Release:
         return self.target.spark.read.schema(table.schema).parquet(*map(self._path, folders))
 
     def _merged_patches(self, table: Table) -> DataFrame:
-        patches = [self._scan(table, [folder]) for folder in self._patches[table.name]]
+        patches = [self._scan(table, [folder]) for folder in self._stored[table.name].patches]
         if len(patches) == 1:
             return patches[0]
         numbered = (patch.withColumn("_patch", F.lit(number)) for number, patch in enumerate(patches))
@@ -147,8 +160,7 @@ class Draft(Release):
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of ``table``."""
-        self._parts[table.name] = [self._start_write(table, rows)]
-        self._patches.pop(table.name, None)
+        self._stored[table.name] = _Stored(table.layout, table.key, [self._start_write(table, rows)])
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add ``rows``. The first change copies the baseline; later ones write only their own rows."""
@@ -156,10 +168,11 @@ class Draft(Release):
         if not self.holds(table):
             self.replace(table, self.read(table).union(rows))
             return
-        first, *additions = self._parts[table.name]
+        stored = self._stored[table.name]
+        first, *additions = stored.parts
         if len(additions) >= MAX_INCREMENTS:
             additions = [self._start_write(table, self._scan(table, additions))]
-        self._parts[table.name] = [first, *additions, self._start_write(table, rows)]
+        stored.parts = [first, *additions, self._start_write(table, rows)]
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Add ``rows``, one per key, in place of stored rows with their keys, without rewriting the rest."""
@@ -167,10 +180,10 @@ class Draft(Release):
         if not self.holds(table):
             self.replace(table, overlay(self.read(table), rows, table.key))
             return
-        patches = self._patches.get(table.name, [])
-        if len(patches) >= MAX_INCREMENTS:
-            patches = [self._start_write(table, self._merged_patches(table))]
-        self._patches[table.name] = [*patches, self._start_write(table, rows)]
+        stored = self._stored[table.name]
+        if len(stored.patches) >= MAX_INCREMENTS:
+            stored.patches = [self._start_write(table, self._merged_patches(table))]
+        stored.patches.append(self._start_write(table, rows))
 
     def split(self, tables: Sequence[Table], rows: DataFrame, by: str) -> None:
         """Replace several tables in one pass over ``rows``, whose column ``by`` names the table of each."""
@@ -179,7 +192,7 @@ class Draft(Release):
         for table in tables:
             part = f"{folder}/{by}={table.name}"
             if SharedPath(self.target.spark, self._path(part)).exists():
-                self._parts[table.name] = [part]
+                self._stored[table.name] = _Stored(table.layout, table.key, [part])
             else:
                 self.replace(table, rows.limit(0))
 
@@ -197,7 +210,7 @@ class Draft(Release):
     def publish(self) -> None:
         """Make all changes visible at once. Raises ``FileExistsError`` if another run published first."""
         self.finish_writing()
-        listing = {"parts": self._parts, "patches": self._patches, "progress": self.progress}
+        listing = {"tables": {name: asdict(stored) for name, stored in self._stored.items()}, "progress": self.progress}
         self.target.release_file(self.number).create_text(json.dumps(listing, indent=1))
 
     def _new_folder(self, name: str) -> str:
@@ -219,3 +232,16 @@ class Draft(Release):
         for folder in self._writes.keys() & folders:
             self._writes[folder].result()
         return super()._scan(table, folders)
+
+
+def published_table(spark: SparkSession, target: str, table: str, release: int | None = None) -> DataFrame:
+    """Read a table of a target folder by name, such as ``import_log``, without its password column.
+
+    ``release`` gives the table as it was then instead of as it is now.
+    """
+    folder = Target(spark, target)
+    chosen = folder.latest() if release is None else Release(folder, release)
+    tables = chosen.tables()
+    if table not in tables:
+        raise LookupError(f"{target} has no table {table}; it has: {', '.join(sorted(tables)) or 'none'}")
+    return chosen.read(tables[table]).drop("password")

@@ -16,6 +16,11 @@ def expand(sql: str) -> str:
     return re.sub(r"\{\{(\w+)\}\}", lambda mention: specification(mention[1]), sql).strip()
 
 
+def has_specification(name: str) -> bool:
+    """Whether SQL states a job's result. It cannot for estimates, learned scores and random salts."""
+    return name in _FILES
+
+
 def specification(name: str) -> str:
     """The complete statement of a job."""
     return expand(_FILES[name].read_text(encoding="utf-8"))

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from subferry.defaults import RUN_TIME
 from subferry.operators.loads import touched_by
+from subferry.operators.picking import first_per_key
 from subferry.plans.clients import add_clients
 from subferry.plans.logins import add_logins, missing_logins
 from subferry.plans.wide import upsert_wide_clients
@@ -38,7 +39,8 @@ def upsert_arriving_clients(feed: Feed, target: Target, run_time: datetime = RUN
 
 def _add_logins_for(draft: Draft, details: DataFrame) -> None:
     users = touched_by(draft.read(USER), details.select(F.col("id").alias("username")), ["username"])
-    add_logins(draft, missing_logins(details, users))
+    # A detail that was delivered twice may be in one batch twice.
+    add_logins(draft, missing_logins(first_per_key(details, ["id"], F.struct("email", "mobile")), users))
 
 
 def provision_arriving_details(feed: Feed, target: Target) -> StreamingQuery:
