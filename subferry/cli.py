@@ -34,7 +34,7 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter,
     elif kind is Database:
         command.add_argument(flag, required=True, help="the connection string; keep the password in a password file")
         command.add_argument("--module", default="psycopg2", help="the DB-API module (default: %(default)s)")
-        command.add_argument("--writers", type=int, default=Database.writers, help="default: %(default)s")
+        command.add_argument("--connections", type=int, default=Database.connections, help="default: %(default)s")
     elif kind is bool:
         command.add_argument(flag, action="store_true")
     elif get_origin(kind) is Sequence:
@@ -55,7 +55,7 @@ def _argument(spark: SparkSession, options: argparse.Namespace, name: str, kind:
     if kind is Target:
         return Target(spark, value, options.source)
     if kind is Database:
-        return Database(options.module, value, writers=options.writers)
+        return Database(options.module, value, connections=options.connections)
     return value
 
 

@@ -22,7 +22,10 @@ def instant(moment: datetime) -> Column:
 
 def parse_instant(text: Column) -> Column:
     """A time in ISO form, taken as UTC unless it names an offset; null if it is unreadable."""
-    return F.from_csv(text, F.lit("moment timestamp"), {"timeZone": "UTC"})["moment"]
+    missing = F.when(text.rlike(":.*[Z+-]"), "").when(text.contains(":"), "Z").otherwise("T00:00:00Z")
+    # Spark reads a zone only after the seconds.
+    with_seconds = F.regexp_replace(text, r"\A([^:]*:\d\d)(?!:)", "$1:00")
+    return F.concat(with_seconds, missing).try_cast("timestamp")
 
 
 def _month_day_year(text: Column) -> tuple[Column, Column, Column]:

@@ -17,13 +17,14 @@ from subferry.plans import (
     wide_catalog,
 )
 from subferry.reports import accounts, billing, contacts, cutover, ledger, lookups, parsing, profiling, subscriptions
-from subferry.sources import csv_files, sqlite_files, target
+from subferry.sources import csv_files, live, sqlite_files, target
 from subferry.streaming import contact_events, daily_billing, loads, monitor, unpaid_bills
 
 JOBS_BY_TOPIC = {
     "in and out": [
         sqlite_files.ingest_databases,
         csv_files.ingest_client_csv,
+        live.snapshot_database,
         bills.bill_extract,
         target.published_table,
         go_live.publish_to_database,
@@ -90,6 +91,7 @@ JOBS_BY_TOPIC = {
         links.linked_account_groups,
         duplicates.duplicate_match_model,
         duplicates.duplicate_match_weights,
+        duplicates.duplicate_merge_plan,
         connection_type.connection_type_imputation,
         disconnection.disconnection_risk,
     ],
@@ -97,6 +99,7 @@ JOBS_BY_TOPIC = {
         ledger.balance_reconciliation,
         ledger.account_statement,
         ledger.receivables_aging,
+        ledger.reprinted_documents,
         billing.monthly_billing_by_plan,
         billing.billing_gaps,
         billing.orphan_bill_relink,
@@ -113,6 +116,7 @@ JOBS_BY_TOPIC = {
         subscriptions.top_plans_by_server,
         repairs.default_plan_repair,
         repairs.detail_contact_backfill,
+        repairs.subscription_catch_up,
     ],
     "streams": [
         loads.insert_arriving_clients,

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from subferry.functions.contacts import comparable_email, number_pieces, subscriber_numbers
 from subferry.functions.text import labels_that_apply, repair_enye, squeezed
-from subferry.matching.links import MAX_HOLDERS
-from subferry.matching.mixture import CONTACT_FIELDS, FIELD_BITS, PATTERNS, PairMixture, exact_pattern_counts, fit_mixture
+from subferry.matching.links import MAX_HOLDERS, account_groups
+from subferry.matching.mixture import CONTACT_FIELDS, FIELD_BITS, PATTERNS, PairMixture, fit_mixture
 from subferry.operators.ordering import SlicedWindow, key_sum, previous_row, row_number
 from subferry.operators.picking import last_per_key
 from subferry.plans.accounts import ACCOUNT, current_accounts
@@ -46,7 +46,8 @@ def _shared_values(accounts: DataFrame) -> DataFrame:
     values = accounts.select(*ACCOUNT, F.inline(F.array(*cells))).where(F.col("value").isNotNull())
     counted = SlicedWindow(values, ["bit", "value"], ACCOUNT).with_columns(values, holders=key_sum(F.lit(1)))
     one_per_field = F.sort_array(F.collect_list(F.struct("bit", "value", "holders")))
-    return counted.where(F.col("holders") > 1).groupBy(*ACCOUNT).agg(one_per_field.alias("shared"), F.sum("bit").alias("bits"))
+    shared = counted.where(F.col("holders") > 1)
+    return shared.groupBy(*ACCOUNT).agg(one_per_field.alias("shared"), F.sum("bit").alias("bits"))
 
 
 def _has_bit(bit: Column | int) -> Column:
@@ -101,8 +102,7 @@ class DuplicateModel:
         neighbours = materialize(neighbouring_pairs(comparable))
         genuine = neighbours.where(F.coalesce(*(f"{field}_crowd" for field in CONTACT_FIELDS)).isNull())
         at_least = dict(genuine.groupBy("pattern").agg(F.sum(F.col("earlier").cast("double"))).collect())
-        pairs = exact_pattern_counts({0: accounts * (accounts - 1) / 2, **at_least})
-        return cls(fit_mixture(pairs, accounts), accounts, neighbours)
+        return cls(fit_mixture(at_least, accounts), accounts, neighbours)
 
     def scored_pairs(self) -> DataFrame:
         """Each pair of neighbours once.
@@ -138,5 +138,16 @@ def duplicate_match_weights(spark: SparkSession, source: str) -> DataFrame:
     This is for judging the model, and for choosing ``min_probability``, before anyone merges accounts.
     """
     mixture = DuplicateModel.fit(read_table(spark, source, LEGACY_CLIENT)).mixture
-    learned = spark.createDataFrame(pa.table({"pattern": PATTERNS, "pairs": mixture.pairs, "match_weight": mixture.log_odds}))
-    return learned.select(_agreeing(), "pairs", "match_weight", _probability())
+    learned = pa.table({"pattern": PATTERNS, "pairs": mixture.pairs, "match_weight": mixture.log_odds})
+    return spark.createDataFrame(learned).select(_agreeing(), "pairs", "match_weight", _probability())
+
+
+def duplicate_merge_plan(spark: SparkSession, source: str, min_probability: float = 0.9) -> DataFrame:
+    """Say for each account that is very likely a duplicate which account to merge it into.
+
+    Likely pairs are closed into persons, and a person's smallest account number survives. The bar is
+    higher than for listing pairs, because one wrong pair would merge two people.
+    """
+    persons = account_groups(duplicate_match_model(spark, source, min_probability).select(*PAIR))
+    duplicates = persons.where(F.col("account_number") != F.col("group_id"))
+    return duplicates.select(*ACCOUNT, F.col("group_id").alias("merge_into"), F.col("group_size").alias("accounts"))

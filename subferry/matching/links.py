@@ -29,6 +29,13 @@ def contact_links(clients: DataFrame, max_holders: int) -> DataFrame:
     return genuine.select(F.col("holders")[0], F.explode(F.slice("holders", 2, max_holders)))
 
 
+def account_groups(links: DataFrame) -> DataFrame:
+    """Each linked account with the smallest account number that it is connected to, and the size of that group."""
+    members = materialize(connected_components(links).toDF("account_number", "component"))
+    groups = members.groupBy("component").agg(F.min(*ACCOUNT).alias("group_id"), F.count("*").alias("group_size"))
+    return SaltedJoin(members, ["component"]).join(members, groups, "account_number").drop("component")
+
+
 def linked_account_groups(spark: SparkSession, source: str, max_holders: int = MAX_HOLDERS) -> DataFrame:
     """Group the accounts that are connected by shared addresses or numbers, directly or through others.
 
@@ -36,9 +43,7 @@ def linked_account_groups(spark: SparkSession, source: str, max_holders: int = M
     without links is a group of one.
     """
     clients = read_table(spark, source, LEGACY_CLIENT)
-    members = materialize(connected_components(contact_links(clients, max_holders)))
-    groups = members.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
-    linked = SaltedJoin(members, ["component"]).join(members, groups, "node").withColumnRenamed("node", "account_number")
+    linked = account_groups(contact_links(clients, max_holders))
     accounts = account_rows(clients).select(*ACCOUNT).distinct()
     return accounts.join(linked, ACCOUNT, "left").select(
         *ACCOUNT,

@@ -44,7 +44,7 @@ class PairMixture:
     chance: dict[str, float]
 
 
-def exact_pattern_counts(at_least: dict[int, float]) -> np.ndarray:
+def _exact_pattern_counts(at_least: dict[int, float]) -> np.ndarray:
     """The pairs that agree in exactly each pattern, from those that agree in at least it, by inclusion-exclusion."""
     counts = np.array([at_least.get(pattern, 0.0) for pattern in PATTERNS], dtype=float)
     for bit in FIELD_BITS.values():
@@ -53,8 +53,9 @@ def exact_pattern_counts(at_least: dict[int, float]) -> np.ndarray:
     return counts.clip(min=0)
 
 
-def fit_mixture(pairs: np.ndarray, accounts: int) -> PairMixture:
-    """Fit the model to the number of ``pairs`` by pattern, by expectation maximisation."""
+def fit_mixture(at_least: dict[int, float], accounts: int) -> PairMixture:
+    """Fit the model by expectation maximisation, given how many pairs agree in ``at_least`` each pattern."""
+    pairs = _exact_pattern_counts({0: accounts * (accounts - 1) / 2, **at_least})
     guesses = {}
     for name, outcomes in _OUTCOMES.items():
         overall = np.bincount(outcomes, pairs) + 0.5
@@ -63,7 +64,8 @@ def fit_mixture(pairs: np.ndarray, accounts: int) -> PairMixture:
     sizes = np.array([_GUESSED_PAIRS_PER_ACCOUNT * accounts] * 2 + [pairs.sum()]) + 1
 
     for _ in range(_ITERATIONS):
-        expected = sizes[:, None] * np.prod([chances[name][:, outcomes] for name, outcomes in _OUTCOMES.items()], axis=0)
+        likelihoods = np.prod([chances[name][:, outcomes] for name, outcomes in _OUTCOMES.items()], axis=0)
+        expected = sizes[:, None] * likelihoods
         allotted = pairs * expected / expected.sum(axis=0)
         sizes = allotted.sum(axis=1) + 1
         for name, outcomes in _OUTCOMES.items():

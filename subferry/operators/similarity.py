@@ -14,6 +14,8 @@ from itertools import accumulate, combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from subferry.operators.sampling import shuffle_partitions
+
 # More segments keep more of a text in each signature, so fewer texts meet by chance, but they make
 # more signatures. A block gets one more each time its size grows by this factor, up to a limit.
 CROWD_FACTOR = 32
@@ -28,11 +30,10 @@ def _layouts(segments: int, max_edits: int, growths: range | None) -> list[dict]
     A stretch is the first segment, the end segment and the shift of the survivors between two
     segments that are left out. Without ``growths`` nothing has moved, as in the filed text itself.
     """
-    changes = [
-        change
-        for change in product(range(-max_edits, max_edits + 1), repeat=max_edits)
-        if (sum(map(abs, change)) <= max_edits and sum(change) in growths if growths else not any(change))
-    ]
+    changes = [(0,) * max_edits]
+    if growths:
+        any_changes = product(range(-max_edits, max_edits + 1), repeat=max_edits)
+        changes = [change for change in any_changes if sum(map(abs, change)) <= max_edits and sum(change) in growths]
     found = set()
     for left_out, change in product(combinations(range(segments), max_edits), changes):
         spans = zip((0, *(segment + 1 for segment in left_out)), (*left_out, segments), accumulate(change, initial=0))
@@ -85,6 +86,8 @@ class EditDistanceJoin:
         for index in range(self._max_edits + 1):
             first, end, shift = (F.col("stretches")[index][part] for part in range(3))
             survivors += [first, F.substring(text, start_of(first) + shift + 1, start_of(end) - start_of(first))]
-        measured = rows.withColumns({"_length": F.length(text), "_extra": self._extra_segments})
+        # Few bytes become many here, so they are spread over a number of tasks that Spark will not reduce.
+        spread = rows.repartition(shuffle_partitions(rows.sparkSession), *rows.columns)
+        measured = spread.withColumns({"_length": F.length(text), "_extra": self._extra_segments})
         laid_out = measured.select("*", F.inline(own_layouts))
         return laid_out.select(*rows.columns, F.xxhash64(filed_length, *survivors).alias("_signature"))

@@ -17,7 +17,8 @@ def rolled_up(finest: DataFrame, levels: Mapping[str, Sequence[str]], *aggregate
     keys = list(dict.fromkeys(key for level_keys in levels.values() for key in level_keys))
 
     def at_level(level: str, kept: Sequence[str]) -> Column:
-        return F.struct(F.lit(level).alias("level"), *(F.when(F.lit(key in kept), F.col(key)).alias(key) for key in keys))
+        kept_or_null = (F.when(F.lit(key in kept), F.col(key)).alias(key) for key in keys)
+        return F.struct(F.lit(level).alias("level"), *kept_or_null)
 
     copies = F.inline(F.array(*(at_level(level, kept) for level, kept in {**levels, OVERALL: ()}.items())))
     spread = finest.select(copies, *(name for name in finest.columns if name not in keys))

@@ -15,8 +15,8 @@ from subferry.functions.patterns import as_regex, has_dangling_escape, has_wildc
 PROBE_LENGTH = 6
 
 
-def _probe(pattern: Column) -> Column:
-    by_length = F.transform(literal_runs(pattern), lambda run: F.struct(F.length(run), run.alias("run")))
+def _probe(pattern: Column, runs: Column) -> Column:
+    by_length = F.transform(runs, lambda run: F.struct(F.length(run), run.alias("run")))
     longest = F.coalesce(F.array_max(by_length)["run"], F.lit(""))
     return F.when(has_wildcard(pattern), F.right(longest, F.lit(PROBE_LENGTH))).otherwise(longest)
 
@@ -40,7 +40,8 @@ def match_patterns(patterns: DataFrame, column: str, named_ids: DataFrame) -> Da
         patterns.select(column)
         .where(F.col(column).isNotNull() & ~has_dangling_escape(F.col(column)))
         .distinct()
-        .select(column, _probe(lowered).alias("_probe"), as_regex(lowered).alias("_regex"))
+        .withColumns({"_runs": literal_runs(lowered), "_regex": as_regex(lowered)})
+        .withColumn("_probe", _probe(lowered, F.col("_runs")))
     )
     offers = (
         named_ids.where(F.col("name").isNotNull())
@@ -48,9 +49,11 @@ def match_patterns(patterns: DataFrame, column: str, named_ids: DataFrame) -> Da
         .agg(F.count("*").alias("_ids"), F.min("id").alias("_id"))
         .withColumn("_probe", F.explode(_offered_probes(F.col("_name"))))
     )
+    # A pattern is compiled for each pair that it is tried on, so the cheap test comes first.
+    has_every_run = F.forall("_runs", lambda run: F.col("_name").contains(run))
     return (
         probes.join(offers, "_probe")
-        .where(F.regexp_like("_name", F.col("_regex")))
+        .where(has_every_run & F.regexp_like("_name", F.col("_regex")))
         .groupBy(column)
         .agg(F.sum("_ids").alias("match_count"), F.min("_id").alias("match_id"))
     )

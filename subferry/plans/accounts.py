@@ -14,6 +14,8 @@ from subferry.sources.target import Target
 
 ACCOUNT = ["account_number"]
 
+# The fields that staff edit in the course of an account's life.
+EDITABLE_FIELDS = ("client_name", "server_location", "address", "contact_number", "email", "status", "profile")
 # The fields whose changes start a new period of an account's history.
 TRACKED_FIELDS = ("status", "profile", "server_location")
 

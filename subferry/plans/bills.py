@@ -14,6 +14,9 @@ RECEIPT = "RECEIPT"
 # The order of an account's documents. Rows that were extracted late fall into place.
 PRINT_ORDER = ["printed_at", "ord"]
 
+# Printed rows that are equal in these columns but not in ord are reprints of one document.
+PRINT_CONTENT = ["account_number", "account_name", "doc_type", "amount_due", "printed_at"]
+
 PRINTED_DOCUMENT = Table(
     "printed_document",
     "ord bigint, account_number, account_name, doc_type, amount_due, amount_cents bigint, printed_at timestamp",
@@ -25,6 +28,11 @@ def is_bill() -> Column:
     return F.col("doc_type") == BILL
 
 
+def dated_bills_and_receipts(prints: DataFrame) -> DataFrame:
+    """The rows that are a bill or a receipt and have a time, whatever their amount."""
+    return prints.where(F.col("doc_type").isin(BILL, RECEIPT) & F.col("printed_at").isNotNull())
+
+
 def billed_and_received() -> list[Column]:
     """Aggregates of documents: the cents ``billed`` and the cents ``received``, 0 if there are none."""
     kinds = {"billed": is_bill(), "received": ~is_bill()}

@@ -106,18 +106,23 @@ def log_rows(clients: DataFrame) -> DataFrame:
     )
 
 
+def add_log(draft: Draft, clients: DataFrame, servers: Sequence[str] = (), continued: bool = False) -> None:
+    """Add the import log to a draft. It describes one extract, so only a ``continued`` one is extended."""
+    record = draft.append if continued else draft.replace
+    record(IMPORT_LOG, log_rows(clients.where(is_selected(servers))))
+
+
 def add_clients(draft: Draft, clients: DataFrame, servers: Sequence[str] = (), continued: bool = False) -> Load:
-    """Add new subscriptions, their children, the log and the quarantine to a draft.
+    """Add new subscriptions, their children and the quarantine to a draft.
 
-    Log and quarantine describe one extract. ``continued`` says that ``clients`` are a further batch
-    of the same extract, so that both are extended instead of replaced.
+    ``continued`` says that ``clients`` are a further batch of the same extract, so that the quarantine
+    is extended instead of replaced.
     """
     stored, codes = draft.read(SUBSCRIPTION), CodeLists(draft.read(CODE))
     selected = clients.where(is_selected(servers))
     if continued:
         stored = touched_by(stored, selected.select(F.col("account_number").alias("id")), ["id"])
     record = draft.append if continued else draft.replace
-    record(IMPORT_LOG, log_rows(selected))
     record(CLIENT_REJECTS, quarantined_clients(selected, client_rules()))
 
     load = client_load(clients, stored, servers)
@@ -185,5 +190,6 @@ def migrate_selected_servers(
     """
     clients = read_table(spark, source, LEGACY_CLIENT)
     with Target(spark, target, source).publishing() as draft:
+        add_log(draft, clients, servers)
         add_clients(draft, clients, servers)
     return row_outcomes(clients, servers, draft)

@@ -7,66 +7,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subferry.sources import outputs
-from subferry.sources.database import Database, DatabaseTable, create_tables, write_families
+from subferry.sources.database import TALLY_SCHEMA, Database, DatabaseTable, create_tables, write_families
+from subferry.sources.live import LIVE_TABLES, MIGRATION_KEY, live_table
 from subferry.sources.tables import Table
 from subferry.sources.target import Release, Target
 
-# Servers and groupings have no key of their own, so a retry recognises them by this further column.
-MIGRATION_KEY = "migration_key"
-
-_TRACING_COLUMNS = ("source_ord", "release")
-
-
-def _live(table: Table, without: tuple[str, ...] = (), **settings) -> DatabaseTable:
-    omitted = (*_TRACING_COLUMNS, *without)
-    types = {field.name: field.dataType.simpleString() for field in table.schema if field.name not in omitted}
-    return DatabaseTable(table.name, types, **settings)
-
-
-def _keyless(table: Table) -> DatabaseTable:
-    return DatabaseTable(table.name, {**_live(table).types, MIGRATION_KEY: "string"}, (MIGRATION_KEY,))
-
-
-# The tables of the live database, parents before children.
-LIVE_TABLES = {
-    outputs.SERVER: _keyless(outputs.SERVER),
-    outputs.GROUPING: _keyless(outputs.GROUPING),
-    outputs.PLAN: _live(outputs.PLAN),
-    outputs.SUBSCRIPTION: _live(outputs.SUBSCRIPTION),
-    # A detail may outlive its subscription. That of a new subscription replaces such a leftover.
-    outputs.DETAIL: _live(outputs.DETAIL, overwrites=True),
-    outputs.PROFILE: _live(outputs.PROFILE, references=outputs.SUBSCRIPTION.name),
-    outputs.INSTALLATION: _live(outputs.INSTALLATION, references=outputs.SUBSCRIPTION.name),
-    outputs.USER: _live(outputs.USER, key=("username",)),
-    outputs.USER_SUBSCRIPTION: _live(outputs.USER_SUBSCRIPTION, key=("user_id", "subscription_id"), references="user"),
-    outputs.USER_ROLE: _live(outputs.USER_ROLE, key=("user_id", "role_id"), references="user"),
-    outputs.WIDE_PLAN: _live(outputs.WIDE_PLAN),
-    outputs.WIDE_GROUPING: _live(outputs.WIDE_GROUPING),
-    outputs.WIDE_SERVER: _live(outputs.WIDE_SERVER),
-    outputs.WIDE_SUBSCRIPTION: _live(outputs.WIDE_SUBSCRIPTION),
-}
-
 # The second number is kept only in the live table, so an upsert leaves it alone.
-_WIDE_UPSERT = _live(outputs.WIDE_SUBSCRIPTION, without=("cpnum_2",), overwrites=True)
+_WIDE_UPSERT = live_table(outputs.WIDE_SUBSCRIPTION, without=("cpnum_2",), overwrites=True)
 
-Family = tuple[list[DatabaseTable], DataFrame]
+Families = tuple[list[DatabaseTable], DataFrame]
+"""A parent table with its child tables, and their rows as ``write_families`` takes them."""
 
 
-def _alone(table: DatabaseTable, rows: DataFrame) -> Family:
+def _alone(table: DatabaseTable, rows: DataFrame) -> Families:
     return [table], rows.select(F.struct(*table.types).alias(table.name))
 
 
-def _with_children(release: Release, parent: Table, rows: DataFrame, *children: Table) -> Family:
+def _with_children(release: Release, parent: Table, rows: DataFrame, *children: Table) -> Families:
     tables, families = _alone(LIVE_TABLES[parent], rows)
     families = families.withColumn("parent_id", F.col(parent.name)["id"])
     for child in children:
         live = LIVE_TABLES[child]
-        packed = release.read(child).select(F.col(live.key[0]).alias("parent_id"), F.struct(*live.types).alias(live.name))
+        packed = release.read(child).select(live.key[0], F.struct(*live.types)).toDF("parent_id", live.name)
         tables, families = [*tables, live], families.join(packed, "parent_id")
     return tables, families.drop("parent_id")
 
 
-def _additions(release: Release) -> Iterator[Family]:
+def _additions(release: Release) -> Iterator[Families]:
     """What jobs have added to a release's tables, in the order in which it must be written."""
     from_extract, migrated = F.col("source_ord").isNotNull(), F.col("release").isNotNull()
     for table in filter(release.holds, (outputs.SERVER, outputs.GROUPING)):
@@ -76,8 +43,9 @@ def _additions(release: Release) -> Iterator[Family]:
     if release.holds(outputs.PLAN):
         yield _alone(LIVE_TABLES[outputs.PLAN], release.read(outputs.PLAN).where(migrated))
     if release.holds(outputs.PROFILE):
+        subscriptions = release.read(outputs.SUBSCRIPTION).where(migrated)
         children = (outputs.DETAIL, outputs.PROFILE, outputs.INSTALLATION)
-        yield _with_children(release, outputs.SUBSCRIPTION, release.read(outputs.SUBSCRIPTION).where(migrated), *children)
+        yield _with_children(release, outputs.SUBSCRIPTION, subscriptions, *children)
     if release.holds(outputs.USER_ROLE):
         children = (outputs.USER_SUBSCRIPTION, outputs.USER_ROLE)
         yield _with_children(release, outputs.USER, release.read(outputs.USER), *children)
@@ -94,8 +62,6 @@ def publish_to_database(spark: SparkSession, target: str, database: Database) ->
     in the live system meanwhile stays as it is; only wide rows overwrite. After a failure, run it again.
     """
     create_tables(database, list(LIVE_TABLES.values()))
-    release = Target(spark, target).latest()
-    tallies = [tally for tables, rows in _additions(release) for tally in write_families(database, tables, rows)]
-    schema = pa.schema({"table_name": pa.string(), "offered": pa.int64(), "written": pa.int64()})
-    report = spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, tally)) for tally in tallies], schema))
+    tallies = [write_families(database, *families) for families in _additions(Target(spark, target).latest())]
+    report = spark.createDataFrame(pa.concat_tables([TALLY_SCHEMA.empty_table(), *tallies]))
     return report.withColumn("skipped", F.col("offered") - F.col("written"))

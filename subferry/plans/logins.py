@@ -115,7 +115,8 @@ def outdated_logins(users: DataFrame, details: DataFrame) -> DataFrame:
         F.when(is_filled(F.col("mobile")), F.col("mobile")).alias("new_phone"),
     )
     email, phone = F.coalesce("new_email", "email"), F.coalesce("new_phone", "phone")
-    outdated = users.join(usable, "username").where(~email.eqNullSafe(F.col("email")) | ~phone.eqNullSafe(F.col("phone")))
+    is_current = email.eqNullSafe(F.col("email")) & phone.eqNullSafe(F.col("phone"))
+    outdated = users.join(usable, "username").where(~is_current)
     return outdated.withColumns({"email": email, "phone": phone}).select(USER.columns)
 
 

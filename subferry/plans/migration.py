@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from subferry.defaults import RUN_TIME
 from subferry.plans.catalog import add_plans, add_servers, inserted_by, plan_load, server_load
-from subferry.plans.clients import add_clients, client_load, with_children, with_matched_plans
+from subferry.plans.clients import add_clients, add_log, client_load, with_children, with_matched_plans
 from subferry.plans.lookups import with_plan
 from subferry.plans.summary import summarize
 from subferry.sources.inputs import LEGACY_CLIENT, LEGACY_PLAN, LEGACY_SERVER
@@ -43,6 +43,7 @@ def migrate_subscribers(
     """
     legacy_servers, legacy_plans, clients = read_tables(spark, source, LEGACY_SERVER, LEGACY_PLAN, LEGACY_CLIENT)
     with Target(spark, target, source).publishing() as draft:
+        add_log(draft, clients, servers)
         loads = [
             add_servers(draft, legacy_servers),
             add_plans(draft, legacy_plans),

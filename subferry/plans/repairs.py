@@ -7,8 +7,10 @@ from subferry.functions.contacts import is_valid_email, is_valid_mobile, number_
 from subferry.functions.text import is_filled
 from subferry.operators.joins import lookup_join
 from subferry.operators.picking import last_known_per_key, last_per_key
+from subferry.operators.rejects import accepted_rows
 from subferry.plans.catalog import add_plans
 from subferry.plans.lookups import with_plan_id
+from subferry.plans.screening import client_rules
 from subferry.sources.inputs import LEGACY_CLIENT, LEGACY_PLAN
 from subferry.sources.outputs import DETAIL, PLAN, SUBSCRIPTION
 from subferry.sources.scratch import materialize
@@ -18,6 +20,10 @@ from subferry.sources.target import Target
 # What the last run of each repair did, published with its changes.
 PLAN_REPAIRS = Table("plan_repairs", "id, old_plan_id bigint, profile, plan_id bigint, repaired boolean")
 DETAIL_BACKFILLS = Table("detail_backfills", "id, email_filled boolean, mobile_filled boolean")
+CAUGHT_UP_FIELDS = Table("caught_up_fields", "id, field, stored_text, legacy_text, outcome")
+
+# The subscription columns that follow later legacy edits, and the client column of each.
+FOLLOWED_FIELDS = {"name": "client_name", "server_name": "server_location"}
 
 
 def _by_subscription_id(clients: DataFrame) -> DataFrame:
@@ -89,3 +95,42 @@ def detail_contact_backfill(spark: SparkSession, source: str, target: str | None
         draft.replace(DETAIL_BACKFILLS, changes)
     details = draft.read(DETAIL).select("id", "email", "mobile")
     return details.join(draft.read(DETAIL_BACKFILLS), "id", "left").fillna(False)
+
+
+def stale_fields(subscriptions: DataFrame, clients: DataFrame) -> DataFrame:
+    """Each followed field whose stored text is not the last one that the legacy system has, with an ``outcome``."""
+    accepted = _by_subscription_id(accepted_rows(clients, client_rules()))
+    renamed = accepted.select("id", "ord", *(F.col(column).alias(field) for field, column in FOLLOWED_FIELDS.items()))
+    stored = subscriptions.select("id", *(F.col(field).alias(f"stored_{field}") for field in FOLLOWED_FIELDS))
+    saves = lookup_join(renamed, stored, ["id"], "ord", "inner")
+
+    def compared(field: str) -> Column:
+        saved, stored_text = F.col(field), F.col(f"stored_{field}")
+        is_outdated = F.bool_or(saved.eqNullSafe(stored_text)) | ~is_filled(F.trim(stored_text))
+        return F.struct(
+            F.lit(field).alias("field"),
+            stored_text.alias("stored_text"),
+            F.max_by(saved, F.when(is_filled(F.trim(saved)), F.col("ord"))).alias("legacy_text"),
+            F.when(is_outdated, "updated").otherwise("conflict").alias("outcome"),
+        )
+
+    accounts = saves.groupBy(*stored.columns).agg(F.array(*map(compared, FOLLOWED_FIELDS)).alias("fields"))
+    fields = accounts.select("id", F.inline("fields")).where(F.col("legacy_text").isNotNull())
+    return fields.where(~F.col("legacy_text").eqNullSafe(F.col("stored_text")))
+
+
+def subscription_catch_up(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Carry later legacy changes of name and server over to the stored subscriptions, which no rerun does.
+
+    A stored text is ``updated`` to the last one that is not blank if it is blank itself or an earlier
+    legacy text. Any other was typed in the new system and is kept as a ``conflict`` for staff to settle.
+    """
+    with Target(spark, target, source).publishing() as draft:
+        subscriptions = draft.read(SUBSCRIPTION)
+        draft.replace(CAUGHT_UP_FIELDS, stale_fields(subscriptions, read_table(spark, source, LEGACY_CLIENT)))
+        updates = draft.read(CAUGHT_UP_FIELDS).where(F.col("outcome") == "updated")
+        one_per_field = F.map_from_entries(F.collect_list(F.struct("field", "legacy_text")))
+        changed = subscriptions.join(updates.groupBy("id").agg(one_per_field.alias("texts")), "id")
+        texts = {field: F.coalesce(F.try_element_at("texts", F.lit(field)), field) for field in FOLLOWED_FIELDS}
+        draft.upsert(SUBSCRIPTION, changed.withColumns(texts))
+    return draft.read(CAUGHT_UP_FIELDS)

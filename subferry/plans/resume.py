@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subferry.plans.clients import add_clients
+from subferry.plans.clients import add_clients, add_log
 from subferry.sources.inputs import LEGACY_CLIENT
 from subferry.sources.outputs import DETAIL, IMPORT_LOG, INSTALLATION, PROFILE, SUBSCRIPTION
 from subferry.sources.tables import read_table
@@ -35,7 +35,9 @@ def add_next_batch(draft: Draft, clients: DataFrame, batches: int) -> bool:
     remaining = clients if done is None else clients.where(F.col("ord") > done)
     planned = progress["planned"] or _batch_ends(remaining, batches)
     if planned:
-        add_clients(draft, remaining.where(F.col("ord") <= planned[0]), continued=done is not None)
+        batch = remaining.where(F.col("ord") <= planned[0])
+        add_log(draft, batch, continued=done is not None)
+        add_clients(draft, batch, continued=done is not None)
         draft.progress[PROGRESS] = {"published_through": planned[0], "planned": planned[1:]}
     return bool(planned)
 

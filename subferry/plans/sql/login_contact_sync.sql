@@ -1,6 +1,6 @@
 WITH offered AS (
     SELECT login.*,
-        CASE WHEN regexp_full_match(detail.email, {{email_pattern}}) THEN detail.email ELSE login.email END AS new_email,
+        if(regexp_full_match(detail.email, {{email_pattern}}), detail.email, login.email) AS new_email,
         CASE WHEN mobile <> '' THEN mobile ELSE phone END AS new_phone
     FROM target_user AS login
     LEFT JOIN target_detail AS detail ON detail.id = username

@@ -41,8 +41,9 @@ class Load:
             return rows.select(F.lit(self.table.name).alias("target"), *numbers)
 
         is_new = ~F.lit(self.updated)
+        one_row = self.source.sparkSession.range(1, numPartitions=1)
         return [
-            tally(self.source.sparkSession.range(1, numPartitions=1), default_plans=None if self.planless is None else 0),
+            tally(one_row, default_plans=None if self.planless is None else 0),
             tally(self.source, rows_read=1, filtered=self.filtered, rejected=self.rejected),
             tally(self.stored, rows_before=1),
             tally(

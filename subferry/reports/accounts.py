@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from subferry.functions.numbers import or_zero
 from subferry.functions.text import is_filled, matches_whole, null_if_empty
-from subferry.plans.accounts import ACCOUNT, account_rows, current_accounts
+from subferry.plans.accounts import ACCOUNT, EDITABLE_FIELDS, account_rows, current_accounts
 from subferry.sources.inputs import LEGACY_CLIENT
 from subferry.sources.tables import read_table
 
-COMPARED_FIELDS = ("client_name", "server_location", "address", "contact_number", "email", "date_entry", "status", "profile")
+COMPARED_FIELDS = (*EDITABLE_FIELDS, "date_entry")
 
 IP_ADDRESS_PATTERN = r"\d{1,3}(\.\d{1,3}){3}"
 UNASSIGNED_IP_ADDRESS = "0.0.0.0"
@@ -66,13 +66,10 @@ def network_identity_conflicts(spark: SparkSession, source: str) -> DataFrame:
     """Find the network login names and IP addresses that several accounts now hold on one server."""
     address = F.col("ip_address")
     is_assigned = matches_whole(address, IP_ADDRESS_PATTERN) & (address != UNASSIGNED_IP_ADDRESS)
-    accounts = current_accounts(read_table(spark, source, LEGACY_CLIENT), "server_location", "account_name", "ip_address")
-    identities = (
-        accounts.withColumns({"account_name": null_if_empty(F.col("account_name")), "ip_address": F.when(is_assigned, address)})
-        .unpivot([*ACCOUNT, "server_location"], ["account_name", "ip_address"], "field", "value")
-        .dropna()
-    )
-    holders = identities.groupBy("server_location", "field", "value").agg(
+    checked = {"account_name": null_if_empty(F.col("account_name")), "ip_address": F.when(is_assigned, address)}
+    accounts = current_accounts(read_table(spark, source, LEGACY_CLIENT), "server_location", *checked)
+    identities = accounts.withColumns(checked).unpivot([*ACCOUNT, "server_location"], list(checked), "field", "value")
+    holders = identities.dropna().groupBy("server_location", "field", "value").agg(
         F.count("*").alias("accounts"),
         F.min("account_number").alias("first_account"),
         F.max("account_number").alias("last_account"),

@@ -39,8 +39,8 @@ def contact_audit(spark: SparkSession, source: str, target: str | None = None) -
     listed = read_table(spark, source, LEGACY_CLIENT).select(*NO_EMAILS.columns, F.explode(failed).alias("report"))
     with Target(spark, target).publishing() as draft:
         draft.split([NO_EMAILS, NO_PHONE], listed, by="report")
-    emails, phones = (draft.read(table).select(F.lit(table.name).alias("report"), "*") for table in (NO_EMAILS, NO_PHONE))
-    return emails.union(phones)
+    emails = draft.read(NO_EMAILS).select(F.lit(NO_EMAILS.name).alias("report"), "*")
+    return emails.union(draft.read(NO_PHONE).select(F.lit(NO_PHONE.name), "*"))
 
 
 def contact_quality_rollup(spark: SparkSession, source: str) -> DataFrame:
@@ -68,7 +68,9 @@ def unreachable_accounts(spark: SparkSession, source: str) -> DataFrame:
         *ACCOUNT, "ord", F.when(~is_reachable, whereabouts).alias("unreached")
     )
     accounts = rows.groupBy(*ACCOUNT).agg(
-        F.max_by("unreached", "ord").alias("last"), F.count("*").alias("row_count"), F.count("unreached").alias("failed")
+        F.max_by("unreached", "ord").alias("last"),
+        F.count("*").alias("row_count"),
+        F.count("unreached").alias("failed"),
     )
     return accounts.where(F.col("failed") == F.col("row_count")).select(*ACCOUNT, "last.*", "row_count")
 

@@ -12,7 +12,7 @@ from subferry.functions.text import differing_fields
 from subferry.operators.loads import first_of_new_keys
 from subferry.operators.ordering import SlicedWindow, key_sum, row_number, running_sum
 from subferry.operators.rejects import breaks_any
-from subferry.plans.accounts import ACCOUNT, account_rows
+from subferry.plans.accounts import ACCOUNT, EDITABLE_FIELDS, account_rows
 from subferry.plans.screening import client_rules
 from subferry.sources.inputs import LEGACY_CLIENT
 from subferry.sources.outputs import SUBSCRIPTION
@@ -20,10 +20,13 @@ from subferry.sources.scratch import materialize
 from subferry.sources.tables import read_table
 from subferry.sources.target import Target
 
-EDITABLE_FIELDS = ("client_name", "server_location", "address", "contact_number", "email", "status", "profile")
-
 # The subscription columns that are reconciled, and the client column that each was copied from.
-RECONCILED = {"name": "client_name", "note": "note", "server_name": "server_location", "registration_date": "date_entry"}
+RECONCILED = {
+    "name": "client_name",
+    "note": "note",
+    "server_name": "server_location",
+    "registration_date": "date_entry",
+}
 
 
 def migration_waves(spark: SparkSession, source: str, target: str | None = None, waves: int = 10) -> DataFrame:

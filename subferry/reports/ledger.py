@@ -10,7 +10,15 @@ from subferry.functions.dates import instant, utc_date
 from subferry.functions.numbers import money_cents
 from subferry.operators.ordering import SlicedWindow, key_sum, row_number, running_sum
 from subferry.plans.accounts import ACCOUNT, account_rows, current_accounts
-from subferry.plans.bills import PRINT_ORDER, billed_and_received, documents, is_bill
+from subferry.plans.bills import (
+    PRINT_CONTENT,
+    PRINT_ORDER,
+    billed_and_received,
+    dated_bills_and_receipts,
+    documents,
+    is_bill,
+    once_per_ord,
+)
 from subferry.sources.inputs import LEGACY_CLIENT, LEGACY_PRINT
 from subferry.sources.tables import read_table, read_tables
 
@@ -66,3 +74,15 @@ def receivables_aging(spark: SparkSession, source: str, run_time: datetime = RUN
         F.datediff(utc_date(instant(run_time)), utc_date(F.col("printed_at"))).alias("age_days"),
     )
     return bills.where(F.col("open_cents") > 0)
+
+
+def reprinted_documents(spark: SparkSession, source: str) -> DataFrame:
+    """List the bills and receipts that were printed again under a new ``ord``, which the ledgers count each time.
+
+    ``excess_cents`` is what the reprints add to the account's balance; null if the amount is unreadable.
+    """
+    prints = once_per_ord(dated_bills_and_receipts(read_table(spark, source, LEGACY_PRINT)))
+    originals = prints.groupBy(*PRINT_CONTENT).agg(F.min("ord").alias("ord"), (F.count("*") - 1).alias("reprints"))
+    excess = F.col("reprints") * money_cents(F.col("amount_due")) * F.when(is_bill(), 1).otherwise(-1)
+    reprinted = originals.where(F.col("reprints") > 0)
+    return reprinted.select("ord", *ACCOUNT, "printed_at", "doc_type", "reprints", excess.alias("excess_cents"))

@@ -1,7 +1,5 @@
 """Where a migration's lookups would fail or guess, since it replaces such values without a word."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +18,7 @@ from subferry.sources.tables import read_table, read_tables
 from subferry.sources.target import Target
 
 MAX_PROFILE_TYPOS = 3
+PLACE_FIELDS = ["server_location", "group_name"]
 
 
 def _profile_counts(clients: DataFrame) -> DataFrame:
@@ -63,17 +62,23 @@ def profile_plan_suggestions(spark: SparkSession, source: str, max_edits: int =
     )
 
 
-def _known_values(codes: DataFrame, servers: DataFrame, groups: DataFrame) -> DataFrame:
-    """Each ``field`` of a client with each ``value`` that resolves there."""
-    field_of_list = F.create_map(*(F.lit(text) for field, name in CODE_LIST_OF_FIELD.items() for text in (name, field)))
-    seeded_fields = F.explode(F.lit(["server_location", "group_name"]))
-    lists = [
-        codes.select(F.try_element_at(field_of_list, "list_name"), "name"),
-        servers.select(F.lit("server_location"), "location"),
-        groups.select(F.lit("group_name"), "name"),
-        codes.sparkSession.range(1, numPartitions=1).select(seeded_fields, F.lit(UNKNOWN)),
-    ]
-    return reduce(DataFrame.union, lists).toDF("field", "value").dropna().distinct()
+def _known_codes(codes: DataFrame) -> DataFrame:
+    """Each coded ``field`` of a client with each ``value`` that resolves there."""
+    field_of_list = {name: field for field, name in CODE_LIST_OF_FIELD.items()}
+    listed = codes.where(F.col("list_name").isin(*field_of_list)).replace(field_of_list, subset="list_name")
+    return listed.select("list_name", "name").toDF("field", "value")
+
+
+def _known_places(servers: DataFrame, groups: DataFrame) -> DataFrame:
+    """The same for server locations and group names, which the wide migration seeds with a default."""
+    seeds = servers.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(PLACE_FIELDS)), F.lit(UNKNOWN))
+    places = servers.select(F.lit("server_location"), "location").union(groups.select(F.lit("group_name"), "name"))
+    return places.union(seeds).toDF("field", "value").distinct()
+
+
+def _unresolved(clients: DataFrame, fields: list[str], known: DataFrame) -> DataFrame:
+    values = clients.unpivot(["ord", "account_number"], fields, "field", "value")
+    return lookup_join(values, known, ["field", "value"], "ord", "left_anti")
 
 
 def lookup_default_report(spark: SparkSession, source: str) -> DataFrame:
@@ -81,16 +86,17 @@ def lookup_default_report(spark: SparkSession, source: str) -> DataFrame:
 
     Only exact text resolves. ``suggestion`` is a known text that differs only in case or outer spaces.
     """
-    clients, *lists = read_tables(spark, source, LEGACY_CLIENT, TARGET_CODE, LEGACY_SERVER, LEGACY_GROUP)
-    known = materialize(_known_values(*lists))
-    fields = [*CODE_LIST_OF_FIELD, "server_location", "group_name"]
-    values = clients.unpivot(["ord", "account_number"], fields, "field", "value")
+    tables = (LEGACY_CLIENT, TARGET_CODE, LEGACY_SERVER, LEGACY_GROUP)
+    clients, code_table, servers, groups = read_tables(spark, source, *tables)
+    # The places grow with the data. Looked up apart from them, the codes need no shuffle.
+    codes, places = _known_codes(code_table), materialize(_known_places(servers, groups))
     unresolved = (
-        lookup_join(values, known, ["field", "value"], "ord", "left_anti")
+        _unresolved(clients, list(CODE_LIST_OF_FIELD), codes)
+        .union(_unresolved(clients, PLACE_FIELDS, places))
         .groupBy("field", "value")
         .agg(F.count("*").alias("client_rows"), F.count_distinct("account_number").alias("accounts"))
     )
     loosely = folded(F.col("value")).alias("loosely")
-    suggestions = known.groupBy("field", loosely).agg(F.min("value").alias("suggestion"))
+    suggestions = codes.union(places).groupBy("field", loosely).agg(F.min("value").alias("suggestion"))
     suggested = unresolved.select("*", loosely).join(suggestions, ["field", "loosely"], "left")
     return suggested.select(*unresolved.columns, "suggestion")

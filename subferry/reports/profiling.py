@@ -91,13 +91,14 @@ def frequent_contact_values(spark: SparkSession, source: str) -> DataFrame:
     never underestimates, so no frequent value is missed.
     """
     cells = read_table(spark, source, LEGACY_CLIENT).unpivot([], CONTACT_FIELDS, "field", "value")
-    values = cells.where(F.col("value").isNotNull()).withColumn("lot", F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE))
+    lot = F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE)
+    values = cells.where(F.col("value").isNotNull()).withColumn("lot", lot)
     lots = values.groupBy("field", "lot").agg(
         F.expr(f"approx_top_k_accumulate(value, {TRACKED_VALUES})").alias("sketch"), F.count("*").alias("lot_rows")
     )
     fields = lots.groupBy("field").agg(
         F.expr(f"approx_top_k_combine(sketch, {TRACKED_VALUES})").alias("sketch"), F.sum("lot_rows").alias("field_rows")
     )
-    commonest = F.inline(F.expr(f"approx_top_k_estimate(sketch, {2 * FREQUENT_ONE_IN})")).alias("value", "estimated_rows")
+    commonest = F.inline(F.expr(f"approx_top_k_estimate(sketch, {2 * FREQUENT_ONE_IN})"))
     is_frequent = F.col("estimated_rows") * FREQUENT_ONE_IN >= F.col("field_rows")
-    return fields.select("field", commonest, "field_rows").where(is_frequent)
+    return fields.select("field", commonest.alias("value", "estimated_rows"), "field_rows").where(is_frequent)

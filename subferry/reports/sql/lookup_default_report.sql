@@ -7,8 +7,8 @@ WITH known AS (
 unresolved AS (
     SELECT field, value, count(*) AS client_rows, count(DISTINCT account_number) AS accounts
     FROM (
-        FROM legacy_client UNPIVOT INCLUDE NULLS (
-            value FOR field IN (status, subscription_mode, disconnection_mode, connection_type, server_location, group_name))
+        FROM legacy_client UNPIVOT INCLUDE NULLS (value FOR field IN (
+            status, subscription_mode, disconnection_mode, connection_type, server_location, group_name))
     )
     ANTI JOIN known USING (field, value)
     GROUP BY field, value

@@ -6,6 +6,8 @@ lines, a file is read by one task, so a large extract should come as many files.
 """
 
 import uuid
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -53,7 +55,7 @@ def read_csv(spark: SparkSession, folder: str, table: Table, windows_lines: bool
         .csv(folder, nullValue=uuid.uuid4().hex)
     )
     converted = table.converted_from_text()
-    is_unreadable = F.array_max(F.array(*(F.col(name).isNotNull() & value.isNull() for name, value in converted.items())))
+    is_unreadable = reduce(or_, (F.col(name).isNotNull() & value.isNull() for name, value in converted.items()))
     fields = _field_count(F.col(_BROKEN_RECORD))
     reason = (
         F.when(fields < len(table.columns), "too_few_fields")

@@ -1,7 +1,8 @@
-"""Writing rows to a relational database so that any task, or the whole job, can be run again.
+"""Reading and writing a relational database from many tasks, through a DB-API module.
 
 Spark's JDBC sink can only append, which doubles rows when a task is retried. Tasks therefore send
-``INSERT ... ON CONFLICT`` in batches through a DB-API module. PostgreSQL and SQLite both accept it.
+``INSERT ... ON CONFLICT`` in batches, so that any of them, or the whole job, can be run again. The
+statements keep to the SQL that PostgreSQL and SQLite have in common.
 """
 
 import importlib
@@ -12,14 +13,20 @@ from contextlib import closing
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import partial
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import StructType
 
 # Keeps a statement for the widest table below the 32,766 parameters that SQLite allows.
 ROWS_PER_TRANSACTION = 1000
+ROWS_PER_QUERY = 100_000
+
+TALLY_SCHEMA = pa.schema({"table_name": pa.string(), "offered": pa.int64(), "written": pa.int64()})
 
 _SQL_TYPES = {"string": "TEXT", "bigint": "BIGINT", "boolean": "BOOLEAN", "timestamp": "TIMESTAMP WITH TIME ZONE"}
 
@@ -35,13 +42,13 @@ def _quoted(names: Sequence[str]) -> str:
 class Database:
     """How to connect: the name of a DB-API ``module`` that the executors have, and what its ``connect`` takes.
 
-    At most ``writers`` connections write at a time.
+    A job opens at most so many ``connections`` at a time.
     """
 
     module: str
     address: str = field(repr=False)
     options: Mapping[str, object] = field(default_factory=dict, repr=False)
-    writers: int = 16
+    connections: int = 16
 
     def connect(self):
         """A new connection, to be used in a ``with`` block that closes it."""
@@ -57,21 +64,21 @@ class Database:
 class DatabaseTable:
     """A table with its Spark ``types`` by column. A row whose ``key`` is taken is skipped, or it ``overwrites``.
 
-    ``references`` names the table whose ``id`` the first key column points to.
+    ``parent`` names the table whose ``id`` the first key column points to.
     """
 
     name: str
     types: Mapping[str, str]
     key: tuple[str, ...] = ("id",)
     overwrites: bool = False
-    references: str | None = None
+    parent: str | None = None
 
     def create_statement(self) -> str:
         """The statement that creates the table if the database lacks it."""
         parts = [f'"{name}" {_SQL_TYPES[kind]}' for name, kind in self.types.items()]
         parts += [f"UNIQUE ({_quoted(key)})" for key in dict.fromkeys([self.key, ("id",)]) if key[0] in self.types]
-        if self.references:
-            parts.append(f'FOREIGN KEY ("{self.key[0]}") REFERENCES "{self.references}" ("id")')
+        if self.parent:
+            parts.append(f'FOREIGN KEY ("{self.key[0]}") REFERENCES "{self.parent}" ("id")')
         return f'CREATE TABLE IF NOT EXISTS "{self.name}" ({", ".join(parts)})'
 
     def insert_statement(self, row_count: int, placeholder: str) -> str:
@@ -120,19 +127,46 @@ def _write_partition(
                     written[child.name] += len(insert(child, [family[child.name] for family in new]))
                 connection.commit()
     yield pa.RecordBatch.from_pylist(
-        [{"table": table.name, "offered": offered, "written": written[table.name]} for table in tables]
+        [{"table_name": table.name, "offered": offered, "written": written[table.name]} for table in tables]
     )
 
 
-def write_families(database: Database, tables: Sequence[DatabaseTable], families: DataFrame) -> list[tuple[str, int, int]]:
-    """Write rows of a parent table and of its child tables; return each table's name, rows offered and rows written.
+def write_families(database: Database, tables: Sequence[DatabaseTable], families: DataFrame) -> pa.Table:
+    """Write rows of a parent table and of its child tables; return the rows offered and written per table.
 
     ``families`` has one struct column per table, named after it, the parent first. Children are written
     only if their parent was, and in the same transaction, so a family is never seen in part.
     """
-    parent = tables[0]
-    key = [F.col(parent.name)[name] for name in parent.key]
-    # No two writers have the same key, so they cannot deadlock, and each walks the index in one direction.
-    spread = families.repartition(database.writers, *key).sortWithinPartitions(*key)
-    tallies = spread.mapInArrow(partial(_write_partition, database, tables), "table string, offered bigint, written bigint")
-    return [tuple(row) for row in tallies.groupBy("table").sum("offered", "written").collect()]
+    key = [F.col(tables[0].name)[name] for name in tables[0].key]
+    # No two tasks have the same key, so they cannot deadlock, and each walks the index in one direction.
+    spread = families.repartition(database.connections, *key).sortWithinPartitions(*key)
+    tallies = spread.mapInArrow(partial(_write_partition, database, tables), from_arrow_schema(TALLY_SCHEMA))
+    return tallies.groupBy("table_name").agg(*(F.sum(name).alias(name) for name in ("offered", "written"))).toArrow()
+
+
+def _fetch(database: Database, schema: pa.Schema, queries: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    with database.connect() as connection:
+        cursor = connection.cursor()
+        for query in (row for batch in queries for row in batch.to_pylist()):
+            cursor.execute(query["statement"], query["bounds"])
+            while rows := cursor.fetchmany(ROWS_PER_TRANSACTION):
+                # Going by the values, since SQLite has neither booleans nor timestamps.
+                yield pa.record_batch(list(map(pa.array, zip(*rows))), schema.names).cast(schema)
+
+
+def read_rows(spark: SparkSession, database: Database, table: DatabaseTable, schema: StructType) -> DataFrame:
+    """The columns of ``schema``, fetched by ranges of the table's key, whose borders the database finds."""
+    key, mark = _quoted(table.key[:1]), database.placeholder
+    keys = f'SELECT {key}, row_number() OVER (ORDER BY {key}) AS place FROM "{table.name}" WHERE {key} IS NOT NULL'
+    with database.connect() as connection:
+        cursor = connection.cursor()
+        cursor.execute(f"SELECT {key} FROM ({keys}) AS placed WHERE (place - 1) % {ROWS_PER_QUERY} = 0 ORDER BY place")
+        starts = [start for (start,) in cursor.fetchall()]
+    ranges = [(f"{key} IS NULL", []), *((f"{key} >= {mark}", [last]) for last in starts[-1:])]
+    ranges += [(f"{key} >= {mark} AND {key} < {mark}", list(bounds)) for bounds in pairwise(starts)]
+    queries = spark.createDataFrame(
+        [(f'SELECT {_quoted(schema.names)} FROM "{table.name}" WHERE {where}', bounds) for where, bounds in ranges],
+        f"statement string, bounds array<{table.types[table.key[0]]}>",
+    )
+    spread = queries.repartition(min(len(ranges), database.connections))
+    return spread.mapInArrow(partial(_fetch, database, to_arrow_schema(schema)), schema)

@@ -39,4 +39,12 @@ TARGET_WIDE = Table(
     "grouping_id bigint, name, sub_mode, dc_mode, conn_type, password, note, acc_name, cpnum_2",
 )
 
-SNAPSHOT_TABLES = (TARGET_CODE, TARGET_PLAN, TARGET_SERVER, TARGET_SUBSCRIPTION, TARGET_DETAIL, TARGET_USER, TARGET_WIDE)
+SNAPSHOT_TABLES = (
+    TARGET_CODE,
+    TARGET_PLAN,
+    TARGET_SERVER,
+    TARGET_SUBSCRIPTION,
+    TARGET_DETAIL,
+    TARGET_USER,
+    TARGET_WIDE,
+)

@@ -9,7 +9,8 @@ import sqlite3
 import sys
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
-from functools import partial, reduce
+from functools import partial
+from math import ceil
 from urllib.parse import quote, unquote, urlparse
 
 import pyarrow as pa
@@ -18,12 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from subferry.functions.dates import parse_instant
-from subferry.functions.numbers import or_zero
-from subferry.operators.sampling import shuffle_partitions
+from subferry.sources.control_totals import control_totals
 from subferry.sources.inputs import LEGACY_CLIENT, LEGACY_GROUP, LEGACY_PLAN, LEGACY_PRINT, LEGACY_SERVER
 from subferry.sources.scratch import materialize, scratch_scope
-from subferry.sources.tables import Table, read_table
+from subferry.sources.tables import Table
 
 # The legacy database's name for each extract, and its names for the extract's columns after ord.
 STORED_AS = {
@@ -99,11 +98,11 @@ def _database_files(spark: SparkSession, folder: str) -> DataFrame:
     if locations[0].scheme != "file":
         raise ValueError(f"{folder} must be on a file system that is mounted on the executors")
     files = pa.table({"path": [unquote(uri.path) for uri in locations], "file_number": range(len(locations))})
-    return spark.createDataFrame(files).repartition(min(len(locations), shuffle_partitions(spark)))
+    return spark.createDataFrame(files).repartition(min(len(locations), spark.sparkContext.defaultParallelism))
 
 
 def _row_ranges(spark: SparkSession, folder: str, raw: bool) -> DataFrame:
-    """Ranges of about ``ROWS_PER_TASK`` rows that together cover each table of each file."""
+    """Ranges of row ids, each with up to about ``ROWS_PER_TASK`` ``rows``, that cover each table of each file."""
     inspect = partial(_inspect_files, {name: _select(table, raw) for table, (name, _) in STORED_AS.items()})
     spans = _database_files(spark, folder).mapInArrow(
         inspect, "path string, file_number bigint, name string, first bigint, last bigint, bytes bigint"
@@ -111,13 +110,14 @@ def _row_ranges(spark: SparkSession, folder: str, raw: bool) -> DataFrame:
     sparseness = F.ceil((F.col("last") - F.col("first") + 1) / (F.col("bytes") / _MIN_ROW_BYTES))
     stepped = spans.withColumn("step", sparseness * ROWS_PER_TASK)
     starts = stepped.withColumn("first", F.explode(F.sequence("first", "last", "step")))
-    return starts.withColumn("last", F.col("first") + F.least(F.col("last") - F.col("first"), F.col("step") - 1))
+    width = F.least(F.col("last") - F.col("first") + 1, "step")
+    return starts.withColumns({"last": F.col("first") + (width - 1), "rows": width / F.col("step") * ROWS_PER_TASK})
 
 
-def _table_rows(ranges: DataFrame, tasks: int, table: Table, raw: bool) -> DataFrame:
+def _table_rows(ranges: DataFrame, table: Table, raw: bool) -> DataFrame:
     texts = table.columns[1:]
     schema = pa.schema([("ord", pa.int64()), *((name, pa.string()) for name in texts), ("file_number", pa.int64())])
-    rows = ranges.repartition(tasks).mapInArrow(
+    rows = ranges.mapInArrow(
         partial(_read_ranges, _select(table, raw), schema),
         ", ".join(["ord bigint", *(f"{name} string" for name in texts), "file_number bigint"]),
     )
@@ -125,22 +125,6 @@ def _table_rows(ranges: DataFrame, tasks: int, table: Table, raw: bool) -> DataF
     return rows.withColumns(table.converted_from_text() | {"ord": F.col("ord") + offset}).select(table.columns)
 
 
-def control_totals(rows: DataFrame, table: Table) -> DataFrame:
-    """Per text column but the password: the rows, nulls, empty values and code points, to compare with the source."""
-
-    def totals(column: str):
-        return F.struct(
-            F.lit(column).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.col(column).isNull()).alias("null_count"),
-            F.count_if(F.col(column) == "").alias("empty_count"),
-            or_zero(F.sum(F.length(column))).alias("total_length"),
-        )
-
-    summed = rows.agg(F.array(*map(totals, table.reportable_text_columns)).alias("totals"))
-    return summed.select(F.lit(table.name).alias("table_name"), F.inline("totals"))
-
-
 def ingest_databases(spark: SparkSession, files: str, landing: str, raw: bool = False) -> DataFrame:
     """Land the five legacy tables from a folder of SQLite files in a source folder; return their control totals.
 
@@ -150,8 +134,9 @@ def ingest_databases(spark: SparkSession, files: str, landing: str, raw: bool =
     """
     with scratch_scope():
         ranges = materialize(_row_ranges(spark, files, raw))
-        tasks = dict(ranges.groupBy("name").count().collect())
+        sizes = dict(ranges.groupBy("name").agg(F.sum("rows")).collect())
         for table, (name, _) in STORED_AS.items():
-            rows = _table_rows(ranges.where(F.col("name") == name), tasks.get(name, 1), table, raw)
+            tasks = max(ceil(sizes.get(name, 0) / ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
+            rows = _table_rows(ranges.where(F.col("name") == name).repartition(tasks), table, raw)
             rows.write.parquet(table.path_in(landing))
-    return reduce(DataFrame.union, (control_totals(read_table(spark, landing, table), table) for table in STORED_AS))
+    return control_totals(spark, landing, STORED_AS)

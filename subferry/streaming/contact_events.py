@@ -20,7 +20,9 @@ _REPORTS = (NO_EMAILS.name, NO_PHONE.name)
 CONTACT_EVENTS = Table("contact_events", "report, ord bigint, account_number, event")
 # Whether each account's latest row belongs in each report.
 CONTACT_VERDICTS = Table(
-    "contact_verdicts", f"account_number, ord bigint, {NO_EMAILS.name} boolean, {NO_PHONE.name} boolean", ("account_number",)
+    "contact_verdicts",
+    f"account_number, ord bigint, {NO_EMAILS.name} boolean, {NO_PHONE.name} boolean",
+    key=("account_number",),
 )
 
 

@@ -7,16 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 from subferry.functions.dates import utc_date
 from subferry.functions.numbers import money_cents, or_zero
 from subferry.operators.loads import absent_from, touched_by
-from subferry.plans.bills import BILL, RECEIPT
+from subferry.plans.bills import PRINT_CONTENT, dated_bills_and_receipts
 from subferry.sources.inputs import LEGACY_PRINT
 from subferry.sources.scratch import materialize
 from subferry.sources.tables import Table
 from subferry.sources.target import Draft, Target
 from subferry.streaming.feed import Feed
 
-# Printed rows that are equal in these columns are one document.
-_CONTENT = ("account_number", "account_name", "doc_type", "amount_due", "printed_at")
-
 DAILY_BILLING = Table(
     "daily_billing", "print_date date, doc_type, documents bigint, unreadable bigint, total_cents bigint"
 )
@@ -43,8 +40,8 @@ def add_daily_totals(draft: Draft, arrived: DataFrame) -> None:
     additions = new.withColumn("cents", money_cents(F.col("amount_due"))).select(
         "print_date", "doc_type", F.lit(1), cents.isNull().cast("int"), or_zero(cents)
     )
-    keys, measures = DAILY_BILLING.columns[:2], DAILY_BILLING.columns[2:]
-    totals = draft.read(DAILY_BILLING).union(additions).groupBy(*keys).agg(*(F.sum(name).alias(name) for name in measures))
+    sums = (F.sum(name).alias(name) for name in ("documents", "unreadable", "total_cents"))
+    totals = draft.read(DAILY_BILLING).union(additions).groupBy("print_date", "doc_type").agg(*sums)
     draft.replace(DAILY_BILLING, totals)
 
 
@@ -53,7 +50,6 @@ def total_arriving_documents(feed: Feed, target: Target) -> StreamingQuery:
 
     Files may arrive in any order. A late document counts on its own day, however late it is.
     """
-    prints = feed.rows(target.spark, LEGACY_PRINT)
-    dated = prints.where(F.col("doc_type").isin(BILL, RECEIPT) & F.col("printed_at").isNotNull())
-    documents = dated.select(*_CONTENT, utc_date(F.col("printed_at")).alias("print_date"))
+    dated = dated_bills_and_receipts(feed.rows(target.spark, LEGACY_PRINT))
+    documents = dated.select(*PRINT_CONTENT, utc_date(F.col("printed_at")).alias("print_date"))
     return feed.publish(documents, target, "daily_billing", add_daily_totals)

@@ -2,11 +2,13 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from subferry.sources.files import SharedPath
 from subferry.sources.tables import Table
 from subferry.sources.target import Draft, Target
 
@@ -14,13 +16,14 @@ AddBatch = Callable[[Draft, DataFrame], object]
 """Adds the changes that a micro-batch calls for to a draft."""
 
 
+def _checkpoint(target: Target, job: str) -> SharedPath:
+    return SharedPath(target.spark, f"{target.folder}/checkpoints/{job}")
+
+
 def publish_once(target: Target, job: str, add_batch: AddBatch, batch: DataFrame, batch_id: int) -> None:
     """Publish a micro-batch together with its id, and skip it if Spark replays it after a crash."""
     with target.drafting() as draft:
-        published = draft.progress.get(job, -1)
-        if batch_id < published:
-            raise RuntimeError(f"{job} has published batch {published} but got {batch_id}: its checkpoint was lost")
-        if batch_id > published:
+        if batch_id > draft.progress.get(job, -1):
             add_batch(draft, batch)
             draft.progress[job] = batch_id
             draft.publish()
@@ -51,9 +54,11 @@ class Feed:
     def start(self, writer: DataStreamWriter, target: Target, job: str) -> StreamingQuery:
         """Start a job whose checkpoint lies in the target folder, so that the two stay together."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return writer.trigger(**trigger).option("checkpointLocation", f"{target.folder}/checkpoints/{job}").start()
+        return writer.trigger(**trigger).option("checkpointLocation", _checkpoint(target, job).location).start()
 
     def publish(self, rows: DataFrame, target: Target, job: str, add_batch: AddBatch) -> StreamingQuery:
         """Start a job that publishes one release per micro-batch of ``rows``."""
-        writer = rows.writeStream.foreachBatch(lambda batch, number: publish_once(target, job, add_batch, batch, number))
-        return self.start(writer, target, job)
+        # Without its checkpoint a job would number its batches anew, and they would pass for replays.
+        if job in target.latest().progress and not _checkpoint(target, job).exists():
+            raise RuntimeError(f"{job} has published to {target.folder}, but its checkpoint is gone")
+        return self.start(rows.writeStream.foreachBatch(partial(publish_once, target, job, add_batch)), target, job)

@@ -22,7 +22,7 @@ from subferry.streaming.feed import Feed
 def insert_arriving_clients(feed: Feed, target: Target) -> StreamingQuery:
     """Insert a subscription and its children the first time an account is seen in the client feed.
 
-    If files arrive in rising ``ord``, the tables, log and quarantine end up as from one whole load.
+    If files arrive in rising ``ord``, the tables and the quarantine end up as from one whole load.
     """
     clients = feed.rows(target.spark, LEGACY_CLIENT)
     return feed.publish(clients, target, "client_insert", partial(add_clients, continued=True))

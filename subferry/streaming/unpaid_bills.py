@@ -16,7 +16,7 @@ from subferry.functions.dates import instant
 from subferry.operators.joins import SaltedJoin
 from subferry.operators.loads import touched_by
 from subferry.plans.accounts import ACCOUNT, account_rows
-from subferry.plans.bills import BILL, RECEIPT, is_bill, once_per_ord
+from subferry.plans.bills import dated_bills_and_receipts, is_bill, once_per_ord
 from subferry.sources.inputs import LEGACY_PRINT
 from subferry.sources.scratch import materialize
 from subferry.sources.tables import Table
@@ -77,8 +77,7 @@ def track_arriving_bills(feed: Feed, target: Target) -> StreamingQuery:
     Amounts play no role, and one receipt may answer several bills. A receipt counts whether it arrives
     before its bill or long after. Read the list with ``unpaid_bills``.
     """
-    prints = account_rows(feed.rows(target.spark, LEGACY_PRINT))
-    dated = prints.where(F.col("doc_type").isin(BILL, RECEIPT) & F.col("printed_at").isNotNull())
+    dated = dated_bills_and_receipts(account_rows(feed.rows(target.spark, LEGACY_PRINT)))
     documents = dated.select("ord", *ACCOUNT, "doc_type", "printed_at")
     return feed.publish(documents, target, "unpaid_bills", add_unanswered_bills)
 

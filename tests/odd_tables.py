@@ -8,35 +8,42 @@ import random
 from tests.support import day
 
 BLANKS = [None, "", " "]
-ACCOUNTS = [None, "", "0", "TEMP", "temp", "7", "007", " 7", "0007 ", "ñ1", "𝒜", "ｚ", *(f"{n:010d}" for n in range(2, 90))]
+ACCOUNTS = [None, "", "0", "TEMP", "temp", "7", "007", " 7", "0007 ", "ñ1", "𝒜", "ｚ"]
+ACCOUNTS += [f"{n:010d}" for n in range(2, 90)]
 HOT_ACCOUNT = "0000000001"
 NAMES = [
     *BLANKS,
     *("Ana Peña", "ANA  PEÑA ", "Ana Peña", "Ana PeÃ±a", "ANA PEÃ‘A", "Ana Pe�a", "Anna Pena", "Al"),
     *("Bo", "Ben Cruz", "Ben Crus", "Benn Cruzz", 'Jo "J" O\'Neil', "Kiosk 📶", "Kiosk 📡", "true"),
 ]
-LOCATIONS = [*BLANKS, "TALVERO CENTRAL", "talvero central", "KESTOÑA BAY", "UNKNOWN", " unknown", "EAST", "WEST", "East "]
+LOCATIONS = [*BLANKS, "TALVERO CENTRAL", "talvero central", "KESTOÑA BAY", "UNKNOWN", " unknown"]
+LOCATIONS += ["EAST", "WEST", "East "]
 GROUPS = [*BLANKS, "UNKNOWN", "Route 1", "route 1", "Route 1 ", "Zone Ñ", "zone ñ"]
 ADDRESSES = [*BLANKS, "1 Main St", "1  MAIN st ", "behind the mill\nsecond gate", "2 Side Rd, Old Town"]
 NUMBERS = [
     *BLANKS,
-    *("09171234567", "0917 123 4567", "+639171234567", "639171234567", "0917-123-4567", "09171234567\n", "12345", "123456"),
+    *("09171234567", "0917 123 4567", "+639171234567", "639171234567", "0917-123-4567", "09171234567\n"),
+    *("12345", "123456"),
     *("09181112222/09193334444", "12345; 09181112222", "09171234567, 123, 09195556666", "09171234567,09181112222", "/"),
     *("0917 123 4567", "٠٩١٧١٢٣٤٥٦٧٨", "1234567890123456", ",; , /", *(f"0920000{n:04d}" for n in range(40))),
 ]
 EMAILS = [
     *BLANKS,
-    *("N/A", "a@b.co", "A@B.CO", ".a@b.com", "a@b.c|o", "a@b.com\n", " a@b.com", "x; C@d.org,e@f.org", "ñ@b.com", "true"),
+    *("N/A", "a@b.co", "A@B.CO", ".a@b.com", "a@b.c|o", "a@b.com\n", " a@b.com", "x; C@d.org,e@f.org"),
+    *("ñ@b.com", "true"),
     *(["none@none.example"] * 6),
     *(f"u{n}@mail.example" for n in range(25)),
 ]
 DATES = [
     *BLANKS,
-    *("1/5/2024", "01-05-24", "1/ 5/2024", "12/31/99", "1/5/68", "1-5-69", "02/29/24", "02/29/23", "13/1/2024", "3-7-2019"),
+    *("1/5/2024", "01-05-24", "1/ 5/2024", "12/31/99", "1/5/68", "1-5-69", "02/29/24", "02/29/23"),
+    *("13/1/2024", "3-7-2019"),
     *("1/5-2024", "1/5/0000", "1/5/00", "2024-01-05", "1/5/2024 ", "12/31/9999", "10/10/1582", "1/2/0001", "9/3/2023"),
 ]
-AMOUNTS = [*BLANKS, "0", "1299", "1,299.00", "12.5", "-300", "-0.01", "1.005", "999999999.99", "1000000000", "free", "5 "]
-PLANS = [*BLANKS, "Home 10", "HOME 10", "Home 100", "Home_5", "Home 10% Off", "A\\B", "Señal 5", "UNKNOWN", "a.c", "E\nQ"]
+AMOUNTS = [*BLANKS, "0", "1299", "1,299.00", "12.5", "-300", "-0.01", "1.005", "999999999.99"]
+AMOUNTS += ["1000000000", "free", "5 "]
+PLANS = [*BLANKS, "Home 10", "HOME 10", "Home 100", "Home_5", "Home 10% Off", "A\\B", "Señal 5"]
+PLANS += ["UNKNOWN", "a.c", "E\nQ"]
 PROFILES = [
     *PLANS,
     *("home%", "%", "_", "%10%", "home\\_5", "%\\%%", "a\\\\b", "home\\", "x\\\\\\", "SEÑAL _", "se_al 5", "\\Home 10"),
@@ -71,7 +78,8 @@ def odd_tables() -> dict[str, list[dict]]:
 
     accounts = ACCOUNTS + [HOT_ACCOUNT] * (len(ACCOUNTS) // 2)
     integers = [None, "", "10", "10", " +25 ", "-3", "999", "999", "999.00", "1,299", "9" * 16, "9" * 17]
-    speeds = [None, "", "10Mbps", "10 Mbps", "1.5Mbps", "0Mbps", "up to 25 mbps", "99999999999Mbps", "9" * 20 + "k", "fast"]
+    speeds = [None, "", "10Mbps", "10 Mbps", "1.5Mbps", "0Mbps", "up to 25 mbps"]
+    speeds += ["99999999999Mbps", "9" * 20 + "k", "fast"]
     doc_types = [None, "bill", "NOTICE", *["BILL", "RECEIPT"] * 5]
     coded = dict.fromkeys(("status", "connection_type", "subscription_mode", "disconnection_mode"), CODE_TEXTS)
     prints = table(
@@ -111,7 +119,9 @@ def odd_tables() -> dict[str, list[dict]]:
         ),
         "legacy_print": [*prints, *prints[:40], *({**row, "ord": -10 - n} for n, row in enumerate(prints[30:70]))],
         "legacy_netplan": table("ord", ords(150), name=PLANS, speed=speeds, price=integers, tx=integers, rx=integers),
-        "legacy_server": table("ord", ords(20), location=LOCATIONS, address=ADDRESSES, port=integers, password=PASSWORDS),
+        "legacy_server": table(
+            "ord", ords(20), location=LOCATIONS, address=ADDRESSES, port=integers, password=PASSWORDS
+        ),
         "legacy_group": table("ord", ords(20), name=GROUPS[:-2], group_code=integers),
         "target_code": [
             {"list_name": list_name, "id": code, "name": name}
@@ -119,7 +129,12 @@ def odd_tables() -> dict[str, list[dict]]:
             for code, name in entries.items()
         ],
         "target_plan": table(
-            "id", [1, 2, 3, 7, 11, 20, 21, 40], name=PLANS, speed=[None, 0, 10, 10], unit=["Mbps", ""], price=[None, 0, 129900]
+            "id",
+            [1, 2, 3, 7, 11, 20, 21, 40],
+            name=PLANS,
+            speed=[None, 0, 10, 10],
+            unit=["Mbps", ""],
+            price=[None, 0, 129900],
         ),
         "target_server": table("location", [None, None, "EAST", "EAST", ""], name=LOCATIONS, password=PASSWORDS),
         "target_subscription": table(

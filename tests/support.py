@@ -25,8 +25,8 @@ def day(number: float) -> datetime:
 
 def client(ord_: int, account: str | None, **fields) -> dict:
     """A client row that both migrations accept and that passes the audit, unless ``fields`` say otherwise."""
-    usual = {"client_name": "Ana Cruz", "date_entry": "1/5/2020", "contact_number": "09171234567", "email": "a@b.example"}
-    return {"ord": ord_, "account_number": account, **usual, **fields}
+    usual = {"client_name": "Ana Cruz", "date_entry": "1/5/2020", "contact_number": "09171234567"}
+    return {"ord": ord_, "account_number": account, "email": "a@b.example", **usual, **fields}
 
 
 def printed(ord_: int, account: str | None, doc_type: str, moment: datetime | None, amount: str | None = "10") -> dict:

@@ -10,6 +10,10 @@ from subferry.sources.inputs import LEGACY_CLIENT
 from tests.support import client, write_table
 
 
+def run(command: str) -> None:
+    main(command.split())
+
+
 @pytest.mark.parametrize("job", JOBS)
 def test_every_job_has_help(job, capsys):
     with pytest.raises(SystemExit) as stop:
@@ -21,15 +25,15 @@ def test_every_job_has_help(job, capsys):
 @pytest.mark.usefixtures("spark")
 def test_migrate_export_the_log_and_go_live(make_source, target, tmp_path, capsys):
     source = make_source(legacy_client=[client(1, "A", server_location="EAST"), client(2, "B", client_name="Left Out")])
-    main(["migrate_subscribers", "--source", source, "--target", target, "--servers", "EAST", "--run-time", "2030-01-01"])
+    run(f"migrate_subscribers --source {source} --target {target} --servers EAST --run-time 2030-01-01")
     shown = capsys.readouterr().out
     assert "Ana Cruz" in shown and "Left Out" not in shown
 
-    main(["published_table", "--target", target, "--table", "import_log", "--output", f"{tmp_path}/log", "--format", "csv"])
+    run(f"published_table --target {target} --table import_log --output {tmp_path}/log --format csv")
     (file,) = Path(f"{tmp_path}/log").glob("*.csv")
     assert file.read_text().splitlines()[1:] == ["1,A,,Ana Cruz,false,true,false,true"]
 
-    main(["publish_to_database", "--target", target, "--module", "sqlite3", "--database", f"{tmp_path}/db", "--writers", "1"])
+    run(f"publish_to_database --target {target} --module sqlite3 --database {tmp_path}/live.db --connections 1")
     assert "subscription_profile" in capsys.readouterr().out
 
 
@@ -37,6 +41,6 @@ def test_migrate_export_the_log_and_go_live(make_source, target, tmp_path, capsy
 def test_a_stream_runs_until_its_feed_is_worked_off(empty_source, target, tmp_path_factory, capsys):
     feed = tmp_path_factory.mktemp("feed")
     write_table(feed / "0.parquet", LEGACY_CLIENT, [client(1, "A", email="")])
-    main(["audit_arriving_contacts", "--feed", str(feed), "--target", target, "--source", empty_source])
-    main(["published_table", "--target", target, "--table", "contact_events"])
+    run(f"audit_arriving_contacts --feed {feed} --target {target} --source {empty_source}")
+    run(f"published_table --target {target} --table contact_events")
     assert "opened" in capsys.readouterr().out

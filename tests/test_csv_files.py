@@ -31,7 +31,8 @@ def test_broken_records_are_quarantined_without_their_text(spark, tmp_path):
     (files / "whole.csv").write_text(f"{header}\n5{blanks}\n")
 
     outcomes = ingest_client_csv(spark, str(files), f"{tmp_path}/landing")
-    assert as_dict(outcomes, "ord", "outcome") == dict.fromkeys([1, 2, 3, None], "quarantined") | {4: "loaded", 5: "loaded"}
+    broken = dict.fromkeys([1, 2, 3, None], "quarantined")
+    assert as_dict(outcomes, "ord", "outcome") == broken | {4: "loaded", 5: "loaded"}
     quarantine = read_table(spark, f"{tmp_path}/landing", CLIENT_QUARANTINE)
     assert rows_of(quarantine, "ord", "fields", "reason") == Counter(
         [(1, 2, "too_few_fields"), (2, 30, "too_many_fields"), (3, None, "unreadable_value"), (None, None, "null_ord")]
@@ -42,7 +43,7 @@ def test_broken_records_are_quarantined_without_their_text(spark, tmp_path):
 def test_records_may_end_in_a_carriage_return(spark, tmp_path):
     (tmp_path / "groups.csv").write_bytes(b'ord,group_code,name\r\n1,,"a\nb"\r\n2,"",c\r\n')
     records = read_csv(spark, str(tmp_path), LEGACY_GROUP, windows_lines=True)
-    assert rows_of(records, "ord", "group_code", "name", "reason") == Counter([(1, None, "a\nb", None), (2, "", "c", None)])
+    assert rows_of(records, *LEGACY_GROUP.columns, "reason") == Counter([(1, None, "a\nb", None), (2, "", "c", None)])
 
 
 @pytest.mark.parametrize("header", ["ord,name,group_code", "ord,group_code"])

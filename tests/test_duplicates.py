@@ -6,7 +6,13 @@ from itertools import combinations
 
 import pytest
 
-from subferry.matching.duplicates import DuplicateModel, comparable_accounts, duplicate_match_model, duplicate_match_weights
+from subferry.matching.duplicates import (
+    DuplicateModel,
+    comparable_accounts,
+    duplicate_match_model,
+    duplicate_match_weights,
+    duplicate_merge_plan,
+)
 from subferry.matching.links import MAX_HOLDERS, linked_account_groups
 from subferry.matching.mixture import CONTACT_FIELDS, FIELD_BITS
 from subferry.matching.names import similar_subscriber_pairs
@@ -37,7 +43,8 @@ def town(tmp_path_factory):
 
     people = {f"p{number}": person() for number in range(1500)}
     for number in range(150):
-        people[f"p{number}-again"] = partly(people[f"p{number}"], client_name=1, address=0.85, email=0.5, contact_number=0.6)
+        first = people[f"p{number}"]
+        people[f"p{number}-again"] = partly(first, client_name=1, address=0.85, email=0.5, contact_number=0.6)
     for number in range(150, 300):
         relative = people[f"p{number}"]
         name = f"given{chance.randrange(100)} {relative['client_name'].split()[1]}"
@@ -53,6 +60,16 @@ def test_second_accounts_are_found_but_not_relatives_or_namesakes(spark, town):
     assert len(found & planted) >= 0.95 * len(found)
 
 
+def test_all_copies_of_a_person_merge_into_the_smallest_account(spark, make_source):
+    def entry(number: int, account: str, person: int) -> dict:
+        contacts = {"email": f"{person}@b.example", "contact_number": f"09{person:09d}", "address": f"{person} Main St"}
+        return client(number, account, client_name=f"given{person} family{person}", **contacts)
+
+    clients = [entry(n, f"p{n}", n) for n in range(50)] + [entry(50, "z", 7), entry(51, "", 7), entry(52, None, 8)]
+    merges = duplicate_merge_plan(spark, make_source(legacy_client=clients))
+    assert rows_of(merges) == Counter([("p7", "", 3), ("z", "", 3)])
+
+
 def test_the_weights_cover_all_pairs_and_rise_with_agreement(spark, town):
     learned = duplicate_match_weights(spark, town)
     weights = as_dict(learned, "agreeing", "match_weight")

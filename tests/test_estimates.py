@@ -21,14 +21,15 @@ def large_source(tmp_path_factory):
             number,
             str(chance.randrange(30_000)),
             server_location=chance.choice([None, "", "EAST", "EAST", str(number % 100)]),
-            email=chance.choice([None, f"{number}@b.example", f"{number}@b.example", str(int(chance.paretovariate(0.5)))]),
+            email=chance.choice([None, *[f"{number}@b.example"] * 2, str(int(chance.paretovariate(0.5)))]),
             contact_number=chance.choice([None, ""]),
         )
         for number in range(60_000)
     ]
     amounts = (str(round(chance.lognormvariate(7, 2) - 100, 2)) for _ in range(30_000))
     prints = [printed(number, None, "BILL", day(number % 40), amount) for number, amount in enumerate(amounts)]
-    return write_source(tmp_path_factory.mktemp("large"), legacy_client=clients, legacy_print=prints + prints[:1] * 9000)
+    prints += prints[:1] * 9000
+    return write_source(tmp_path_factory.mktemp("large"), legacy_client=clients, legacy_print=prints)
 
 
 @pytest.fixture(params=["large_source", "odd_source", "sample_source", "empty_source"])

@@ -81,6 +81,9 @@ def test_instants_and_utc_days(spark, check):
     moments = {
         "2023-09-03 00:30:00.000001": datetime(2023, 9, 3, 0, 30, 0, 1),
         "2023-01-01T01:00:00+02:00": datetime(2022, 12, 31, 23),
+        "2023-03-01 00:15": datetime(2023, 3, 1, 0, 15),
+        "2023-03-01T00:15-01:00": datetime(2023, 3, 1, 1, 15),
+        "2023-03-01": datetime(2023, 3, 1),
         "1969-12-31 23:59:59.5": datetime(1969, 12, 31, 23, 59, 59, 500_000),
     }
     with settings(spark, UNUSUAL_SESSION):

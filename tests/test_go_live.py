@@ -1,16 +1,22 @@
-"""Publishing to a relational database, for which a SQLite file stands in."""
+"""Reading and writing the live database, for which a SQLite file stands in."""
 
 from collections import Counter
+from datetime import datetime
 
 import pytest
 
 from subferry.plans.catalog import import_groupings
-from subferry.plans.go_live import LIVE_TABLES, publish_to_database
+from subferry.plans.go_live import publish_to_database
 from subferry.plans.logins import provision_web_users
 from subferry.plans.migration import migrate_subscribers
 from subferry.plans.wide import migrate_wide
+from subferry.sources import database as database_module
 from subferry.sources.database import Database, create_tables
-from tests.support import as_dict, client, write_source
+from subferry.sources.inputs import SNAPSHOT_TABLES
+from subferry.sources.live import LIVE_TABLES, snapshot_database
+from subferry.sources.tables import read_table
+from tests.odd_tables import odd_tables
+from tests.support import UNUSUAL_SESSION, as_dict, client, rows_of, settings, write_source
 
 ACCOUNTS = 2500
 
@@ -32,7 +38,7 @@ def finished(spark, tmp_path_factory) -> str:
 
 @pytest.fixture
 def database(tmp_path) -> Database:
-    database = Database("sqlite3", f"{tmp_path}/live.db", {"timeout": 60}, writers=2)
+    database = Database("sqlite3", f"{tmp_path}/live.db", {"timeout": 60}, connections=2)
     create_tables(database, list(LIVE_TABLES.values()))
     return database
 
@@ -50,7 +56,7 @@ def test_everything_arrives_once_however_often_it_is_published(spark, finished,
     written = as_dict(publish_to_database(spark, finished, database), "table_name", "written")
     first = contents(database)
     assert written == {name: rows.total() for name, rows in first.items()}
-    assert (written["server"], written["plan"], written["subscription"], written["user_role"]) == (3, 1, ACCOUNTS, ACCOUNTS)
+    assert [written[name] for name in ("server", "plan", "subscription", "user_role")] == [3, 1, ACCOUNTS, ACCOUNTS]
     assert execute(database, "SELECT DISTINCT note, reg_date FROM wide_subscription") == [
         ("it's 100% \"odd\"?", "2020-01-05T00:00:00+00:00")
     ]
@@ -87,6 +93,23 @@ def test_a_failure_leaves_no_subscription_without_children_and_a_retry_finishes(
     assert execute(database, sizes) == [(ACCOUNTS, ACCOUNTS)]
 
 
+def test_a_snapshot_equals_the_database(spark, odd_source, database, tmp_path, monkeypatch):
+    monkeypatch.setattr(database_module, "ROWS_PER_QUERY", 7)
+    tables = odd_tables()
+    with database.connect() as connection, connection:
+        for code in tables["target_code"]:
+            connection.execute(f"INSERT INTO {code['list_name']} VALUES (:id, :name)", code)
+        for table in LIVE_TABLES:
+            for row in tables[table.baseline.name] if table.baseline else ():
+                values = [value.isoformat() if isinstance(value, datetime) else value for value in row.values()]
+                marks = ", ".join("?" * len(row))
+                connection.execute(f"INSERT INTO {table.name} ({', '.join(row)}) VALUES ({marks})", values)
+    with settings(spark, UNUSUAL_SESSION):
+        snapshot_database(spark, database, f"{tmp_path}/landing")
+    for table in SNAPSHOT_TABLES:
+        assert rows_of(read_table(spark, f"{tmp_path}/landing", table)) == rows_of(read_table(spark, odd_source, table))
+
+
 def test_connection_details_are_not_printed():
     # The password is made up for the test.
     assert "made-up" not in repr(Database("psycopg2", "password=made-up", {"password": "made-up"}))

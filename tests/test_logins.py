@@ -3,7 +3,12 @@
 import pytest
 
 from subferry.operators.passwords import load_bcrypt
-from subferry.plans.logins import initial_password_hashes, login_contact_sync, migrate_then_provision, provision_web_users
+from subferry.plans.logins import (
+    initial_password_hashes,
+    login_contact_sync,
+    migrate_then_provision,
+    provision_web_users,
+)
 from subferry.sources.outputs import SUBSCRIPTION, USER, USER_ROLE, USER_SUBSCRIPTION
 from subferry.sources.target import Target
 from tests.support import as_dict, rows_of

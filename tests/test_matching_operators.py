@@ -70,7 +70,8 @@ def test_near_pairs_within_blocks_are_exact_at_every_crowd_size(spark):
 def test_near_pairs_between_two_tables_are_exact(spark, max_edits):
     texts = spark.createDataFrame([(text,) for text in _misspellings(150)], "text string")
     others = texts.where("hash(text) % 3 = 0").toDF("other")
-    expected = texts.join(others, F.levenshtein("text", "other") <= max_edits).select("*", F.levenshtein("text", "other"))
+    distance = F.levenshtein("text", "other")
+    expected = texts.join(others, distance <= max_edits).select("*", distance)
     assert rows_of(EditDistanceJoin(max_edits).between(texts, "text", others, "other").distinct()) == rows_of(expected)
 
 

@@ -12,7 +12,7 @@ from subferry.plans import lookups, resume
 from subferry.plans.catalog import import_groupings
 from subferry.plans.clients import client_load, log_rows, migrate_selected_servers
 from subferry.plans.migration import migrate_subscribers
-from subferry.plans.repairs import default_plan_repair, detail_contact_backfill
+from subferry.plans.repairs import default_plan_repair, detail_contact_backfill, subscription_catch_up
 from subferry.plans.wide import migrate_wide, wide_upsert_changes
 from subferry.reports.cutover import migration_reconciliation
 from subferry.reports.subscriptions import subscription_overview
@@ -85,7 +85,8 @@ def test_the_allow_list_comes_before_every_other_rule(spark, make_source, target
         client(5, "B", server_location="EAST"),
     ]
     source = make_source(legacy_client=clients, target_subscription=[{"id": "B"}])
-    assert as_dict(migrate_selected_servers(spark, source, target, servers), "ord", "outcome") == dict(enumerate(outcomes))
+    result = migrate_selected_servers(spark, source, target, servers)
+    assert as_dict(result, "ord", "outcome") == dict(enumerate(outcomes))
     logged = [(number,) for number, outcome in enumerate(outcomes) if outcome not in ("filtered", "rejected")]
     assert rows_of(Target(spark, target).read(outputs.IMPORT_LOG), "ord") == Counter(logged)
 
@@ -102,7 +103,7 @@ def test_the_log_scan_is_pruned_and_filtered(spark, odd_source):
     assert "note" not in plan and "password" not in plan and "Exchange" not in plan
 
 
-def test_a_batched_load_that_crashes_goes_on_without_redoing_or_doubling(spark, migrated, odd_source, target, monkeypatch):
+def test_a_crashed_load_goes_on_without_redoing_or_doubling(spark, migrated, odd_source, target, monkeypatch):
     loaded_releases = []
     add_clients = resume.add_clients
 
@@ -157,7 +158,8 @@ def test_the_wide_upsert_keeps_the_second_number_and_can_be_repeated(spark, make
 
     assert rows_of(migrate_wide(spark, source, target, run_time)) == rows_of(first)
     assert rows_of(Target(spark, target).read(outputs.WIDE_GROUPING)) == Counter([(1, "UNKNOWN"), (3, "g")])
-    assert as_dict(wide_upsert_changes(spark, source, target), "id", "action") == {"A": "same", "B": "same", "C": "untouched"}
+    actions = as_dict(wide_upsert_changes(spark, source, target), "id", "action")
+    assert actions == {"A": "same", "B": "same", "C": "untouched"}
 
 
 def test_the_plan_repair_changes_nothing_but_plan_ids(spark, odd_source, target):
@@ -174,3 +176,21 @@ def test_a_second_backfill_changes_nothing(spark, odd_source, target):
     assert rows_of(second, "id", "email", "mobile") == rows_of(first, "id", "email", "mobile")
     before, after = (Target(spark, folder, odd_source).read(outputs.DETAIL) for folder in (None, target))
     assert rows_of(after.drop("email", "mobile")) == rows_of(before.drop("email", "mobile"))
+
+
+def test_catching_up_follows_legacy_edits_but_keeps_edits_of_the_new_system(spark, make_source, target):
+    source = make_source(
+        legacy_client=[
+            client(1, "A", client_name="Old", server_location="EAST"),
+            client(2, "A", client_name="New", server_location="WEST"),
+            client(3, "A", client_name=" "),
+        ],
+        target_subscription=[{"id": "A", "name": "Old", "server_name": "NORTH", "note": "kept"}],
+    )
+    assert as_dict(subscription_catch_up(spark, source, target), "field", "outcome") == {
+        "name": "updated",
+        "server_name": "conflict",
+    }
+    assert as_dict(subscription_catch_up(spark, source, target), "field", "outcome") == {"server_name": "conflict"}
+    stored = Target(spark, target).read(outputs.SUBSCRIPTION)
+    assert rows_of(stored, "name", "server_name", "note") == Counter([("New", "NORTH", "kept")])

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from subferry.models.connection_type import connection_type_imputation
 from subferry.models.disconnection import disconnection_risk
-from subferry.specs import specification
+from subferry.specs import expand, specification
 from tests.support import as_dict, client, query, rows_of
 
-TYPES = [{"list_name": "connection_type", "id": n, "name": name} for n, name in enumerate(["Fiber", "Wireless", "Cable"])]
+TYPES = [
+    {"list_name": "connection_type", "id": n, "name": name} for n, name in enumerate(["Fiber", "Wireless", "Cable"])
+]
 
 
 def _with_last_rows(result, source: str) -> pd.DataFrame:
@@ -66,7 +68,7 @@ def test_risk_ranks_held_out_accounts_better_than_their_balance(spark, sample_so
 def test_every_odd_account_gets_a_risk_even_in_a_session_that_observed_metrics(spark, odd_source):
     spark.range(1).observe(Observation(), F.count("*")).collect()
     risks = as_dict(disconnection_risk(spark, odd_source), "account_number", "risk")
-    scored = f"SELECT account_number FROM ({specification('current_accounts')}) WHERE status IN ('Active', 'Disconnected')"
+    scored = expand("SELECT account_number FROM ({{current_accounts}}) WHERE status IN ('Active', 'Disconnected')")
     assert risks.keys() == {account for (account,) in query(odd_source, scored)[1]}
     assert all(0 <= risk <= 1 for risk in risks.values())
 

@@ -25,8 +25,9 @@ def checks(request, spark, sample_source, odd_source):
         unusual.conf.set(name, value)
     inputs = {"sample": (spark, sample_source), "odd": (unusual, odd_source)}
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [(parameters["job"], parameters["tables"]) for parameters in selected]
     pool = ThreadPoolExecutor(max_workers=6)
-    yield {(case["job"], case["tables"]): pool.submit(check_job, *inputs[case["tables"]], case["job"]) for case in selected}
+    yield {(job, tables): pool.submit(check_job, *inputs[tables], job) for job, tables in cases}
     pool.shutdown(cancel_futures=True)
 
 

@@ -16,7 +16,7 @@ from subferry.sources.tables import MissingColumnsError
 from subferry.sources.target import Draft, Target
 from subferry.streaming.contact_events import CONTACT_EVENTS, audit_arriving_contacts
 from subferry.streaming.daily_billing import DAILY_BILLING, total_arriving_documents
-from subferry.streaming.feed import Feed, publish_once
+from subferry.streaming.feed import Feed
 from subferry.streaming.loads import insert_arriving_clients, provision_arriving_details, upsert_arriving_clients
 from subferry.streaming.monitor import LOAD_WINDOWS, monitor_arriving_clients
 from subferry.streaming.unpaid_bills import track_arriving_bills, unpaid_bills
@@ -70,16 +70,18 @@ def test_a_batch_that_is_replayed_after_a_crash_is_not_published_twice(deliver,
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="machine lost"):
         patch.setattr(Draft, "publish", publish_then_crash)
-        deliver(insert_arriving_clients, LEGACY_CLIENT, [client(1, "A")])
-    release = deliver(insert_arriving_clients, LEGACY_CLIENT, [client(2, "B")])
+        deliver(insert_arriving_clients, LEGACY_CLIENT, [client(1, "A"), client(2, None)])
+    release = deliver(insert_arriving_clients, LEGACY_CLIENT, [client(3, "B"), client(4, None)])
     assert release.number == 2
-    assert rows_of(release.read(outputs.IMPORT_LOG), "ord") == Counter([(1,), (2,)])
+    assert rows_of(release.read(outputs.PROFILE), "id") == Counter([("A",), ("B",)])
+    assert rows_of(release.read(outputs.CLIENT_REJECTS), "ord") == Counter([(2,), (4,)])
 
 
-def test_a_lost_checkpoint_is_an_error_rather_than_a_silent_gap(spark, tables):
-    publish_once(tables, "job", lambda draft, batch: None, spark.range(1), 5)
-    with pytest.raises(RuntimeError, match="checkpoint was lost"):
-        publish_once(tables, "job", lambda draft, batch: None, spark.range(1), 0)
+def test_a_lost_checkpoint_is_an_error_rather_than_a_silent_gap(feed, tables):
+    with tables.publishing() as draft:
+        draft.progress["client_insert"] = 0
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        insert_arriving_clients(feed, tables)
 
 
 def test_a_feed_whose_files_lack_a_column_is_refused(feed, tables):
