@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from subferry.functions.constants import constant
 from subferry.functions.contacts import comparable_email, number_pieces, subscriber_numbers
 from subferry.functions.text import labels_that_apply, repair_enye, squeezed
 from subferry.matching.links import MAX_HOLDERS, account_groups
@@ -47,7 +48,7 @@ def _shared_values(accounts: DataFrame) -> DataFrame:
     counted = SlicedWindow(values, ["bit", "value"], ACCOUNT).with_columns(values, holders=key_sum(F.lit(1)))
     one_per_field = F.sort_array(F.collect_list(F.struct("bit", "value", "holders")))
     shared = counted.where(F.col("holders") > 1)
-    return shared.groupBy(*ACCOUNT).agg(one_per_field.alias("shared"), F.sum("bit").alias("bits"))
+    return shared.groupBy(*ACCOUNT).agg(one_per_field.alias("shared"), F.bit_or("bit").alias("bits"))
 
 
 def _has_bit(bit: Column | int) -> Column:
@@ -59,7 +60,7 @@ def neighbouring_pairs(accounts: DataFrame) -> DataFrame:
 
     ``<field>_crowd`` is the number of holders of the agreeing contact value if that is a placeholder.
     """
-    patterned = materialize(_shared_values(accounts)).withColumn("pattern", F.explode(F.lit(PATTERNS[1:].tolist())))
+    patterned = materialize(_shared_values(accounts)).withColumn("pattern", F.explode(F.sequence(F.lit(1), "bits")))
     lined = patterned.where(F.col("pattern").bitwiseOR(F.col("bits")) == F.col("bits")).select(
         *ACCOUNT, "pattern", F.filter("shared", lambda value: _has_bit(value["bit"])).alias("agreed")
     )
@@ -116,7 +117,7 @@ class DuplicateModel:
             crowd = F.col(f"{field}_crowd")
             discount += F.log2(F.greatest(crowd / (max(self.accounts, 1) * chance), F.lit(1.0)))
             placeholder_bits += crowd.isNotNull().cast("int") * FIELD_BITS[field]
-        log_odds, pattern = F.lit(self.mixture.log_odds), F.col("pattern")
+        log_odds, pattern = constant(self.mixture.log_odds, "array<double>"), F.col("pattern")
         weight = F.greatest(log_odds[pattern] - discount, log_odds[pattern - placeholder_bits])
         weighed = pairs.withColumn("match_weight", weight)
         return weighed.select(*PAIR, _agreeing(), "match_weight", _probability())

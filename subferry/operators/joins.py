@@ -44,7 +44,9 @@ class SaltedJoin:
 
     def __init__(self, like: DataFrame, keys: Sequence[str]):
         self._keys = list(keys)
-        sampled = Counter(key_hash for (key_hash,) in balance_sample(like.select(F.xxhash64(*keys))).collect())
+        # Equal keys of different types would hash differently.
+        self._hash = F.xxhash64(*(F.col(key).cast(like.schema[key].dataType) for key in keys))
+        sampled = Counter(key_hash for (key_hash,) in balance_sample(like.select(self._hash)).collect())
         heavy = [
             {"_heavy_hash": key_hash, "_salts": ceil(2 * count / SAMPLED_PER_SHARE)}
             for key_hash, count in sampled.items()
@@ -65,7 +67,7 @@ class SaltedJoin:
         return spread.join(copied, [*self._keys, "_salt"], how).drop("_salt")
 
     def _with_salt(self, side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(F.broadcast(self._heavy), F.xxhash64(*self._keys) == F.col("_heavy_hash"), "left")
+        marked = side.join(F.broadcast(self._heavy), self._hash == F.col("_heavy_hash"), "left")
         return marked.select(*side.columns, salt.alias("_salt"))
 
 

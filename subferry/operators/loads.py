@@ -16,7 +16,7 @@ def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Data
 
 
 def touched_by(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``stored`` rows whose key occurs in ``batch``.
+    """The rows of ``stored``, which has few per key, whose key occurs in ``batch``.
 
     An anti or outer join would shuffle a large stored table even for a small batch. Narrowed like
     this first, it is only scanned whenever Spark finds the batch small enough to broadcast.

@@ -167,9 +167,3 @@ class SlicedWindow:
         slices = Window.partitionBy(_KEY_HASH, *self._keys).orderBy(_SLICE)
         carries = (step.carry(slices, F.col(name)).alias(f"_carry_{name}") for name, step in calculations.items())
         return summaries.select(self._slice_of_key().alias("_receiver"), *carries)
-
-
-def assign_ids(rows: DataFrame, after: int, order: str = "ord") -> DataFrame:
-    """Add ``id``, which numbers the rows consecutively by the unique column ``order``, from ``after`` + 1."""
-    numbered = SlicedWindow(rows, [], [order]).with_columns(rows, id=row_number())
-    return numbered.withColumn("id", F.col("id") + after)

@@ -7,13 +7,13 @@ meet in this equi-join are compared. No pair is lost, and a text of any length m
 of 8-byte signatures. After Li, Deng, Wang and Feng, "Pass-Join" (VLDB 2011).
 """
 
-import json
 from collections.abc import Sequence
 from itertools import accumulate, combinations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from subferry.functions.constants import constant
 from subferry.operators.sampling import shuffle_partitions
 
 # More segments keep more of a text in each signature, so fewer texts meet by chance, but they make
@@ -76,7 +76,7 @@ class EditDistanceJoin:
 
     def _signatures(self, rows: DataFrame, text: str, growths: range | None) -> DataFrame:
         layouts = [_layouts(segments, self._max_edits, growths) for segments in self._segment_counts]
-        own_layouts = F.from_json(F.lit(json.dumps(layouts)), _LAYOUTS_TYPE)[F.col("_extra")]
+        own_layouts = constant(layouts, _LAYOUTS_TYPE)[F.col("_extra")]
         filed_length = F.col("_length") - F.col("growth")
 
         def start_of(segment: Column) -> Column:

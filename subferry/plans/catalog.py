@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from subferry.functions.numbers import price_cents, speed_unit, speed_value
 from subferry.operators.loads import first_of_new_keys, highest_id, rows_to_insert
-from subferry.operators.ordering import assign_ids
+from subferry.operators.numbering import assign_ids
 from subferry.operators.rejects import accepted_rows, breaks_any
 from subferry.plans.screening import plan_rules, quarantined_plans
 from subferry.plans.summary import Load
@@ -49,8 +49,12 @@ def grouping_load(groups: DataFrame, stored: DataFrame) -> Load:
 
 
 def plan_load(plans: DataFrame, stored: DataFrame) -> Load:
-    """The first accepted row of each new name, speed and unit, still without an id."""
-    new = first_of_new_keys(parsed_plans(accepted_rows(plans, plan_rules())), stored, PLAN_KEY)
+    """The first accepted row of each new name, speed and unit.
+
+    All accepted rows are numbered on from the largest stored id, so a skipped row leaves a gap.
+    """
+    numbered = assign_ids(parsed_plans(accepted_rows(plans, plan_rules())), after=highest_id(stored))
+    new = first_of_new_keys(numbered, stored, PLAN_KEY).withColumnRenamed("ord", "source_ord")
     described = new.withColumn("description", F.concat_ws(" ", *PLAN_KEY))
     return Load(PLAN, plans, stored, described, rejected=breaks_any(plan_rules()))
 
@@ -70,15 +74,10 @@ def add_groupings(draft: Draft, groups: DataFrame) -> Load:
 
 
 def add_plans(draft: Draft, plans: DataFrame) -> Load:
-    """Add the new plans, and the quarantine of the refused ones, to a draft.
-
-    All accepted rows are numbered on from the largest stored id, so a skipped row leaves a gap.
-    """
-    load = plan_load(plans, draft.read(PLAN))
-    ids = assign_ids(accepted_rows(plans, plan_rules()).select("ord"), after=highest_id(load.stored))
-    traced = load.changes.withColumns({"source_ord": F.col("ord"), "release": F.lit(draft.number)})
-    draft.append(PLAN, traced.join(ids, "ord"))
+    """Add the new plans, and the quarantine of the refused ones, to a draft."""
     draft.replace(PLAN_REJECTS, quarantined_plans(plans, plan_rules()))
+    load = plan_load(plans, draft.read(PLAN))
+    draft.append(PLAN, load.changes.withColumn("release", F.lit(draft.number)))
     return load
 
 

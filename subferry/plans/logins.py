@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from subferry.functions.contacts import is_valid_email
 from subferry.functions.text import is_filled
 from subferry.operators.loads import absent_from, highest_id
-from subferry.operators.ordering import assign_ids
+from subferry.operators.numbering import assign_ids
 from subferry.operators.passwords import BCRYPT_COST, with_password_hash
 from subferry.plans.catalog import inserted_by
 from subferry.plans.clients import add_clients
@@ -32,20 +32,15 @@ def missing_logins(details: DataFrame, users: DataFrame) -> DataFrame:
 def add_logins(draft: Draft, logins: DataFrame, initial_passwords: bool = False) -> int:
     """Add ``missing_logins`` to a draft, links for those only, and roles for those links only.
 
-    Ids follow the largest stored one, which is returned. They are given in username order, so a
-    retried task hands out the same ids.
+    Ids are given in username order after the largest stored one, which is returned.
     """
     last_id = highest_id(draft.read(USER))
-    created = assign_ids(materialize(logins), after=last_id, order="username")
-    if initial_passwords:
-        created = with_password_hash(created, "username", "password")
-    else:
-        created = created.withColumn("password", F.lit(None).cast("string"))
-    created = materialize(created.withColumn("verified", F.lit(True)))
+    created = assign_ids(logins, after=last_id, order="username")
+    users = created.withColumns({"password": F.lit(None), "verified": F.lit(True)})
+    draft.append(USER, with_password_hash(users, "username", "password") if initial_passwords else users)
 
     # No stored link or role can have one of the new ids, so these need no check for conflicts.
     links = created.select(F.col("id").alias("user_id"), F.col("username").alias("subscription_id"))
-    draft.append(USER, created)
     draft.append(USER_SUBSCRIPTION, links)
     draft.append(USER_ROLE, links.withColumn("role_id", F.lit(SUBSCRIBER_ROLE_ID)))
     return last_id

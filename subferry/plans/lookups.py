@@ -8,6 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from subferry.functions.constants import constant
 from subferry.operators.joins import lookup_join
 from subferry.operators.wildcards import match_patterns
 from subferry.sources.scratch import materialize
@@ -24,14 +25,6 @@ CODE_LIST_OF_FIELD = {
 MAX_INLINE_CODES = 200
 
 
-def with_named_id(
-    rows: DataFrame, column: str, named_ids: DataFrame, output: str, like: DataFrame | None = None
-) -> DataFrame:
-    """Add ``output``: the smallest ``id`` in ``named_ids`` whose ``name`` equals ``column``, or null."""
-    smallest = named_ids.groupBy(F.col("name").alias(column)).agg(F.min("id").alias(output))
-    return lookup_join(rows, smallest, [column], "id", like=like)
-
-
 def with_plan_id(rows: DataFrame, plans: DataFrame) -> DataFrame:
     """Add ``plan_id``: the smallest id among the plans that ``profile`` matches, or null.
 
@@ -48,10 +41,7 @@ def with_plan(rows: DataFrame, plans: DataFrame, row_id: str = "id") -> DataFram
 
 
 def _translated(column: str, translations: dict, result_type: str) -> Column:
-    if not translations:
-        return F.lit(None).cast(result_type)
-    constants = F.create_map(*(F.lit(item) for pair in translations.items() for item in pair))
-    return F.try_element_at(constants, column).cast(result_type)
+    return F.try_element_at(constant(translations, f"map<string, {result_type}>"), F.col(column).cast("string"))
 
 
 class CodeLists:
@@ -71,7 +61,8 @@ class CodeLists:
         outputs = {field: f"{field}_id" for field in fields}
         for field, output in outputs.items():
             if self._inline is None:
-                rows = with_named_id(rows, field, self.entries(field), output)
+                smallest = self.entries(field).groupBy("name").agg(F.min("id")).toDF(field, output)
+                rows = lookup_join(rows, smallest, [field], "id")
             else:
                 largest_first = sorted(self._names(field).items(), reverse=True)
                 ids = {name: code for code, name in largest_first if name is not None}

@@ -62,7 +62,6 @@ def migration_summary(spark: SparkSession, source: str, target: str | None = Non
     stored = Target(spark, target, source).latest()
     plans = plan_load(legacy_plans, stored.read(PLAN))
     clients = client_load(legacy_clients, stored.read(SUBSCRIPTION), columns=("ord", "profile"))
-    # Only whether a plan matches is counted, so the new plans need no real ids.
-    all_plans = plans.stored.select("id", "name").union(plans.changes.select("ord", "name"))
+    all_plans = plans.stored.select("id", "name").union(plans.changes.select("id", "name"))
     loads = [server_load(legacy_servers, stored.read(SERVER)), plans, with_matched_plans(clients, all_plans)]
     return summarize(loads, RUN_TIME).drop("filtered", "updated", "run_time")

@@ -13,11 +13,12 @@ from subferry.defaults import RUN_TIME
 from subferry.functions.contacts import storable
 from subferry.functions.dates import instant, parse_date, utc_date
 from subferry.functions.text import differing_fields
+from subferry.operators.joins import lookup_join
 from subferry.operators.loads import absent_from, touched_by
 from subferry.operators.picking import last_per_key
 from subferry.operators.rejects import accepted_rows, breaks_any
 from subferry.plans.clients import DEFAULT_CODE_ID, DEFAULT_PLAN_ID, detail_rows, with_children
-from subferry.plans.lookups import CodeLists, with_named_id, with_plan_id
+from subferry.plans.lookups import CodeLists, with_plan_id
 from subferry.plans.screening import quarantined_clients, wide_client_rules
 from subferry.plans.summary import Load, summarize
 from subferry.plans.wide_catalog import UNKNOWN_ID, add_wide_groupings, add_wide_plans, add_wide_servers
@@ -56,10 +57,12 @@ def _with_copies(clients: DataFrame) -> DataFrame:
 
 
 def _with_catalog_ids(winners: DataFrame, release: Release) -> DataFrame:
-    locations = release.read(outputs.WIDE_SERVER).select("id", F.col("location").alias("name"))
+    # The loads store each location and group name once, so these joins repeat no row.
+    servers = release.read(outputs.WIDE_SERVER).select("id", "location").toDF("server_id", "server_location")
+    groupings = release.read(outputs.WIDE_GROUPING).toDF("grouping_id", "group_name")
     rows = with_plan_id(winners, release.read(outputs.WIDE_PLAN))
-    rows = with_named_id(rows, "server_location", locations, "server_id", like=winners)
-    rows = with_named_id(rows, "group_name", release.read(outputs.WIDE_GROUPING), "grouping_id", like=winners)
+    rows = lookup_join(rows, servers, ["server_location"], "source_ord", like=winners)
+    rows = lookup_join(rows, groupings, ["group_name"], "source_ord", like=winners)
     ids = ["plan_id", "server_id", "grouping_id"]
     return rows.select("source_ord", "cpnum_2", *ids).fillna(UNKNOWN_ID, ids)
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subferry.operators.loads import highest_id, rows_to_insert
-from subferry.operators.ordering import assign_ids
+from subferry.operators.numbering import assign_ids
 from subferry.operators.rejects import accepted_rows, breaks_any
 from subferry.plans.catalog import PLAN_KEY, parsed_plans
 from subferry.plans.screening import quarantined_plans, wide_plan_rules
@@ -52,7 +52,7 @@ def _add_seeded(
     inserted = rows_to_insert(assign_ids(batch, after=last_id), stored, keys)
     added = inserted.select(table.columns)
     draft.append(table, added if draft.holds(table) else stored.union(added))
-    return Load(table, batch, stored, rows_to_insert(batch, stored, keys))
+    return Load(table, batch, stored, inserted)
 
 
 def add_wide_plans(draft: Draft, plans: DataFrame) -> Load:

@@ -7,7 +7,6 @@ from subferry.functions.dates import utc_month
 from subferry.functions.numbers import or_zero
 from subferry.functions.text import folded, null_if_empty
 from subferry.operators.joins import SaltedJoin
-from subferry.operators.loads import touched_by
 from subferry.operators.ordering import SlicedWindow, last_known
 from subferry.operators.picking import last_per_key
 from subferry.plans.accounts import ACCOUNT, account_rows
@@ -108,7 +107,7 @@ def orphan_bill_relink(spark: SparkSession, source: str) -> DataFrame:
     unowned = SaltedJoin(prints, ACCOUNT).join(prints, clients.select(*ACCOUNT).distinct(), "ord", "left_anti")
     orphans = materialize(once_per_ord(unowned).withColumn("login", login))
 
-    holders = touched_by(clients.select(login.alias("login"), *ACCOUNT), orphans, ["login"]).distinct()
+    holders = clients.select(login.alias("login"), *ACCOUNT).distinct()
     logins = holders.groupBy("login").agg(F.count("*").alias("candidates"), F.min("account_number").alias("holder"))
     candidates = F.col("candidates")
     return SaltedJoin(orphans, ["login"]).join(orphans, logins, "ord").select(

@@ -24,6 +24,7 @@ _BROKEN_RECORD = "_broken_record"
 _FORMAT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timeZone": "UTC",

@@ -51,17 +51,21 @@ def _answers(periods: DataFrame) -> DataFrame:
     return offered.groupBy(*_ACCOUNT_PERIOD).agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
 
 
+def _bills_in_question(arrived: DataFrame, listed: DataFrame) -> DataFrame:
+    """The arrived bills, and the listed ones of the accounts for which a receipt has arrived."""
+    payers = arrived.where(~is_bill()).select(*ACCOUNT).distinct()
+    reopened = SaltedJoin(listed, ACCOUNT).join(listed, payers, "ord", "left_semi")
+    bill = ["ord", *ACCOUNT, "printed_at", _period()]
+    new = once_per_ord(arrived.where(is_bill())).select(*bill, F.lit(False).alias("is_listed"))
+    return new.union(reopened.select(*bill, F.lit(True)))
+
+
 def add_unanswered_bills(draft: Draft, arrived: DataFrame) -> None:
     """List the arrived bills that have no answer, and withdraw the listed ones that an arrived receipt answers."""
-    receipts = arrived.where(~is_bill())
     times = F.min("printed_at").alias("first_at"), F.max("printed_at").alias("last_at")
-    draft.append(RECEIPT_PERIODS, receipts.groupBy(*ACCOUNT, _period()).agg(*times))
-
-    bill = ["ord", *ACCOUNT, "printed_at"]
-    listed = touched_by(draft.read(LISTED_BILLS).where(~F.col("withdrawn")), receipts, ACCOUNT)
-    in_question = once_per_ord(arrived.where(is_bill())).select(*bill, F.lit(False).alias("is_listed"))
-    in_question = materialize(in_question.union(listed.select(*bill, F.lit(True))).select("*", _period()))
+    draft.append(RECEIPT_PERIODS, arrived.where(~is_bill()).groupBy(*ACCOUNT, _period()).agg(*times))
 
+    in_question = materialize(_bills_in_question(arrived, draft.read(LISTED_BILLS).where(~F.col("withdrawn"))))
     answers = _answers(touched_by(draft.read(RECEIPT_PERIODS), in_question, ACCOUNT))
     deadline = F.timestamp_micros(F.unix_micros("printed_at") + _TERM_MICROS)
     is_answered = (F.col("last_at") >= F.col("printed_at")) | (F.col("first_at") <= deadline)

@@ -11,7 +11,6 @@ from tests.support import write_source
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
         # On tiny tables the optimising compiler costs more than it gains.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
@@ -20,6 +19,8 @@ def spark(tmp_path_factory):
     # A task may fail once, so that tests can lose one on purpose.
     session = get_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     return session
 
 

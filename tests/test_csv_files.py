@@ -13,7 +13,8 @@ from tests.support import UNUSUAL_SESSION, as_dict, client, rows_of, settings
 
 
 def test_every_value_survives_a_round_trip(spark, make_source, tmp_path):
-    texts = ["".join(characters) for length in range(4) for characters in product('a ,"\\\r\n#\t﻿📶', repeat=length)]
+    alphabet = 'a ,"\\\r\n#\t\0\N{ZERO WIDTH NO-BREAK SPACE}📶'
+    texts = ["".join(characters) for length in range(4) for characters in product(alphabet, repeat=length)]
     awkward = [client(10**6 + n, text, account_name=text, authentication_mode=text) for n, text in enumerate(texts)]
     clients = read_table(spark, make_source(legacy_client=odd_tables()["legacy_client"] + awkward), LEGACY_CLIENT)
     with settings(spark, UNUSUAL_SESSION):

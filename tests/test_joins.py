@@ -18,7 +18,7 @@ def rows(spark):
 
 @pytest.fixture
 def table(spark):
-    return spark.range(600).selectExpr("id % 300 AS key", "repeat('x', 100) || id AS name")
+    return spark.range(600).selectExpr("int(id % 300) AS key", "repeat('x', 100) || id AS name")
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])

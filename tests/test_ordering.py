@@ -9,7 +9,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from subferry.operators import ordering
-from subferry.operators.ordering import SlicedWindow, assign_ids
+from subferry.operators.numbering import assign_ids
+from subferry.operators.ordering import SlicedWindow
 from tests.support import UNUSUAL_SESSION, as_dict, day, plan_of, rows_of, settings
 
 ORDER = ["moment", "label", "ord"]
@@ -62,10 +63,15 @@ def test_heavy_keys_are_cut_into_small_slices(events):
     assert slices.agg(F.max("count")).first()[0] < events.count() / 10
 
 
-def test_ids_follow_the_order_without_a_single_partition(events):
-    numbered = assign_ids(events.where("ord % 3 = 0").repartition(5), after=10)
+def test_a_window_without_keys_needs_no_single_partition(events):
+    assert "SinglePartition" not in plan_of(_sliced(events, events, []))
+
+
+def test_ids_follow_the_order_across_partitions(spark, events):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        numbered = assign_ids(events.where("ord % 3 = 0").repartition(5), after=10)
+    assert len(numbered.inputFiles()) > 1
     assert as_dict(numbered, "ord", "id") == {3 * number: 11 + number for number in range(1000)}
-    assert "SinglePartition" not in plan_of(numbered)
 
 
 def test_ids_survive_lost_tasks(spark):

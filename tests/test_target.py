@@ -2,6 +2,7 @@
 
 from collections import Counter
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -10,6 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from subferry.sources import target as target_module
+from subferry.sources.files import SharedPath
 from subferry.sources.inputs import LEGACY_GROUP
 from subferry.sources.scratch import materialize, scratch_folder, scratch_scope
 from subferry.sources.tables import MissingColumnsError, Table, read_table
@@ -86,12 +88,15 @@ def test_reading_fails_on_a_missing_table_or_column(spark, tmp_path):
         read_table(spark, str(tmp_path), LEGACY_GROUP)
 
 
-def test_a_scope_removes_only_its_own_folders_from_the_shared_one(spark):
-    shared = Path(spark.conf.get("spark.checkpoint.dir"))
-    kept = Path(scratch_folder(spark, "kept"))
-    before = set(shared.iterdir())
+def test_a_scope_removes_only_the_folders_made_inside_it(spark):
+    kept = SharedPath(spark, scratch_folder(spark, "kept"))
     with scratch_scope():
-        assert materialize(spark.range(3)).count() == 3
-        assert len(set(shared.iterdir()) - before) == 1
-    assert set(shared.iterdir()) == before
-    assert kept in before
+        file = SharedPath(spark, materialize(spark.range(3)).inputFiles()[0])
+        assert file.exists()
+    assert kept.exists() and not file.exists()
+
+
+def test_a_cluster_must_name_a_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "step")
