@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 def has_dangling_escape(pattern: Column) -> Column:
     """Whether the pattern ends in an unpaired backslash, which makes it invalid. Null gives false."""
-    final_backslashes = F.length(pattern) - F.length(F.rtrim(pattern, F.lit("\\")))
-    return pattern.isNotNull() & (final_backslashes % 2 == 1)
+    final_backslashes = F.length(F.regexp_extract(F.reverse(pattern), r"\A\\+", 0))
+    return pattern.isNotNull() & pattern.endswith("\\") & (final_backslashes % 2 == 1)
 
 
 def literal_runs(pattern: Column) -> Column:

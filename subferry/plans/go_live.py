@@ -2,12 +2,11 @@
 
 from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subferry.sources import outputs
-from subferry.sources.database import TALLY_SCHEMA, Database, DatabaseTable, create_tables, write_families
+from subferry.sources.database import Database, DatabaseTable, count_rows, create_tables, write_families
 from subferry.sources.live import LIVE_TABLES, MIGRATION_KEY, live_table
 from subferry.sources.tables import Table
 from subferry.sources.target import Release, Target
@@ -56,12 +55,15 @@ def _additions(release: Release) -> Iterator[Families]:
 
 
 def publish_to_database(spark: SparkSession, target: str, database: Database) -> DataFrame:
-    """Write a target folder's migrated rows to the live database; return the rows offered and written per table.
+    """Write a target folder's migrated rows to the live database; return each table's size before and after.
 
     Missing tables are created. A row whose key is taken is skipped with its children, so what was opened
     in the live system meanwhile stays as it is; only wide rows overwrite. After a failure, run it again.
     """
     create_tables(database, list(LIVE_TABLES.values()))
-    tallies = [write_families(database, *families) for families in _additions(Target(spark, target).latest())]
-    report = spark.createDataFrame(pa.concat_tables([TALLY_SCHEMA.empty_table(), *tallies]))
-    return report.withColumn("skipped", F.col("offered") - F.col("written"))
+    report = []
+    for tables, families in _additions(Target(spark, target).latest()):
+        sizes = [count_rows(database, table) for table in tables]
+        offered = write_families(database, tables, families)
+        report += [(table.name, offered, size, count_rows(database, table)) for table, size in zip(tables, sizes)]
+    return spark.createDataFrame(report, "table_name string, offered bigint, rows_before bigint, rows_after bigint")

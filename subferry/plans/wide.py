@@ -22,6 +22,7 @@ from subferry.plans.lookups import CodeLists, with_plan_id
 from subferry.plans.screening import quarantined_clients, wide_client_rules
 from subferry.plans.summary import Load, summarize
 from subferry.plans.wide_catalog import UNKNOWN_ID, add_wide_groupings, add_wide_plans, add_wide_servers
+from subferry.session import side_by_side
 from subferry.sources import outputs
 from subferry.sources.inputs import LEGACY_CLIENT, LEGACY_GROUP, LEGACY_PLAN, LEGACY_SERVER
 from subferry.sources.outputs import WIDE_SUBSCRIPTION
@@ -119,12 +120,13 @@ def migrate_wide(
     extracts = (LEGACY_PLAN, LEGACY_GROUP, LEGACY_SERVER, LEGACY_CLIENT)
     plans, groups, servers, clients = read_tables(spark, source, *extracts)
     with Target(spark, target, source).publishing() as draft:
-        loads = [
-            add_wide_plans(draft, plans),
-            add_wide_groupings(draft, groups),
-            add_wide_servers(draft, servers),
-            upsert_wide_clients(draft, clients, run_time),
-        ]
+        catalogs = side_by_side(
+            spark,
+            lambda: add_wide_plans(draft, plans),
+            lambda: add_wide_groupings(draft, groups),
+            lambda: add_wide_servers(draft, servers),
+        )
+        loads = [*catalogs, upsert_wide_clients(draft, clients, run_time)]
         draft.replace(outputs.WIDE_LOAD_SUMMARY, summarize(loads, run_time))
     return draft.read(WIDE_SUBSCRIPTION).drop("password", "source_ord")
 

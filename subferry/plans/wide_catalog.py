@@ -7,6 +7,7 @@ with running ids, and a skipped row leaves a gap.
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,16 +43,14 @@ def _add_seeded(
     draft: Draft, table: Table, default_row: Mapping[str, object], batch: DataFrame, keys: Sequence[str]
 ) -> Load:
     """Add the new rows of ``batch``, after the default row if this is the table's first load."""
-    if draft.holds(table):
+    is_seeded = draft.holds(table)
+    if is_seeded:
         stored = draft.read(table)
-        last_id = highest_id(stored)
     else:
-        values = (F.lit(value).alias(name) for name, value in {"id": UNKNOWN_ID, **default_row}.items())
-        stored = table.conform(batch.sparkSession.range(1, numPartitions=1).select(*values))
-        last_id = UNKNOWN_ID
-    inserted = rows_to_insert(assign_ids(batch, after=last_id), stored, keys)
-    added = inserted.select(table.columns)
-    draft.append(table, added if draft.holds(table) else stored.union(added))
+        stored = batch.sparkSession.createDataFrame(pa.Table.from_pylist([{"id": UNKNOWN_ID, **default_row}]))
+    numbered = assign_ids(batch, after=highest_id(stored) if is_seeded else UNKNOWN_ID)
+    inserted = rows_to_insert(numbered, stored, keys)
+    draft.append(table, inserted if is_seeded else stored.unionByName(inserted.select(table.columns)))
     return Load(table, batch, stored, inserted)
 
 

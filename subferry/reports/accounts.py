@@ -46,7 +46,7 @@ def account_number_variants(spark: SparkSession, source: str) -> DataFrame:
 
     ``preferred`` is the spelling with the most rows or, among equals, the one that came first.
     """
-    bare_number = F.ltrim(F.trim("account_number"), F.lit("0"))
+    bare_number = F.expr("trim(LEADING '0' FROM trim(account_number))")
     spellings = (
         read_table(spark, source, LEGACY_CLIENT)
         .where(bare_number != "")

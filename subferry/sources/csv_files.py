@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from subferry.sources.inputs import LEGACY_CLIENT
-from subferry.sources.tables import Table, read_tables
+from subferry.sources.tables import Table, land_tables, read_tables
 
 CLIENT_QUARANTINE = Table("legacy_client_quarantine", "ord bigint, file, fields bigint, reason")
 
@@ -79,9 +79,9 @@ def ingest_client_csv(spark: SparkSession, files: str, landing: str, windows_lin
     is_broken = F.col("reason").isNotNull()
     first_pass = Observation()
     watched = records.observe(first_pass, F.collect_set(F.when(is_broken, F.col("file"))).alias("damaged"))
-    LEGACY_CLIENT.conform(watched.where(~is_broken)).write.parquet(LEGACY_CLIENT.path_in(landing))
+    land_tables(spark, landing, {LEGACY_CLIENT: watched.where(~is_broken)})
     broken = records.where(F.col("file").isin(list(first_pass.get["damaged"])) & is_broken)
-    CLIENT_QUARANTINE.conform(broken).write.parquet(CLIENT_QUARANTINE.path_in(landing))
+    land_tables(spark, landing, {CLIENT_QUARANTINE: broken})
 
     loaded, quarantined = read_tables(spark, landing, LEGACY_CLIENT, CLIENT_QUARANTINE)
     return loaded.select("ord", F.lit("loaded").alias("outcome"), *_SHOWN_COLUMNS).unionByName(

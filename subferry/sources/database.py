@@ -19,15 +19,13 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # Keeps a statement for the widest table below the 32,766 parameters that SQLite allows.
 ROWS_PER_TRANSACTION = 1000
 ROWS_PER_QUERY = 100_000
 
-TALLY_SCHEMA = pa.schema({"table_name": pa.string(), "offered": pa.int64(), "written": pa.int64()})
-
 _SQL_TYPES = {"string": "TEXT", "bigint": "BIGINT", "boolean": "BOOLEAN", "timestamp": "TIMESTAMP WITH TIME ZONE"}
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
@@ -54,6 +52,13 @@ class Database:
         """A new connection, to be used in a ``with`` block that closes it."""
         return closing(importlib.import_module(self.module).connect(self.address, **self.options))
 
+    def column(self, query: str) -> list:
+        """The values of a query with one column and few rows."""
+        with self.connect() as connection:
+            cursor = connection.cursor()
+            cursor.execute(query)
+            return [value for (value,) in cursor.fetchall()]
+
     @property
     def placeholder(self) -> str:
         """How the module marks a parameter."""
@@ -100,6 +105,11 @@ def create_tables(database: Database, tables: Sequence[DatabaseTable]) -> None:
         connection.commit()
 
 
+def count_rows(database: Database, table: DatabaseTable) -> int:
+    """The number of rows that the table has now."""
+    return database.column(f'SELECT count(*) FROM "{table.name}"')[0]
+
+
 def _insert(cursor, table: DatabaseTable, rows: list[dict], placeholder: str) -> set[tuple]:
     if not rows:
         return set()
@@ -113,26 +123,21 @@ def _write_partition(
     database: Database, tables: Sequence[DatabaseTable], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     parent, *children = tables
-    offered, written = 0, Counter()
     with database.connect() as connection:
         insert = partial(_insert, connection.cursor(), placeholder=database.placeholder)
         for batch in batches:
-            offered += len(batch)
             for start in range(0, len(batch), ROWS_PER_TRANSACTION):
                 families = batch.slice(start, ROWS_PER_TRANSACTION).to_pylist()
                 keys = insert(parent, [family[parent.name] for family in families])
-                written[parent.name] += len(keys)
                 new = [family for family in families if tuple(family[parent.name][name] for name in parent.key) in keys]
                 for child in children:
-                    written[child.name] += len(insert(child, [family[child.name] for family in new]))
+                    insert(child, [family[child.name] for family in new])
                 connection.commit()
-    yield pa.RecordBatch.from_pylist(
-        [{"table_name": table.name, "offered": offered, "written": written[table.name]} for table in tables]
-    )
+            yield pa.record_batch({"families": [len(batch)]})
 
 
-def write_families(database: Database, tables: Sequence[DatabaseTable], families: DataFrame) -> pa.Table:
-    """Write rows of a parent table and of its child tables; return the rows offered and written per table.
+def write_families(database: Database, tables: Sequence[DatabaseTable], families: DataFrame) -> int:
+    """Offer rows of a parent table and of its child tables to the database; return how many families there were.
 
     ``families`` has one struct column per table, named after it, the parent first. Children are written
     only if their parent was, and in the same transaction, so a family is never seen in part.
@@ -140,8 +145,8 @@ def write_families(database: Database, tables: Sequence[DatabaseTable], families
     key = [F.col(tables[0].name)[name] for name in tables[0].key]
     # No two tasks have the same key, so they cannot deadlock, and each walks the index in one direction.
     spread = families.repartition(database.connections, *key).sortWithinPartitions(*key)
-    tallies = spread.mapInArrow(partial(_write_partition, database, tables), from_arrow_schema(TALLY_SCHEMA))
-    return tallies.groupBy("table_name").agg(*(F.sum(name).alias(name) for name in ("offered", "written"))).toArrow()
+    offered = spread.mapInArrow(partial(_write_partition, database, tables), "families bigint")
+    return offered.agg(F.sum("families")).first()[0] or 0
 
 
 def _fetch(database: Database, schema: pa.Schema, queries: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,10 +163,7 @@ def read_rows(spark: SparkSession, database: Database, table: DatabaseTable, sch
     """The columns of ``schema``, fetched by ranges of the table's key, whose borders the database finds."""
     key, mark = _quoted(table.key[:1]), database.placeholder
     keys = f'SELECT {key}, row_number() OVER (ORDER BY {key}) AS place FROM "{table.name}" WHERE {key} IS NOT NULL'
-    with database.connect() as connection:
-        cursor = connection.cursor()
-        cursor.execute(f"SELECT {key} FROM ({keys}) AS placed WHERE (place - 1) % {ROWS_PER_QUERY} = 0 ORDER BY place")
-        starts = [start for (start,) in cursor.fetchall()]
+    starts = database.column(f"SELECT {key} FROM ({keys}) AS k WHERE (place - 1) % {ROWS_PER_QUERY} = 0 ORDER BY place")
     ranges = [(f"{key} IS NULL", []), *((f"{key} >= {mark}", [last]) for last in starts[-1:])]
     ranges += [(f"{key} >= {mark} AND {key} < {mark}", list(bounds)) for bounds in pairwise(starts)]
     queries = spark.createDataFrame(

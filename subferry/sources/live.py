@@ -9,7 +9,7 @@ from subferry.sources import outputs
 from subferry.sources.control_totals import control_totals
 from subferry.sources.database import Database, DatabaseTable, read_rows
 from subferry.sources.inputs import SNAPSHOT_TABLES, TARGET_CODE
-from subferry.sources.tables import Table
+from subferry.sources.tables import Table, land_tables
 
 # Servers and groupings have no key of their own, so a retry recognises them by this further column.
 MIGRATION_KEY = "migration_key"
@@ -68,8 +68,9 @@ def snapshot_database(spark: SparkSession, database: Database, landing: str) ->
         read_rows(spark, database, LIVE_TABLES[table], table.schema).select(F.lit(table.name), "*")
         for table in CODE_TABLES
     )
-    reduce(DataFrame.union, code_lists).toDF(*TARGET_CODE.columns).write.parquet(TARGET_CODE.path_in(landing))
+    contents = {TARGET_CODE: reduce(DataFrame.union, code_lists).toDF(*TARGET_CODE.columns)}
     for table, live in LIVE_TABLES.items():
         if table.baseline:
-            read_rows(spark, database, live, table.baseline.schema).write.parquet(table.baseline.path_in(landing))
+            contents[table.baseline] = read_rows(spark, database, live, table.baseline.schema)
+    land_tables(spark, landing, contents)
     return control_totals(spark, landing, SNAPSHOT_TABLES)

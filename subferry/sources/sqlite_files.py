@@ -22,7 +22,7 @@ from pyspark.sql.types import TimestampType
 from subferry.sources.control_totals import control_totals
 from subferry.sources.inputs import LEGACY_CLIENT, LEGACY_GROUP, LEGACY_PLAN, LEGACY_PRINT, LEGACY_SERVER
 from subferry.sources.scratch import materialize, scratch_scope
-from subferry.sources.tables import Table
+from subferry.sources.tables import Table, land_tables
 
 # The legacy database's name for each extract, and its names for the extract's columns after ord.
 STORED_AS = {
@@ -134,9 +134,11 @@ def ingest_databases(spark: SparkSession, files: str, landing: str, raw: bool =
     """
     with scratch_scope():
         ranges = materialize(_row_ranges(spark, files, raw))
-        sizes = dict(ranges.groupBy("name").agg(F.sum("rows")).collect())
+        sizes = {name: size for name, *size in ranges.groupBy("name").agg(F.count("*"), F.sum("rows")).collect()}
+        contents = {}
         for table, (name, _) in STORED_AS.items():
-            tasks = max(ceil(sizes.get(name, 0) / ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
-            rows = _table_rows(ranges.where(F.col("name") == name).repartition(tasks), table, raw)
-            rows.write.parquet(table.path_in(landing))
+            count, rows = sizes.get(name, (1, 0))
+            tasks = max(ceil(rows / ROWS_PER_TASK), min(count, spark.sparkContext.defaultParallelism))
+            contents[table] = _table_rows(ranges.where(F.col("name") == name).repartition(tasks), table, raw)
+        land_tables(spark, landing, contents)
     return control_totals(spark, landing, STORED_AS)

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, LongType, StringType, StructField, StructType, TimestampType
 
 from subferry.functions.dates import parse_instant
+from subferry.session import side_by_side
 
 _TYPES = {
     "": StringType(),
@@ -94,4 +96,10 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 
 def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
     """Read several tables, so that a job fails on a missing input before it does any work."""
-    return [read_table(spark, folder, table) for table in tables]
+    return side_by_side(spark, *(partial(read_table, spark, folder, table) for table in tables))
+
+
+def land_tables(spark: SparkSession, folder: str, contents: Mapping[Table, DataFrame]) -> None:
+    """Write tables to a source folder that does not have them yet."""
+    writes = (partial(table.conform(rows).write.parquet, table.path_in(folder)) for table, rows in contents.items())
+    side_by_side(spark, *writes)

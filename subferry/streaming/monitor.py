@@ -14,6 +14,8 @@ from subferry.sources.target import Target
 from subferry.streaming.feed import Feed
 
 WINDOW_DAYS = 7
+# Every partition of the state is saved with every batch, and a few thousand days need few of them.
+STATE_PARTITIONS = 4
 
 LOAD_WINDOWS = Table("load_windows", "window_start date, client_rows bigint, rejected bigint, invalid_emails bigint")
 
@@ -49,5 +51,7 @@ def monitor_arriving_clients(feed: Feed, target: Target) -> StreamingQuery:
     def publish(days: DataFrame, _batch_id: int) -> None:
         target.store(LOAD_WINDOWS, sliding_windows(days))
 
-    days = daily_counts(feed.rows(target.spark, LEGACY_CLIENT))
+    session = target.spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", STATE_PARTITIONS)
+    days = daily_counts(feed.rows(session, LEGACY_CLIENT))
     return feed.start(days.writeStream.outputMode("complete").foreachBatch(publish), target, "load_monitor")

@@ -53,17 +53,17 @@ def contents(database: Database) -> dict[str, Counter]:
 
 
 def test_everything_arrives_once_however_often_it_is_published(spark, finished, database):
-    written = as_dict(publish_to_database(spark, finished, database), "table_name", "written")
+    written = as_dict(publish_to_database(spark, finished, database), "table_name", "offered")
     first = contents(database)
-    assert written == {name: rows.total() for name, rows in first.items()}
+    assert written == {name: rows.total() for name, rows in first.items() if rows}
     assert [written[name] for name in ("server", "plan", "subscription", "user_role")] == [3, 1, ACCOUNTS, ACCOUNTS]
     assert execute(database, "SELECT DISTINCT note, reg_date FROM wide_subscription") == [
         ("it's 100% \"odd\"?", "2020-01-05T00:00:00+00:00")
     ]
     assert not execute(database, "PRAGMA foreign_key_check")
 
-    again = as_dict(publish_to_database(spark, finished, database), "table_name", "written")
-    assert again == dict.fromkeys(written, 0) | {"wide_subscription": ACCOUNTS}
+    again = publish_to_database(spark, finished, database)
+    assert rows_of(again) == Counter((name, count, count, count) for name, count in written.items())
     assert contents(database) == first
 
 
