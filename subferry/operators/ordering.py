@@ -126,17 +126,16 @@ class SlicedWindow:
         starts_slice = (F.col("place") > 0) & (F.col("place") % _SAMPLED_PER_SLICE == 0)
         borders = sorted(placed.where(starts_slice).withColumn(_POSITION, F.to_json(_POSITION, _EXACT_TIMES)).collect())
 
-        self._border_count = len(borders)
+        self._borders = [row[_POSITION] for row in borders]
+        self._borders_type = ArrayType(placed.schema[_POSITION].dataType)
         heavy_hashes = ", ".join(dict.fromkeys(str(row[_KEY_HASH]) for row in borders))
         self._is_heavy = F.expr(f"{_KEY_HASH} IN ({heavy_hashes or 'NULL'})")
-        as_json = f"[{','.join(row[_POSITION] for row in borders)}]"
-        self._borders = F.from_json(F.lit(as_json), ArrayType(placed.schema[_POSITION].dataType), _EXACT_TIMES)
 
     def with_columns(self, rows: DataFrame, **calculations: Calculation) -> DataFrame:
         """``rows`` with one more column per calculation, for one shuffle and one more scan for the heavy keys."""
         sliced = self.with_slice(rows)
         carried = dict.fromkeys(calculations, F.lit(None))
-        if self._border_count:
+        if self._borders:
             carries = F.broadcast(self._carries(sliced, calculations))
             sliced = sliced.join(carries, self._slice_of_key() == F.col("_receiver"), "left")
             carried = {name: F.col(f"_carry_{name}") for name in calculations}
@@ -148,10 +147,11 @@ class SlicedWindow:
         """``rows`` with ``_slice``: 0, or for a heavy key the number of borders up to the row, by a binary search."""
         rows = rows.withColumn(_KEY_HASH, self._key_hash)
         rows = rows.withColumns({_POSITION: F.when(self._is_heavy, self._position), _SLICE: F.lit(0)})
-        for bit in reversed(range(self._border_count.bit_length())):
-            further = F.col(_SLICE) + 2**bit
-            reached = F.col(_POSITION) >= F.get(self._borders, further - 1)
-            rows = rows.withColumn(_SLICE, F.when(reached, further).otherwise(F.col(_SLICE)))
+        for bit in reversed(range(len(self._borders).bit_length())):
+            # A step gets only the borders that it can meet, so that each border is in the plan once.
+            candidates = f"[{','.join(self._borders[2**bit - 1 :: 2 ** (bit + 1)])}]"
+            border = F.get(F.from_json(F.lit(candidates), self._borders_type, _EXACT_TIMES), _SLICE)
+            rows = rows.withColumn(_SLICE, 2 * F.col(_SLICE) + F.when(F.col(_POSITION) >= border, 1).otherwise(0))
         return rows
 
     def _slice_of_key(self) -> Column:

@@ -63,6 +63,15 @@ def test_heavy_keys_are_cut_into_small_slices(events):
     assert slices.agg(F.max("count")).first()[0] < events.count() / 10
 
 
+def test_thousands_of_slices_keep_the_plan_small(spark):
+    rows = spark.range(50_000)
+    with settings(spark, {"spark.sql.shuffle.partitions": "1000"}):
+        finely = SlicedWindow(rows, [], ["id"])
+    numbered = finely.with_columns(rows, place=ordering.row_number())
+    assert len(plan_of(numbered)) < 200_000
+    assert numbered.where("place <> id + 1").isEmpty()
+
+
 def test_a_window_without_keys_needs_no_single_partition(events):
     assert "SinglePartition" not in plan_of(_sliced(events, events, []))
 
