@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from subferry.functions.text import squeezed
 from subferry.operators.joins import SaltedJoin
 from subferry.operators.ordering import SlicedWindow, key_sum
-from subferry.operators.similarity import EditDistanceJoin
+from subferry.operators.similarity import near_pairs_within
 from subferry.plans.accounts import ACCOUNT, current_accounts
 from subferry.sources.inputs import LEGACY_CLIENT
 from subferry.sources.scratch import materialize
@@ -16,19 +16,19 @@ MAX_NAME_TYPOS = 2
 
 
 def _residents(clients: DataFrame) -> DataFrame:
-    """The accounts that share their address, with normalised ``name`` and ``address`` and the address's ``crowd``."""
+    """The accounts that share their address, with normalised ``name`` and ``address``."""
     current = current_accounts(clients, "client_name", "address")
     normalised = (squeezed(F.col("client_name")).alias("name"), squeezed(F.col("address")).alias("address"))
     accounts = materialize(current.select(*ACCOUNT, *normalised)).dropna()
     counted = SlicedWindow(accounts, ["address"], ACCOUNT).with_columns(accounts, crowd=key_sum(F.lit(1)))
-    return materialize(counted.where(F.col("crowd") > 1))
+    return materialize(counted.where(F.col("crowd") > 1).drop("crowd"))
 
 
 def similar_pairs(clients: DataFrame, max_edits: int) -> DataFrame:
     """Each such pair of accounts once. Only distinct names are compared; their accounts are joined in after."""
     residents = _residents(clients)
-    names = residents.groupBy("address", "name", "crowd").count()
-    near = EditDistanceJoin(max_edits, ["address"], "crowd").within(names.drop("count"), "name", "other")
+    names = residents.groupBy("address", "name").count()
+    near = near_pairs_within(names, ["address"], "name", "other", max_edits)
     equal = names.where(F.col("count") > 1).select("address", "name", F.col("name").alias("other"), F.lit(0))
 
     by_name = SaltedJoin(residents, ["address", "name"])

@@ -8,86 +8,129 @@ of 8-byte signatures. After Li, Deng, Wang and Feng, "Pass-Join" (VLDB 2011).
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
 from itertools import accumulate, combinations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subferry.functions.constants import constant
+from subferry.operators.joins import lookup_join
 from subferry.operators.sampling import shuffle_partitions
+from subferry.sources.scratch import materialize
 
-# More segments keep more of a text in each signature, so fewer texts meet by chance, but they make
-# more signatures. A block gets one more each time its size grows by this factor, up to a limit.
-CROWD_FACTOR = 32
-MAX_EXTRA_SEGMENTS = 5
+_CORE = "_core"
+_SIGNATURE = "_signature"
+_LAYOUTS_TYPE = "array<struct<growth: int, stretches: array<array<int>>>>"
 
-_LAYOUTS_TYPE = "array<array<struct<growth: int, stretches: array<array<int>>>>>"
 
+@dataclass(frozen=True)
+class _Cut:
+    """The ``_core`` of each row cut into so many ``segments``, of which ``max_edits`` may be spoilt."""
 
-def _layouts(segments: int, max_edits: int, growths: range | None) -> list[dict]:
-    """Each way to read the surviving segments out of a text that is ``growth`` longer than the filed one.
+    segments: int
+    max_edits: int
 
-    A stretch is the first segment, the end segment and the shift of the survivors between two
-    segments that are left out. Without ``growths`` nothing has moved, as in the filed text itself.
-    """
-    changes = [(0,) * max_edits]
-    if growths:
-        any_changes = product(range(-max_edits, max_edits + 1), repeat=max_edits)
-        changes = [change for change in any_changes if sum(map(abs, change)) <= max_edits and sum(change) in growths]
-    found = set()
-    for left_out, change in product(combinations(range(segments), max_edits), changes):
-        spans = zip((0, *(segment + 1 for segment in left_out)), (*left_out, segments), accumulate(change, initial=0))
-        found.add((sum(change), tuple((first, end, shift if first < end else 0) for first, end, shift in spans)))
-    return [{"growth": growth, "stretches": stretches} for growth, stretches in sorted(found)]
-
-
-class EditDistanceJoin:
-    """Finds the texts that are at most ``max_edits`` insertions, deletions or substitutions apart.
-
-    Texts are compared only within equal ``block`` columns. ``crowd`` names a column that holds the size
-    of each row's block, so that crowded blocks are sifted more finely.
-    """
+    @property
+    def crowd_limit(self) -> int:
+        """With more texts than this under one signature, cutting them twice as finely beats comparing them."""
+        return 8 * self.segments**2
+
+    def filed(self, rows: DataFrame) -> DataFrame:
+        """The rows with the signature of each choice of surviving segments."""
+        return self._with_signatures(rows, [(0,) * self.max_edits])
+
+    def probes(self, rows: DataFrame, least_growth: int) -> DataFrame:
+        """The rows with the signatures of every near text that is at least ``least_growth`` shorter."""
+        changes = [
+            change
+            for change in product(range(-self.max_edits, self.max_edits + 1), repeat=self.max_edits)
+            if sum(map(abs, change)) <= self.max_edits and sum(change) >= least_growth
+        ]
+        # Few bytes become many here, so they are spread over a number of tasks that Spark will not reduce.
+        spread = rows.repartition(shuffle_partitions(rows.sparkSession), *rows.columns)
+        return self._with_signatures(spread, changes)
 
-    def __init__(self, max_edits: int, block: Sequence[str] = (), crowd: str | None = None):
-        self._max_edits = max_edits
-        self._block = list(block)
-        self._segment_counts = range(max_edits + 1, max_edits + 2 + (MAX_EXTRA_SEGMENTS if crowd else 0))
-        extra = F.least(F.floor(F.log(float(CROWD_FACTOR), crowd)), F.lit(MAX_EXTRA_SEGMENTS)) if crowd else F.lit(0)
-        self._extra_segments = extra.cast("int")
-
-    def between(self, many: DataFrame, many_text: str, few: DataFrame, few_text: str) -> DataFrame:
-        """Each near pair of a row of ``many`` and a row of ``few``, with its ``distance``, once or more."""
-        growths = range(-self._max_edits, self._max_edits + 1)
-        return self._verified(self._candidates(many, many_text, few, few_text, growths), many_text, few_text)
-
-    def within(self, rows: DataFrame, text: str, other: str) -> DataFrame:
-        """Each near pair of different texts once: the block columns, ``text``, ``other`` and ``distance``."""
-        met = self._candidates(rows, text, rows.withColumnRenamed(text, other), other, range(self._max_edits + 1))
-        one_way = met.where((F.length(text) < F.length(other)) | (F.col(text) < F.col(other)))
-        return self._verified(one_way.select(*self._block, text, other), text, other).distinct()
-
-    def _candidates(self, filed: DataFrame, text: str, probing: DataFrame, other: str, growths: range) -> DataFrame:
-        # Spark takes an exploded frame to be as small as its input, and would broadcast it on that estimate.
-        probes = self._signatures(probing, other, growths).hint("merge")
-        return self._signatures(filed, text, None).join(probes, ["_signature", *self._block]).drop("_signature")
-
-    def _verified(self, pairs: DataFrame, text: str, other: str) -> DataFrame:
-        return pairs.withColumn("distance", F.levenshtein(text, other, self._max_edits)).where(F.col("distance") >= 0)
-
-    def _signatures(self, rows: DataFrame, text: str, growths: range | None) -> DataFrame:
-        layouts = [_layouts(segments, self._max_edits, growths) for segments in self._segment_counts]
-        own_layouts = constant(layouts, _LAYOUTS_TYPE)[F.col("_extra")]
+    def _layouts(self, changes: list[tuple[int, ...]]) -> list[dict]:
+        """Each way to read the survivors out of a text whose spoilt segments have so changed in length.
+
+        A stretch is the first segment, the end segment and the shift of the survivors between two spoilt ones.
+        """
+        found = set()
+        for spoilt, change in product(combinations(range(self.segments), self.max_edits), changes):
+            firsts, ends = (0, *(segment + 1 for segment in spoilt)), (*spoilt, self.segments)
+            spans = zip(firsts, ends, accumulate(change, initial=0))
+            found.add((sum(change), tuple((first, end, shift if first < end else 0) for first, end, shift in spans)))
+        return [{"growth": growth, "stretches": stretches} for growth, stretches in sorted(found)]
+
+    def _with_signatures(self, rows: DataFrame, changes: list[tuple[int, ...]]) -> DataFrame:
         filed_length = F.col("_length") - F.col("growth")
 
         def start_of(segment: Column) -> Column:
-            return F.floor(segment * filed_length / (F.col("_extra") + self._segment_counts.start)).cast("int")
+            return F.floor(segment * filed_length / self.segments).cast("int")
 
         survivors = []
-        for index in range(self._max_edits + 1):
+        for index in range(self.max_edits + 1):
             first, end, shift = (F.col("stretches")[index][part] for part in range(3))
-            survivors += [first, F.substring(text, start_of(first) + shift + 1, start_of(end) - start_of(first))]
-        # Few bytes become many here, so they are spread over a number of tasks that Spark will not reduce.
-        spread = rows.repartition(shuffle_partitions(rows.sparkSession), *rows.columns)
-        measured = spread.withColumns({"_length": F.length(text), "_extra": self._extra_segments})
-        laid_out = measured.select("*", F.inline(own_layouts))
-        return laid_out.select(*rows.columns, F.xxhash64(filed_length, *survivors).alias("_signature"))
+            survivors += [first, F.substring(_CORE, start_of(first) + shift + 1, start_of(end) - start_of(first))]
+        measured = rows.withColumn("_length", F.length(_CORE))
+        laid_out = measured.select("*", F.inline(constant(self._layouts(changes), _LAYOUTS_TYPE)))
+        return laid_out.select(*rows.columns, F.xxhash64(filed_length, *survivors).alias(_SIGNATURE)).drop(_CORE)
+
+
+def _met(filed: DataFrame, probes: DataFrame, bucket: list[str]) -> DataFrame:
+    # Spark takes an exploded frame to be as small as its input, and would broadcast it on that estimate.
+    return filed.join(probes.hint("merge"), bucket).drop(_SIGNATURE)
+
+
+def _verified(pairs: DataFrame, text: str, other: str, max_edits: int) -> DataFrame:
+    return pairs.withColumn("distance", F.levenshtein(text, other, max_edits)).where(F.col("distance") >= 0)
+
+
+def near_pairs_between(many: DataFrame, text: str, few: DataFrame, other: str, max_edits: int) -> DataFrame:
+    """Each row of ``many`` with each row of ``few`` within ``max_edits``, and the ``distance``; once or more."""
+    cut = _Cut(max_edits + 1, max_edits)
+    filed = cut.filed(many.withColumn(_CORE, F.col(text)))
+    probes = cut.probes(few.withColumn(_CORE, F.col(other)), least_growth=-max_edits)
+    return _verified(_met(filed, probes, [_SIGNATURE]), text, other, max_edits)
+
+
+def _shared_start(text: Column) -> Column:
+    """An aggregate: how many characters all texts start with alike, which the first and the last in order tell."""
+    alike = F.zip_with(F.split(F.min(text), ""), F.split(F.max(text), ""), lambda one, other: one.eqNullSafe(other))
+    return F.array_position(F.array_append(alike, False), False).cast("int") - 1
+
+
+def _with_cores(rows: DataFrame, block: Sequence[str], text: str) -> DataFrame:
+    """Add what is left of each text without the start and end that its whole block shares. No distance changes."""
+    start = _shared_start(F.col(text))
+    end = F.least(_shared_start(F.reverse(text)), F.min(F.length(text)) - start)
+    stems = rows.groupBy(*block).agg(start.alias("_start"), end.alias("_end"))
+    core = F.substring(text, F.col("_start") + 1, F.length(text) - F.col("_start") - F.col("_end"))
+    return lookup_join(rows, stems, block, text).select(*block, text, core.alias(_CORE))
+
+
+def near_pairs_within(rows: DataFrame, block: Sequence[str], text: str, other: str, max_edits: int) -> DataFrame:
+    """Each near pair among the distinct texts of a block, once: the ``block``, ``text``, ``other`` and ``distance``.
+
+    Texts are compared only where few share a signature. Those that meet in a crowd are matched again,
+    on the part in which they differ and cut twice as finely, until no crowd is left.
+    """
+    bucket = [_SIGNATURE, *block]
+    unsettled = rows.select(*block, text, F.col(text).alias(_CORE))
+    cut, candidates = _Cut(max_edits + 1, max_edits), []
+    while True:
+        filed = cut.filed(unsettled)
+        probes = cut.probes(unsettled.withColumnRenamed(text, other), least_growth=0)
+        crowds = materialize(filed.groupBy(*bucket).count().where(F.col("count") > cut.crowd_limit))
+        if crowds.isEmpty():
+            candidates.append(_met(filed, probes, bucket))
+            break
+        filed, probes = lookup_join(filed, crowds, bucket, text), lookup_join(probes, crowds, bucket, other, like=filed)
+        is_crowded = F.col("count").isNotNull()
+        candidates.append(_met(filed.where(~is_crowded), probes.where(~is_crowded), bucket).drop("count"))
+        crowded = materialize(filed.union(probes).where(is_crowded).select(*block, text).distinct())
+        unsettled, cut = _with_cores(crowded, block, text), _Cut(2 * cut.segments, max_edits)
+    one_way = (F.length(text) < F.length(other)) | (F.col(text) < F.col(other))
+    return _verified(reduce(DataFrame.union, candidates).where(one_way), text, other, max_edits).distinct()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from subferry.functions.patterns import has_dangling_escape
 from subferry.functions.text import folded, is_filled
 from subferry.operators.joins import lookup_join
-from subferry.operators.similarity import EditDistanceJoin
+from subferry.operators.similarity import near_pairs_between
 from subferry.operators.wildcards import match_patterns
 from subferry.plans.clients import DEFAULT_PLAN_ID
 from subferry.plans.lookups import CODE_LIST_OF_FIELD
@@ -55,7 +55,7 @@ def profile_plan_suggestions(spark: SparkSession, source: str, max_edits: int =
     unmatched = materialize(profiles.join(match_patterns(profiles, "profile", names), "profile", "left_anti"))
 
     typed = unmatched.select("profile", F.lower("profile").alias("typed"))
-    near = EditDistanceJoin(max_edits).between(typed, "typed", names.withColumn("meant", F.lower("name")), "meant")
+    near = near_pairs_between(typed, "typed", names.withColumn("meant", F.lower("name")), "meant", max_edits)
     nearest = near.groupBy("profile").agg(F.min(F.struct("distance", "name")).alias("nearest"))
     return unmatched.join(nearest, "profile", "left").select(
         "profile", "client_rows", F.col("nearest.name").alias("suggested_name"), "nearest.distance"

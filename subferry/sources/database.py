@@ -7,7 +7,6 @@ statements keep to the SQL that PostgreSQL and SQLite have in common.
 
 import importlib
 import sys
-from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
@@ -40,7 +39,7 @@ def _quoted(names: Sequence[str]) -> str:
 class Database:
     """How to connect: the name of a DB-API ``module`` that the executors have, and what its ``connect`` takes.
 
-    A job opens at most so many ``connections`` at a time.
+    A table is read or written over at most so many ``connections``.
     """
 
     module: str
@@ -159,16 +158,16 @@ def _fetch(database: Database, schema: pa.Schema, queries: Iterator[pa.RecordBat
                 yield pa.record_batch(list(map(pa.array, zip(*rows))), schema.names).cast(schema)
 
 
-def read_rows(spark: SparkSession, database: Database, table: DatabaseTable, schema: StructType) -> DataFrame:
-    """The columns of ``schema``, fetched by ranges of the table's key, whose borders the database finds."""
-    key, mark = _quoted(table.key[:1]), database.placeholder
-    keys = f'SELECT {key}, row_number() OVER (ORDER BY {key}) AS place FROM "{table.name}" WHERE {key} IS NOT NULL'
+def read_rows(spark: SparkSession, database: Database, table: str, schema: StructType, split_by: str) -> DataFrame:
+    """The columns of ``schema``, fetched by ranges of an indexed column, whose borders the database finds."""
+    key, mark = _quoted([split_by]), database.placeholder
+    keys = f'SELECT {key}, row_number() OVER (ORDER BY {key}) AS place FROM "{table}" WHERE {key} IS NOT NULL'
     starts = database.column(f"SELECT {key} FROM ({keys}) AS k WHERE (place - 1) % {ROWS_PER_QUERY} = 0 ORDER BY place")
     ranges = [(f"{key} IS NULL", []), *((f"{key} >= {mark}", [last]) for last in starts[-1:])]
     ranges += [(f"{key} >= {mark} AND {key} < {mark}", list(bounds)) for bounds in pairwise(starts)]
     queries = spark.createDataFrame(
-        [(f'SELECT {_quoted(schema.names)} FROM "{table.name}" WHERE {where}', bounds) for where, bounds in ranges],
-        f"statement string, bounds array<{table.types[table.key[0]]}>",
+        [(f'SELECT {_quoted(schema.names)} FROM "{table}" WHERE {where}', bounds) for where, bounds in ranges],
+        f"statement string, bounds array<{schema[split_by].dataType.simpleString()}>",
     )
     spread = queries.repartition(min(len(ranges), database.connections))
     return spread.mapInArrow(partial(_fetch, database, to_arrow_schema(schema)), schema)

@@ -65,12 +65,13 @@ def snapshot_database(spark: SparkSession, database: Database, landing: str) ->
     Tasks read in separate transactions, so the database should be quiet meanwhile, or be a paused replica.
     """
     code_lists = (
-        read_rows(spark, database, LIVE_TABLES[table], table.schema).select(F.lit(table.name), "*")
+        read_rows(spark, database, table.name, table.schema, "id").select(F.lit(table.name), "*")
         for table in CODE_TABLES
     )
     contents = {TARGET_CODE: reduce(DataFrame.union, code_lists).toDF(*TARGET_CODE.columns)}
-    for table, live in LIVE_TABLES.items():
+    for table in LIVE_TABLES:
         if table.baseline:
-            contents[table.baseline] = read_rows(spark, database, live, table.baseline.schema)
+            split_by = "location" if table is outputs.SERVER else "id"
+            contents[table.baseline] = read_rows(spark, database, table.name, table.baseline.schema, split_by)
     land_tables(spark, landing, contents)
     return control_totals(spark, landing, SNAPSHOT_TABLES)

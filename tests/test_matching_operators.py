@@ -8,8 +8,9 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
+from subferry.operators import similarity
 from subferry.operators.components import connected_components
-from subferry.operators.similarity import CROWD_FACTOR, MAX_EXTRA_SEGMENTS, EditDistanceJoin
+from subferry.operators.similarity import near_pairs_between, near_pairs_within
 from subferry.operators.wildcards import match_patterns
 from tests.support import NO_BROADCAST, as_dict, plan_of, rows_of, settings
 
@@ -55,15 +56,26 @@ def _misspellings(count: int) -> list[str]:
     return sorted(texts)
 
 
-def test_near_pairs_within_blocks_are_exact_at_every_crowd_size(spark):
-    crowds = [2 * CROWD_FACTOR**extra for extra in range(MAX_EXTRA_SEGMENTS + 2)]
-    rows = spark.createDataFrame(product(crowds, _misspellings(150)), "crowd bigint, text string")
-    rows = rows.withColumn("block", F.col("crowd"))
-    every_pair = rows.join(rows.select("block", F.col("text").alias("other")), "block").where("text < other")
+def _tenants(count: int) -> list[str]:
+    """Texts that differ only in a short stretch, so that at first they all share signatures."""
+    chance = random.Random(9)
+    numbers = {"".join(chance.choices("0123456789abcdef", k=chance.randrange(4, 7))) for _ in range(count)}
+    return [f"tenant of market stall {number}" for number in numbers]
+
+
+def test_near_pairs_within_blocks_are_exact_yet_few_are_compared(spark, monkeypatch):
+    compared = []
+    verified = similarity._verified
+    monkeypatch.setattr(similarity, "_verified", lambda pairs, *rest: compared.append(pairs) or verified(pairs, *rest))
+    blocks = {"few": _misspellings(40), "typos": _misspellings(400), "crowd": _tenants(1500)}
+    blocks["overlapping start and end"] = [f"{'a' * 12}{middle}{'a' * 12}" for middle in _all_texts("a📶", 7)]
+    rows = spark.createDataFrame([(name, text) for name in blocks for text in blocks[name]], ["block", "text"])
+    every_pair = rows.join(rows.toDF("block", "other"), "block").where("text < other")
     expected = every_pair.withColumn("distance", F.levenshtein("text", "other")).where("distance <= 2")
+
     pair = ["block", F.least("text", "other"), F.greatest("text", "other"), "distance"]
-    found = EditDistanceJoin(2, ["block"], "crowd").within(rows, "text", "other")
-    assert rows_of(found, *pair) == rows_of(expected, *pair)
+    assert rows_of(near_pairs_within(rows, ["block"], "text", "other", 2), *pair) == rows_of(expected, *pair)
+    assert compared[0].where("block = 'crowd'").count() < every_pair.count() / 5
 
 
 @pytest.mark.parametrize("max_edits", [0, 1, 3])
@@ -72,7 +84,7 @@ def test_near_pairs_between_two_tables_are_exact(spark, max_edits):
     others = texts.where("hash(text) % 3 = 0").toDF("other")
     distance = F.levenshtein("text", "other")
     expected = texts.join(others, distance <= max_edits).select("*", distance)
-    assert rows_of(EditDistanceJoin(max_edits).between(texts, "text", others, "other").distinct()) == rows_of(expected)
+    assert rows_of(near_pairs_between(texts, "text", others, "other", max_edits).distinct()) == rows_of(expected)
 
 
 def test_components_of_a_long_chain_a_hub_and_small_pieces(spark):
