@@ -16,6 +16,13 @@ from subferry.sources.database import Database
 from subferry.sources.target import Target
 from subferry.streaming.feed import Feed
 
+_HELP = {
+    "source": "the folder with the legacy extracts and the snapshot of the new system",
+    "target": "the folder of published tables; without it, a job starts from the snapshot and keeps nothing",
+    "files": "the folder with the files to ingest",
+    "landing": "the source folder to write the tables to",
+}
+
 
 def _parameters(job: Callable) -> list[tuple[inspect.Parameter, type]]:
     hints = get_type_hints(job)
@@ -42,8 +49,13 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter,
     elif kind is not SparkSession:
         plain = next(iter(get_args(kind)), kind)
         required = parameter.default is parameter.empty
-        settings = {"required": True} if required else {"default": parameter.default, "help": "default: %(default)s"}
-        command.add_argument(flag, type=datetime.fromisoformat if plain is datetime else plain, **settings)
+        command.add_argument(
+            flag,
+            type=datetime.fromisoformat if plain is datetime else plain,
+            required=required,
+            default=parameter.default,
+            help=_HELP.get(parameter.name, None if required else "default: %(default)s"),
+        )
 
 
 def _argument(spark: SparkSession, options: argparse.Namespace, name: str, kind: type) -> object:

@@ -23,11 +23,23 @@ def price_cents(text: Column) -> Column:
     return parse_integer(text) * CENTS_PER_UNIT
 
 
+def _without_commas(text: Column) -> Column:
+    return F.replace(text, F.lit(","), F.lit(""))
+
+
+def is_money(text: Column) -> Column:
+    """Whether the text is a readable amount, such as ``-1,299.5``. Null is not."""
+    return matches_whole(_without_commas(text), MONEY_PATTERN)
+
+
+def readable_cents(text: Column) -> Column:
+    """A text that is known to be money as cents, without rounding."""
+    return (_without_commas(text).try_cast("decimal(11,2)") * CENTS_PER_UNIT).cast("bigint")
+
+
 def money_cents(text: Column) -> Column:
-    """An amount such as ``-1,299.5`` as cents, without rounding; null if it is unreadable."""
-    plain = F.replace(text, F.lit(","), F.lit(""))
-    amount = F.when(matches_whole(plain, MONEY_PATTERN), plain.try_cast("decimal(11,2)"))
-    return (amount * CENTS_PER_UNIT).cast("bigint")
+    """An amount as cents; null if it is unreadable."""
+    return F.when(is_money(text), readable_cents(text))
 
 
 def or_zero(number: Column) -> Column:

@@ -106,46 +106,63 @@ def next_row(*columns: str) -> Calculation:
     )
 
 
+def _borders(sample: DataFrame) -> list[tuple[int, int, str]]:
+    """In order, the sampled positions that start a further slice: key hash, place within the key, and as JSON."""
+    by_key = sample.groupBy(F.col(_POSITION)[_KEY_HASH].alias(_KEY_HASH))
+    in_order = by_key.agg(F.sort_array(F.collect_list(_POSITION)).alias("positions"))
+    placed = in_order.select(_KEY_HASH, F.posexplode("positions").alias("place", _POSITION))
+    starts_slice = (F.col("place") > 0) & (F.col("place") % _SAMPLED_PER_SLICE == 0)
+    return sorted(placed.where(starts_slice).withColumn(_POSITION, F.to_json(_POSITION, _EXACT_TIMES)).collect())
+
+
 class SlicedWindow:
     """The rows of each key in ascending ``order``, which must have no ties within a key.
 
     Borders are sampled from ``like``: any frame with the key and order columns whose rows are
     distributed like those to come, usually the raw table, which is cheaper to scan than a frame
     derived from it. A poor likeness costs balance, never correctness. Null is a key like any other.
+
+    With ``drop_copies``, equal rows count once, without the further shuffle that ``distinct`` would take.
     """
 
-    def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
+    def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str], drop_copies: bool = False):
         self._keys = list(keys)
         self._order = list(order)
-        self._key_hash = F.xxhash64(*keys) if keys else F.lit(0)
-        self._position = F.struct(_KEY_HASH, *order)
+        self._drop_copies = drop_copies
+        key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})" if keys else "0"
+        self._position = F.struct(F.expr(key_hash).alias(_KEY_HASH), *order).alias(_POSITION)
 
-        sample = balance_sample(like.select(self._key_hash.alias(_KEY_HASH), *order))
-        in_order = sample.groupBy(_KEY_HASH).agg(F.sort_array(F.collect_list(self._position)).alias("positions"))
-        placed = in_order.select(_KEY_HASH, F.posexplode("positions").alias("place", _POSITION))
-        starts_slice = (F.col("place") > 0) & (F.col("place") % _SAMPLED_PER_SLICE == 0)
-        borders = sorted(placed.where(starts_slice).withColumn(_POSITION, F.to_json(_POSITION, _EXACT_TIMES)).collect())
-
-        self._borders = [row[_POSITION] for row in borders]
-        self._borders_type = ArrayType(placed.schema[_POSITION].dataType)
-        heavy_hashes = ", ".join(dict.fromkeys(str(row[_KEY_HASH]) for row in borders))
-        self._is_heavy = F.expr(f"{_KEY_HASH} IN ({heavy_hashes or 'NULL'})")
+        sample = balance_sample(like.select(*keys, *order)).select(self._position)
+        borders = _borders(sample)
+        self._borders = [position for _, _, position in borders]
+        self._borders_type = ArrayType(sample.schema[_POSITION].dataType)
+        heavy_hashes = ", ".join(dict.fromkeys(str(heavy_hash) for heavy_hash, _, _ in borders))
+        self._is_heavy = F.expr(f"{key_hash} IN ({heavy_hashes})" if borders else "false")
 
     def with_columns(self, rows: DataFrame, **calculations: Calculation) -> DataFrame:
         """``rows`` with one more column per calculation, for one shuffle and one more scan for the heavy keys."""
-        sliced = self.with_slice(rows)
+        heavy = rows.where(self._is_heavy)
+        if self._drop_copies:
+            # Only a heavy key can have so many copies of a row that they must not meet in one task.
+            heavy = heavy.distinct()
+            rows = heavy.union(rows.where(~self._is_heavy))
+
+        group = self._keys if self._keys and not self._borders else [*self._keys, _SLICE]
+        placed = self.with_slice(rows).drop(_POSITION).repartition(*group)
+        if self._drop_copies:
+            placed = placed.distinct()
         carried = dict.fromkeys(calculations, F.lit(None))
         if self._borders:
-            carries = F.broadcast(self._carries(sliced, calculations))
-            sliced = sliced.join(carries, self._slice_of_key() == F.col("_receiver"), "left")
+            carries = F.broadcast(self._carries(heavy, calculations))
+            placed = placed.join(carries, F.struct(*group) == F.col("_receiver"), "left")
             carried = {name: F.col(f"_carry_{name}") for name in calculations}
-        own_slice = Window.partitionBy(*self._keys, _SLICE).orderBy(*self._order)
+
+        own_slice = Window.partitionBy(*group).orderBy(*self._order)
         results = (step.finish(own_slice, carried[name]).alias(name) for name, step in calculations.items())
-        return sliced.select(*rows.columns, *results)
+        return placed.select(*rows.columns, *results)
 
     def with_slice(self, rows: DataFrame) -> DataFrame:
         """``rows`` with ``_slice``: 0, or for a heavy key the number of borders up to the row, by a binary search."""
-        rows = rows.withColumn(_KEY_HASH, self._key_hash)
         rows = rows.withColumns({_POSITION: F.when(self._is_heavy, self._position), _SLICE: F.lit(0)})
         for bit in reversed(range(len(self._borders).bit_length())):
             # A step gets only the borders that it can meet, so that each border is in the plan once.
@@ -154,16 +171,11 @@ class SlicedWindow:
             rows = rows.withColumn(_SLICE, 2 * F.col(_SLICE) + F.when(F.col(_POSITION) >= border, 1).otherwise(0))
         return rows
 
-    def _slice_of_key(self) -> Column:
-        return F.struct(_SLICE, *self._keys)
-
-    def _carries(self, sliced: DataFrame, calculations: dict[str, Calculation]) -> DataFrame:
+    def _carries(self, heavy: DataFrame, calculations: dict[str, Calculation]) -> DataFrame:
         """One row for each slice of each heavy key: at most two per border."""
-        summaries = (
-            sliced.where(self._is_heavy)
-            .groupBy(*self._keys, _SLICE)
-            .agg(F.min(_KEY_HASH).alias(_KEY_HASH), *(step.summary.alias(name) for name, step in calculations.items()))
-        )
+        key_hash = F.min(F.col(_POSITION)[_KEY_HASH]).alias(_KEY_HASH)
+        summaries = (step.summary.alias(name) for name, step in calculations.items())
+        summed = self.with_slice(heavy).groupBy(*self._keys, _SLICE).agg(key_hash, *summaries)
         slices = Window.partitionBy(_KEY_HASH, *self._keys).orderBy(_SLICE)
         carries = (step.carry(slices, F.col(name)).alias(f"_carry_{name}") for name, step in calculations.items())
-        return summaries.select(self._slice_of_key().alias("_receiver"), *carries)
+        return summed.select(F.struct(*self._keys, _SLICE).alias("_receiver"), *carries)

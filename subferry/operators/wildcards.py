@@ -36,11 +36,13 @@ def match_patterns(patterns: DataFrame, column: str, named_ids: DataFrame) -> Da
     matching ``id``. Null and invalid patterns, and null names, match nothing.
     """
     lowered = F.lower(column)
+    # Were this nullable, Spark would infer a null check and push it, regex and all, down to every input row.
+    regex = F.coalesce(as_regex(lowered), F.lit(""))
     probes = (
         patterns.select(column)
         .where(F.col(column).isNotNull() & ~has_dangling_escape(F.col(column)))
         .distinct()
-        .withColumns({"_runs": literal_runs(lowered), "_regex": as_regex(lowered)})
+        .withColumns({"_runs": literal_runs(lowered), "_regex": regex})
         .withColumn("_probe", _probe(lowered, F.col("_runs")))
     )
     offers = (

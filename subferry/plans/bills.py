@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subferry.functions.numbers import money_cents, or_zero
+from subferry.functions.numbers import is_money, money_cents, or_zero, readable_cents
 from subferry.sources.inputs import LEGACY_PRINT
 from subferry.sources.tables import Table, read_table
 from subferry.sources.target import Target
@@ -41,10 +41,10 @@ def billed_and_received() -> list[Column]:
 
 def delivered_documents(prints: DataFrame) -> DataFrame:
     """The bills and receipts with a readable ``amount_cents``, as often as they were delivered."""
-    typed = prints.where(F.col("doc_type").isin(BILL, RECEIPT)).select(
-        "ord", "account_number", "printed_at", "doc_type", money_cents(F.col("amount_due")).alias("amount_cents")
-    )
-    return typed.where(F.col("amount_cents").isNotNull())
+    amount = F.col("amount_due")
+    readable = prints.where(F.col("doc_type").isin(BILL, RECEIPT) & is_money(amount))
+    cents = readable_cents(amount).alias("amount_cents")
+    return readable.select("ord", "account_number", "printed_at", "doc_type", cents)
 
 
 def once_per_ord(prints: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subferry.defaults import PILOT_SERVERS
-from subferry.functions.contacts import email_or_unknown, email_verdict, number_piece, number_verdict, storable
+from subferry.functions.contacts import email_or_unknown, email_verdict, number_pieces, number_verdict, storable
 from subferry.functions.text import has_enye
 from subferry.operators.joins import lookup_join
 from subferry.operators.loads import first_of_new_keys, touched_by
@@ -78,14 +78,19 @@ def subscription_rows(accounts: DataFrame, codes: CodeLists) -> DataFrame:
     )
 
 
+def _with_numbers(clients: DataFrame) -> DataFrame:
+    """Add the first two pieces of the contact field, unchecked, as ``mobile`` and ``mobile_alt``."""
+    split = clients.withColumn("pieces", number_pieces(F.col("contact_number")))
+    return split.withColumns({"mobile": F.get("pieces", 0), "mobile_alt": F.get("pieces", 1)})
+
+
 def detail_rows(accounts: DataFrame) -> DataFrame:
     """Contact details: a valid e-mail address or the marker for none, and up to two storable numbers."""
-    contact = F.col("contact_number")
-    return accounts.withColumns(
+    return _with_numbers(accounts).withColumns(
         {
             "email": email_or_unknown(F.col("email")),
-            "mobile": storable(number_piece(contact, 1)),
-            "mobile_alt": storable(number_piece(contact, 2)),
+            "mobile": storable(F.col("mobile")),
+            "mobile_alt": storable(F.col("mobile_alt")),
             "facebook_url": F.col("facebook"),
         }
     )
@@ -93,15 +98,14 @@ def detail_rows(accounts: DataFrame) -> DataFrame:
 
 def log_rows(clients: DataFrame) -> DataFrame:
     """One log row per accepted client row, repeats and known accounts included."""
-    contact = F.col("contact_number")
-    return accepted_rows(clients, client_rules()).select(
+    return _with_numbers(accepted_rows(clients, client_rules())).select(
         "ord",
         "account_number",
         "account_name",
         "client_name",
         has_enye(F.col("client_name")).alias("with_enye"),
-        number_verdict(number_piece(contact, 1)).alias("valid_mobile"),
-        number_verdict(number_piece(contact, 2)).alias("valid_mobile_alt"),
+        number_verdict(F.col("mobile")).alias("valid_mobile"),
+        number_verdict(F.col("mobile_alt")).alias("valid_mobile_alt"),
         email_verdict(F.col("email")).alias("valid_email"),
     )
 

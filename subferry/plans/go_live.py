@@ -14,6 +14,8 @@ from subferry.sources.target import Release, Target
 # The second number is kept only in the live table, so an upsert leaves it alone.
 _WIDE_UPSERT = live_table(outputs.WIDE_SUBSCRIPTION, without=("cpnum_2",), overwrites=True)
 
+_NATURAL_KEYS = {outputs.SERVER: "location", outputs.GROUPING: "name"}
+
 Families = tuple[list[DatabaseTable], DataFrame]
 """A parent table with its child tables, and their rows as ``write_families`` takes them."""
 
@@ -32,13 +34,19 @@ def _with_children(release: Release, parent: Table, rows: DataFrame, *children:
     return tables, families.drop("parent_id")
 
 
+def _with_migration_key(rows: DataFrame, table: Table) -> DataFrame:
+    """A row is known by its natural key or, if that is null, by its place and content in the extract."""
+    natural = F.col(_NATURAL_KEYS[table])
+    origin = F.to_json(F.struct("source_ord", *table.reportable_text_columns))
+    identity = F.when(natural.isNotNull(), F.to_json(F.struct(natural))).otherwise(origin)
+    return rows.withColumn(MIGRATION_KEY, F.sha2(identity, 256))
+
+
 def _additions(release: Release) -> Iterator[Families]:
     """What jobs have added to a release's tables, in the order in which it must be written."""
     from_extract, migrated = F.col("source_ord").isNotNull(), F.col("release").isNotNull()
-    for table in filter(release.holds, (outputs.SERVER, outputs.GROUPING)):
-        origin = F.to_json(F.struct("source_ord", *table.reportable_text_columns))
-        keyed = release.read(table).where(from_extract).withColumn(MIGRATION_KEY, F.sha2(origin, 256))
-        yield _alone(LIVE_TABLES[table], keyed)
+    for table in filter(release.holds, _NATURAL_KEYS):
+        yield _alone(LIVE_TABLES[table], _with_migration_key(release.read(table).where(from_extract), table))
     if release.holds(outputs.PLAN):
         yield _alone(LIVE_TABLES[outputs.PLAN], release.read(outputs.PLAN).where(migrated))
     if release.holds(outputs.PROFILE):

@@ -42,8 +42,8 @@ def with_plan_at_printing(prints: DataFrame, clients: DataFrame) -> DataFrame:
         events = printed.unionByName(saves, allowMissingColumns=True)
         return events.withColumn("is_document", F.col("saved_plan").isNull())
 
-    in_time = SlicedWindow(timeline(prints), ACCOUNT, ["printed_at", "is_document", "ord"])
-    planned = in_time.with_columns(timeline(documents(prints)), plan_name=last_known(F.col("saved_plan")))
+    in_time = SlicedWindow(timeline(prints), ACCOUNT, ["printed_at", "is_document", "ord"], drop_copies=True)
+    planned = in_time.with_columns(timeline(delivered_documents(prints)), plan_name=last_known(F.col("saved_plan")))
     return planned.where("is_document").withColumn("plan_name", null_if_empty(folded(F.col("plan_name"))))
 
 

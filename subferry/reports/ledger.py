@@ -15,6 +15,7 @@ from subferry.plans.bills import (
     PRINT_ORDER,
     billed_and_received,
     dated_bills_and_receipts,
+    delivered_documents,
     documents,
     is_bill,
     once_per_ord,
@@ -46,8 +47,8 @@ def account_statement(spark: SparkSession, source: str) -> DataFrame:
     """Rebuild each account's ledger in the order of printing, with line numbers and a running balance."""
     prints = account_rows(read_table(spark, source, LEGACY_PRINT)).where(F.col("printed_at").isNotNull())
     amount = F.col("amount_cents")
-    changes = documents(prints).withColumn("change_cents", F.when(is_bill(), amount).otherwise(-amount))
-    lines = SlicedWindow(prints, ACCOUNT, PRINT_ORDER).with_columns(
+    changes = delivered_documents(prints).withColumn("change_cents", F.when(is_bill(), amount).otherwise(-amount))
+    lines = SlicedWindow(prints, ACCOUNT, PRINT_ORDER, drop_copies=True).with_columns(
         changes, line_number=row_number(), balance_cents=running_sum(F.col("change_cents"))
     )
     return lines.select("ord", *ACCOUNT, "printed_at", "doc_type", "line_number", "change_cents", "balance_cents")
@@ -62,8 +63,8 @@ def receivables_aging(spark: SparkSession, source: str, run_time: datetime = RUN
     amount, zero = F.col("amount_cents"), F.lit(0)
     charge = F.when(is_bill(), F.greatest(amount, zero)).otherwise(zero)
     credit = F.when(is_bill(), F.greatest(-amount, zero)).otherwise(amount)
-    entries = documents(prints).select(*ACCOUNT, *PRINT_ORDER, charge.alias("amount_cents"), credit.alias("credit"))
-    summed = SlicedWindow(prints, ACCOUNT, PRINT_ORDER).with_columns(
+    entries = delivered_documents(prints).withColumns({"amount_cents": charge, "credit": credit}).drop("doc_type")
+    summed = SlicedWindow(prints, ACCOUNT, PRINT_ORDER, drop_copies=True).with_columns(
         entries, charged=running_sum(amount), credited=key_sum(F.col("credit"))
     )
     bills = summed.select(

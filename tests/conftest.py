@@ -14,7 +14,6 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         # On tiny tables the optimising compiler costs more than it gains.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        "spark.sql.codegen.cache.maxEntries": "3000",
     }
     # A task may fail once, so that tests can lose one on purpose.
     session = get_session("local[*, 2]", settings)

@@ -1,8 +1,9 @@
 """Jobs that sample, measure, iterate or total also work when there are no rows at all."""
 
-import pytest
+from functools import partial
 
 from subferry.jobs import JOBS
+from subferry.session import side_by_side
 
 EXPECTED_ROWS = {
     "migrate_subscribers": 0,
@@ -27,6 +28,8 @@ EXPECTED_ROWS = {
 }
 
 
-@pytest.mark.parametrize(("job", "rows"), EXPECTED_ROWS.items())
-def test_empty_tables(spark, empty_source, job, rows):
-    assert len(JOBS[job](spark, empty_source).collect()) == rows
+def test_empty_tables(spark, empty_source):
+    def row_count(job: str) -> tuple[str, int]:
+        return job, len(JOBS[job](spark, empty_source).collect())
+
+    assert dict(side_by_side(spark, *(partial(row_count, job) for job in EXPECTED_ROWS))) == EXPECTED_ROWS

@@ -36,6 +36,7 @@ def test_wildcards_match_as_if_every_pair_were_tried(spark):
     ids = {pattern: [n for n, name in enumerate(names) if _matches(pattern, name)] for pattern in patterns}
     assert rows_of(found) == Counter((pattern, len(hits), min(hits)) for pattern, hits in ids.items() if hits)
     assert "NestedLoop" not in plan_of(found)
+    assert not re.search(r"Condition : .*regexp_extract_all", plan_of(found)), "patterns are translated for every row"
 
 
 def test_many_wildcards_do_not_make_the_search_explode(spark):

@@ -27,9 +27,9 @@ def events(spark):
     return spark.createDataFrame(rows, "key string, moment timestamp, label string, value bigint, ord bigint").cache()
 
 
-def _sliced(rows, like, keys):
+def _sliced(rows, like, keys, drop_copies=False):
     value = F.col("value")
-    return SlicedWindow(like, keys, ORDER).with_columns(
+    return SlicedWindow(like, keys, ORDER, drop_copies).with_columns(
         rows,
         place=ordering.row_number(),
         so_far=ordering.running_sum(value),
@@ -58,6 +58,20 @@ def test_equals_a_plain_window_however_poor_the_sample(spark, events, keys, like
         assert rows_of(sliced, "ord", "place", "so_far", "total", "known", "before.ord", "after.ord") == rows_of(plain)
 
 
+@pytest.mark.parametrize("likeness", ["true", "false"])
+def test_copies_can_be_dropped_on_the_way(events, likeness):
+    copied = events.union(events.where("ord % 2 = 0"))
+    deduplicated = _sliced(copied, copied.where(likeness), ["key"], drop_copies=True)
+    columns = ("ord", "place", "so_far", "total", "known", "before.ord", "after.ord")
+    assert rows_of(deduplicated, *columns) == rows_of(_sliced(events, events, ["key"]), *columns)
+
+
+def test_without_heavy_keys_dropping_copies_and_the_window_share_one_shuffle(spark):
+    rows = spark.range(1000).withColumn("key", F.col("id") % 500)
+    numbered = SlicedWindow(rows, ["key"], ["id"], drop_copies=True).with_columns(rows, place=ordering.row_number())
+    assert plan_of(numbered).count("hashpartitioning") == 1
+
+
 def test_heavy_keys_are_cut_into_small_slices(events):
     slices = SlicedWindow(events, ["key"], ORDER).with_slice(events).groupBy("key", "_slice").count()
     assert slices.agg(F.max("count")).first()[0] < events.count() / 10
