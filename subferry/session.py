@@ -1,7 +1,8 @@
-"""A Spark session with the settings that suit the jobs. Every job also runs in any other session."""
+"""Starting and sharing a Spark session. The settings here suit the jobs, but every job runs without them too."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
@@ -29,6 +30,19 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     return builder.getOrCreate()
 
 
+@contextmanager
+def changed_settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {name: spark.conf.get(name) for name in changes}
+    try:
+        for name, value in changes.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable) -> list:
     """The results of independent steps, run at the same time so that small ones do not keep the cluster waiting."""
     with ThreadPoolExecutor() as pool:

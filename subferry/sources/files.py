@@ -18,6 +18,11 @@ class SharedPath:
         """Whether there is a file or folder at this path."""
         return self._system.exists(self._path)
 
+    def mounted_at(self) -> str | None:
+        """The path for programs other than Spark; ``None`` on HDFS or an object store, which they cannot open."""
+        uri = self._system.makeQualified(self._path).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._path)

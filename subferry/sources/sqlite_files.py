@@ -1,17 +1,17 @@
 """Extracts that come as the legacy system's own SQLite files.
 
-Tasks read ranges of row ids, so even a single large file is read in parallel. SQLite needs random
-access, so the folder must be mounted on every executor, and nothing may write to the files meanwhile.
+In a folder that is mounted on the executors, tasks read ranges of row ids, so even a single large file
+is read in parallel. SQLite cannot seek in HDFS or an object store. There a task is handed a whole
+file, which Spark allows up to 2 GB. Nothing may write to the files meanwhile.
 """
 
-import os
 import sqlite3
 import sys
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from functools import partial
 from math import ceil
-from urllib.parse import quote, unquote, urlparse
+from posixpath import basename
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -19,7 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
+from subferry.operators.joins import lookup_join
 from subferry.sources.control_totals import control_totals
+from subferry.sources.files import SharedPath
 from subferry.sources.inputs import LEGACY_CLIENT, LEGACY_GROUP, LEGACY_PLAN, LEGACY_PRINT, LEGACY_SERVER
 from subferry.sources.scratch import materialize, scratch_scope
 from subferry.sources.tables import Table, land_tables
@@ -51,31 +53,34 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 @contextmanager
-def _read_only(path: str) -> Iterator[sqlite3.Connection]:
+def _read_only(file: dict) -> Iterator[sqlite3.Connection]:
+    """A connection to the file at ``uri``, or to its ``content`` if Spark has fetched that."""
+    address = ":memory:" if "content" in file else f"{file['uri']}?mode=ro&immutable=1"
     try:
-        with closing(sqlite3.connect(f"file:{quote(path)}?mode=ro&immutable=1", uri=True)) as database:
+        with closing(sqlite3.connect(address, uri=True)) as database:
+            if "content" in file:
+                database.deserialize(file.pop("content"))
             yield database
     except sqlite3.Error as error:
-        raise OSError(f"cannot read {path}: {error}") from error
+        raise OSError(f"cannot read {file['uri']}: {error}") from error
 
 
 def _inspect_files(selects: dict[str, str], files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Check that each file has every table and column, and give the row ids that each table spans in it."""
     for file in (row for batch in files for row in batch.to_pylist()):
-        with _read_only(file["path"]) as database:
+        with _read_only(file) as database:
             for name, select in selects.items():
                 database.execute(select, (0, -1))
                 ends = f"SELECT (SELECT min(rowid) FROM `{name}`), (SELECT max(rowid) FROM `{name}`)"
                 first, last = database.execute(ends).fetchone()
                 if first is not None:
-                    span = {"name": name, "first": first, "last": last, "bytes": os.path.getsize(file["path"])}
-                    yield pa.RecordBatch.from_pylist([file | span])
+                    yield pa.RecordBatch.from_pylist([file | {"name": name, "first": first, "last": last}])
 
 
 def _read_ranges(select: str, schema: pa.Schema, ranges: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows of each range, followed by the number of their file."""
     for part in (row for batch in ranges for row in batch.to_pylist()):
-        with _read_only(part["path"]) as database:
+        with _read_only(part) as database:
             cursor = database.execute(select, (part["first"], part["last"]))
             while rows := cursor.fetchmany(_ROWS_PER_BATCH):
                 yield pa.record_batch([*zip(*rows), [part["file_number"]] * len(rows)], schema=schema)
@@ -91,27 +96,44 @@ def _select(table: Table, raw: bool) -> str:
     return f"SELECT {'rowid' if raw else '`ord`'}, {', '.join(values)} FROM `{name}` WHERE rowid BETWEEN ? AND ?"
 
 
-def _database_files(spark: SparkSession, folder: str) -> DataFrame:
-    locations = [urlparse(uri) for uri in sorted(spark.read.format("binaryFile").load(folder).inputFiles())]
-    if not locations:
-        raise FileNotFoundError(f"no database files in {folder}")
-    if locations[0].scheme != "file":
-        raise ValueError(f"{folder} must be on a file system that is mounted on the executors")
-    files = pa.table({"path": [unquote(uri.path) for uri in locations], "file_number": range(len(locations))})
-    return spark.createDataFrame(files).repartition(min(len(locations), spark.sparkContext.defaultParallelism))
-
-
-def _row_ranges(spark: SparkSession, folder: str, raw: bool) -> DataFrame:
-    """Ranges of row ids, each with up to about ``ROWS_PER_TASK`` ``rows``, that cover each table of each file."""
-    inspect = partial(_inspect_files, {name: _select(table, raw) for table, (name, _) in STORED_AS.items()})
-    spans = _database_files(spark, folder).mapInArrow(
-        inspect, "path string, file_number bigint, name string, first bigint, last bigint, bytes bigint"
-    )
-    sparseness = F.ceil((F.col("last") - F.col("first") + 1) / (F.col("bytes") / _MIN_ROW_BYTES))
-    stepped = spans.withColumn("step", sparseness * ROWS_PER_TASK)
-    starts = stepped.withColumn("first", F.explode(F.sequence("first", "last", "step")))
-    width = F.least(F.col("last") - F.col("first") + 1, "step")
-    return starts.withColumns({"last": F.col("first") + (width - 1), "rows": width / F.col("step") * ROWS_PER_TASK})
+class _DatabaseFolder:
+    """A folder of SQLite files, and the way in which tasks get at them."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._is_mounted = SharedPath(spark, folder).mounted_at() is not None
+        self._files = spark.read.format("binaryFile").load(folder).withColumn("uri", F.col("_metadata.file_path"))
+        if not self._files.inputFiles():
+            raise FileNotFoundError(f"no database files in {folder}")
+
+    def listing(self) -> DataFrame:
+        """The ``uri``, ``bytes`` and ``file_number`` of each file, numbered by name."""
+        sizes = dict(sorted(self._files.select("uri", "length").collect()))
+        # Spark lists an empty file but gives no row for it.
+        empty = set(map(basename, self._files.inputFiles())) - set(map(basename, sizes))
+        if empty:
+            raise OSError(f"cannot read {min(empty)}: the file is empty")
+        files = pa.table({"uri": list(sizes), "bytes": list(sizes.values()), "file_number": range(len(sizes))})
+        return self._spark.createDataFrame(files)
+
+    def as_tasks(self, parts: DataFrame, tasks: int) -> DataFrame:
+        """Rows that each name a file, spread over so many tasks or, if they cannot open it, with its ``content``."""
+        if self._is_mounted:
+            return parts.repartition(tasks)
+        return lookup_join(self._files.select("uri", "content"), parts, ["uri"], "uri", "inner")
+
+    def row_ranges(self, raw: bool) -> DataFrame:
+        """Ranges of row ids that cover each table of each file, with an estimate of the ``rows`` in each."""
+        inspect = partial(_inspect_files, {name: _select(table, raw) for table, (name, _) in STORED_AS.items()})
+        spans = self.as_tasks(self.listing(), self._spark.sparkContext.defaultParallelism).mapInArrow(
+            inspect, "uri string, bytes bigint, file_number bigint, name string, first bigint, last bigint"
+        )
+        width = F.col("last") - F.col("first") + 1
+        spans = spans.withColumn("ids_per_row", F.ceil(width / (F.col("bytes") / _MIN_ROW_BYTES)))
+        spans = spans.withColumn("step", F.col("ids_per_row") * ROWS_PER_TASK if self._is_mounted else width)
+        ranges = spans.withColumn("first", F.explode(F.sequence("first", "last", "step")))
+        ranges = ranges.withColumn("last", F.col("first") + (F.least(width, "step") - 1))
+        return ranges.withColumn("rows", width / F.col("ids_per_row"))
 
 
 def _table_rows(ranges: DataFrame, table: Table, raw: bool) -> DataFrame:
@@ -132,13 +154,14 @@ def ingest_databases(spark: SparkSession, files: str, landing: str, raw: bool =
     come straight from the legacy system and lack ``ord`` and the times of saving and printing. Their
     rows are ordered by file name and row id, and the times are null.
     """
+    folder = _DatabaseFolder(spark, files)
     with scratch_scope():
-        ranges = materialize(_row_ranges(spark, files, raw))
+        ranges = materialize(folder.row_ranges(raw))
         sizes = {name: size for name, *size in ranges.groupBy("name").agg(F.count("*"), F.sum("rows")).collect()}
         contents = {}
         for table, (name, _) in STORED_AS.items():
             count, rows = sizes.get(name, (1, 0))
             tasks = max(ceil(rows / ROWS_PER_TASK), min(count, spark.sparkContext.defaultParallelism))
-            contents[table] = _table_rows(ranges.where(F.col("name") == name).repartition(tasks), table, raw)
+            contents[table] = _table_rows(folder.as_tasks(ranges.where(F.col("name") == name), tasks), table, raw)
         land_tables(spark, landing, contents)
     return control_totals(spark, landing, STORED_AS)

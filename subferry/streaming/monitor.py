@@ -8,6 +8,7 @@ from subferry.functions.contacts import is_valid_email
 from subferry.functions.dates import utc_date
 from subferry.operators.rejects import breaks_any
 from subferry.plans.screening import client_rules
+from subferry.session import changed_settings
 from subferry.sources.inputs import LEGACY_CLIENT
 from subferry.sources.tables import Table
 from subferry.sources.target import Target
@@ -51,7 +52,7 @@ def monitor_arriving_clients(feed: Feed, target: Target) -> StreamingQuery:
     def publish(days: DataFrame, _batch_id: int) -> None:
         target.store(LOAD_WINDOWS, sliding_windows(days))
 
-    session = target.spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", STATE_PARTITIONS)
-    days = daily_counts(feed.rows(session, LEGACY_CLIENT))
-    return feed.start(days.writeStream.outputMode("complete").foreachBatch(publish), target, "load_monitor")
+    days = daily_counts(feed.rows(target.spark, LEGACY_CLIENT))
+    # A query keeps the settings that it was started with.
+    with changed_settings(target.spark, {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}):
+        return feed.start(days.writeStream.outputMode("complete").foreachBatch(publish), target, "load_monitor")

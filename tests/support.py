@@ -1,7 +1,7 @@
 """Building small source folders, and comparing results."""
 
 from collections import Counter
-from contextlib import contextmanager, redirect_stdout
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from io import StringIO
 from pathlib import Path
@@ -83,18 +83,6 @@ def plan_of(frame: DataFrame) -> str:
     return text.getvalue()
 
 
-@contextmanager
-def settings(spark, changed: dict[str, str]):
-    before = {name: spark.conf.get(name) for name in changed}
-    for name, value in changed.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 # Nothing fits a broadcast, as at full size, and the session differs from the usual one in all that must not matter.
 UNUSUAL_SESSION = {**NO_BROADCAST, "spark.sql.session.timeZone": "America/Santiago", "spark.sql.ansi.enabled": "false"}

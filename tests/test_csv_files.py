@@ -5,11 +5,12 @@ from itertools import product
 
 import pytest
 
+from subferry.session import changed_settings
 from subferry.sources.csv_files import CLIENT_QUARANTINE, ingest_client_csv, read_csv, write_csv
 from subferry.sources.inputs import LEGACY_CLIENT, LEGACY_GROUP
 from subferry.sources.tables import read_table
 from tests.odd_tables import odd_tables
-from tests.support import UNUSUAL_SESSION, as_dict, client, rows_of, settings
+from tests.support import UNUSUAL_SESSION, as_dict, client, rows_of
 
 
 def test_every_value_survives_a_round_trip(spark, make_source, tmp_path):
@@ -17,7 +18,7 @@ def test_every_value_survives_a_round_trip(spark, make_source, tmp_path):
     texts = ["".join(characters) for length in range(4) for characters in product(alphabet, repeat=length)]
     awkward = [client(10**6 + n, text, account_name=text, authentication_mode=text) for n, text in enumerate(texts)]
     clients = read_table(spark, make_source(legacy_client=odd_tables()["legacy_client"] + awkward), LEGACY_CLIENT)
-    with settings(spark, UNUSUAL_SESSION):
+    with changed_settings(spark, UNUSUAL_SESSION):
         write_csv(clients.repartition(3), f"{tmp_path}/files")
         outcomes = ingest_client_csv(spark, f"{tmp_path}/files", f"{tmp_path}/landing")
     assert rows_of(outcomes, "outcome") == Counter({("loaded",): clients.count()})

@@ -16,10 +16,11 @@ from subferry.matching.duplicates import (
 from subferry.matching.links import MAX_HOLDERS, linked_account_groups
 from subferry.matching.mixture import CONTACT_FIELDS, FIELD_BITS
 from subferry.matching.names import similar_subscriber_pairs
+from subferry.session import changed_settings
 from subferry.sources.inputs import LEGACY_CLIENT
 from subferry.sources.tables import read_table
 from subferry.specs import specification
-from tests.support import NO_BROADCAST, as_dict, assert_matches_sql, client, rows_of, settings, write_source
+from tests.support import NO_BROADCAST, as_dict, assert_matches_sql, client, rows_of, write_source
 
 PLACEHOLDER = "none@none.example"
 
@@ -113,5 +114,5 @@ def test_no_similar_pair_is_missed_at_a_crowded_address(spark, make_source):
     names = ["".join(chance.choices("abñ ", k=chance.randrange(6, 12))) for _ in range(1100)] + ["walk in"] * 300
     clients = [client(n, str(n), client_name=name, address="Market") for n, name in enumerate([*names, "walkin"])]
     source = make_source(legacy_client=clients)
-    with settings(spark, NO_BROADCAST):
+    with changed_settings(spark, NO_BROADCAST):
         assert_matches_sql(similar_subscriber_pairs(spark, source), source, specification("similar_subscriber_pairs"))

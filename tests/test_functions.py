@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from subferry.functions import contacts, dates, numbers, patterns, text
-from tests.support import UNUSUAL_SESSION, rows_of, settings
+from subferry.session import changed_settings
+from tests.support import UNUSUAL_SESSION, rows_of
 
 
 @pytest.fixture
@@ -73,7 +74,7 @@ def test_dates_equal_strptime_in_any_session(spark, check):
     months, days = ["0", "1", "02", "9", "12", "13", "001"], ["0", "3", " 5", "05", "29", "31", "32", "005"]
     years = ["0000", "0001", "00", "68", "69", "024", "1582", "2023", "2024", "20245", "2024 "]
     texts = ["".join(parts) for parts in product(months, "/-", days, "/-", years)] + ["", "2024-01-05", "1/5/2024\n"]
-    with settings(spark, UNUSUAL_SESSION):
+    with changed_settings(spark, UNUSUAL_SESSION):
         check(dates.parse_date, {written: _strptime(written) for written in texts} | {None: None})
 
 
@@ -86,7 +87,7 @@ def test_instants_and_utc_days(spark, check):
         "2023-03-01": datetime(2023, 3, 1),
         "1969-12-31 23:59:59.5": datetime(1969, 12, 31, 23, 59, 59, 500_000),
     }
-    with settings(spark, UNUSUAL_SESSION):
+    with changed_settings(spark, UNUSUAL_SESSION):
         check(dates.parse_instant, moments | {"soon": None, None: None})
         check(lambda moment: dates.utc_date(dates.parse_instant(moment)), {k: v.date() for k, v in moments.items()})
         check(lambda moment: dates.utc_month(dates.parse_instant(moment)), {"2023-03-01 00:00:00": date(2023, 3, 1)})

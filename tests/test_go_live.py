@@ -10,13 +10,14 @@ from subferry.plans.go_live import publish_to_database
 from subferry.plans.logins import provision_web_users
 from subferry.plans.migration import migrate_subscribers
 from subferry.plans.wide import migrate_wide
+from subferry.session import changed_settings
 from subferry.sources import database as database_module
 from subferry.sources.database import Database, create_tables
 from subferry.sources.inputs import SNAPSHOT_TABLES
 from subferry.sources.live import LIVE_TABLES, snapshot_database
 from subferry.sources.tables import read_table
 from tests.odd_tables import odd_tables
-from tests.support import UNUSUAL_SESSION, as_dict, client, rows_of, settings, write_source
+from tests.support import UNUSUAL_SESSION, as_dict, client, rows_of, write_source
 
 ACCOUNTS = 2500
 
@@ -104,7 +105,7 @@ def test_a_snapshot_equals_the_database(spark, odd_source, database, tmp_path, m
                 values = [value.isoformat() if isinstance(value, datetime) else value for value in row.values()]
                 marks = ", ".join("?" * len(row))
                 connection.execute(f"INSERT INTO {table.name} ({', '.join(row)}) VALUES ({marks})", values)
-    with settings(spark, UNUSUAL_SESSION):
+    with changed_settings(spark, UNUSUAL_SESSION):
         snapshot_database(spark, database, f"{tmp_path}/landing")
     for table in SNAPSHOT_TABLES:
         assert rows_of(read_table(spark, f"{tmp_path}/landing", table)) == rows_of(read_table(spark, odd_source, table))

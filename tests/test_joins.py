@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from subferry.operators.joins import SaltedJoin, fits_broadcast, lookup_join
 from subferry.operators.loads import overlay, rows_to_insert
 from subferry.operators.totals import rolled_up
-from tests.support import NO_BROADCAST, plan_of, rows_of, settings
+from subferry.session import changed_settings
+from tests.support import NO_BROADCAST, plan_of, rows_of
 
 
 @pytest.fixture
@@ -23,12 +24,12 @@ def table(spark):
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_salting_changes_no_result(spark, rows, table, how):
-    with settings(spark, NO_BROADCAST):
+    with changed_settings(spark, NO_BROADCAST):
         assert rows_of(SaltedJoin(rows, ["key"]).join(rows, table, "id", how)) == rows_of(rows.join(table, "key", how))
 
 
 def test_salting_spreads_a_heavy_key_and_nulls(spark, rows, table):
-    with settings(spark, NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
+    with changed_settings(spark, NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
         joined = SaltedJoin(rows, ["key"]).join(rows, table, "id").withColumn("task", F.spark_partition_id())
         tasks = Counter(key for key, _ in rows_of(joined, "key", "task"))
     assert min(tasks[7], tasks[None]) > 2
@@ -37,7 +38,7 @@ def test_salting_spreads_a_heavy_key_and_nulls(spark, rows, table):
 
 @pytest.mark.parametrize(("threshold", "fits"), [("1m", True), ("50kb", False), ("-1", False)])
 def test_only_a_table_measured_to_be_small_is_broadcast(spark, rows, table, threshold, fits):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
         assert fits_broadcast(table) == fits
         assert ("_salt" not in plan_of(lookup_join(rows, table, ["key"], "id"))) == fits
 

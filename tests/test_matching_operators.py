@@ -12,7 +12,8 @@ from subferry.operators import similarity
 from subferry.operators.components import connected_components
 from subferry.operators.similarity import near_pairs_between, near_pairs_within
 from subferry.operators.wildcards import match_patterns
-from tests.support import NO_BROADCAST, as_dict, plan_of, rows_of, settings
+from subferry.session import changed_settings
+from tests.support import NO_BROADCAST, as_dict, plan_of, rows_of
 
 
 def _all_texts(alphabet: str, longest: int) -> list[str]:
@@ -92,7 +93,7 @@ def test_components_of_a_long_chain_a_hub_and_small_pieces(spark):
     nodes = random.Random(5).sample(range(1000), 1000)
     chain, hub, pairs = nodes[:300], nodes[300:900], nodes[900:]
     links = [*zip(chain, chain[1:]), *((hub[0], spoke) for spoke in hub), *zip(pairs[::2], pairs[1::2])] * 2
-    with settings(spark, NO_BROADCAST):
+    with changed_settings(spark, NO_BROADCAST):
         found = as_dict(connected_components(spark.createDataFrame(links, "a bigint, b bigint")), "node", "component")
     groups = {frozenset(node for node in found if found[node] == component) for component in set(found.values())}
     assert groups == set(map(frozenset, [chain, hub, *zip(pairs[::2], pairs[1::2])]))

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from subferry.operators import ordering
 from subferry.operators.numbering import assign_ids
 from subferry.operators.ordering import SlicedWindow
-from tests.support import UNUSUAL_SESSION, as_dict, day, plan_of, rows_of, settings
+from subferry.session import changed_settings
+from tests.support import UNUSUAL_SESSION, as_dict, day, plan_of, rows_of
 
 ORDER = ["moment", "label", "ord"]
 
@@ -53,7 +54,7 @@ def test_equals_a_plain_window_however_poor_the_sample(spark, events, keys, like
         F.lag("ord").over(window),
         F.lead("ord").over(window),
     )
-    with settings(spark, UNUSUAL_SESSION):
+    with changed_settings(spark, UNUSUAL_SESSION):
         sliced = _sliced(events, events.where(likeness), keys)
         assert rows_of(sliced, "ord", "place", "so_far", "total", "known", "before.ord", "after.ord") == rows_of(plain)
 
@@ -79,7 +80,7 @@ def test_heavy_keys_are_cut_into_small_slices(events):
 
 def test_thousands_of_slices_keep_the_plan_small(spark):
     rows = spark.range(50_000)
-    with settings(spark, {"spark.sql.shuffle.partitions": "1000"}):
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": "1000"}):
         finely = SlicedWindow(rows, [], ["id"])
     numbered = finely.with_columns(rows, place=ordering.row_number())
     assert len(plan_of(numbered)) < 200_000
@@ -91,7 +92,7 @@ def test_a_window_without_keys_needs_no_single_partition(events):
 
 
 def test_ids_follow_the_order_across_partitions(spark, events):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = assign_ids(events.where("ord % 3 = 0").repartition(5), after=10)
     assert len(numbered.inputFiles()) > 1
     assert as_dict(numbered, "ord", "id") == {3 * number: 11 + number for number in range(1000)}

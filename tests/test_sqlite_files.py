@@ -8,12 +8,14 @@ from pathlib import Path
 
 import pytest
 
+from subferry.session import changed_settings
 from subferry.sources import sqlite_files
+from subferry.sources.files import SharedPath
 from subferry.sources.inputs import LEGACY_GROUP, LEGACY_PRINT
 from subferry.sources.sqlite_files import STORED_AS, ingest_databases
 from subferry.sources.tables import read_table
 from tests.odd_tables import odd_tables
-from tests.support import UNUSUAL_SESSION, rows_of, settings
+from tests.support import UNUSUAL_SESSION, rows_of
 
 
 def write_database(path: Path, tables: dict[str, list[dict]], afterwards: str = "") -> None:
@@ -29,7 +31,10 @@ def write_database(path: Path, tables: dict[str, list[dict]], afterwards: str =
         database.commit()
 
 
-def test_tables_land_exactly_however_rows_are_spread(spark, odd_source, tmp_path, monkeypatch):
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_tables_land_exactly_however_rows_are_spread(spark, odd_source, tmp_path, monkeypatch, is_mounted):
+    if not is_mounted:
+        monkeypatch.setattr(SharedPath, "mounted_at", lambda path: None)
     monkeypatch.setattr(sqlite_files, "ROWS_PER_TASK", 100)
     tables, files = odd_tables(), tmp_path / "files"
     write_database(files / "small #1?.db", {name: rows[:3] for name, rows in tables.items()})
@@ -37,7 +42,7 @@ def test_tables_land_exactly_however_rows_are_spread(spark, odd_source, tmp_path
     write_database(files / "empty.db", {})
     before = {file: file.read_bytes() for file in files.iterdir()}
 
-    with settings(spark, UNUSUAL_SESSION):
+    with changed_settings(spark, UNUSUAL_SESSION):
         totals = rows_of(ingest_databases(spark, str(files), f"{tmp_path}/landing"))
     assert {file: file.read_bytes() for file in files.iterdir()} == before
     expected = Counter()
@@ -73,7 +78,7 @@ def test_raw_files_are_ordered_by_name_and_row_id_and_read_as_text(spark, tmp_pa
         ("ALTER TABLE NetPlan DROP COLUMN Tx", "no such column: Tx"),
         # File contents made up for the test.
         (b"not a database, just some text" * 20, "not a database"),
-        (b"", "no such table"),
+        (b"", "the file is empty"),
     ],
 )
 def test_one_bad_file_stops_the_ingest_before_anything_lands(spark, tmp_path, damage, complaint):

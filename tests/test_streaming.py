@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from subferry.plans.logins import provisioned_logins
+from subferry.session import changed_settings
 from subferry.sources import outputs
 from subferry.sources.inputs import LEGACY_CLIENT, LEGACY_PRINT, TARGET_DETAIL
 from subferry.sources.tables import MissingColumnsError
@@ -18,9 +19,9 @@ from subferry.streaming.contact_events import CONTACT_EVENTS, audit_arriving_con
 from subferry.streaming.daily_billing import DAILY_BILLING, total_arriving_documents
 from subferry.streaming.feed import Feed
 from subferry.streaming.loads import insert_arriving_clients, provision_arriving_details, upsert_arriving_clients
-from subferry.streaming.monitor import LOAD_WINDOWS, monitor_arriving_clients
+from subferry.streaming.monitor import LOAD_WINDOWS, STATE_PARTITIONS, monitor_arriving_clients
 from subferry.streaming.unpaid_bills import track_arriving_bills, unpaid_bills
-from tests.support import UNUSUAL_SESSION, as_dict, client, day, printed, rows_of, settings, write_table
+from tests.support import UNUSUAL_SESSION, as_dict, client, day, printed, rows_of, write_table
 
 
 @pytest.fixture
@@ -125,6 +126,8 @@ def test_a_running_monitor_counts_late_rows_in_their_seven_windows(feed, tables)
         running.processAllAvailable()
     finally:
         running.stop()
+    state = Path(tables.folder, "checkpoints", "load_monitor", "state", "0")
+    assert len(list(state.glob("[0-9]*"))) == STATE_PARTITIONS
     windows = {row[0]: row[1:] for row in rows_of(tables.read(LOAD_WINDOWS))}
     assert len(windows) == 7 + 8
     assert [windows[date(2023, 1, start)] for start in (1, 2, 8)] == [(1, 0, 1), (2, 1, 1), (1, 1, 0)]
@@ -152,7 +155,7 @@ def test_unpaid_bills_equal_a_search_through_all_receipts(spark, deliver):
     receipt_days = [3, 50, 81, 140, 141, 275]
     receipts = [printed(1000 + number, "A", "RECEIPT", day(number)) for number in receipt_days]
     bills = [printed(number, "A", "BILL", day(number)) for number in range(365)]
-    with settings(spark, UNUSUAL_SESSION):
+    with changed_settings(spark, UNUSUAL_SESSION):
         deliver(track_arriving_bills, LEGACY_PRINT, bills[::2] + receipts[::2])
         release = deliver(track_arriving_bills, LEGACY_PRINT, bills[1::2] + receipts[1::2])
     unanswered = [(n,) for n in range(336) if not any(n <= paid <= n + 30 for paid in receipt_days)]
