@@ -35,7 +35,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = links.toDF("node", "other")
     both_ways = F.array(F.struct("node", "other"), F.struct(F.col("other").alias("node"), F.col("node").alias("other")))
-    edges = materialize(edges.select(F.inline(both_ways)))
+    edges = materialize(edges.select(F.inline(both_ways)).distinct())
     passes = []
     while not edges.isEmpty():
         leaders = materialize(_leaders(edges, seed=len(passes)))

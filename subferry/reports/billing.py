@@ -102,16 +102,18 @@ def orphan_bill_relink(spark: SparkSession, source: str) -> DataFrame:
     Names are compared without case and outer spaces. A row is relinked only if it has exactly one candidate.
     """
     prints, clients = read_tables(spark, source, LEGACY_PRINT, LEGACY_CLIENT)
-    prints, clients = prints.select("ord", *ACCOUNT, "account_name"), account_rows(clients)
+    shown, clients = ["ord", *ACCOUNT, "account_name"], account_rows(clients)
     login = null_if_empty(folded(F.col("account_name")))
-    unowned = SaltedJoin(prints, ACCOUNT).join(prints, clients.select(*ACCOUNT).distinct(), "ord", "left_anti")
-    orphans = materialize(once_per_ord(unowned).withColumn("login", login))
+    # Copies of a row share their ord, so the salt is the row's place in its file.
+    prints = prints.select(*shown, "_metadata.row_index")
+    unowned = SaltedJoin(prints, ACCOUNT).join(prints, clients.select(*ACCOUNT).distinct(), "row_index", "left_anti")
+    orphans = materialize(once_per_ord(unowned.select(shown)).withColumn("login", login))
 
     holders = clients.select(login.alias("login"), *ACCOUNT).distinct()
     logins = holders.groupBy("login").agg(F.count("*").alias("candidates"), F.min("account_number").alias("holder"))
     candidates = F.col("candidates")
     return SaltedJoin(orphans, ["login"]).join(orphans, logins, "ord").select(
-        *prints.columns,
+        *shown,
         or_zero(candidates).alias("candidates"),
         F.when(candidates == 1, F.col("holder")).alias("relinked_account"),
     )

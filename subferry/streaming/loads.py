@@ -1,4 +1,4 @@
-"""The two client loads and login provisioning, run on rows as they arrive."""
+"""The two client loads and login provisioning, run on rows as they arrive. A client feed has no ``ord`` twice."""
 
 from datetime import datetime
 from functools import partial
