@@ -126,6 +126,7 @@ JOBS_BY_TOPIC = {
         monitor.monitor_arriving_clients,
         daily_billing.total_arriving_documents,
         unpaid_bills.track_arriving_bills,
+        unpaid_bills.unpaid_bills,
     ],
 }
 

@@ -1,3 +1,4 @@
+-- For tables with at least one row.
 SELECT column_name, count(*) AS row_count, count(*) FILTER (value IS NULL) AS null_count,
     count(*) FILTER (value = '') AS empty_count,
     count(*) FILTER (value <> trim(value, ' ')) AS padded_count,

@@ -7,7 +7,7 @@ times per account and period stand for any number of receipts, and a bill is joi
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,7 +20,7 @@ from subferry.plans.bills import dated_bills_and_receipts, is_bill, once_per_ord
 from subferry.sources.inputs import LEGACY_PRINT
 from subferry.sources.scratch import materialize
 from subferry.sources.tables import Table
-from subferry.sources.target import Draft, Release, Target
+from subferry.sources.target import Draft, Target
 from subferry.streaming.feed import Feed
 
 PAYMENT_TERM_HOURS = 720
@@ -86,7 +86,7 @@ def track_arriving_bills(feed: Feed, target: Target) -> StreamingQuery:
     return feed.publish(documents, target, "unpaid_bills", add_unanswered_bills)
 
 
-def unpaid_bills(release: Release, run_time: datetime = RUN_TIME) -> DataFrame:
-    """The unanswered bills whose deadline has come by ``run_time``."""
+def unpaid_bills(spark: SparkSession, target: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """List the tracked bills that are still unanswered and whose deadline has come by ``run_time``."""
     overdue = ~F.col("withdrawn") & (F.col("deadline") <= instant(run_time))
-    return release.read(LISTED_BILLS).where(overdue).drop("withdrawn")
+    return Target(spark, target).read(LISTED_BILLS).where(overdue).drop("withdrawn")

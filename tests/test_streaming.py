@@ -143,20 +143,20 @@ def test_daily_totals_count_reprints_once_and_late_rows_on_their_day(deliver):
     )
 
 
-def test_receipts_answer_bills_whenever_they_arrive(deliver):
+def test_receipts_answer_bills_whenever_they_arrive(spark, deliver, target):
     early = [printed(1, "A", "RECEIPT", day(40)), printed(2, "B", "BILL", day(0)), printed(3, "B", "BILL", day(340))]
-    assert rows_of(unpaid_bills(deliver(track_arriving_bills, LEGACY_PRINT, early)), "ord") == Counter([(2,)])
     later = [printed(4, "A", "BILL", day(10)), printed(5, "A", "BILL", day(9.9999)), printed(6, "B", "RECEIPT", day(0))]
-    assert rows_of(unpaid_bills(deliver(track_arriving_bills, LEGACY_PRINT, later)), "ord") == Counter([(5,)])
-    assert rows_of(unpaid_bills(deliver(track_arriving_bills, LEGACY_PRINT, early + later)), "ord") == Counter([(5,)])
+    for batch, unpaid in ((early, 2), (later, 5), (early + later, 5)):
+        deliver(track_arriving_bills, LEGACY_PRINT, batch)
+        assert rows_of(unpaid_bills(spark, target), "ord") == Counter([(unpaid,)])
 
 
-def test_unpaid_bills_equal_a_search_through_all_receipts(spark, deliver):
+def test_unpaid_bills_equal_a_search_through_all_receipts(spark, deliver, target):
     receipt_days = [3, 50, 81, 140, 141, 275]
     receipts = [printed(1000 + number, "A", "RECEIPT", day(number)) for number in receipt_days]
     bills = [printed(number, "A", "BILL", day(number)) for number in range(365)]
     with changed_settings(spark, UNUSUAL_SESSION):
         deliver(track_arriving_bills, LEGACY_PRINT, bills[::2] + receipts[::2])
-        release = deliver(track_arriving_bills, LEGACY_PRINT, bills[1::2] + receipts[1::2])
+        deliver(track_arriving_bills, LEGACY_PRINT, bills[1::2] + receipts[1::2])
     unanswered = [(n,) for n in range(336) if not any(n <= paid <= n + 30 for paid in receipt_days)]
-    assert rows_of(unpaid_bills(release), "ord") == Counter(unanswered)
+    assert rows_of(unpaid_bills(spark, target), "ord") == Counter(unanswered)
