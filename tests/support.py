@@ -1,9 +1,7 @@
 """Building small source folders, and comparing results."""
 
 from collections import Counter
-from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -78,9 +76,8 @@ def assert_matches_sql(result: DataFrame, source: str, sql: str) -> None:
 
 
 def plan_of(frame: DataFrame) -> str:
-    with redirect_stdout(StringIO()) as text:
-        frame.explain("formatted")
-    return text.getvalue()
+    """The text that ``explain`` prints. Capturing that would not be safe among threads."""
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
 
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
