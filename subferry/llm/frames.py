@@ -56,8 +56,9 @@ def own_column(rows: DataFrame, name: str) -> Column:
 
 def restore(rows: DataFrame, worked: DataFrame, **results: Column) -> DataFrame:
     """Undo ``set_aside``: the columns of ``rows``, then the results, which replace columns of their names."""
-    own = [results.pop(name.lower(), F.col(f"_own_{place}")).alias(name) for place, name in enumerate(rows.columns)]
-    return worked.select(*own, *(value.alias(name) for name, value in results.items()))
+    added = {name: value.alias(name) for name, value in results.items()}
+    own = [added.pop(name.lower(), F.col(f"_own_{place}").alias(name)) for place, name in enumerate(rows.columns)]
+    return worked.select(*own, *added.values())
 
 
 def outcome_of(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:

@@ -49,8 +49,8 @@ BASE_RULES = (
 # Credentials whose published formats give them away.
 FORMAT_RULES = (
     Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[^-]*-----END [A-Z ]*PRIVATE KEY-----)?"),
-    Rule("github", r"\bgh[pousr]_[A-Za-z0-9]{36,}"),
-    Rule("slack", r"\bxox[a-z]-[A-Za-z0-9-]{10,}"),
+    Rule("github", r"(?<!\w)gh[pousr]_[A-Za-z0-9]{36,}"),
+    Rule("slack", r"(?<!\w)xox[a-z]-[A-Za-z0-9-]{10,}"),
     Rule("jwt", r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
     Rule("url_login", r"://[^\s:/@]+:[^\s/@]+@"),
 )
