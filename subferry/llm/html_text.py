@@ -32,7 +32,7 @@ _ARTICLE_SHARE = 1 / 4
 
 
 class _Member(NamedTuple):
-    """A token's place in its class, and the prose that it has in an average page. Classes rank by their pages."""
+    """A token's place in its class, and the prose that it has in an average page."""
 
     rank: int
     place: int
@@ -56,7 +56,7 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _templates(pages: DataFrame, min_pages: int, min_share: float) -> DataFrame:
-    """For each ``host``, its large and frequent classes as JSON, the most frequent first and each in page order.
+    """For each ``host``, its large and frequent classes as JSON, ranked by pages and size, each in page order.
 
     A host has at most its average page's tokens divided by ``min_share``, however many pages it has.
     """
@@ -77,8 +77,8 @@ def _templates(pages: DataFrame, min_pages: int, min_share: float) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("place", "role", "prose"))).alias("members"),
         F.bool_or("is_tag").alias("has_tag"),
     )
-    described = F.struct("pages", F.col("members.role").alias("roles"), F.col("members.prose").alias("prose"))
-    large = classes.where(F.col("has_tag") & (F.size("members") > 1))
+    large = classes.withColumn("size", F.size("members")).where(F.col("has_tag") & (F.col("size") > 1))
+    described = F.struct("pages", "size", F.col("members.role").alias("roles"), F.col("members.prose").alias("prose"))
     return large.groupBy("host").agg(F.to_json(F.sort_array(F.collect_list(described), asc=False)).alias("template"))
 
 
@@ -91,7 +91,7 @@ def _members(template: str | None) -> dict[int, _Member]:
 
 
 def _invalid_class(members: list[_Member]) -> int | None:
-    """A class whose tokens are out of order in a page, or the rarer of two that overlap without nesting."""
+    """A class whose tokens are out of order in a page, or the lesser of two that overlap without nesting."""
     awaited = []
     for rank, place, class_size, _ in members:
         if place > 0:
