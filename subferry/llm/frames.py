@@ -56,9 +56,10 @@ def own_column(rows: DataFrame, name: str) -> Column:
 
 def restore(rows: DataFrame, worked: DataFrame, **results: Column) -> DataFrame:
     """Undo ``set_aside``: the columns of ``rows``, then the results, which replace columns of their names."""
-    added = {name: value.alias(name) for name, value in results.items()}
-    own = [added.pop(name.lower(), F.col(f"_own_{place}").alias(name)) for place, name in enumerate(rows.columns)]
-    return worked.select(*own, *added.values())
+    names = [name.lower() if name.lower() in results else name for name in rows.columns]
+    names += [name for name in results if name not in names]
+    # Named only afterwards, or a result could take a restored column for a working one.
+    return worked.select(*(results.get(name, f"_own_{place}") for place, name in enumerate(names))).toDF(*names)
 
 
 def outcome_of(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
