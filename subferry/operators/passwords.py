@@ -38,6 +38,8 @@ def load_bcrypt() -> Callable[[bytes, bytes], bytes]:
         hashpw.restype = ctypes.c_char_p
 
     def checked(password: bytes, setting: bytes) -> bytes:
+        if b"\0" in password[:_PASSWORD_BYTES]:
+            raise ValueError("a password holds a NUL byte, at which bcrypt would stop reading it")
         hashed = hashpw(password[:_PASSWORD_BYTES], setting)
         if not hashed or not hashed.startswith(b"$2a$"):
             raise RuntimeError("libcrypt cannot make bcrypt hashes here; install the bcrypt package on the executors")
