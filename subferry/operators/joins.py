@@ -2,7 +2,8 @@
 
 import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from math import ceil
 
 import pyarrow as pa
@@ -71,6 +72,15 @@ class SaltedJoin:
         return marked.select(*side.columns, salt.alias("_salt"))
 
 
+def prepared_lookup(
+    like: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str, how: str = "left"
+) -> Callable[[DataFrame], DataFrame]:
+    """A ``lookup_join`` whose measuring is done, so that several can be prepared at the same time."""
+    if fits_broadcast(table):
+        return lambda rows: rows.join(F.broadcast(table), list(keys), how)
+    return partial(SaltedJoin(like, keys).join, table=table, row_id=row_id, how=how)
+
+
 def lookup_join(
     rows: DataFrame,
     table: DataFrame,
@@ -84,6 +94,4 @@ def lookup_join(
     Measuring evaluates ``table``, so materialize one that is costly. If ``rows`` are costly, pass the
     table that they come from as ``like``.
     """
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(keys), how)
-    return SaltedJoin(rows if like is None else like, keys).join(rows, table, row_id, how)
+    return prepared_lookup(rows if like is None else like, table, keys, row_id, how)(rows)

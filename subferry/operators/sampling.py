@@ -4,11 +4,14 @@ They only decide how work is spread over tasks. No result depends on which rows
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Work is spread over one share per shuffle partition, up to this many.
 MAX_SHARES = 8192
 # This many sampled rows stand for one share of the table.
 SAMPLED_PER_SHARE = 32
+# More than a row takes in a file, so that the size of the files gives too low a count of rows.
+_GENEROUS_ROW_BYTES = 256
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -16,7 +19,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _fewest_rows(rows: DataFrame) -> int:
+    """A low estimate of the number of rows, from the size of the files behind them; a count if there are none."""
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    leaves = [scans.apply(place) for place in range(scans.size())]
+    sizes = [leaf.relation().sizeInBytes() for leaf in leaves if leaf.nodeName() == "LogicalRelation"]
+    return max(sizes) // _GENEROUS_ROW_BYTES if sizes else rows.count()
+
+
 def balance_sample(rows: DataFrame) -> DataFrame:
-    """About ``SAMPLED_PER_SHARE`` rows for each share, however large the table is."""
+    """At most ``SAMPLED_PER_SHARE`` rows for each share, in one pass: too many are drawn, and then thinned out."""
     wanted = min(shuffle_partitions(rows.sparkSession), MAX_SHARES) * SAMPLED_PER_SHARE
-    return rows.sample(fraction=wanted / max(rows.count(), wanted), seed=0)
+    drawn = rows.sample(fraction=wanted / max(_fewest_rows(rows), wanted), seed=0)
+    return drawn.orderBy(F.rand(seed=1)).limit(wanted)

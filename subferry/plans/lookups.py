@@ -3,13 +3,13 @@
 Rows are identified by ``id`` throughout. Null matches nothing, and a repeated name repeats no row.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subferry.functions.constants import constant
-from subferry.operators.joins import lookup_join
+from subferry.operators.joins import lookup_join, prepared_lookup
 from subferry.operators.wildcards import match_patterns
 from subferry.sources.scratch import materialize
 
@@ -25,13 +25,18 @@ CODE_LIST_OF_FIELD = {
 MAX_INLINE_CODES = 200
 
 
+def plan_lookup(rows: DataFrame, plans: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Match the profiles of ``rows``, and prepare the join of ``with_plan_id``."""
+    matches = match_patterns(rows, "profile", plans).select("profile", F.col("match_id").alias("plan_id"))
+    return prepared_lookup(rows, materialize(matches), ["profile"], "id")
+
+
 def with_plan_id(rows: DataFrame, plans: DataFrame) -> DataFrame:
     """Add ``plan_id``: the smallest id among the plans that ``profile`` matches, or null.
 
     Each distinct profile is matched once. ``rows`` are scanned twice.
     """
-    matches = match_patterns(rows, "profile", plans).select("profile", F.col("match_id").alias("plan_id"))
-    return lookup_join(rows, materialize(matches), ["profile"], "id")
+    return plan_lookup(rows, plans)(rows)
 
 
 def with_plan(rows: DataFrame, plans: DataFrame, row_id: str = "id") -> DataFrame:
