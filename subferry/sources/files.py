@@ -23,6 +23,15 @@ class SharedPath:
         uri = self._system.makeQualified(self._path).toUri()
         return uri.getPath() if uri.getScheme() == "file" else None
 
+    def size(self) -> int:
+        """The bytes of a file, or of all files in a folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
+    def files(self) -> dict[str, int]:
+        """The location and bytes of each file in a folder, also of those whose names Spark's readers hide."""
+        entries = self._system.listStatus(self._path)
+        return {entry.getPath().toString(): entry.getLen() for entry in entries if entry.isFile()}
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._path)

@@ -23,9 +23,9 @@ def _shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
+def scratch_folder(spark: SparkSession, purpose: str, parent: str | None = None) -> str:
     """Make an empty shared folder that lasts until the enclosing ``scratch_scope`` or the application ends."""
-    folder = TemporaryFolder(spark, _shared_folder(spark), f"subferry-{purpose}")
+    folder = TemporaryFolder(spark, parent or _shared_folder(spark), f"subferry-{purpose}")
     scope = _scoped_folders.get()
     if scope is not None:
         scope.append(folder)

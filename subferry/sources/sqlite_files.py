@@ -1,17 +1,21 @@
 """Extracts that come as the legacy system's own SQLite files.
 
 In a folder that is mounted on the executors, tasks read ranges of row ids, so even a single large file
-is read in parallel. SQLite cannot seek in HDFS or an object store. There a task is handed a whole
-file, which Spark allows up to 2 GB. Nothing may write to the files meanwhile.
+is read in parallel. SQLite cannot seek in HDFS or an object store, so files from there are first
+streamed, block by block and by many tasks, into a mounted staging folder. Only a cluster without any
+such folder has to hand each file to one task whole. Nothing may write to the files meanwhile.
 """
 
+import os
+import re
 import sqlite3
 import sys
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from functools import partial
-from math import ceil
+from math import ceil, gcd
 from posixpath import basename
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -19,11 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from subferry.operators.joins import lookup_join
 from subferry.sources.control_totals import control_totals
 from subferry.sources.files import SharedPath
 from subferry.sources.inputs import LEGACY_CLIENT, LEGACY_GROUP, LEGACY_PLAN, LEGACY_PRINT, LEGACY_SERVER
-from subferry.sources.scratch import materialize, scratch_scope
+from subferry.sources.scratch import materialize, scratch_folder, scratch_scope
 from subferry.sources.tables import Table, land_tables
 
 # The legacy database's name for each extract, and its names for the extract's columns after ord.
@@ -47,43 +50,82 @@ _ROWS_PER_BATCH = 5_000
 _MIN_ROW_BYTES = 8
 # Without a stored ord, each file gets this many positions for its row ids.
 _POSITIONS_PER_FILE = 2**40
+_BLOCK_BYTES = 1 << 20
+# The largest file that Spark can hand to a task whole.
+MAX_WHOLE_FILE_BYTES = 2_000_000_000
+
+# What writers leave beside their files.
+_MARKER = re.compile(r"_SUCCESS|\..*\.crc")
+_TEXT_COLUMNS = max(len(table.columns) for table in STORED_AS) - 1
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 @contextmanager
-def _read_only(file: dict) -> Iterator[sqlite3.Connection]:
-    """A connection to the file at ``uri``, or to its ``content`` if Spark has fetched that."""
-    address = ":memory:" if "content" in file else f"{file['uri']}?mode=ro&immutable=1"
+def _read_only(path: str, content: bytes | None = None) -> Iterator[sqlite3.Connection]:
+    """A connection to a mounted file, or to its ``content`` if Spark has fetched that."""
+    address = f"file:{quote(path)}?mode=ro&immutable=1" if content is None else ":memory:"
     try:
         with closing(sqlite3.connect(address, uri=True)) as database:
-            if "content" in file:
-                database.deserialize(file.pop("content"))
+            if content is not None:
+                database.deserialize(content)
             yield database
     except sqlite3.Error as error:
-        raise OSError(f"cannot read {file['uri']}: {error}") from error
+        raise OSError(f"cannot read {basename(path)}: {error}") from error
+
+
+def _spans(database: sqlite3.Connection, selects: dict[str, str]) -> Iterator[dict]:
+    """Check that a file has every table and column, and give the row ids that each table spans in it."""
+    for name, select in selects.items():
+        database.execute(select, (0, -1))
+        ends = f"SELECT (SELECT min(rowid) FROM `{name}`), (SELECT max(rowid) FROM `{name}`)"
+        first, last = database.execute(ends).fetchone()
+        if first is not None:
+            yield {"name": name, "first": first, "last": last}
+
+
+def _rows_of(database: sqlite3.Connection, select: str, part: dict, width: int) -> Iterator[pa.RecordBatch]:
+    """The rows of a range, as ``_row_layout`` declares them."""
+    cursor = database.execute(select, (part["first"], part["last"]))
+    while rows := cursor.fetchmany(_ROWS_PER_BATCH):
+        ords, *texts = zip(*rows)
+        texts += [[None] * len(rows)] * (width - len(texts))
+        origin = {name: [part[name]] * len(rows) for name in ("name", "file_number")}
+        values = {f"text{place}": pa.array(column, pa.string()) for place, column in enumerate(texts)}
+        yield pa.record_batch(origin | {"ord": pa.array(ords, pa.int64())} | values)
+
+
+def _row_layout(width: int) -> str:
+    return ", ".join(["name string, file_number bigint, ord bigint", *(f"text{n} string" for n in range(width))])
 
 
 def _inspect_files(selects: dict[str, str], files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Check that each file has every table and column, and give the row ids that each table spans in it."""
     for file in (row for batch in files for row in batch.to_pylist()):
-        with _read_only(file) as database:
-            for name, select in selects.items():
-                database.execute(select, (0, -1))
-                ends = f"SELECT (SELECT min(rowid) FROM `{name}`), (SELECT max(rowid) FROM `{name}`)"
-                first, last = database.execute(ends).fetchone()
-                if first is not None:
-                    yield pa.RecordBatch.from_pylist([file | {"name": name, "first": first, "last": last}])
+        with _read_only(file["path"]) as database:
+            yield from (pa.RecordBatch.from_pylist([file | span]) for span in _spans(database, selects))
 
 
-def _read_ranges(select: str, schema: pa.Schema, ranges: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows of each range, followed by the number of their file."""
+def _read_ranges(select: str, width: int, ranges: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in (row for batch in ranges for row in batch.to_pylist()):
-        with _read_only(part) as database:
-            cursor = database.execute(select, (part["first"], part["last"]))
-            while rows := cursor.fetchmany(_ROWS_PER_BATCH):
-                yield pa.record_batch([*zip(*rows), [part["file_number"]] * len(rows)], schema=schema)
+        with _read_only(part["path"]) as database:
+            yield from _rows_of(database, select, part, width)
+
+
+def _read_whole(selects: dict, numbers: dict[str, int], files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for file in (row for batch in files for row in batch.to_pylist()):
+        with _read_only(file["path"], file.pop("content")) as database:
+            for span in _spans(database, selects):
+                part = span | {"file_number": numbers[basename(file["path"])]}
+                yield from _rows_of(database, selects[span["name"]], part, _TEXT_COLUMNS)
+
+
+def _write_blocks(path: str, block_bytes: int, blocks: Iterator[tuple[int, bytes]]) -> list:
+    with open(os.open(path, os.O_WRONLY | os.O_CREAT, 0o600), "wb") as copy:
+        for number, block in blocks:
+            copy.seek(number * block_bytes)
+            copy.write(block)
+    return []
 
 
 def _select(table: Table, raw: bool) -> str:
@@ -96,72 +138,88 @@ def _select(table: Table, raw: bool) -> str:
     return f"SELECT {'rowid' if raw else '`ord`'}, {', '.join(values)} FROM `{name}` WHERE rowid BETWEEN ? AND ?"
 
 
-class _DatabaseFolder:
-    """A folder of SQLite files, and the way in which tasks get at them."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
-        self._is_mounted = SharedPath(spark, folder).mounted_at() is not None
-        self._files = spark.read.format("binaryFile").load(folder).withColumn("uri", F.col("_metadata.file_path"))
-        if not self._files.inputFiles():
-            raise FileNotFoundError(f"no database files in {folder}")
-
-    def listing(self) -> DataFrame:
-        """The ``uri``, ``bytes`` and ``file_number`` of each file, numbered by name."""
-        sizes = dict(sorted(self._files.select("uri", "length").collect()))
-        # Spark lists an empty file but gives no row for it.
-        empty = set(map(basename, self._files.inputFiles())) - set(map(basename, sizes))
-        if empty:
-            raise OSError(f"cannot read {min(empty)}: the file is empty")
-        files = pa.table({"uri": list(sizes), "bytes": list(sizes.values()), "file_number": range(len(sizes))})
-        return self._spark.createDataFrame(files)
-
-    def as_tasks(self, parts: DataFrame, tasks: int) -> DataFrame:
-        """Rows that each name a file, spread over so many tasks or, if they cannot open it, with its ``content``."""
-        if self._is_mounted:
-            return parts.repartition(tasks)
-        return lookup_join(self._files.select("uri", "content"), parts, ["uri"], "uri", "inner")
-
-    def row_ranges(self, raw: bool) -> DataFrame:
-        """Ranges of row ids that cover each table of each file, with an estimate of the ``rows`` in each."""
-        inspect = partial(_inspect_files, {name: _select(table, raw) for table, (name, _) in STORED_AS.items()})
-        spans = self.as_tasks(self.listing(), self._spark.sparkContext.defaultParallelism).mapInArrow(
-            inspect, "uri string, bytes bigint, file_number bigint, name string, first bigint, last bigint"
+def _database_files(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The location and bytes of each file, in the order of their names."""
+    listed = SharedPath(spark, folder).files()
+    files = {file: listed[file] for file in sorted(listed) if not _MARKER.fullmatch(basename(file))}
+    if not files:
+        raise FileNotFoundError(f"no database files in {folder}")
+    for file, size in files.items():
+        if size == 0:
+            raise OSError(f"cannot read {basename(file)}: the file is empty")
+        if basename(file)[0] in "_." and SharedPath(spark, folder).mounted_at() is None:
+            raise OSError(f"cannot read {basename(file)}: Spark does not fetch a file whose name starts like this")
+    return files
+
+
+def _stage(spark: SparkSession, files: dict[str, int], mount: str) -> None:
+    """Copy files into a mounted folder. Each task streams one split, and a retried one writes the same bytes."""
+    copies = []
+    for file, size in files.items():
+        block_bytes = gcd(size, _BLOCK_BYTES)
+        blocks = spark.sparkContext.newAPIHadoopFile(
+            re.sub(r"[][*?{}\\]", r"\\\g<0>", file),
+            "org.apache.spark.input.FixedLengthBinaryInputFormat",
+            "org.apache.hadoop.io.LongWritable",
+            "org.apache.hadoop.io.BytesWritable",
+            conf={"org.apache.spark.input.FixedLengthBinaryInputFormat.recordLength": str(block_bytes)},
         )
-        width = F.col("last") - F.col("first") + 1
-        spans = spans.withColumn("ids_per_row", F.ceil(width / (F.col("bytes") / _MIN_ROW_BYTES)))
-        spans = spans.withColumn("step", F.col("ids_per_row") * ROWS_PER_TASK if self._is_mounted else width)
-        ranges = spans.withColumn("first", F.explode(F.sequence("first", "last", "step")))
-        ranges = ranges.withColumn("last", F.col("first") + (F.least(width, "step") - 1))
-        return ranges.withColumn("rows", width / F.col("ids_per_row"))
-
-
-def _table_rows(ranges: DataFrame, table: Table, raw: bool) -> DataFrame:
-    texts = table.columns[1:]
-    schema = pa.schema([("ord", pa.int64()), *((name, pa.string()) for name in texts), ("file_number", pa.int64())])
-    rows = ranges.mapInArrow(
-        partial(_read_ranges, _select(table, raw), schema),
-        ", ".join(["ord bigint", *(f"{name} string" for name in texts), "file_number bigint"]),
-    )
-    offset = F.col("file_number") * _POSITIONS_PER_FILE if raw else 0
-    return rows.withColumns(table.converted_from_text() | {"ord": F.col("ord") + offset}).select(table.columns)
-
-
-def ingest_databases(spark: SparkSession, files: str, landing: str, raw: bool = False) -> DataFrame:
+        copies.append(blocks.mapPartitions(partial(_write_blocks, f"{mount}/{basename(file)}", block_bytes)))
+    spark.sparkContext.union(copies).count()
+
+
+def _read_mounted(spark: SparkSession, files: dict[str, int], mount: str, selects: dict) -> dict[Table, DataFrame]:
+    """Each table's rows, read by ranges of row ids once every file has passed its inspection."""
+    paths, cores = [f"{mount}/{basename(file)}" for file in files], spark.sparkContext.defaultParallelism
+    listing = pa.table({"path": paths, "bytes": list(files.values()), "file_number": range(len(files))})
+    layout = "path string, bytes bigint, file_number bigint, name string, first bigint, last bigint"
+    spans = spark.createDataFrame(listing).repartition(cores).mapInArrow(partial(_inspect_files, selects), layout)
+    ids = F.col("last") - F.col("first") + 1
+    spans = spans.withColumn("ids_per_row", F.ceil(ids / (F.col("bytes") / _MIN_ROW_BYTES)))
+    step = F.col("ids_per_row") * ROWS_PER_TASK
+    ranges = spans.withColumn("first", F.explode(F.sequence("first", "last", step)))
+    ranges = materialize(ranges.withColumn("last", F.col("first") + (F.least(ids, step) - 1)))
+
+    totals = ranges.groupBy("name").agg(F.count("*"), F.sum(ids / F.col("ids_per_row")))
+    sizes, tables = {name: size for name, *size in totals.collect()}, {}
+    for table, (name, _) in STORED_AS.items():
+        (count, rows), width = sizes.get(name, (1, 0)), len(table.columns) - 1
+        own = ranges.where(F.col("name") == name).repartition(max(ceil(rows / ROWS_PER_TASK), min(count, cores)))
+        tables[table] = own.mapInArrow(partial(_read_ranges, selects[name], width), _row_layout(width))
+    return tables
+
+
+def _read_unmounted(spark: SparkSession, files: dict[str, int], folder: str, selects: dict) -> dict[Table, DataFrame]:
+    """Each table's rows, all five from one fetch of each file."""
+    if (size := max(files.values())) > MAX_WHOLE_FILE_BYTES:
+        raise OSError(f"a file of {size} bytes in {folder} needs a staging folder that is mounted on the executors")
+    numbers = {basename(file): number for number, file in enumerate(files)}
+    fetched = spark.read.format("binaryFile").load(folder).select("path", "content")
+    rows = materialize(fetched.mapInArrow(partial(_read_whole, selects, numbers), _row_layout(_TEXT_COLUMNS)))
+    return {table: rows.where(F.col("name") == name) for table, (name, _) in STORED_AS.items()}
+
+
+def _typed(rows: DataFrame, table: Table, raw: bool) -> DataFrame:
+    ord_ = F.col("ord") + (F.col("file_number") * _POSITIONS_PER_FILE if raw else 0)
+    texts = (F.col(f"text{place}").alias(name) for place, name in enumerate(table.columns[1:]))
+    return rows.select(ord_.alias("ord"), *texts).withColumns(table.converted_from_text())
+
+
+def ingest_databases(
+    spark: SparkSession, files: str, landing: str, raw: bool = False, staging: str | None = None
+) -> DataFrame:
     """Land the five legacy tables from a folder of SQLite files in a source folder; return their control totals.
 
-    Nothing is written unless every file can be opened and has every table and column. ``raw`` files
-    come straight from the legacy system and lack ``ord`` and the times of saving and printing. Their
-    rows are ordered by file name and row id, and the times are null.
+    Every file counts but ``_SUCCESS`` and checksums, and nothing is written unless each can be opened and
+    has every table and column. ``raw`` files come straight from the legacy system and lack ``ord`` and the
+    times of saving and printing. Their rows are ordered by file name and row id, and the times are null.
+    Files that are not mounted pass through a new folder in ``staging``, by default in the shared folder.
     """
-    folder = _DatabaseFolder(spark, files)
+    found, mount = _database_files(spark, files), SharedPath(spark, files).mounted_at()
+    selects = {name: _select(table, raw) for table, (name, _) in STORED_AS.items()}
     with scratch_scope():
-        ranges = materialize(folder.row_ranges(raw))
-        sizes = {name: size for name, *size in ranges.groupBy("name").agg(F.count("*"), F.sum("rows")).collect()}
-        contents = {}
-        for table, (name, _) in STORED_AS.items():
-            count, rows = sizes.get(name, (1, 0))
-            tasks = max(ceil(rows / ROWS_PER_TASK), min(count, spark.sparkContext.defaultParallelism))
-            contents[table] = _table_rows(folder.as_tasks(ranges.where(F.col("name") == name), tasks), table, raw)
-        land_tables(spark, landing, contents)
+        if mount is None and (mount := SharedPath(spark, scratch_folder(spark, "staging", staging)).mounted_at()):
+            _stage(spark, found, mount)
+        rows = _read_mounted(spark, found, mount, selects) if mount else _read_unmounted(spark, found, files, selects)
+        land_tables(spark, landing, {table: _typed(rows[table], table, raw) for table in STORED_AS})
     return control_totals(spark, landing, STORED_AS)

@@ -1,6 +1,7 @@
 """SQLite extracts."""
 
 import sqlite3
+import uuid
 from collections import Counter
 from contextlib import closing
 from datetime import datetime
@@ -10,7 +11,6 @@ import pytest
 
 from subferry.session import changed_settings
 from subferry.sources import sqlite_files
-from subferry.sources.files import SharedPath
 from subferry.sources.inputs import LEGACY_GROUP, LEGACY_PRINT
 from subferry.sources.sqlite_files import STORED_AS, ingest_databases
 from subferry.sources.tables import read_table
@@ -31,10 +31,17 @@ def write_database(path: Path, tables: dict[str, list[dict]], afterwards: str =
         database.commit()
 
 
-@pytest.mark.parametrize("is_mounted", [True, False])
-def test_tables_land_exactly_however_rows_are_spread(spark, odd_source, tmp_path, monkeypatch, is_mounted):
-    if not is_mounted:
-        monkeypatch.setattr(SharedPath, "mounted_at", lambda path: None)
+def in_a_store(spark, folder: Path) -> str:
+    """The folder under an address that only Spark can open, as one in HDFS or an object store is."""
+    store = uuid.uuid4().hex
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{store}.link./folder", folder.as_uri())
+    return f"viewfs://{store}/folder"
+
+
+@pytest.mark.parametrize("access", ["mounted", "staged", "whole"])
+def test_tables_land_exactly_however_rows_are_spread(spark, odd_source, tmp_path, monkeypatch, access):
+    if access != "whole":
+        monkeypatch.setattr(sqlite_files, "MAX_WHOLE_FILE_BYTES", 0)
     monkeypatch.setattr(sqlite_files, "ROWS_PER_TASK", 100)
     tables, files = odd_tables(), tmp_path / "files"
     write_database(files / "small #1?.db", {name: rows[:3] for name, rows in tables.items()})
@@ -42,8 +49,10 @@ def test_tables_land_exactly_however_rows_are_spread(spark, odd_source, tmp_path
     write_database(files / "empty.db", {})
     before = {file: file.read_bytes() for file in files.iterdir()}
 
+    folder = str(files) if access == "mounted" else in_a_store(spark, files)
+    staging = in_a_store(spark, tmp_path) if access == "whole" else None
     with changed_settings(spark, UNUSUAL_SESSION):
-        totals = rows_of(ingest_databases(spark, str(files), f"{tmp_path}/landing"))
+        totals = rows_of(ingest_databases(spark, folder, f"{tmp_path}/landing", staging=staging))
     assert {file: file.read_bytes() for file in files.iterdir()} == before
     expected = Counter()
     for table in STORED_AS:
@@ -92,6 +101,25 @@ def test_one_bad_file_stops_the_ingest_before_anything_lands(spark, tmp_path, da
     assert not (tmp_path / "landing").exists()
 
 
+def test_a_file_that_spark_would_hide_is_landed_or_refused(spark, tmp_path):
+    files = tmp_path / "files"
+    for number, name in enumerate(["a.db", "_b.db", ".c.db"]):
+        write_database(files / name, {"legacy_group": [{"ord": number, "name": name}]})
+    (files / "_SUCCESS").touch()
+    ingest_databases(spark, str(files), f"{tmp_path}/landing")
+    assert read_table(spark, f"{tmp_path}/landing", LEGACY_GROUP).count() == 3
+    with pytest.raises(OSError, match="cannot read .c.db"):
+        ingest_databases(spark, in_a_store(spark, files), f"{tmp_path}/refused")
+
+
+def test_a_file_too_large_for_one_task_asks_for_a_staging_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sqlite_files, "MAX_WHOLE_FILE_BYTES", 100)
+    write_database(tmp_path / "files" / "a.db", {})
+    store = in_a_store(spark, tmp_path)
+    with pytest.raises(OSError, match="staging folder"):
+        ingest_databases(spark, f"{store}/files", f"{tmp_path}/landing", staging=store)
+
+
 def test_a_folder_without_files_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         ingest_databases(spark, str(tmp_path), f"{tmp_path}/landing")
