@@ -1,12 +1,18 @@
 """Scoring pairs of accounts as one person, with weights learned from all pairs but without forming them.
 
-For every combination of fields, the accounts that agree in it are lined up by number. The places in
-those lines count all agreeing pairs exactly, which is all that the model needs. Only neighbours in a
-line are paired, so n copies give n - 1 pairs, and yet every account meets a partner that agrees with
-it in as much as any other does.
+Accounts that are equal in every compared field are folded into one *record*. The records that agree in some
+combination of fields form a *line*. The sizes of the lines count all agreeing pairs, which is all that the model
+needs. The weight of a pair is that of the line of exactly what it agrees in, so pairs are formed only in the lines
+that reach the threshold, and none that reaches it is missed.
+
+A contact value says less the more records hold it. Agreement in it counts, in fitting and in scoring alike, by
+its *trust*, which falls smoothly from 1 for a personal value towards 0 for a placeholder.
 """
 
+from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
+from math import prod
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,72 +20,118 @@ from pyspark.sql import functions as F
 
 from subferry.functions.constants import constant
 from subferry.functions.contacts import comparable_email, number_pieces, subscriber_numbers
-from subferry.functions.text import labels_that_apply, repair_enye, squeezed
-from subferry.matching.links import MAX_HOLDERS, account_groups
-from subferry.matching.mixture import CONTACT_FIELDS, FIELD_BITS, PATTERNS, PairMixture, fit_mixture
-from subferry.operators.ordering import SlicedWindow, key_sum, previous_row, row_number
-from subferry.operators.picking import last_per_key
+from subferry.functions.text import labels_that_apply, matches_whole, repair_enye, squeezed
+from subferry.matching.mixture import (
+    BOTH_NAMES,
+    CONTACT_FIELDS,
+    FIELD_BITS,
+    NEAR_NAME,
+    PATTERNS,
+    POSSIBLE_PATTERNS,
+    PairMixture,
+    fit_mixture,
+)
+from subferry.operators.components import connected_components
+from subferry.operators.joins import SaltedJoin, lookup_join
+from subferry.operators.ordering import SlicedWindow, key_sum
+from subferry.operators.similarity import near_pairs_within
 from subferry.plans.accounts import ACCOUNT, current_accounts
+from subferry.session import side_by_side
 from subferry.sources.inputs import LEGACY_CLIENT
+from subferry.sources.outputs import SUBSCRIPTION
 from subferry.sources.scratch import materialize
 from subferry.sources.tables import read_table
+from subferry.sources.target import Target
 
 PAIR = ["account_a", "account_b"]
+# Agreement in a contact value counts half if this many other records hold the value too.
+HALF_TRUST_HOLDERS = 10
+WELL_FORMED_ACCOUNT = "[0-9]{10}"
+
+_CONTACT_PATTERNS = [pattern for pattern in range(NEAR_NAME) if not pattern & BOTH_NAMES]
+
+
+def _name_parts(name: Column) -> dict[str, Column]:
+    family = F.when(name.contains(" "), F.substring_index(name, " ", -1))
+    return {"given_name": F.substring_index(name, " ", 1), "family_name": family}
 
 
 def comparable_accounts(clients: DataFrame) -> DataFrame:
     """Each account's last row in the forms that are compared; what is unusable is null."""
-    current = current_accounts(clients, "client_name", "address", "email", "contact_number")
-    name = F.col("name")
-    return current.withColumn("name", squeezed(repair_enye(F.col("client_name")))).select(
+    current = current_accounts(clients, "client_name", "address", "email", "contact_number").select(
         *ACCOUNT,
-        F.substring_index(name, " ", 1).alias("given_name"),
-        F.when(name.contains(" "), F.substring_index(name, " ", -1)).alias("family_name"),
+        squeezed(repair_enye(F.col("client_name"))).alias("name"),
         squeezed(F.col("address")).alias("address"),
         comparable_email(F.col("email")).alias("email"),
         F.get(subscriber_numbers(number_pieces(F.col("contact_number"))), 0).alias("phone"),
     )
+    return current.withColumns(_name_parts(F.col("name")))
+
 
+def _with_trust(records: DataFrame, half_trust_holders: int) -> DataFrame:
+    """Add ``<field>_trust`` for each contact field; null if no other account has the value."""
+    cells = (F.struct(F.lit(field).alias("field"), F.col(field).alias("value")) for field in CONTACT_FIELDS)
+    values = records.select("record", "accounts", F.inline(F.array(*cells))).where(F.col("value").isNotNull())
+    by_value = SlicedWindow(values, ["field", "value"], ["record"])
+    counted = by_value.with_columns(values, holders=key_sum(F.lit(1)), sharers=key_sum(F.col("accounts")))
+    trust = 1 / (1 + F.pow((F.col("holders") - 1) / half_trust_holders, 2))
+    trusts = (F.max(F.when(F.col("field") == field, trust)).alias(f"{field}_trust") for field in CONTACT_FIELDS)
+    return records.join(counted.where(F.col("sharers") > 1).groupBy("record").agg(*trusts), "record", "left")
 
-def _shared_values(accounts: DataFrame) -> DataFrame:
-    """Each account's values that some other account has too, as an array of ``bit``, ``value`` and ``holders``."""
-    cells = (F.struct(F.lit(bit).alias("bit"), F.col(field).alias("value")) for field, bit in FIELD_BITS.items())
-    values = accounts.select(*ACCOUNT, F.inline(F.array(*cells))).where(F.col("value").isNotNull())
-    counted = SlicedWindow(values, ["bit", "value"], ACCOUNT).with_columns(values, holders=key_sum(F.lit(1)))
-    one_per_field = F.sort_array(F.collect_list(F.struct("bit", "value", "holders")))
-    shared = counted.where(F.col("holders") > 1)
-    return shared.groupBy(*ACCOUNT).agg(one_per_field.alias("shared"), F.bit_or("bit").alias("bits"))
 
+def _agreement(one: dict | Column, other: dict | Column, fields: Sequence[str] = tuple(FIELD_BITS)) -> Column:
+    return sum(F.when(one[field] == other[field], FIELD_BITS[field]).otherwise(0) for field in fields)
 
-def _has_bit(bit: Column | int) -> Column:
+
+def _near_names(records: DataFrame, max_edits: int) -> DataFrame:
+    """Each pair of a ``name`` and an ``other`` that are near, once, with the ``name_bits`` in which they agree."""
+    names = materialize(records.select(F.lit(0).alias("everyone"), "name").dropna().distinct())
+    one, other = _name_parts(F.col("name")), _name_parts(F.col("other"))
+    near = near_pairs_within(names, ["everyone"], "name", "other", max_edits)
+    compared = near.select("name", "other", _agreement(one, other, list(one)).alias("name_bits"))
+    return compared.where(F.col("name_bits") != BOTH_NAMES)
+
+
+def _has_bit(bit: int) -> Column:
     return F.col("pattern").bitwiseAND(bit) != 0
 
 
-def neighbouring_pairs(accounts: DataFrame) -> DataFrame:
-    """Each pair of neighbours in the line of a ``pattern``, and how many ``earlier`` accounts ``account_b`` has there.
+def _lines(records: DataFrame, patterns: Sequence[int]) -> DataFrame:
+    """Each record in the ``line`` of each ``pattern`` in which it could agree with another account."""
+    usable = {field: F.col(f"{field}_trust" if field in CONTACT_FIELDS else field) for field in FIELD_BITS}
+    usable_bits = sum(F.when(usable[field].isNotNull(), bit).otherwise(0) for field, bit in FIELD_BITS.items())
+    patterned = records.withColumn("pattern", F.explode(constant(list(patterns), "array<int>")))
+    possible = patterned.where(F.col("pattern").bitwiseAND(usable_bits + NEAR_NAME) == F.col("pattern"))
+    agreed = (F.when(_has_bit(bit), F.col(field)) for field, bit in FIELD_BITS.items())
+    return possible.withColumn("line", F.xxhash64("pattern", *agreed))
 
-    ``<field>_crowd`` is the number of holders of the agreeing contact value if that is a placeholder.
-    """
-    patterned = materialize(_shared_values(accounts)).withColumn("pattern", F.explode(F.sequence(F.lit(1), "bits")))
-    lined = patterned.where(F.col("pattern").bitwiseOR(F.col("bits")) == F.col("bits")).select(
-        *ACCOUNT, "pattern", F.filter("shared", lambda value: _has_bit(value["bit"])).alias("agreed")
-    )
-    placed = SlicedWindow(lined, ["agreed"], ACCOUNT).with_columns(
-        lined, place=row_number(), before=previous_row(*ACCOUNT)
-    )
-    holders = F.map_from_arrays("agreed.bit", "agreed.holders")
-    crowds = {field: F.try_element_at(holders, F.lit(FIELD_BITS[field])) for field in CONTACT_FIELDS}
-    return placed.where(F.col("place") > 1).select(
-        F.col("before.account_number").alias("account_a"),
-        F.col("account_number").alias("account_b"),
-        "pattern",
-        (F.col("place") - 1).alias("earlier"),
-        *(F.when(crowd > MAX_HOLDERS, crowd).alias(f"{field}_crowd") for field, crowd in crowds.items()),
-    )
+
+def _line_trust() -> Column:
+    trusts = (F.when(_has_bit(FIELD_BITS[field]), F.col(f"{field}_trust")).otherwise(1) for field in CONTACT_FIELDS)
+    return prod(trusts).alias("trust")
+
+
+def _equal_pairs(records: DataFrame) -> dict[int, float]:
+    """How many pairs of accounts agree in at least each pattern."""
+    lines = _lines(records, range(1, NEAR_NAME)).groupBy("pattern", "line", _line_trust())
+    sizes = lines.agg(F.sum("accounts").cast("double").alias("size"))
+    return dict(sizes.groupBy("pattern").agg(F.expr("sum(trust * size * (size - 1) / 2)")).collect())
+
+
+def _near_pairs(records: DataFrame, near: DataFrame) -> dict[int, float]:
+    """The same for the patterns with near names."""
+    lines = _lines(records, _CONTACT_PATTERNS).groupBy("pattern", "line", _line_trust(), "name")
+    named = materialize(lines.agg(F.sum("accounts").cast("double").alias("size")).dropna())
+    others = named.select("line", "name", "size").toDF("line", "other", "other_size")
+    met = lookup_join(named, near, ["name"], "line", "inner").join(others, ["line", "other"])
+    totals, at_least = met.groupBy("pattern", "name_bits").agg(F.expr("sum(trust * size * other_size)")), Counter()
+    for pattern, bits, pairs in totals.collect():
+        at_least.update(dict.fromkeys({NEAR_NAME | pattern, NEAR_NAME | pattern | bits}, pairs))
+    return at_least
 
 
 def _agreeing() -> Column:
-    fields = labels_that_apply({field: _has_bit(bit) for field, bit in FIELD_BITS.items()})
+    fields = labels_that_apply({label: _has_bit(bit) for label, bit in {"near_name": NEAR_NAME, **FIELD_BITS}.items()})
     return F.coalesce(fields, F.lit("none")).alias("agreeing")
 
 
@@ -89,48 +141,96 @@ def _probability() -> Column:
 
 @dataclass(frozen=True)
 class DuplicateModel:
-    """A mixture fitted to a number of ``accounts``, with the ``neighbours`` that it can score."""
+    """A mixture fitted to ``accounts``, with their ``records`` and the ``near`` pairs of their names."""
 
     mixture: PairMixture
-    accounts: int
-    neighbours: DataFrame
+    accounts: DataFrame
+    records: DataFrame
+    near: DataFrame
+    max_edits: int
 
     @classmethod
-    def fit(cls, clients: DataFrame) -> "DuplicateModel":
-        """Learn from every pair of accounts. Agreement in a placeholder is not counted as agreement."""
-        comparable = materialize(comparable_accounts(clients))
-        accounts = comparable.count()
-        neighbours = materialize(neighbouring_pairs(comparable))
-        genuine = neighbours.where(F.coalesce(*(f"{field}_crowd" for field in CONTACT_FIELDS)).isNull())
-        at_least = dict(genuine.groupBy("pattern").agg(F.sum(F.col("earlier").cast("double"))).collect())
-        return cls(fit_mixture(at_least, accounts), accounts, neighbours)
-
-    def scored_pairs(self) -> DataFrame:
-        """Each pair of neighbours once.
-
-        A placeholder weighs less than another value by as much as it is likelier to be shared, down to nothing.
-        """
-        # Neighbours in one line are also neighbours in the line of all that they agree in.
-        pairs = last_per_key(self.neighbours.drop("earlier"), PAIR, "pattern")
-        discount, placeholder_bits = F.lit(0.0), F.lit(0)
-        for field, chance in self.mixture.chance.items():
-            crowd = F.col(f"{field}_crowd")
-            discount += F.log2(F.greatest(crowd / (max(self.accounts, 1) * chance), F.lit(1.0)))
-            placeholder_bits += crowd.isNotNull().cast("int") * FIELD_BITS[field]
-        log_odds, pattern = constant(self.mixture.log_odds, "array<double>"), F.col("pattern")
-        weight = F.greatest(log_odds[pattern] - discount, log_odds[pattern - placeholder_bits])
-        weighed = pairs.withColumn("match_weight", weight)
-        return weighed.select(*PAIR, _agreeing(), "match_weight", _probability())
-
-
-def duplicate_match_model(spark: SparkSession, source: str, min_probability: float = 0.5) -> DataFrame:
+    def fit(cls, clients: DataFrame, max_edits: int = 1, half_trust_holders: int = HALF_TRUST_HOLDERS):
+        """Learn from every pair of accounts."""
+        accounts = materialize(comparable_accounts(clients))
+        folded = F.min(*ACCOUNT).alias("record"), F.count("*").alias("accounts")
+        distinct = materialize(accounts.groupBy("name", *FIELD_BITS).agg(*folded))
+        records, near = side_by_side(
+            clients.sparkSession,
+            lambda: materialize(_with_trust(distinct, half_trust_holders)),
+            lambda: materialize(_near_names(distinct, max_edits)),
+        )
+        equal, nearly, count = side_by_side(
+            clients.sparkSession, lambda: _equal_pairs(records), lambda: _near_pairs(records, near), accounts.count
+        )
+        return cls(fit_mixture({**equal, **nearly}, count), accounts, records, near, max_edits)
+
+    def _with_weight(self, lines: DataFrame) -> DataFrame:
+        """A line weighs between its pattern with and without each contact field, as far as the value is trusted."""
+        log_odds = constant(self.mixture.log_odds, "array<double>")
+
+        def blended(pattern: Column, fields: Sequence[str]) -> Column:
+            if not fields:
+                return log_odds[pattern]
+            trust, without = F.coalesce(f"{fields[0]}_trust", F.lit(0)), pattern.bitwiseAND(~FIELD_BITS[fields[0]])
+            return trust * blended(pattern, fields[1:]) + (1 - trust) * blended(without, fields[1:])
+
+        return lines.withColumn("match_weight", blended(F.col("pattern"), CONTACT_FIELDS))
+
+    def _record_pairs(self, min_probability: float) -> DataFrame:
+        weighed = self._with_weight(_lines(self.records, POSSIBLE_PATTERNS[1:]))
+        own = F.struct("record", "name", *FIELD_BITS).alias("own")
+        lines = weighed.where(_probability() >= min_probability).select("line", "pattern", "match_weight", "name", own)
+        lines, is_near = materialize(lines), _has_bit(NEAR_NAME)
+        # In a line of near names, a record meets only those whose name is near its own.
+        seeking = lookup_join(lines.where(is_near), self.near.drop("name_bits"), ["name"], "line", "inner")
+        seeking = seeking.unionByName(lines.where(~is_near).withColumn("other", F.lit("")))
+        offered = lines.select("line", F.when(is_near, F.col("name")).otherwise(""), "own")
+        met = seeking.join(offered.toDF("line", "other", "partner"), ["line", "other"])
+        ends = F.col("own.record"), F.col("partner.record")
+        equal = _agreement(F.col("own"), F.col("partner"))
+        has_typo = F.levenshtein("name", "partner.name", self.max_edits) > 0
+        near = F.when(has_typo & (equal.bitwiseAND(BOTH_NAMES) != BOTH_NAMES), NEAR_NAME).otherwise(0)
+        is_own_line = equal + near == F.col("pattern")
+        return met.where(is_own_line & (is_near | (ends[0] < ends[1]))).select(
+            F.least(*ends).alias("account_a"), F.greatest(*ends).alias("account_b"), "pattern", "match_weight"
+        )
+
+    def _copies(self, pairs: DataFrame, min_probability: float) -> DataFrame:
+        """The further accounts of each record that is in a pair, or whose accounts are likely one person."""
+        fields = F.struct("name", *FIELD_BITS)
+        several = self.records.where(F.col("accounts") > 1).withColumn("pattern", _agreement(fields, fields))
+        paired = pairs.select(F.explode(F.array(*PAIR)).alias("record"), F.lit(True).alias("is_paired")).distinct()
+        judged = self._with_weight(several).join(paired, "record", "left")
+        listed = judged.where((_probability() >= min_probability) | F.col("is_paired"))
+        firsts = listed.select(fields.alias("fields"), F.col("record").alias("account_a"), "pattern", "match_weight")
+        members = self.accounts.select(fields.alias("fields"), F.col(*ACCOUNT).alias("account_b"))
+        copies = SaltedJoin(members, ["fields"]).join(members, firsts, "account_b", "inner")
+        return copies.where(F.col("account_a") != F.col("account_b")).select(pairs.columns)
+
+    def likely_pairs(self, min_probability: float) -> DataFrame:
+        """Every pair of records that agree in something and reach the probability, and the accounts behind them."""
+        pairs = materialize(self._record_pairs(min_probability))
+        copies = self._copies(pairs, min_probability).withColumn("is_copy", F.lit(True))
+        listed = pairs.withColumn("is_copy", F.lit(False)).union(copies)
+        return listed.select(*PAIR, _agreeing(), "match_weight", _probability(), "is_copy")
+
+
+def duplicate_match_model(
+    spark: SparkSession,
+    source: str,
+    min_probability: float = 0.5,
+    max_edits: int = 1,
+    half_trust_holders: int = HALF_TRUST_HOLDERS,
+) -> DataFrame:
     """Learn how agreement in name, address, e-mail and phone weighs, and list the pairs that are likely one person.
 
-    ``match_weight`` is the base 2 logarithm of the odds. Accounts that all agree alike are listed as a
-    chain of pairs.
+    ``match_weight`` is the base 2 logarithm of the odds. Names within ``max_edits`` are near. Where ``is_copy``
+    is true, the second account equals the first in every field and has all its pairs too, without being listed
+    in them.
     """
-    model = DuplicateModel.fit(read_table(spark, source, LEGACY_CLIENT))
-    return model.scored_pairs().where(F.col("probability") >= min_probability)
+    model = DuplicateModel.fit(read_table(spark, source, LEGACY_CLIENT), max_edits, half_trust_holders)
+    return model.likely_pairs(min_probability)
 
 
 def duplicate_match_weights(spark: SparkSession, source: str) -> DataFrame:
@@ -140,15 +240,25 @@ def duplicate_match_weights(spark: SparkSession, source: str) -> DataFrame:
     """
     mixture = DuplicateModel.fit(read_table(spark, source, LEGACY_CLIENT)).mixture
     learned = pa.table({"pattern": PATTERNS, "pairs": mixture.pairs, "match_weight": mixture.log_odds})
-    return spark.createDataFrame(learned).select(_agreeing(), "pairs", "match_weight", _probability())
+    possible = spark.createDataFrame(learned.take(POSSIBLE_PATTERNS))
+    return possible.select(_agreeing(), "pairs", "match_weight", _probability())
 
 
-def duplicate_merge_plan(spark: SparkSession, source: str, min_probability: float = 0.9) -> DataFrame:
+def duplicate_merge_plan(
+    spark: SparkSession, source: str, target: str | None = None, min_probability: float = 0.9
+) -> DataFrame:
     """Say for each account that is very likely a duplicate which account to merge it into.
 
-    Likely pairs are closed into persons, and a person's smallest account number survives. The bar is
-    higher than for listing pairs, because one wrong pair would merge two people.
+    Likely pairs are closed into persons. The account that survives is one with a stored subscription, then one
+    with a well-formed number, then the smallest; a blank number survives only among blank ones. ``is_stored``
+    warns that the retired account has a subscription too. The bar is higher than for listing pairs, because one
+    wrong pair would merge two people.
     """
-    persons = account_groups(duplicate_match_model(spark, source, min_probability).select(*PAIR))
-    duplicates = persons.where(F.col("account_number") != F.col("group_id"))
-    return duplicates.select(*ACCOUNT, F.col("group_id").alias("merge_into"), F.col("group_size").alias("accounts"))
+    pairs = duplicate_match_model(spark, source, min_probability).select(*PAIR)
+    stored = Target(spark, target, source).read(SUBSCRIPTION).select("id", F.lit(True)).toDF(*ACCOUNT, "is_stored")
+    members = connected_components(pairs).toDF(*ACCOUNT, "person").join(stored, ACCOUNT, "left").fillna(False)
+    members, number = materialize(members), F.col(*ACCOUNT)
+    rank = F.struct(F.trim(number) == "", ~F.col("is_stored"), ~matches_whole(number, WELL_FORMED_ACCOUNT), number)
+    persons = members.groupBy("person").agg(F.min_by(number, rank).alias("merge_into"), F.count("*").alias("accounts"))
+    planned = SaltedJoin(members, ["person"]).join(members, persons, *ACCOUNT).where(number != F.col("merge_into"))
+    return planned.select(*ACCOUNT, "merge_into", "accounts", "is_stored")

@@ -2,7 +2,7 @@
 
 A pair is one person, two members of a household, or strangers; without the second kind, a shared
 address and phone would pass for proof of identity. Given the kind, the comparisons are independent.
-The fit needs nothing but the number of pairs with each of the 32 patterns of agreement.
+The fit needs nothing but the number of pairs with each pattern of agreement.
 """
 
 from dataclasses import dataclass
@@ -12,16 +12,23 @@ import numpy as np
 # A pattern has this bit set for each field in which a pair agrees.
 FIELD_BITS = {"given_name": 1, "family_name": 2, "address": 4, "email": 8, "phone": 16}
 CONTACT_FIELDS = ("address", "email", "phone")
-PATTERNS = np.arange(2 ** len(FIELD_BITS))
+BOTH_NAMES = FIELD_BITS["given_name"] | FIELD_BITS["family_name"]
+# And this one if the names do not agree in both parts but are only a typo apart.
+NEAR_NAME = 32
+PATTERNS = np.arange(2 * NEAR_NAME)
+POSSIBLE_PATTERNS = PATTERNS[(PATTERNS < NEAR_NAME) | (PATTERNS & BOTH_NAMES != BOTH_NAMES)].tolist()
 
 # The outcome of each comparison in each pattern. The parts of a name go together too often to count as
-# independent, so they are one comparison with four outcomes: neither, given, family or both.
-_OUTCOMES = {"name": PATTERNS % 4, **{field: PATTERNS // FIELD_BITS[field] % 2 for field in CONTACT_FIELDS}}
+# independent, so they are one comparison with five outcomes: neither, given, family, both or near.
+_OUTCOMES = {
+    "name": np.where(PATTERNS & NEAR_NAME, 4, PATTERNS & BOTH_NAMES),
+    **{field: PATTERNS // FIELD_BITS[field] % 2 for field in CONTACT_FIELDS},
+}
 
 # First guesses at the chance of each outcome for one person and for a household. They give the kinds
 # their meaning, and weigh as much as this many observed pairs, which matters only for tiny inputs.
 _GUESSES = {
-    "name": [[0.02, 0.04, 0.04, 0.9], [0.6, 0.01, 0.389, 0.001]],
+    "name": [[0.01, 0.02, 0.02, 0.85, 0.1], [0.6, 0.01, 0.388, 0.001, 0.001]],
     "address": [[0.2, 0.8], [0.2, 0.8]],
     "email": [[0.5, 0.5], [0.8, 0.2]],
     "phone": [[0.5, 0.5], [0.7, 0.3]],
@@ -34,20 +41,16 @@ _PERSON, _HOUSEHOLD, _STRANGERS = range(3)
 
 @dataclass(frozen=True)
 class PairMixture:
-    """By pattern, the number of ``pairs`` and the ``log_odds`` (base 2) that such a pair is one person.
-
-    ``chance`` says for each contact field how likely strangers are to agree in it.
-    """
+    """By pattern, the number of ``pairs`` and the ``log_odds`` (base 2) that such a pair is one person."""
 
     pairs: list[float]
     log_odds: list[float]
-    chance: dict[str, float]
 
 
 def _exact_pattern_counts(at_least: dict[int, float]) -> np.ndarray:
     """The pairs that agree in exactly each pattern, from those that agree in at least it, by inclusion-exclusion."""
     counts = np.array([at_least.get(pattern, 0.0) for pattern in PATTERNS], dtype=float)
-    for bit in FIELD_BITS.values():
+    for bit in (*FIELD_BITS.values(), NEAR_NAME):
         without = PATTERNS[PATTERNS & bit == 0]
         counts[without] -= counts[without | bit]
     return counts.clip(min=0)
@@ -73,5 +76,4 @@ def fit_mixture(at_least: dict[int, float], accounts: int) -> PairMixture:
             chances[name] = seen / seen.sum(axis=1, keepdims=True)
 
     log_odds = np.log2(expected[_PERSON] / (expected[_HOUSEHOLD] + expected[_STRANGERS]))
-    chance = {field: float(chances[field][_STRANGERS, 1]) for field in CONTACT_FIELDS}
-    return PairMixture(pairs.tolist(), log_odds.tolist(), chance)
+    return PairMixture(pairs.tolist(), log_odds.tolist())

@@ -2,11 +2,16 @@
 
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
+from math import prod
+from string import ascii_lowercase
 
+import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from subferry.matching.duplicates import (
+    HALF_TRUST_HOLDERS,
     DuplicateModel,
     comparable_accounts,
     duplicate_match_model,
@@ -14,7 +19,7 @@ from subferry.matching.duplicates import (
     duplicate_merge_plan,
 )
 from subferry.matching.links import MAX_HOLDERS, linked_account_groups
-from subferry.matching.mixture import CONTACT_FIELDS, FIELD_BITS
+from subferry.matching.mixture import BOTH_NAMES, CONTACT_FIELDS, FIELD_BITS, NEAR_NAME
 from subferry.matching.names import similar_subscriber_pairs
 from subferry.session import changed_settings
 from subferry.sources.inputs import LEGACY_CLIENT
@@ -27,13 +32,17 @@ PLACEHOLDER = "none@none.example"
 
 @pytest.fixture(scope="module")
 def town(tmp_path_factory):
-    """Made-up people: ``p7`` has a second account ``p7-again`` or a relative ``p7-home``, or neither."""
+    """Made-up people: ``p7`` has a second account ``p7-again`` or a relative ``p7-home``, or neither.
+
+    Every fifth second account has a typo in its name.
+    """
     chance = random.Random(6)
+    given, family = (["".join(chance.choices(ascii_lowercase, k=6)) for _ in range(count)] for count in (100, 150))
 
     def person() -> dict:
         number = chance.randrange(10**9)
         return {
-            "client_name": f"given{chance.randrange(100)} family{chance.randrange(150)}",
+            "client_name": f"{chance.choice(given)} {chance.choice(family)}",
             "address": f"{chance.randrange(20_000)} Main St",
             "email": chance.choice([PLACEHOLDER, f"{number}@b.example", f"{number}@b.example"]),
             "contact_number": f"09{number:09d}",
@@ -46,9 +55,12 @@ def town(tmp_path_factory):
     for number in range(150):
         first = people[f"p{number}"]
         people[f"p{number}-again"] = partly(first, client_name=1, address=0.85, email=0.5, contact_number=0.6)
+        if number % 5 == 0:
+            name, place = first["client_name"], chance.randrange(13)
+            people[f"p{number}-again"]["client_name"] = name[:place] + chance.choice(["", "ñ"]) + name[place + 1 :]
     for number in range(150, 300):
         relative = people[f"p{number}"]
-        name = f"given{chance.randrange(100)} {relative['client_name'].split()[1]}"
+        name = f"{chance.choice(given)} {relative['client_name'].split()[1]}"
         people[f"p{number}-home"] = partly(relative, address=1, contact_number=0.5) | {"client_name": name}
     clients = [client(number, account, **fields) for number, (account, fields) in enumerate(people.items())]
     return write_source(tmp_path_factory.mktemp("town"), legacy_client=clients)
@@ -59,43 +71,88 @@ def test_second_accounts_are_found_but_not_relatives_or_namesakes(spark, town):
     planted = {(f"p{number}", f"p{number}-again") for number in range(150)}
     assert len(found & planted) >= 0.9 * len(planted)
     assert len(found & planted) >= 0.95 * len(found)
+    assert len(found & {(f"p{number}", f"p{number}-again") for number in range(0, 150, 5)}) >= 0.9 * 30
 
 
-def test_all_copies_of_a_person_merge_into_the_smallest_account(spark, make_source):
+def test_a_stored_then_a_well_formed_then_the_smallest_account_survives(spark, make_source):
     def entry(number: int, account: str, person: int) -> dict:
         contacts = {"email": f"{person}@b.example", "contact_number": f"09{person:09d}", "address": f"{person} Main St"}
         return client(number, account, client_name=f"given{person} family{person}", **contacts)
 
-    clients = [entry(n, f"p{n}", n) for n in range(50)] + [entry(50, "z", 7), entry(51, "", 7), entry(52, None, 8)]
-    merges = duplicate_merge_plan(spark, make_source(legacy_client=clients))
-    assert rows_of(merges) == Counter([("p7", "", 3), ("z", "", 3)])
+    further = {"z": 7, "": 7, None: 8, "9000000009": 9, "1": 9, "0000000010": 10, "stored": 10, "too": 10}
+    clients = [entry(n, *owned) for n, owned in enumerate([*((f"p{n}", n) for n in range(50)), *further.items()])]
+    source = make_source(legacy_client=clients, target_subscription=[{"id": ""}, {"id": "stored"}, {"id": "too"}])
+    assert rows_of(duplicate_merge_plan(spark, source)) == Counter(
+        [
+            *[("", "p7", 3, True), ("z", "p7", 3, False)],
+            *[("p9", "9000000009", 3, False), ("1", "9000000009", 3, False)],
+            *[("p10", "stored", 4, False), ("0000000010", "stored", 4, False), ("too", "stored", 4, True)],
+        ]
+    )
 
 
 def test_the_weights_cover_all_pairs_and_rise_with_agreement(spark, town):
     learned = duplicate_match_weights(spark, town)
     weights = as_dict(learned, "agreeing", "match_weight")
-    assert sum(as_dict(learned, "agreeing", "pairs").values()) == 1800 * 1799 / 2
+    assert sum(as_dict(learned, "agreeing", "pairs").values()) == pytest.approx(1800 * 1799 / 2, abs=1e-3)
     assert weights["none"] < weights["given_name,family_name"] < 0 < weights["given_name,family_name,address"]
-    assert weights["family_name,address,phone"] < 0
-
-
-def test_pair_counts_and_agreements_equal_those_of_all_pairs(spark, odd_source):
-    clients = read_table(spark, odd_source, LEGACY_CLIENT)
-    accounts = sorted(comparable_accounts(clients).collect(), key=lambda account: account.account_number)
-    holders = Counter((field, account[field]) for account in accounts for field in CONTACT_FIELDS)
-    agreements, patterns = {}, Counter()
-    for one, other in combinations(accounts, 2):
+    assert weights["family_name,address,phone"] < 0 < weights["near_name,family_name,address"]
+
+
+def by_all_pairs(accounts: list) -> dict[tuple[str, str], Counter]:
+    """For every pair of accounts, how far it counts as agreeing in exactly each pattern."""
+    records = {account[1:]: account for account in accounts}.values()
+    holders = Counter((field, record[field]) for record in records for field in CONTACT_FIELDS)
+    names = list({account.name for account in accounts} - {None})
+    near = "FROM unnest($1) AS a (one), unnest($1) AS b (other) WHERE editdist3(one, other) = 1"
+    spelling = {letter: 33 + place for place, letter in enumerate(set(map(ord, "".join(names))))}
+    near = set(duckdb.execute(near, [[name.translate(spelling) for name in names]]).fetchall())
+    shares = {}
+    for one, other in combinations(sorted(accounts, key=lambda account: account.account_number), 2):
         agreeing = [field for field in FIELD_BITS if one[field] is not None and one[field] == other[field]]
-        agreements[one.account_number, other.account_number] = agreeing
-        patterns[sum(FIELD_BITS[field] for field in agreeing if holders[field, one[field]] <= MAX_HOLDERS)] += 1
-
-    model = DuplicateModel.fit(clients)
-    assert Counter(dict(enumerate(model.mixture.pairs))) == patterns
-    scored = {(row.account_a, row.account_b): row.agreeing.split(",") for row in model.scored_pairs().collect()}
-    assert scored == {pair: agreements[pair] for pair in scored}
-    for pair, agreeing in agreements.items():
-        for account in pair if agreeing else ():
-            assert any(account in listed and set(agreeing) <= set(fields) for listed, fields in scored.items())
+        pattern = sum(map(FIELD_BITS.get, agreeing)) & BOTH_NAMES
+        if pattern != BOTH_NAMES and tuple((account.name or "").translate(spelling) for account in (one, other)) in near:
+            pattern += NEAR_NAME
+        contacts = [field for field in agreeing if field in CONTACT_FIELDS]
+        trusts = [1 / (1 + ((holders[field, one[field]] - 1) / HALF_TRUST_HOLDERS) ** 2) for field in contacts]
+        choices = product(*([(FIELD_BITS[field], trust), (0, 1 - trust)] for field, trust in zip(contacts, trusts)))
+        shares[one.account_number, other.account_number] = Counter(
+            {pattern + sum(bit for bit, _ in choice): prod(share for _, share in choice) for choice in choices}
+        )
+    return shares
+
+
+def test_counts_and_likely_pairs_equal_those_of_all_pairs(spark, odd_source):
+    clients = read_table(spark, odd_source, LEGACY_CLIENT)
+    for suffix in "ab":
+        copied = clients.where("crc32(account_number) % 4 = 0")
+        clients = clients.union(copied.withColumn("account_number", F.concat("account_number", F.lit(suffix))))
+    shares, model = by_all_pairs(comparable_accounts(clients).collect()), DuplicateModel.fit(clients)
+    counts = [sum(own[pattern] for own in shares.values()) for pattern in range(2 * NEAR_NAME)]
+    assert model.mixture.pairs == pytest.approx(counts, abs=1e-6)
+
+    weights = {pair: sum(model.mixture.log_odds[n] * share for n, share in own.items()) for pair, own in shares.items()}
+    for bar, min_probability in ((0, 0.5), (-6, 1 / 65)):
+        listed = model.likely_pairs(min_probability).collect()
+        record = {row.account_b: row.account_a for row in listed if row.is_copy}
+        scores = {(row.account_a, row.account_a if row.is_copy else row.account_b): row.match_weight for row in listed}
+        read = {pair: scores.get(tuple(sorted(record.get(one, one) for one in pair)), -99) for pair in weights}
+        likely = {pair: weight for pair, weight in weights.items() if weight >= bar and set(shares[pair]) != {0}}
+        assert {pair: weight for pair, weight in read.items() if weight >= bar} == pytest.approx(likely)
+        assert record and len(listed) == len({row[:2] for row in listed})
+
+
+def test_the_weight_of_a_value_falls_without_a_step_as_its_holders_grow(spark, make_source):
+    holders = [(crowd, number) for crowd in range(18, 24) for number in range(crowd)]
+    clients = [
+        client(ord_, f"{crowd}-{number}", client_name=f"{name} {name}", email=f"{crowd}@b.example", contact_number="")
+        for ord_, (crowd, number) in enumerate(holders)
+        for name in [f"n{crowd}x{max(number, 1)}"]
+    ]
+    pairs = duplicate_match_model(spark, make_source(legacy_client=clients), min_probability=0).where("is_copy")
+    weights = [weight for _, weight in sorted(as_dict(pairs, "account_a", "match_weight").items())]
+    steps = [abs(one - other) for one, other in zip(weights, weights[1:])]
+    assert len(steps) == 5 and 0 < max(steps) < 2 * min(steps)
 
 
 def test_a_value_links_up_to_the_limit_of_holders_and_none_beyond(spark, make_source):
