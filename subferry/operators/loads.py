@@ -4,24 +4,50 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subferry.operators.picking import first_per_key
 
+# A batch with up to this many values in a key column names them to the scan; a larger one names their range.
+MAX_LISTED_VALUES = 1000
+# Parquet tests the values of a list one by one only up to this length.
+_VALUES_PER_LIST = 10
+
 
 def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` whose key is not in ``stored``. A key with a null in it equals nothing."""
     return rows.join(stored.select(*keys), list(keys), "left_anti")
 
 
+def _is_among(column: str, values: list) -> Column:
+    if len(values) <= _VALUES_PER_LIST:
+        return F.col(column).isin(values)
+    middle = len(values) // 2
+    return _is_among(column, values[:middle]) | _is_among(column, values[middle:])
+
+
+def near_keys_of(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``stored`` with a filter that the non-null keys of ``batch`` pass, and by which Parquet can skip pages.
+
+    If ``stored`` is sorted by the keys, only the stretches that the batch falls into are read.
+    """
+    extents = batch.agg(*(F.struct(F.min(key), F.max(key), F.approx_count_distinct(key)) for key in keys)).first()
+    for key, (lowest, highest, count) in zip(keys, extents):
+        if count > MAX_LISTED_VALUES:
+            stored = stored.where(F.col(key).between(lowest, highest))
+        else:
+            values = batch.select(key).dropna().distinct().collect()
+            stored = stored.where(_is_among(key, [value for (value,) in values]))
+    return stored
+
+
 def touched_by(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``stored``, which has few per key, whose key occurs in ``batch``.
 
-    An anti or outer join would shuffle a large stored table even for a small batch. Narrowed like
-    this first, it is only scanned whenever Spark finds the batch small enough to broadcast.
+    An anti or outer join would read and shuffle a large stored table even for a small batch.
     """
-    return stored.join(batch.select(*keys).distinct(), list(keys), "left_semi")
+    return near_keys_of(stored, batch, keys).join(batch.select(*keys).distinct(), list(keys), "left_semi")
 
 
 def first_of_new_keys(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -10,12 +10,10 @@ from subferry.operators.rejects import accepted_rows, breaks_any
 from subferry.plans.screening import plan_rules, quarantined_plans
 from subferry.plans.summary import Load
 from subferry.sources.inputs import LEGACY_GROUP, LEGACY_PLAN, LEGACY_SERVER
-from subferry.sources.outputs import GROUPING, PLAN, PLAN_REJECTS, SERVER
+from subferry.sources.outputs import GROUPING, PLAN, PLAN_KEY, PLAN_REJECTS, SERVER
 from subferry.sources.tables import read_table
 from subferry.sources.target import Draft, Release, Target
 
-PLAN_KEY = ("name", "speed", "unit")
-
 
 def inserted_by(release: Release) -> Column:
     """Whether a stored plan or subscription came with the given release."""

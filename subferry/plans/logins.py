@@ -17,6 +17,8 @@ from subferry.sources.tables import Table, read_table
 from subferry.sources.target import Draft, Release, Target
 
 SUBSCRIBER_ROLE_ID = 3
+# Under these names a release notes the highest login id of the snapshot, and the highest given since.
+SNAPSHOT_LOGIN_ID, LAST_LOGIN_ID = "snapshot_login_id", "last_login_id"
 
 INITIAL_PASSWORD = Table("initial_password", "username, password_hash")
 # The logins that the last contact sync changed.
@@ -34,7 +36,9 @@ def add_logins(draft: Draft, logins: DataFrame, initial_passwords: bool = False)
 
     Ids are given in username order after the largest stored one, which is returned.
     """
-    last_id = highest_id(draft.read(USER))
+    if SNAPSHOT_LOGIN_ID not in draft.progress:
+        draft.progress[SNAPSHOT_LOGIN_ID] = draft.progress[LAST_LOGIN_ID] = highest_id(draft.read(USER))
+    last_id = draft.progress[LAST_LOGIN_ID]
     created = assign_ids(logins, after=last_id, order="username")
     users = created.withColumns({"password": F.lit(None), "verified": F.lit(True)})
     draft.append(USER, with_password_hash(users, "username", "password") if initial_passwords else users)
@@ -43,6 +47,7 @@ def add_logins(draft: Draft, logins: DataFrame, initial_passwords: bool = False)
     links = created.select(F.col("id").alias("user_id"), F.col("username").alias("subscription_id"))
     draft.append(USER_SUBSCRIPTION, links)
     draft.append(USER_ROLE, links.withColumn("role_id", F.lit(SUBSCRIBER_ROLE_ID)))
+    draft.progress[LAST_LOGIN_ID] += created.count()
     return last_id
 
 

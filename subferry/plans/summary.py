@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from subferry.functions.dates import instant
@@ -15,6 +15,12 @@ from subferry.sources.tables import Table
 _COUNTS = ("rows_read", "filtered", "rejected", "inserted", "updated", "rows_before", "rows_of_new_keys")
 
 
+def counted_in_passing(source: DataFrame, counts: Observation, filtered: Column, rejected: Column) -> DataFrame:
+    """``source``, such that the first job that reads all of it also fills in the ``counts`` of a ``Load``."""
+    set_aside = F.count_if(filtered).alias("filtered"), F.count_if(rejected).alias("rejected")
+    return source.observe(counts, F.count("*").alias("rows_read"), *set_aside)
+
+
 @dataclass(frozen=True)
 class Load:
     """What loading one extract does to one table. All frames are lazy.
@@ -22,6 +28,7 @@ class Load:
     ``stored`` is the table before the load. ``changes`` are the rows to store, each with the
     ``row_count`` of the accepted source rows that have its key. ``filtered`` and ``rejected`` are
     conditions on the source rows; ``updated`` and ``planless`` are conditions on the changes.
+    With ``counts`` from another pass over the source, the summary makes no pass of its own.
     """
 
     table: Table
@@ -32,6 +39,7 @@ class Load:
     rejected: Column | bool = False
     updated: Column | bool = False
     planless: Column | None = None
+    counts: Observation | None = None
 
     def tallies(self) -> list[DataFrame]:
         """Narrow frames whose columns add up to the load's counts. The first lets an empty load show."""
@@ -42,9 +50,10 @@ class Load:
 
         is_new = ~F.lit(self.updated)
         one_row = self.source.sparkSession.range(1, numPartitions=1)
+        per_row = {"rows_read": 1, "filtered": self.filtered, "rejected": self.rejected}
         return [
             tally(one_row, default_plans=None if self.planless is None else 0),
-            tally(self.source, rows_read=1, filtered=self.filtered, rejected=self.rejected),
+            tally(one_row, **self.counts.get) if self.counts else tally(self.source, **per_row),
             tally(self.stored, rows_before=1),
             tally(
                 self.changes,

@@ -5,23 +5,24 @@ contact data unchecked and stores the sign-up date parsed.
 """
 
 from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from subferry.defaults import RUN_TIME
 from subferry.functions.contacts import storable
 from subferry.functions.dates import instant, parse_date, utc_date
 from subferry.functions.text import differing_fields
-from subferry.operators.joins import lookup_join
+from subferry.operators.joins import prepared_lookup
 from subferry.operators.loads import absent_from, touched_by
 from subferry.operators.picking import last_per_key
 from subferry.operators.rejects import accepted_rows, breaks_any
 from subferry.plans.clients import DEFAULT_CODE_ID, DEFAULT_PLAN_ID, detail_rows, with_children
-from subferry.plans.lookups import CodeLists, with_plan_id
+from subferry.plans.lookups import CodeLists, plan_lookup
 from subferry.plans.screening import quarantined_clients, wide_client_rules
-from subferry.plans.summary import Load, summarize
-from subferry.plans.wide_catalog import UNKNOWN_ID, add_wide_groupings, add_wide_plans, add_wide_servers
+from subferry.plans.summary import Load, counted_in_passing, summarize
+from subferry.plans.wide_catalog import UNKNOWN_ID, WIDE_LISTS, add_wide_groupings, add_wide_plans, add_wide_servers
 from subferry.session import side_by_side
 from subferry.sources import outputs
 from subferry.sources.inputs import LEGACY_CLIENT, LEGACY_GROUP, LEGACY_PLAN, LEGACY_SERVER
@@ -58,14 +59,20 @@ def _with_copies(clients: DataFrame) -> DataFrame:
 
 
 def _with_catalog_ids(winners: DataFrame, release: Release) -> DataFrame:
-    # The loads store each location and group name once, so these joins repeat no row.
-    servers = release.read(outputs.WIDE_SERVER).select("id", "location").toDF("server_id", "server_location")
-    groupings = release.read(outputs.WIDE_GROUPING).toDF("grouping_id", "group_name")
-    rows = with_plan_id(winners, release.read(outputs.WIDE_PLAN))
-    rows = lookup_join(rows, servers, ["server_location"], "source_ord", like=winners)
-    rows = lookup_join(rows, groupings, ["group_name"], "source_ord", like=winners)
-    ids = ["plan_id", "server_id", "grouping_id"]
-    return rows.select("source_ord", "cpnum_2", *ids).fillna(UNKNOWN_ID, ids)
+    """The smallest matching id of each list, else its default. Without the list, a row keeps the id that it has."""
+    servers = release.read(outputs.WIDE_SERVER).groupBy("location").agg(F.min("id"))
+    groupings = release.read(outputs.WIDE_GROUPING).groupBy("name").agg(F.min("id"))
+    lookups = side_by_side(
+        winners.sparkSession,
+        lambda: plan_lookup(winners, release.read(outputs.WIDE_PLAN)),
+        lambda: prepared_lookup(winners, servers.toDF("server_location", "server_id"), ["server_location"], "id"),
+        lambda: prepared_lookup(winners, groupings.toDF("group_name", "grouping_id"), ["group_name"], "id"),
+    )
+    ids = []
+    for listed in WIDE_LISTS:
+        unmatched = F.lit(listed.default_id(release)) if release.knows(listed.table) else f"stored.{listed.reference}"
+        ids.append(F.coalesce(listed.reference, unmatched, F.lit(UNKNOWN_ID)).alias(listed.reference))
+    return reduce(lambda rows, lookup: lookup(rows), lookups, winners).select("source_ord", "stored.cpnum_2", *ids)
 
 
 def _wide_rows(accepted: DataFrame, winners: DataFrame, release: Release, run_time: datetime) -> DataFrame:
@@ -77,36 +84,53 @@ def _wide_rows(accepted: DataFrame, winners: DataFrame, release: Release, run_ti
     return rows.select(WIDE_SUBSCRIPTION.columns)
 
 
-def upsert_wide_clients(draft: Draft, clients: DataFrame, run_time: datetime, continued: bool = False) -> Load:
-    """Upsert each account's last accepted row into the wide table, keeping the stored ``cpnum_2``.
-
-    The winning rows are chosen and looked up on a few narrow columns. The rest, long notes included,
-    join them at the end by ``ord``, which has no heavy keys, and so cross the network once at most.
+def _winning_rows(draft: Draft, clients: DataFrame, continued: bool = False) -> Load:
+    """Add the quarantine to a draft, and choose each account's last accepted row on a few narrow columns.
 
-    ``continued`` says that ``clients`` are a further batch of the same extract. A row then replaces
-    only a row from a lower ``ord``, so batches may come in any order, and the quarantine is extended.
+    The rest, long notes included, join them at the end by ``ord``, which has no heavy keys, and so
+    cross the network once at most.
     """
-    record = draft.append if continued else draft.replace
-    record(outputs.WIDE_CLIENT_REJECTS, quarantined_clients(clients, wide_client_rules()))
+    record, counts = draft.append if continued else draft.replace, Observation()
+    screened = counted_in_passing(clients, counts, F.lit(False), breaks_any(wide_client_rules()))
+    record(outputs.WIDE_CLIENT_REJECTS, quarantined_clients(screened, wide_client_rules()))
 
-    accepted, stored = _accepted(clients), draft.read(WIDE_SUBSCRIPTION)
-    kept = stored.select("id", "cpnum_2", F.col("source_ord").alias("stored_ord"), F.lit(True).alias("existed"))
-    narrow = accepted.select("id", "source_ord", "profile", "server_location", "group_name")
+    stored, references = draft.read(WIDE_SUBSCRIPTION), (listed.reference for listed in WIDE_LISTS)
+    kept = stored.select("id", F.struct("cpnum_2", "source_ord", *references).alias("stored"))
+    narrow = _accepted(clients).select("id", "source_ord", "profile", "server_location", "group_name")
     last = last_per_key(narrow, ["id"], "source_ord")
     if continued:
-        is_newer = F.col("stored_ord").isNull() | (F.col("source_ord") > F.col("stored_ord"))
-        winners = materialize(last.join(touched_by(kept, accepted, ["id"]), "id", "left").where(is_newer))
+        is_newer = F.coalesce(F.col("source_ord") > F.col("stored.source_ord"), F.lit(True))
+        winners = materialize(last.join(touched_by(kept, narrow, ["id"]), "id", "left").where(is_newer))
     else:
         winners = materialize(last.join(kept, "id", "left"))
+    draft.finish_writing(outputs.WIDE_CLIENT_REJECTS)
+    return Load(WIDE_SUBSCRIPTION, clients, stored, winners, updated=F.col("stored").isNotNull(), counts=counts)
 
-    rows = _wide_rows(accepted, winners, draft, run_time)
-    if continued and draft.holds(WIDE_SUBSCRIPTION):
-        draft.upsert(WIDE_SUBSCRIPTION, rows)
-    else:
-        # A whole extract overwrites most rows, so readers are better served by a new version than by a patch.
-        draft.replace(WIDE_SUBSCRIPTION, absent_from(stored, winners, ["id"]).unionByName(rows))
-    rejected, updated = breaks_any(wide_client_rules()), F.col("existed").isNotNull()
-    return Load(WIDE_SUBSCRIPTION, clients, stored, winners, rejected=rejected, updated=updated)
+
+def upsert_wide_batch(draft: Draft, clients: DataFrame, run_time: datetime) -> None:
+    """Upsert a further batch of an extract into the wide table, and extend the quarantine.
+
+    A row replaces only a row from a lower ``ord``, so batches may come in any order.
+    """
+    winners = _winning_rows(draft, clients, continued=True).changes
+    draft.upsert(WIDE_SUBSCRIPTION, _wide_rows(_accepted(clients), winners, draft, run_time))
+
+
+def add_wide_migration(draft: Draft, source: str, run_time: datetime) -> None:
+    """Load the three lists and upsert each account's last accepted row, keeping the stored ``cpnum_2``."""
+    spark, extracts = draft.target.spark, (LEGACY_PLAN, LEGACY_GROUP, LEGACY_SERVER, LEGACY_CLIENT)
+    plans, groups, servers, clients = read_tables(spark, source, *extracts)
+    *lists, load = side_by_side(
+        spark,
+        lambda: add_wide_plans(draft, plans),
+        lambda: add_wide_groupings(draft, groups),
+        lambda: add_wide_servers(draft, servers),
+        lambda: _winning_rows(draft, clients),
+    )
+    rows = _wide_rows(_accepted(clients), load.changes, draft, run_time)
+    # A whole extract overwrites most rows, so readers are better served by a new version than by a patch.
+    draft.replace(WIDE_SUBSCRIPTION, absent_from(load.stored, load.changes, ["id"]).unionByName(rows))
+    draft.replace(outputs.WIDE_LOAD_SUMMARY, summarize([*lists, load], run_time))
 
 
 def migrate_wide(
@@ -117,17 +141,8 @@ def migrate_wide(
     One release holds plans, groupings, servers, the wide table, both quarantines and a load summary.
     ``run_time`` stands in for unreadable sign-up dates; a rerun with the same one changes no wide row.
     """
-    extracts = (LEGACY_PLAN, LEGACY_GROUP, LEGACY_SERVER, LEGACY_CLIENT)
-    plans, groups, servers, clients = read_tables(spark, source, *extracts)
     with Target(spark, target, source).publishing() as draft:
-        catalogs = side_by_side(
-            spark,
-            lambda: add_wide_plans(draft, plans),
-            lambda: add_wide_groupings(draft, groups),
-            lambda: add_wide_servers(draft, servers),
-        )
-        loads = [*catalogs, upsert_wide_clients(draft, clients, run_time)]
-        draft.replace(outputs.WIDE_LOAD_SUMMARY, summarize(loads, run_time))
+        add_wide_migration(draft, source, run_time)
     return draft.read(WIDE_SUBSCRIPTION).drop("password", "source_ord")
 
 

@@ -1,26 +1,33 @@
 """Plans, groupings and servers of the wide model.
 
-Each table starts with an ``UNKNOWN`` row, id 1, that failed lookups point to. Legacy rows follow
+Each table has an ``UNKNOWN`` row, normally id 1, that failed lookups point to. Legacy rows follow
 with running ids, and a skipped row leaves a gap.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import replace
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subferry.operators.loads import highest_id, rows_to_insert
+from subferry.operators.loads import rows_to_insert
 from subferry.operators.numbering import assign_ids
 from subferry.operators.rejects import accepted_rows, breaks_any
-from subferry.plans.catalog import PLAN_KEY, parsed_plans
+from subferry.plans.catalog import parsed_plans
 from subferry.plans.screening import quarantined_plans, wide_plan_rules
 from subferry.plans.summary import Load
 from subferry.sources.inputs import LEGACY_GROUP, LEGACY_PLAN, LEGACY_SERVER
-from subferry.sources.outputs import WIDE_GROUPING, WIDE_PLAN, WIDE_PLAN_REJECTS, WIDE_SERVER
+from subferry.sources.outputs import (
+    PLAN_KEY,
+    WIDE_GROUPING,
+    WIDE_PLAN,
+    WIDE_PLAN_REJECTS,
+    WIDE_SERVER,
+    WIDE_SUBSCRIPTION,
+)
 from subferry.sources.tables import Table, read_table
-from subferry.sources.target import Draft, Target
+from subferry.sources.target import Draft, Release, Target
 
 # The default row of each table.
 UNKNOWN_ID = 1
@@ -39,19 +46,53 @@ UNKNOWN_GROUPING = {"name": UNKNOWN}
 UNKNOWN_SERVER = dict.fromkeys(("location", "host_addr", "port", "username", "password"), UNKNOWN)
 
 
-def _add_seeded(
-    draft: Draft, table: Table, default_row: Mapping[str, object], batch: DataFrame, keys: Sequence[str]
-) -> Load:
-    """Add the new rows of ``batch``, after the default row if this is the table's first load."""
-    is_seeded = draft.holds(table)
-    if is_seeded:
-        stored = draft.read(table)
-    else:
-        stored = batch.sparkSession.createDataFrame(pa.Table.from_pylist([{"id": UNKNOWN_ID, **default_row}]))
-    numbered = assign_ids(batch, after=highest_id(stored) if is_seeded else UNKNOWN_ID)
-    inserted = rows_to_insert(numbered, stored, keys)
-    draft.append(table, inserted if is_seeded else stored.unionByName(inserted.select(table.columns)))
-    return Load(table, batch, stored, inserted)
+@dataclass(frozen=True)
+class WideList:
+    """A list with its natural ``key``, its ``default_row``, and the wide table's ``reference`` to it."""
+
+    table: Table
+    key: tuple[str, ...]
+    default_row: Mapping[str, object]
+    reference: str
+
+    def default_id(self, release: Release) -> int | None:
+        """The smallest id that has the default row's key. A load notes it, so that lookups need not search."""
+        if f"default_{self.reference}" in release.progress:
+            return release.progress[f"default_{self.reference}"]
+        rows = release.read(self.table)
+        for column in self.key:
+            rows = rows.where(F.col(column) == self.default_row[column])
+        return rows.agg(F.min("id")).first()[0]
+
+    def add(self, draft: Draft, batch: DataFrame) -> Load:
+        """Add the default row if it is absent, and then the new rows of ``batch``.
+
+        A list that exists already gives ids above all that are stored or referred to, so that no
+        dangling reference comes to mean a new row.
+        """
+        stored, default_id, last_id, is_taken = draft.read(self.table), None, UNKNOWN_ID, False
+        if draft.knows(self.table):
+            referred = draft.read(WIDE_SUBSCRIPTION).select(self.reference, F.lit(False))
+            used = stored.select("id", (F.col("id") == UNKNOWN_ID).alias("is_first")).union(referred)
+            last_id, is_taken = used.agg(F.greatest(F.max("id"), F.lit(last_id)), F.bool_or("is_first")).first()
+            default_id = self.default_id(draft)
+        seeds = stored.limit(0)
+        if default_id is None:
+            default_id = last_id + 1 if is_taken else UNKNOWN_ID
+            seed = pa.Table.from_pylist([{"id": default_id, **self.default_row}])
+            seeds = self.table.conform(batch.sparkSession.createDataFrame(seed))
+        draft.progress[f"default_{self.reference}"] = default_id
+
+        stored = stored.union(seeds)
+        inserted = rows_to_insert(assign_ids(batch, after=max(last_id, default_id)), stored, self.key)
+        draft.append(self.table, seeds.union(self.table.conform(inserted)).withColumn("release", F.lit(draft.number)))
+        return Load(self.table, batch, stored, inserted)
+
+
+PLAN_LIST = WideList(WIDE_PLAN, PLAN_KEY, UNKNOWN_PLAN, "plan_id")
+GROUPING_LIST = WideList(WIDE_GROUPING, ("name",), UNKNOWN_GROUPING, "grouping_id")
+SERVER_LIST = WideList(WIDE_SERVER, ("location",), UNKNOWN_SERVER, "server_id")
+WIDE_LISTS = (PLAN_LIST, GROUPING_LIST, SERVER_LIST)
 
 
 def add_wide_plans(draft: Draft, plans: DataFrame) -> Load:
@@ -59,37 +100,35 @@ def add_wide_plans(draft: Draft, plans: DataFrame) -> Load:
     draft.replace(WIDE_PLAN_REJECTS, quarantined_plans(plans, wide_plan_rules()))
     batch = parsed_plans(accepted_rows(plans, wide_plan_rules()))
     batch = batch.withColumns({"description": F.col("name"), "tag": F.col("name")})
-    load = _add_seeded(draft, WIDE_PLAN, UNKNOWN_PLAN, batch, PLAN_KEY)
-    return replace(load, source=plans, rejected=breaks_any(wide_plan_rules()))
+    return replace(PLAN_LIST.add(draft, batch), source=plans, rejected=breaks_any(wide_plan_rules()))
 
 
 def add_wide_groupings(draft: Draft, groups: DataFrame) -> Load:
     """Add the default grouping and the new group names."""
-    return _add_seeded(draft, WIDE_GROUPING, UNKNOWN_GROUPING, groups.select("ord", "name"), ["name"])
+    return GROUPING_LIST.add(draft, groups.select("ord", "name"))
 
 
 def add_wide_servers(draft: Draft, servers: DataFrame) -> Load:
     """Add the default server and the new locations."""
-    batch = servers.withColumnRenamed("address", "host_addr")
-    return _add_seeded(draft, WIDE_SERVER, UNKNOWN_SERVER, batch, ["location"])
+    return SERVER_LIST.add(draft, servers.withColumnRenamed("address", "host_addr"))
 
 
 def seeded_plan_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Load the wide model's plans, one per name, speed and unit, and return the table."""
-    with Target(spark, target).publishing() as draft:
+    with Target(spark, target, source).publishing() as draft:
         add_wide_plans(draft, read_table(spark, source, LEGACY_PLAN))
-    return draft.read(WIDE_PLAN)
+    return draft.read(WIDE_PLAN).drop("release")
 
 
 def seeded_grouping_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Load the wide model's groupings, one per exact name, and return the table."""
-    with Target(spark, target).publishing() as draft:
+    with Target(spark, target, source).publishing() as draft:
         add_wide_groupings(draft, read_table(spark, source, LEGACY_GROUP))
-    return draft.read(WIDE_GROUPING)
+    return draft.read(WIDE_GROUPING).drop("release")
 
 
 def seeded_server_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Load the wide model's servers, one per exact location, and return the table without passwords."""
-    with Target(spark, target).publishing() as draft:
+    with Target(spark, target, source).publishing() as draft:
         add_wide_servers(draft, read_table(spark, source, LEGACY_SERVER))
-    return draft.read(WIDE_SERVER).drop("password")
+    return draft.read(WIDE_SERVER).drop("password", "release")

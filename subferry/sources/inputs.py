@@ -39,6 +39,9 @@ TARGET_WIDE = Table(
     "grouping_id bigint, name, sub_mode, dc_mode, conn_type, password, note, acc_name, cpnum_2",
 )
 
+LIVE_LINK = Table("live_user_subscription", "user_id bigint, subscription_id")
+LIVE_ROLE = Table("live_user_role", "user_id bigint, role_id bigint")
+
 SNAPSHOT_TABLES = (
     TARGET_CODE,
     TARGET_PLAN,
@@ -47,4 +50,16 @@ SNAPSHOT_TABLES = (
     TARGET_DETAIL,
     TARGET_USER,
     TARGET_WIDE,
+    LIVE_LINK,
+    LIVE_ROLE,
+)
+
+# Lists that start empty if a snapshot leaves them out.
+TARGET_GROUPING = Table("target_grouping", "name", optional=True)
+TARGET_WIDE_PLAN = Table(
+    "target_wide_plan", "id bigint, name, description, speed bigint, unit, price bigint, tag, tx, rx", optional=True
+)
+TARGET_WIDE_GROUPING = Table("target_wide_grouping", "id bigint, name", optional=True)
+TARGET_WIDE_SERVER = Table(
+    "target_wide_server", "id bigint, location, host_addr, port, username, password", optional=True
 )

@@ -4,40 +4,43 @@
 inserted it. Both are null in rows that the new system had before.
 """
 
-from subferry.sources.inputs import (
-    TARGET_CODE,
-    TARGET_DETAIL,
-    TARGET_PLAN,
-    TARGET_SERVER,
-    TARGET_SUBSCRIPTION,
-    TARGET_USER,
-    TARGET_WIDE,
-)
+from subferry.sources import inputs
 from subferry.sources.tables import Table
 
-CODE = Table("code", TARGET_CODE.layout, baseline=TARGET_CODE)
+# What tells one plan from another, in both models.
+PLAN_KEY = ("name", "speed", "unit")
+_BY_ID = ("id",)
+
+
+def _continuing(baseline: Table, name: str, *tracing: str, **settings) -> Table:
+    """A table that starts from one of the snapshot, with its columns and some tracing ones."""
+    layout = ", ".join([baseline.layout, *(f"{column} bigint" for column in tracing)])
+    return Table(name, layout, baseline=baseline, **settings)
+
+
+CODE = _continuing(inputs.TARGET_CODE, "code")
 
 # The normalised model.
-SERVER = Table("server", f"{TARGET_SERVER.layout}, source_ord bigint", baseline=TARGET_SERVER)
-PLAN = Table("plan", f"{TARGET_PLAN.layout}, source_ord bigint, release bigint", baseline=TARGET_PLAN)
-GROUPING = Table("grouping", "name, source_ord bigint")
-SUBSCRIPTION = Table(
-    "subscription", f"{TARGET_SUBSCRIPTION.layout}, source_ord bigint, release bigint", ("id",), TARGET_SUBSCRIPTION
+SERVER = _continuing(inputs.TARGET_SERVER, "server", "source_ord")
+PLAN = _continuing(inputs.TARGET_PLAN, "plan", "source_ord", "release")
+GROUPING = _continuing(inputs.TARGET_GROUPING, "grouping", "source_ord")
+SUBSCRIPTION = _continuing(
+    inputs.TARGET_SUBSCRIPTION, "subscription", "source_ord", "release", key=_BY_ID, sorted_by=_BY_ID
 )
-DETAIL = Table("subscriber_detail", TARGET_DETAIL.layout, ("id",), TARGET_DETAIL)
+DETAIL = _continuing(inputs.TARGET_DETAIL, "subscriber_detail", key=_BY_ID)
 PROFILE = Table("subscription_profile", "id, mode, username, password")
 INSTALLATION = Table("subscription_installation", "id, date, address")
 
 # Web logins.
-USER = Table("user", TARGET_USER.layout, ("id",), TARGET_USER)
-USER_SUBSCRIPTION = Table("user_subscription", "user_id bigint, subscription_id")
-USER_ROLE = Table("user_role", "user_id bigint, role_id bigint")
+USER = _continuing(inputs.TARGET_USER, "user", key=_BY_ID, sorted_by=("username",))
+USER_SUBSCRIPTION = Table("user_subscription", inputs.LIVE_LINK.layout)
+USER_ROLE = Table("user_role", inputs.LIVE_ROLE.layout)
 
 # The earlier, wide model.
-WIDE_PLAN = Table("wide_plan", "id bigint, name, description, speed bigint, unit, price bigint, tag, tx, rx")
-WIDE_GROUPING = Table("wide_grouping", "id bigint, name")
-WIDE_SERVER = Table("wide_server", "id bigint, location, host_addr, port, username, password")
-WIDE_SUBSCRIPTION = Table("wide_subscription", f"{TARGET_WIDE.layout}, source_ord bigint", ("id",), TARGET_WIDE)
+WIDE_PLAN = _continuing(inputs.TARGET_WIDE_PLAN, "wide_plan", "release")
+WIDE_GROUPING = _continuing(inputs.TARGET_WIDE_GROUPING, "wide_grouping", "release")
+WIDE_SERVER = _continuing(inputs.TARGET_WIDE_SERVER, "wide_server", "release")
+WIDE_SUBSCRIPTION = _continuing(inputs.TARGET_WIDE, "wide_subscription", "source_ord", key=_BY_ID, sorted_by=_BY_ID)
 
 # What a run says about itself. None of these has a password column.
 IMPORT_LOG = Table(

@@ -15,6 +15,7 @@ from subferry.session import side_by_side
 
 _TYPES = {
     "": StringType(),
+    "string": StringType(),
     "bigint": LongType(),
     "boolean": BooleanType(),
     "date": DateType(),
@@ -32,13 +33,16 @@ class Table:
 
     ``layout`` lists the columns, separated by commas; a column without a type is text. ``key``
     identifies a row in tables that are upserted. ``baseline`` is the input table that holds this
-    table's rows until a job first changes it.
+    table's rows until a job first changes it; a source folder may lack it if it is ``optional``.
+    Files are written ``sorted_by`` the columns that streams look rows up by.
     """
 
     name: str
     layout: str
     key: tuple[str, ...] = ()
     baseline: Table | None = None
+    optional: bool = False
+    sorted_by: tuple[str, ...] = ()
 
     @property
     def schema(self) -> StructType:

@@ -26,8 +26,10 @@ from subferry.sources.files import SharedPath
 from subferry.sources.scratch import scratch_folder, scratch_scope
 from subferry.sources.tables import Table, read_table
 
-# A table's later additions, and its patches, are merged into one folder each when there are this many.
+# When a table has this many parts, or this many patches, the newest and smallest of them are merged.
 MAX_INCREMENTS = 16
+# Parquet notes the range of values in each page, so looking up a key in a sorted file reads about this many rows.
+ROWS_PER_PAGE = 1000
 
 
 @dataclass
@@ -110,6 +112,13 @@ class Release:
         """Whether a job has written ``table`` by this release."""
         return table.name in self._stored
 
+    def knows(self, table: Table) -> bool:
+        """Whether ``table`` was written or is in the snapshot, as opposed to starting empty."""
+        if self.holds(table) or not (table.baseline and self.target.baseline):
+            return self.holds(table)
+        path = table.baseline.path_in(self.target.baseline)
+        return not table.baseline.optional or SharedPath(self.target.spark, path).exists()
+
     def tables(self) -> dict[str, Table]:
         """The tables that jobs have written by this release, by name."""
         return {name: Table(name, stored.layout, tuple(stored.key)) for name, stored in self._stored.items()}
@@ -120,13 +129,12 @@ class Release:
             return self._initial_rows(table)
         stored = self._stored[table.name]
         rows = self._scan(table, stored.parts)
-        return overlay(rows, self._merged_patches(table), table.key) if stored.patches else rows
+        return overlay(rows, self._merged_patches(table, stored.patches), table.key) if stored.patches else rows
 
     def _initial_rows(self, table: Table) -> DataFrame:
         if table not in self._initial:
             spark, baseline = self.target.spark, self.target.baseline
-            has_rows = table.baseline and baseline
-            rows = read_table(spark, baseline, table.baseline) if has_rows else spark.range(1).limit(0)
+            rows = read_table(spark, baseline, table.baseline) if self.knows(table) else spark.range(1).limit(0)
             self._initial[table] = table.conform(rows)
         return self._initial[table]
 
@@ -136,8 +144,8 @@ class Release:
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         return self.target.spark.read.schema(table.schema).parquet(*map(self._path, folders))
 
-    def _merged_patches(self, table: Table) -> DataFrame:
-        patches = [self._scan(table, [folder]) for folder in self._stored[table.name].patches]
+    def _merged_patches(self, table: Table, folders: list[str]) -> DataFrame:
+        patches = [self._scan(table, [folder]) for folder in folders]
         if len(patches) == 1:
             return patches[0]
         numbered = (patch.withColumn("_patch", F.lit(number)) for number, patch in enumerate(patches))
@@ -169,10 +177,9 @@ class Draft(Release):
             self.replace(table, self.read(table).union(rows))
             return
         stored = self._stored[table.name]
-        first, *additions = stored.parts
-        if len(additions) >= MAX_INCREMENTS:
-            additions = [self._start_write(table, self._scan(table, additions))]
-        stored.parts = [first, *additions, self._start_write(table, rows)]
+        if merged := self._due_for_merging(stored.parts):
+            stored.parts[-len(merged) :] = [self._start_merge(table, self._scan(table, merged))]
+        stored.parts.append(self._start_write(table, rows))
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Add ``rows``, one per key, in place of stored rows with their keys, without rewriting the rest."""
@@ -181,8 +188,11 @@ class Draft(Release):
             self.replace(table, overlay(self.read(table), rows, table.key))
             return
         stored = self._stored[table.name]
-        if len(stored.patches) >= MAX_INCREMENTS:
-            stored.patches = [self._start_write(table, self._merged_patches(table))]
+        merged = self._due_for_merging(stored.patches)
+        if merged and self._size(stored.patches) >= self._size(stored.parts):
+            stored.parts, stored.patches = [self._start_merge(table, self.read(table))], []
+        elif merged:
+            stored.patches[-len(merged) :] = [self._start_merge(table, self._merged_patches(table, merged))]
         stored.patches.append(self._start_write(table, rows))
 
     def split(self, tables: Sequence[Table], rows: DataFrame, by: str) -> None:
@@ -196,10 +206,9 @@ class Draft(Release):
             else:
                 self.replace(table, rows.limit(0))
 
-    def finish_writing(self) -> None:
-        """Wait until the changes made so far are written, without publishing them."""
-        for write in self._writes.values():
-            write.result()
+    def finish_writing(self, table: Table | None = None) -> None:
+        """Wait until the changes made so far, or the rows added to one table, are written, without publishing them."""
+        self._wait_for(self._stored[table.name].parts if table else list(self._writes))
 
     def stop_writing(self) -> None:
         """Cancel the writes that are still running."""
@@ -216,6 +225,22 @@ class Draft(Release):
     def _new_folder(self, name: str) -> str:
         return f"tables/{name}/{self.number}-{uuid.uuid4().hex}"
 
+    def _size(self, folders: list[str]) -> int:
+        self._wait_for(folders)
+        return sum(SharedPath(self.target.spark, self._path(folder)).size() for folder in folders)
+
+    def _due_for_merging(self, folders: list[str]) -> list[str]:
+        """The last folders, back to one that outweighs them all, so a row is rewritten only as its folder doubles."""
+        if len(folders) < MAX_INCREMENTS:
+            return []
+        sizes, count = [self._size([folder]) for folder in folders], 2
+        while count < len(sizes) and sizes[-count - 1] <= sum(sizes[-count:]):
+            count += 1
+        return folders[-count:]
+
+    def _start_merge(self, table: Table, rows: DataFrame) -> str:
+        return self._start_write(table, rows.repartitionByRange(*table.sorted_by) if table.sorted_by else rows)
+
     def _start_write(self, table: Table, rows: DataFrame) -> str:
         table.require_columns(rows.columns)
         folder = self._new_folder(table.name)
@@ -223,14 +248,21 @@ class Draft(Release):
         @inheritable_thread_target(self.target.spark)
         def write() -> None:
             self.target.spark.sparkContext.addJobTag(self._job_tag)
-            table.conform(rows).write.parquet(self._path(folder))
+            content, options = table.conform(rows), {}
+            if table.sorted_by:
+                content = content.sortWithinPartitions(*table.sorted_by)
+                options = {"parquet.page.row.count.limit": ROWS_PER_PAGE}
+            content.write.options(**options).parquet(self._path(folder))
 
         self._writes[folder] = self._writers.submit(write)
         return folder
 
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+    def _wait_for(self, folders: list[str]) -> None:
         for folder in self._writes.keys() & folders:
             self._writes[folder].result()
+
+    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+        self._wait_for(folders)
         return super()._scan(table, folders)
 
 

@@ -3,4 +3,5 @@
 An entry point takes a ``Feed`` and a ``Target`` and returns the started query. Each micro-batch is
 one release. Rows may be any amount late, so no watermark could bound a state store; what a job must
 remember about single accounts is kept in tables of the target instead, published with its output.
+Those tables are sorted by key, and a batch reads only the stretches that its keys fall into.
 """

@@ -23,6 +23,7 @@ CONTACT_VERDICTS = Table(
     "contact_verdicts",
     f"account_number, ord bigint, {NO_EMAILS.name} boolean, {NO_PHONE.name} boolean",
     key=("account_number",),
+    sorted_by=("account_number",),
 )
 
 

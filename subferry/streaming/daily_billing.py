@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from subferry.functions.dates import utc_date
 from subferry.functions.numbers import money_cents, or_zero
-from subferry.operators.loads import absent_from, touched_by
+from subferry.operators.loads import absent_from, near_keys_of
 from subferry.plans.bills import PRINT_CONTENT, dated_bills_and_receipts
 from subferry.sources.inputs import LEGACY_PRINT
 from subferry.sources.scratch import materialize
@@ -17,19 +17,20 @@ from subferry.streaming.feed import Feed
 DAILY_BILLING = Table(
     "daily_billing", "print_date date, doc_type, documents bigint, unreadable bigint, total_cents bigint"
 )
+# ``content_hash`` lets a small batch find its few documents within a day.
 COUNTED_DOCUMENTS = Table(
-    "counted_documents", "account_number, account_name, doc_type, amount_due, printed_at timestamp, print_date date"
+    "counted_documents",
+    "account_number, account_name, doc_type, amount_due, printed_at timestamp, print_date date, content_hash bigint",
+    sorted_by=("print_date", "content_hash"),
 )
 
 
 def _uncounted(arrived: DataFrame, counted: DataFrame) -> DataFrame:
-    """Each arrived document that is not yet counted, once. Files of other days are not read."""
-    first_day, last_day = arrived.agg(F.min("print_date"), F.max("print_date")).first()
+    """Each arrived document that is not yet counted, once. The documents of other days are not read."""
     # Within a struct, null equals null.
     document = F.struct(*COUNTED_DOCUMENTS.columns).alias("document")
-    new = arrived.distinct().select(document)
-    known = counted.where(F.col("print_date").between(first_day, last_day)).select(document)
-    return absent_from(new, touched_by(known, new, ["document"]), ["document"]).select("document.*")
+    known = near_keys_of(counted, arrived, COUNTED_DOCUMENTS.sorted_by).select(document)
+    return absent_from(arrived.select(document).distinct(), known, ["document"]).select("document.*")
 
 
 def add_daily_totals(draft: Draft, arrived: DataFrame) -> None:
@@ -51,5 +52,6 @@ def total_arriving_documents(feed: Feed, target: Target) -> StreamingQuery:
     Files may arrive in any order. A late document counts on its own day, however late it is.
     """
     dated = dated_bills_and_receipts(feed.rows(target.spark, LEGACY_PRINT))
-    documents = dated.select(*PRINT_CONTENT, utc_date(F.col("printed_at")).alias("print_date"))
+    placed = {"print_date": utc_date(F.col("printed_at")), "content_hash": F.xxhash64(*PRINT_CONTENT)}
+    documents = dated.select(*PRINT_CONTENT).withColumns(placed)
     return feed.publish(documents, target, "daily_billing", add_daily_totals)

@@ -12,7 +12,7 @@ from subferry.operators.loads import touched_by
 from subferry.operators.picking import first_per_key
 from subferry.plans.clients import add_clients
 from subferry.plans.logins import add_logins, missing_logins
-from subferry.plans.wide import upsert_wide_clients
+from subferry.plans.wide import upsert_wide_batch
 from subferry.sources.inputs import LEGACY_CLIENT, TARGET_DETAIL
 from subferry.sources.outputs import USER
 from subferry.sources.target import Draft, Target
@@ -31,10 +31,11 @@ def insert_arriving_clients(feed: Feed, target: Target) -> StreamingQuery:
 def upsert_arriving_clients(feed: Feed, target: Target, run_time: datetime = RUN_TIME) -> StreamingQuery:
     """Keep the wide table in step with the client feed; a row never overwrites one of higher ``ord``.
 
-    Files may arrive in any order. Plans, groupings and servers are looked up as the target has them.
+    Files may arrive in any order. Plans, groupings and servers are looked up as the target has them;
+    where it has no such list, a stored row keeps its id.
     """
     clients = feed.rows(target.spark, LEGACY_CLIENT)
-    return feed.publish(clients, target, "wide_upsert", partial(upsert_wide_clients, run_time=run_time, continued=True))
+    return feed.publish(clients, target, "wide_upsert", partial(upsert_wide_batch, run_time=run_time))
 
 
 def _add_logins_for(draft: Draft, details: DataFrame) -> None:

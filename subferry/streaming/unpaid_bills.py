@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from subferry.defaults import RUN_TIME
 from subferry.functions.dates import instant
 from subferry.operators.joins import SaltedJoin
-from subferry.operators.loads import touched_by
+from subferry.operators.loads import near_keys_of, touched_by
 from subferry.plans.accounts import ACCOUNT, account_rows
 from subferry.plans.bills import dated_bills_and_receipts, is_bill, once_per_ord
 from subferry.sources.inputs import LEGACY_PRINT
@@ -29,10 +29,17 @@ _TERM_MICROS = PAYMENT_TERM_HOURS * 3600 * 10**6
 _ACCOUNT_PERIOD = [*ACCOUNT, "period"]
 
 # One row per account, period and micro-batch with receipts.
-RECEIPT_PERIODS = Table("receipt_periods", "account_number, period bigint, first_at timestamp, last_at timestamp")
+RECEIPT_PERIODS = Table(
+    "receipt_periods",
+    "account_number, period bigint, first_at timestamp, last_at timestamp",
+    sorted_by=("period", *ACCOUNT),
+)
 # Every bill that was ever without an answer, and whether one has come since.
 LISTED_BILLS = Table(
-    "listed_bills", "ord bigint, account_number, printed_at timestamp, deadline timestamp, withdrawn boolean", ("ord",)
+    "listed_bills",
+    "ord bigint, account_number, printed_at timestamp, deadline timestamp, period bigint, withdrawn boolean",
+    key=("period", *ACCOUNT, "ord"),
+    sorted_by=("period", *ACCOUNT),
 )
 
 
@@ -51,10 +58,17 @@ def _answers(periods: DataFrame) -> DataFrame:
     return offered.groupBy(*_ACCOUNT_PERIOD).agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
 
 
+def _with_adjacent_period(rows: DataFrame, step: int) -> DataFrame:
+    """The accounts and periods of ``rows``, and each with the period before or after as well."""
+    periods = F.array("period", F.col("period") + step * _TERM_MICROS)
+    return rows.select(*ACCOUNT, F.explode(periods).alias("period"))
+
+
 def _bills_in_question(arrived: DataFrame, listed: DataFrame) -> DataFrame:
-    """The arrived bills, and the listed ones of the accounts for which a receipt has arrived."""
-    payers = arrived.where(~is_bill()).select(*ACCOUNT).distinct()
-    reopened = SaltedJoin(listed, ACCOUNT).join(listed, payers, "ord", "left_semi")
+    """The arrived bills, and the listed ones that an arrived receipt could answer."""
+    payers = _with_adjacent_period(arrived.where(~is_bill()).select(*ACCOUNT, _period()), -1)
+    nearby = near_keys_of(listed, payers, _ACCOUNT_PERIOD)
+    reopened = SaltedJoin(payers, _ACCOUNT_PERIOD).join(nearby, payers.distinct(), "ord", "left_semi")
     bill = ["ord", *ACCOUNT, "printed_at", _period()]
     new = once_per_ord(arrived.where(is_bill())).select(*bill, F.lit(False).alias("is_listed"))
     return new.union(reopened.select(*bill, F.lit(True)))
@@ -66,7 +80,7 @@ def add_unanswered_bills(draft: Draft, arrived: DataFrame) -> None:
     draft.append(RECEIPT_PERIODS, arrived.where(~is_bill()).groupBy(*ACCOUNT, _period()).agg(*times))
 
     in_question = materialize(_bills_in_question(arrived, draft.read(LISTED_BILLS).where(~F.col("withdrawn"))))
-    answers = _answers(touched_by(draft.read(RECEIPT_PERIODS), in_question, ACCOUNT))
+    answers = _answers(touched_by(draft.read(RECEIPT_PERIODS), _with_adjacent_period(in_question, 1), _ACCOUNT_PERIOD))
     deadline = F.timestamp_micros(F.unix_micros("printed_at") + _TERM_MICROS)
     is_answered = (F.col("last_at") >= F.col("printed_at")) | (F.col("first_at") <= deadline)
     judged = SaltedJoin(in_question, _ACCOUNT_PERIOD).join(in_question, answers, "ord")
@@ -89,4 +103,4 @@ def track_arriving_bills(feed: Feed, target: Target) -> StreamingQuery:
 def unpaid_bills(spark: SparkSession, target: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """List the tracked bills that are still unanswered and whose deadline has come by ``run_time``."""
     overdue = ~F.col("withdrawn") & (F.col("deadline") <= instant(run_time))
-    return Target(spark, target).read(LISTED_BILLS).where(overdue).drop("withdrawn")
+    return Target(spark, target).read(LISTED_BILLS).where(overdue).drop("period", "withdrawn")

@@ -166,4 +166,10 @@ def odd_tables() -> dict[str, list[dict]]:
             password=PASSWORDS,
             **dict.fromkeys(("conn_type", "sub_mode", "dc_mode"), CODE_TEXTS),
         ),
+        "live_user_subscription": [
+            {"user_id": user_id, "subscription_id": account}
+            for user_id in range(2, 140, 2)
+            for account in account_ids(40 if user_id == 8 else user_id % 5)
+        ],
+        "live_user_role": [{"user_id": n, "role_id": role} for role in (2, 3, 10) for n in range(0, 140, role + 2)],
     }

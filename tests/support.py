@@ -1,13 +1,15 @@
 """Building small source folders, and comparing results."""
 
+import json
 from collections import Counter
+from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from subferry.sources.inputs import LEGACY_TABLES, SNAPSHOT_TABLES
@@ -80,6 +82,25 @@ def plan_of(frame: DataFrame) -> str:
     return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
 
 
+def rows_read_by(spark: SparkSession, folder: Path, action: Callable[[], object]) -> int:
+    """How many rows the tasks of an action read from files, going by an event log that is kept in ``folder``."""
+    jvm, context = spark._jvm, spark._jsc.sc()
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    place = "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri())
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(*place, settings)
+    context.listenerBus().waitUntilEmpty()
+    log.start()
+    context.addSparkListener(log)
+    try:
+        action()
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    events = map(json.loads, (folder / "events").read_text().splitlines())
+    return sum(event["Task Metrics"]["Input Metrics"]["Records Read"] for event in events if "Task Metrics" in event)
+
+
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 # Nothing fits a broadcast, as at full size, and the session differs from the usual one in all that must not matter.
 UNUSUAL_SESSION = {**NO_BROADCAST, "spark.sql.session.timeZone": "America/Santiago", "spark.sql.ansi.enabled": "false"}

@@ -21,7 +21,7 @@ from subferry.streaming.feed import Feed
 from subferry.streaming.loads import insert_arriving_clients, provision_arriving_details, upsert_arriving_clients
 from subferry.streaming.monitor import LOAD_WINDOWS, STATE_PARTITIONS, monitor_arriving_clients
 from subferry.streaming.unpaid_bills import track_arriving_bills, unpaid_bills
-from tests.support import UNUSUAL_SESSION, as_dict, client, day, printed, rows_of, write_table
+from tests.support import UNUSUAL_SESSION, as_dict, client, day, printed, rows_of, rows_read_by, write_table
 
 
 @pytest.fixture
@@ -35,7 +35,7 @@ def tables(spark, make_source, target) -> Target:
     source = make_source(
         target_subscription=[{"id": "known"}],
         target_user=[{"id": 40, "username": "known"}],
-        wide_subscription=[{"id": "known", "name": "Stale", "cpnum_2": "555"}],
+        wide_subscription=[{"id": "known", "name": "Stale", "cpnum_2": "555", "plan_id": 7, "server_id": 8}],
     )
     return Target(spark, target, source)
 
@@ -100,6 +100,35 @@ def test_an_older_row_never_overwrites_a_newer_one(deliver):
     )
 
 
+def test_without_lists_to_look_up_in_a_wide_row_keeps_its_ids(deliver):
+    release = deliver(upsert_arriving_clients, LEGACY_CLIENT, [client(1, "known", profile="Home"), client(2, "A")])
+    ids = rows_of(release.read(outputs.WIDE_SUBSCRIPTION), "id", "plan_id", "server_id", "grouping_id")
+    assert ids == Counter([("known", 7, 8, 1), ("A", 1, 1, 1)])
+
+
+def document(number: int) -> dict:
+    return printed(number, f"account {number // 3}", "BILL" if number % 3 else "RECEIPT", day(number % 200))
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "row"),
+    [
+        (insert_arriving_clients, LEGACY_CLIENT, lambda number: client(number, str(number))),
+        (upsert_arriving_clients, LEGACY_CLIENT, lambda number: client(number, str(number))),
+        (audit_arriving_contacts, LEGACY_CLIENT, lambda number: client(number, str(number))),
+        (provision_arriving_details, TARGET_DETAIL, lambda number: {"id": str(number)}),
+        (total_arriving_documents, LEGACY_PRINT, document),
+        (track_arriving_bills, LEGACY_PRINT, document),
+    ],
+    ids=["insert", "upsert", "audit", "logins", "daily totals", "unpaid bills"],
+)
+def test_a_small_batch_reads_a_small_part_of_a_long_history(spark, deliver, tmp_path, job, table, row):
+    history = 150_000
+    deliver(job, table, list(map(row, range(history))))
+    batch = [row(history // 2), row(history)]
+    assert 0 < rows_read_by(spark, tmp_path, lambda: deliver(job, table, batch)) < history / 8
+
+
 def test_logins_keep_their_ids_and_later_ones_follow(deliver):
     deliver(provision_arriving_details, TARGET_DETAIL, [{"id": "Z"}, {"id": "known"}])
     release = deliver(provision_arriving_details, TARGET_DETAIL, [{"id": "A"}, {"id": "Z"}, {"id": "A"}])

@@ -66,6 +66,20 @@ def test_appends_and_upserts_stay_right_when_their_folders_are_merged(spark, tar
     assert as_dict(published_table(spark, target, "left", release=2), "id", "name") == {0: "0", 1: "1", 2: "1", 3: "1"}
 
 
+def test_merging_leaves_a_large_history_alone_until_the_changes_outweigh_it(spark, target, monkeypatch):
+    monkeypatch.setattr(target_module, "MAX_INCREMENTS", 4)
+    folder, large = Target(spark, target), {}
+    for step, size in enumerate([1, 50_000, 1, 1, 1, 1, 1, 1]):
+        with folder.publishing() as draft:
+            draft.append(RIGHT, named(spark, str(step), 0, size))
+            draft.upsert(LEFT, named(spark, str(step), 0, size))
+        if step == 1:
+            large = {table: set(folder.read(table).inputFiles()) for table in (LEFT, RIGHT)}
+    assert large[RIGHT] <= set(folder.read(RIGHT).inputFiles())
+    assert large[LEFT].isdisjoint(folder.read(LEFT).inputFiles())
+    assert rows_of(folder.read(LEFT), "name") == Counter({("1",): 49_999, ("7",): 1})
+
+
 def test_a_split_stores_an_empty_table_with_its_columns(spark, target):
     with Target(spark, target).publishing() as draft:
         draft.split([LEFT, RIGHT], named(spark, "a", 0, 2).withColumn("side", F.lit("left")), by="side")
