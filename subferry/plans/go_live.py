@@ -1,77 +1,96 @@
 """Copying what the migrations added to a target folder into the live relational database."""
 
-from collections.abc import Iterator
+from dataclasses import replace
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from subferry.operators.joins import lookup_join
+from subferry.plans.logins import SNAPSHOT_LOGIN_ID
+from subferry.plans.wide_catalog import WIDE_LISTS
 from subferry.sources import outputs
-from subferry.sources.database import Database, DatabaseTable, count_rows, create_tables, write_families
-from subferry.sources.live import LIVE_TABLES, MIGRATION_KEY, live_table
+from subferry.sources.database import Database, create_tables
+from subferry.sources.database_writes import write_families, write_list
+from subferry.sources.live import LIVE_TABLES
+from subferry.sources.scratch import scratch_scope
 from subferry.sources.tables import Table
 from subferry.sources.target import Release, Target
 
-# The second number is kept only in the live table, so an upsert leaves it alone.
-_WIDE_UPSERT = live_table(outputs.WIDE_SUBSCRIPTION, without=("cpnum_2",), overwrites=True)
-
-_NATURAL_KEYS = {outputs.SERVER: "location", outputs.GROUPING: "name"}
-
-Families = tuple[list[DatabaseTable], DataFrame]
-"""A parent table with its child tables, and their rows as ``write_families`` takes them."""
-
-
-def _alone(table: DatabaseTable, rows: DataFrame) -> Families:
-    return [table], rows.select(F.struct(*table.types).alias(table.name))
-
-
-def _with_children(release: Release, parent: Table, rows: DataFrame, *children: Table) -> Families:
-    tables, families = _alone(LIVE_TABLES[parent], rows)
-    families = families.withColumn("parent_id", F.col(parent.name)["id"])
-    for child in children:
-        live = LIVE_TABLES[child]
-        packed = release.read(child).select(live.key[0], F.struct(*live.types)).toDF("parent_id", live.name)
-        tables, families = [*tables, live], families.join(packed, "parent_id")
-    return tables, families.drop("parent_id")
-
-
-def _with_migration_key(rows: DataFrame, table: Table) -> DataFrame:
-    """A row is known by its natural key or, if that is null, by its place and content in the extract."""
-    natural = F.col(_NATURAL_KEYS[table])
-    origin = F.to_json(F.struct("source_ord", *table.reportable_text_columns))
-    identity = F.when(natural.isNotNull(), F.to_json(F.struct(natural))).otherwise(origin)
-    return rows.withColumn(MIGRATION_KEY, F.sha2(identity, 256))
-
-
-def _additions(release: Release) -> Iterator[Families]:
-    """What jobs have added to a release's tables, in the order in which it must be written."""
-    from_extract, migrated = F.col("source_ord").isNotNull(), F.col("release").isNotNull()
-    for table in filter(release.holds, _NATURAL_KEYS):
-        yield _alone(LIVE_TABLES[table], _with_migration_key(release.read(table).where(from_extract), table))
-    if release.holds(outputs.PLAN):
-        yield _alone(LIVE_TABLES[outputs.PLAN], release.read(outputs.PLAN).where(migrated))
+_REPORT = pa.schema({"table_name": pa.string(), "offered": pa.int64(), "written": pa.int64()})
+
+
+def _added(release: Release, table: Table) -> DataFrame:
+    """The rows that jobs wrote, as opposed to those that the snapshot had."""
+    return release.read(table).where(F.col("release" if "release" in table.columns else "source_ord").isNotNull())
+
+
+class Publication:
+    """One release on its way to a database, with the ids under which its list rows turned out to be stored."""
+
+    def __init__(self, release: Release, database: Database):
+        self._release, self._database = release, database
+        self._moves: dict[Table, DataFrame | None] = {}
+        self.report: list[dict] = []
+
+    def send_list(self, table: Table) -> None:
+        """Insert the added rows of a list whose natural keys the database lacks."""
+        if self._release.holds(table):
+            live, rows = LIVE_TABLES[table], _added(self._release, table)
+            create_tables(self._database, [live])
+            offered, written, self._moves[table] = write_list(self._database, live, rows)
+            self.report.append({"table_name": table.name, "offered": offered, "written": written})
+
+    def with_live_ids(self, rows: DataFrame, reference: str, table: Table) -> DataFrame:
+        """``rows`` with their ``reference`` to a list that was sent pointing to the same row in the database."""
+        if self._moves.get(table) is None:
+            return rows
+        moved = lookup_join(rows, self._moves[table].withColumnRenamed("id", reference), [reference], "id")
+        return moved.withColumn(reference, F.coalesce("live_id", reference)).select(rows.columns)
+
+    def send_families(self, parent: Table, rows: DataFrame, *children: Table) -> None:
+        """Write the given columns of ``rows``, and the stored children of those that the database takes."""
+        own, *others = (LIVE_TABLES[table] for table in (parent, *children))
+        create_tables(self._database, [own, *others])
+        given = rows.drop("id").columns if own.assigns_ids else rows.columns
+        sent = replace(own, types={name: kind for name, kind in own.types.items() if name in given})
+        families = rows.select(F.col("id").alias("parent_id"), F.struct(*sent.types).alias(sent.name))
+        for child, live in zip(children, others):
+            packed = self._release.read(child).select(live.key[0], F.struct(*live.types))
+            families = families.join(packed.toDF("parent_id", live.name), "parent_id", "left")
+        offered, written = write_families(self._database, [sent, *others], families.drop("parent_id"))
+        self.report += [{"table_name": table.name, "offered": offered, "written": written} for table in (own, *others)]
+
+
+def publish_release(release: Release, database: Database) -> list[dict]:
+    """Write what jobs have added to a release's tables, each table after those that it refers to."""
+    publication = Publication(release, database)
+    for table, live in LIVE_TABLES.items():
+        if live.is_list:
+            publication.send_list(table)
     if release.holds(outputs.PROFILE):
-        subscriptions = release.read(outputs.SUBSCRIPTION).where(migrated)
-        children = (outputs.DETAIL, outputs.PROFILE, outputs.INSTALLATION)
-        yield _with_children(release, outputs.SUBSCRIPTION, subscriptions, *children)
-    if release.holds(outputs.USER_ROLE):
-        children = (outputs.USER_SUBSCRIPTION, outputs.USER_ROLE)
-        yield _with_children(release, outputs.USER, release.read(outputs.USER), *children)
-    for table in filter(release.holds, (outputs.WIDE_PLAN, outputs.WIDE_GROUPING, outputs.WIDE_SERVER)):
-        yield _alone(LIVE_TABLES[table], release.read(table))
+        rows = publication.with_live_ids(_added(release, outputs.SUBSCRIPTION), "plan_id", outputs.PLAN)
+        publication.send_families(outputs.SUBSCRIPTION, rows, outputs.DETAIL, outputs.PROFILE, outputs.INSTALLATION)
+    if SNAPSHOT_LOGIN_ID in release.progress:
+        rows = release.read(outputs.USER).where(F.col("id") > release.progress[SNAPSHOT_LOGIN_ID])
+        publication.send_families(outputs.USER, rows, outputs.USER_SUBSCRIPTION, outputs.USER_ROLE)
     if release.holds(outputs.WIDE_SUBSCRIPTION):
-        yield _alone(_WIDE_UPSERT, release.read(outputs.WIDE_SUBSCRIPTION).where(from_extract))
+        # The second number is kept only in the live table, so an upsert leaves it alone.
+        rows = _added(release, outputs.WIDE_SUBSCRIPTION).drop("cpnum_2")
+        for listed in WIDE_LISTS:
+            rows = publication.with_live_ids(rows, listed.reference, listed.table)
+        publication.send_families(outputs.WIDE_SUBSCRIPTION, rows)
+    return publication.report
 
 
 def publish_to_database(spark: SparkSession, target: str, database: Database) -> DataFrame:
-    """Write a target folder's migrated rows to the live database; return each table's size before and after.
+    """Write a target folder's migrated rows to the live database; return how many each table was offered and took.
 
-    Missing tables are created. A row whose key is taken is skipped with its children, so what was opened
-    in the live system meanwhile stays as it is; only wide rows overwrite. After a failure, run it again.
+    Missing tables are created, and existing ones are used as they are. What was opened in the live system since
+    the snapshot stays: plans, servers and groupings are matched by their names, and subscriptions follow a plan to
+    the id that it has or gets there. The database numbers the logins. A subscription or login that exists is
+    skipped with its children; only wide rows overwrite. After a failure, run it again.
     """
-    create_tables(database, list(LIVE_TABLES.values()))
-    report = []
-    for tables, families in _additions(Target(spark, target).latest()):
-        sizes = [count_rows(database, table) for table in tables]
-        offered = write_families(database, tables, families)
-        report += [(table.name, offered, size, count_rows(database, table)) for table, size in zip(tables, sizes)]
-    return spark.createDataFrame(report, "table_name string, offered bigint, rows_before bigint, rows_after bigint")
+    with scratch_scope():
+        report = publish_release(Target(spark, target).latest(), database)
+    return spark.createDataFrame(pa.Table.from_pylist(report, _REPORT))

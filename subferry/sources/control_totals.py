@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subferry.sources.tables import Table, read_table
+from subferry.sources.tables import Table, read_tables
 
 
 def _column_totals(column: str) -> Column:
@@ -27,4 +27,5 @@ def _table_totals(rows: DataFrame, table: Table) -> DataFrame:
 
 def control_totals(spark: SparkSession, folder: str, tables: Iterable[Table]) -> DataFrame:
     """For each text column but the password, the numbers of rows, nulls, empty values and code points."""
-    return reduce(DataFrame.union, (_table_totals(read_table(spark, folder, table), table) for table in tables))
+    described = [table for table in tables if table.reportable_text_columns]
+    return reduce(DataFrame.union, map(_table_totals, read_tables(spark, folder, *described), described))

@@ -1,173 +1,146 @@
-"""Reading and writing a relational database from many tasks, through a DB-API module.
+"""A relational database that many tasks reach through a DB-API module, and reading from it.
 
-Spark's JDBC sink can only append, which doubles rows when a task is retried. Tasks therefore send
-``INSERT ... ON CONFLICT`` in batches, so that any of them, or the whole job, can be run again. The
-statements keep to the SQL that PostgreSQL and SQLite have in common.
+The statements keep to the SQL that PostgreSQL and SQLite have in common, but for drawing a sample and
+declaring an id that the database assigns.
 """
 
 import importlib
 import sys
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import closing
 from dataclasses import dataclass, field
-from datetime import UTC, datetime
 from functools import partial
 from itertools import pairwise
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Keeps a statement for the widest table below the 32,766 parameters that SQLite allows.
-ROWS_PER_TRANSACTION = 1000
 ROWS_PER_QUERY = 100_000
+_ROWS_PER_BATCH = 5_000
 
-_SQL_TYPES = {"string": "TEXT", "bigint": "BIGINT", "boolean": "BOOLEAN", "timestamp": "TIMESTAMP WITH TIME ZONE"}
+SQL_TYPES = {"string": "TEXT", "bigint": "BIGINT", "boolean": "BOOLEAN", "timestamp": "TIMESTAMP WITH TIME ZONE"}
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _quoted(names: Sequence[str]) -> str:
-    return ", ".join(f'"{name}"' for name in names)
+def _quoted(name: str) -> str:
+    return '"' + name.replace('"', '""') + '"'
 
 
 @dataclass(frozen=True)
 class Database:
     """How to connect: the name of a DB-API ``module`` that the executors have, and what its ``connect`` takes.
 
-    A table is read or written over at most so many ``connections``.
+    A table is read or written over at most so many ``connections``. Where the database calls a table or a
+    ``table.column`` otherwise than this library does, ``names`` gives its name.
     """
 
     module: str
     address: str = field(repr=False)
     options: Mapping[str, object] = field(default_factory=dict, repr=False)
     connections: int = 16
+    names: Mapping[str, str] = field(default_factory=dict)
 
     def connect(self):
         """A new connection, to be used in a ``with`` block that closes it."""
         return closing(importlib.import_module(self.module).connect(self.address, **self.options))
 
-    def column(self, query: str) -> list:
+    def values(self, query: str) -> list:
         """The values of a query with one column and few rows."""
         with self.connect() as connection:
             cursor = connection.cursor()
             cursor.execute(query)
             return [value for (value,) in cursor.fetchall()]
 
+    def table(self, name: str) -> str:
+        """A table as a statement names it."""
+        return _quoted(self.names.get(name, name))
+
+    def columns(self, table: str, names: Iterable[str], prefix: str = "") -> str:
+        """Columns of a table as a statement lists them."""
+        return ", ".join(prefix + _quoted(self.names.get(f"{table}.{name}", name)) for name in names)
+
     @property
     def placeholder(self) -> str:
         """How the module marks a parameter."""
         return "?" if importlib.import_module(self.module).paramstyle == "qmark" else "%s"
 
+    @property
+    def is_sqlite(self) -> bool:
+        """Whether statements must be in SQLite's dialect rather than the standard one."""
+        return self.module == "sqlite3"
+
 
 @dataclass(frozen=True)
 class DatabaseTable:
     """A table with its Spark ``types`` by column. A row whose ``key`` is taken is skipped, or it ``overwrites``.
 
-    ``parent`` names the table whose ``id`` the first key column points to.
+    The key of a table that ``is_list`` is a natural one, which nothing enforces and which may hold a null.
+    ``parent`` names the table whose ``id`` the first key column points to. If the database ``assigns_ids``, a row
+    may be inserted without one.
     """
 
     name: str
     types: Mapping[str, str]
     key: tuple[str, ...] = ("id",)
     overwrites: bool = False
+    is_list: bool = False
     parent: str | None = None
-
-    def create_statement(self) -> str:
-        """The statement that creates the table if the database lacks it."""
-        parts = [f'"{name}" {_SQL_TYPES[kind]}' for name, kind in self.types.items()]
-        parts += [f"UNIQUE ({_quoted(key)})" for key in dict.fromkeys([self.key, ("id",)]) if key[0] in self.types]
-        if self.parent:
-            parts.append(f'FOREIGN KEY ("{self.key[0]}") REFERENCES "{self.parent}" ("id")')
-        return f'CREATE TABLE IF NOT EXISTS "{self.name}" ({", ".join(parts)})'
-
-    def insert_statement(self, row_count: int, placeholder: str) -> str:
-        """The statement that inserts so many rows and returns the keys of those that it wrote."""
-        values = ", ".join([f"({', '.join([placeholder] * len(self.types))})"] * row_count)
-        updates = ", ".join(f'"{name}" = excluded."{name}"' for name in self.types if name not in self.key)
-        action = f"UPDATE SET {updates}" if self.overwrites else "NOTHING"
-        return (
-            f'INSERT INTO "{self.name}" ({_quoted(self.types)}) VALUES {values} '
-            f"ON CONFLICT ({_quoted(self.key)}) DO {action} RETURNING {_quoted(self.key)}"
-        )
-
-
-def create_tables(database: Database, tables: Sequence[DatabaseTable]) -> None:
-    """Create those of the tables that are missing, in the given order."""
+    assigns_ids: bool = False
+
+
+def _create_statement(database: Database, table: DatabaseTable) -> str:
+    columns = partial(database.columns, table.name)
+    types = {name: SQL_TYPES[kind] for name, kind in table.types.items()}
+    if table.assigns_ids:
+        standard = "BIGINT GENERATED BY DEFAULT AS IDENTITY PRIMARY KEY"
+        types["id"] = "INTEGER PRIMARY KEY AUTOINCREMENT" if database.is_sqlite else standard
+    elif "id" in types:
+        types["id"] += " UNIQUE"
+    parts = [f"{columns([name])} {kind}" for name, kind in types.items()]
+    if not table.is_list and table.key != ("id",):
+        parts.append(f"UNIQUE ({columns(table.key)})")
+    if table.parent:
+        parent = f"{database.table(table.parent)} ({database.columns(table.parent, ['id'])})"
+        parts.append(f"FOREIGN KEY ({columns(table.key[:1])}) REFERENCES {parent}")
+    return f"CREATE TABLE IF NOT EXISTS {database.table(table.name)} ({', '.join(parts)})"
+
+
+def create_tables(database: Database, tables: Iterable[DatabaseTable]) -> None:
+    """Create those of the tables that are missing, in the given order. The others stay as they are."""
     with database.connect() as connection:
         for table in tables:
-            connection.cursor().execute(table.create_statement())
+            connection.cursor().execute(_create_statement(database, table))
         connection.commit()
 
 
-def count_rows(database: Database, table: DatabaseTable) -> int:
-    """The number of rows that the table has now."""
-    return database.column(f'SELECT count(*) FROM "{table.name}"')[0]
-
-
-def _insert(cursor, table: DatabaseTable, rows: list[dict], placeholder: str) -> set[tuple]:
-    if not rows:
-        return set()
-    values = (row[name] for row in rows for name in table.types)
-    parameters = [value.astimezone(UTC).isoformat() if isinstance(value, datetime) else value for value in values]
-    cursor.execute(table.insert_statement(len(rows), placeholder), parameters)
-    return set(map(tuple, cursor.fetchall()))
-
-
-def _write_partition(
-    database: Database, tables: Sequence[DatabaseTable], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    parent, *children = tables
-    with database.connect() as connection:
-        insert = partial(_insert, connection.cursor(), placeholder=database.placeholder)
-        for batch in batches:
-            for start in range(0, len(batch), ROWS_PER_TRANSACTION):
-                families = batch.slice(start, ROWS_PER_TRANSACTION).to_pylist()
-                keys = insert(parent, [family[parent.name] for family in families])
-                new = [family for family in families if tuple(family[parent.name][name] for name in parent.key) in keys]
-                for child in children:
-                    insert(child, [family[child.name] for family in new])
-                connection.commit()
-            yield pa.record_batch({"families": [len(batch)]})
-
-
-def write_families(database: Database, tables: Sequence[DatabaseTable], families: DataFrame) -> int:
-    """Offer rows of a parent table and of its child tables to the database; return how many families there were.
-
-    ``families`` has one struct column per table, named after it, the parent first. Children are written
-    only if their parent was, and in the same transaction, so a family is never seen in part.
-    """
-    key = [F.col(tables[0].name)[name] for name in tables[0].key]
-    # No two tasks have the same key, so they cannot deadlock, and each walks the index in one direction.
-    spread = families.repartition(database.connections, *key).sortWithinPartitions(*key)
-    offered = spread.mapInArrow(partial(_write_partition, database, tables), "families bigint")
-    return offered.agg(F.sum("families")).first()[0] or 0
-
-
 def _fetch(database: Database, schema: pa.Schema, queries: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     with database.connect() as connection:
         cursor = connection.cursor()
         for query in (row for batch in queries for row in batch.to_pylist()):
             cursor.execute(query["statement"], query["bounds"])
-            while rows := cursor.fetchmany(ROWS_PER_TRANSACTION):
+            while rows := cursor.fetchmany(_ROWS_PER_BATCH):
                 # Going by the values, since SQLite has neither booleans nor timestamps.
                 yield pa.record_batch(list(map(pa.array, zip(*rows))), schema.names).cast(schema)
 
 
 def read_rows(spark: SparkSession, database: Database, table: str, schema: StructType, split_by: str) -> DataFrame:
-    """The columns of ``schema``, fetched by ranges of an indexed column, whose borders the database finds."""
-    key, mark = _quoted([split_by]), database.placeholder
-    keys = f'SELECT {key}, row_number() OVER (ORDER BY {key}) AS place FROM "{table}" WHERE {key} IS NOT NULL'
-    starts = database.column(f"SELECT {key} FROM ({keys}) AS k WHERE (place - 1) % {ROWS_PER_QUERY} = 0 ORDER BY place")
-    ranges = [(f"{key} IS NULL", []), *((f"{key} >= {mark}", [last]) for last in starts[-1:])]
-    ranges += [(f"{key} >= {mark} AND {key} < {mark}", list(bounds)) for bounds in pairwise(starts)]
-    queries = spark.createDataFrame(
-        [(f'SELECT {_quoted(schema.names)} FROM "{table}" WHERE {where}', bounds) for where, bounds in ranges],
-        f"statement string, bounds array<{schema[split_by].dataType.simpleString()}>",
-    )
-    spread = queries.repartition(min(len(ranges), database.connections))
-    return spread.mapInArrow(partial(_fetch, database, to_arrow_schema(schema)), schema)
+    """The columns of ``schema``, fetched by ranges of an indexed column, whose borders are a sample of its values."""
+    source, key, mark = database.table(table), database.columns(table, [split_by]), database.placeholder
+    sample = f"TABLESAMPLE BERNOULLI ({100 / ROWS_PER_QUERY}) WHERE"
+    if database.is_sqlite:
+        sample = f"WHERE random() % {ROWS_PER_QUERY} = 0 AND"
+    borders = database.values(f"SELECT DISTINCT {key} FROM {source} {sample} {key} IS NOT NULL ORDER BY {key}")
+    ranges = [(f"{key} >= {mark} AND {key} < {mark}", bounds) for bounds in pairwise(borders)]
+    outer = [(f"{key} IS NULL", []), (f"{key} < {mark}", borders[:1]), (f"{key} >= {mark}", borders[-1:])]
+    conditions, bounds = zip(*ranges, *(outer if borders else [("1 = 1", [])]))
+
+    fields = to_arrow_schema(schema)
+    statements = [f"SELECT {database.columns(table, schema.names)} FROM {source} WHERE {one}" for one in conditions]
+    queries = pa.table({"statement": statements, "bounds": pa.array(bounds, pa.list_(fields.field(split_by).type))})
+    spread = spark.createDataFrame(queries).repartition(min(len(queries), database.connections))
+    return spread.mapInArrow(partial(_fetch, database, fields), schema)

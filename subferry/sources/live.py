@@ -1,5 +1,6 @@
 """The tables of the live database of the new system, and taking the snapshot that a migration starts from."""
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,11 +9,9 @@ from pyspark.sql import functions as F
 from subferry.sources import outputs
 from subferry.sources.control_totals import control_totals
 from subferry.sources.database import Database, DatabaseTable, read_rows
-from subferry.sources.inputs import SNAPSHOT_TABLES, TARGET_CODE
+from subferry.sources.inputs import LIVE_LINK, LIVE_ROLE, TARGET_CODE
 from subferry.sources.tables import Table, land_tables
-
-# Servers and groupings have no key of their own, so a retry recognises them by this further column.
-MIGRATION_KEY = "migration_key"
+from subferry.sources.target import Release, Target
 
 # The live database keeps each code list in a table of its own.
 CODE_TABLES = (
@@ -23,55 +22,68 @@ CODE_TABLES = (
 )
 
 _TRACING_COLUMNS = ("source_ord", "release")
+# The name under which a release notes the number of the release that is the last snapshot.
+_SNAPSHOT_RELEASE = "snapshot_release"
 
 
-def live_table(table: Table, without: tuple[str, ...] = (), **settings) -> DatabaseTable:
+def live_table(table: Table, **settings) -> DatabaseTable:
     """The counterpart of a published table, which has no tracing columns."""
-    omitted = (*_TRACING_COLUMNS, *without)
-    types = {field.name: field.dataType.simpleString() for field in table.schema if field.name not in omitted}
+    types = {field.name: field.dataType.simpleString() for field in table.schema if field.name not in _TRACING_COLUMNS}
     return DatabaseTable(table.name, types, **settings)
 
 
-def _keyless(table: Table) -> DatabaseTable:
-    return DatabaseTable(table.name, {**live_table(table).types, MIGRATION_KEY: "string"}, (MIGRATION_KEY,))
-
-
 # Parents come before their children.
 LIVE_TABLES = {
     **{table: live_table(table) for table in CODE_TABLES},
-    outputs.SERVER: _keyless(outputs.SERVER),
-    outputs.GROUPING: _keyless(outputs.GROUPING),
-    outputs.PLAN: live_table(outputs.PLAN),
+    outputs.SERVER: live_table(outputs.SERVER, key=("location",), is_list=True),
+    outputs.GROUPING: live_table(outputs.GROUPING, key=("name",), is_list=True),
+    outputs.PLAN: live_table(outputs.PLAN, key=outputs.PLAN_KEY, is_list=True),
     outputs.SUBSCRIPTION: live_table(outputs.SUBSCRIPTION),
     # A detail may outlive its subscription. That of a new subscription replaces such a leftover.
     outputs.DETAIL: live_table(outputs.DETAIL, overwrites=True),
     outputs.PROFILE: live_table(outputs.PROFILE, parent=outputs.SUBSCRIPTION.name),
     outputs.INSTALLATION: live_table(outputs.INSTALLATION, parent=outputs.SUBSCRIPTION.name),
-    outputs.USER: live_table(outputs.USER, key=("username",)),
+    outputs.USER: live_table(outputs.USER, key=("username",), assigns_ids=True),
     **{
         table: live_table(table, key=tuple(table.columns), parent=outputs.USER.name)
         for table in (outputs.USER_SUBSCRIPTION, outputs.USER_ROLE)
     },
-    outputs.WIDE_PLAN: live_table(outputs.WIDE_PLAN),
-    outputs.WIDE_GROUPING: live_table(outputs.WIDE_GROUPING),
-    outputs.WIDE_SERVER: live_table(outputs.WIDE_SERVER),
-    outputs.WIDE_SUBSCRIPTION: live_table(outputs.WIDE_SUBSCRIPTION),
+    outputs.WIDE_PLAN: live_table(outputs.WIDE_PLAN, key=outputs.PLAN_KEY, is_list=True),
+    outputs.WIDE_GROUPING: live_table(outputs.WIDE_GROUPING, key=("name",), is_list=True),
+    outputs.WIDE_SERVER: live_table(outputs.WIDE_SERVER, key=("location",), is_list=True),
+    outputs.WIDE_SUBSCRIPTION: live_table(outputs.WIDE_SUBSCRIPTION, overwrites=True),
 }
 
 
+def read_live(spark: SparkSession, database: Database, table: Table, *columns: str) -> DataFrame:
+    """Some or all columns of a published table's counterpart, as the database has them when they are evaluated."""
+    live = LIVE_TABLES[table]
+    wanted = Table(table.name, ", ".join(f"{name} {live.types[name]}" for name in columns or live.types))
+    return read_rows(spark, database, table.name, wanted.schema, "id" if "id" in live.types else live.key[0])
+
+
 def snapshot_database(spark: SparkSession, database: Database, landing: str) -> DataFrame:
     """Land the new system as it stands in a source folder; return the control totals of its tables.
 
     Tasks read in separate transactions, so the database should be quiet meanwhile, or be a paused replica.
     """
-    code_lists = (
-        read_rows(spark, database, table.name, table.schema, "id").select(F.lit(table.name), "*")
-        for table in CODE_TABLES
-    )
+    code_lists = (read_live(spark, database, table).select(F.lit(table.name), "*") for table in CODE_TABLES)
+    landed = {table.baseline: table for table in LIVE_TABLES if table.baseline}
+    landed |= {LIVE_LINK: outputs.USER_SUBSCRIPTION, LIVE_ROLE: outputs.USER_ROLE}
     contents = {TARGET_CODE: reduce(DataFrame.union, code_lists).toDF(*TARGET_CODE.columns)}
-    for table in LIVE_TABLES:
-        if table.baseline:
-            split_by = "location" if table is outputs.SERVER else "id"
-            contents[table.baseline] = read_rows(spark, database, table.name, table.baseline.schema, split_by)
+    contents |= {copy: read_live(spark, database, table) for copy, table in landed.items()}
     land_tables(spark, landing, contents)
-    return control_totals(spark, landing, SNAPSHOT_TABLES)
+    return control_totals(spark, landing, contents)
+
+
+def snapshot_into(target: Target, database: Database, tables: Iterable[Table]) -> None:
+    """Publish some tables as the database has them now, so that the next jobs on the target start from there."""
+    with target.publishing() as draft:
+        for table in tables:
+            draft.replace(table, table.conform(read_live(target.spark, database, table)))
+        draft.progress[_SNAPSHOT_RELEASE] = draft.number
+
+
+def snapshot_behind(release: Release) -> Release:
+    """The tables as they were when the database was last read: into the target, or else into its source folder."""
+    return Release(release.target, release.progress.get(_SNAPSHOT_RELEASE, 0))

@@ -1,36 +1,41 @@
 """Reading and writing the live database, for which a SQLite file stands in."""
 
 from collections import Counter
-from datetime import datetime
+from dataclasses import replace
+from datetime import UTC, datetime
 
 import pytest
 
 from subferry.plans.catalog import import_groupings
 from subferry.plans.go_live import publish_to_database
+from subferry.plans.live_repairs import prepare_repairs, publish_repairs
+from subferry.plans.live_wide import WIDE_MODEL_NAMES, migrate_wide_database
 from subferry.plans.logins import provision_web_users
 from subferry.plans.migration import migrate_subscribers
 from subferry.plans.wide import migrate_wide
 from subferry.session import changed_settings
 from subferry.sources import database as database_module
 from subferry.sources.database import Database, create_tables
-from subferry.sources.inputs import SNAPSHOT_TABLES
+from subferry.sources.inputs import LEGACY_TABLES, SNAPSHOT_TABLES
 from subferry.sources.live import LIVE_TABLES, snapshot_database
 from subferry.sources.tables import read_table
+from subferry.sources.target import published_table
 from tests.odd_tables import odd_tables
-from tests.support import UNUSUAL_SESSION, as_dict, client, rows_of, write_source
+from tests.support import UNUSUAL_SESSION, as_dict, client, rows_of, write_source, write_table
 
 ACCOUNTS = 2500
+LISTED = {"profile": "Home", "server_location": "EAST", "group_name": "Route"}
+LISTS = {
+    "legacy_server": [{"ord": 1}, {"ord": 2}, {"ord": 3, "location": "EAST"}],
+    "legacy_group": [{"ord": 1, "name": "Route"}],
+    "legacy_netplan": [{"ord": 1, "name": "Home", "speed": "10Mbps", "price": "5", "tx": "", "rx": ""}],
+}
 
 
 @pytest.fixture(scope="module")
 def finished(spark, tmp_path_factory) -> str:
-    source = write_source(
-        tmp_path_factory.mktemp("source"),
-        legacy_client=[client(number, str(number), note="it's 100% \"odd\"?") for number in range(ACCOUNTS)],
-        legacy_server=[{"ord": 1}, {"ord": 2}, {"ord": 3, "location": "EAST"}],
-        legacy_group=[{"ord": 1, "name": "Route"}],
-        legacy_netplan=[{"ord": 1, "name": "Home", "speed": "10Mbps", "price": "5", "tx": "", "rx": ""}],
-    )
+    clients = [client(number, str(number), note="it's 100% \"odd\"?", **LISTED) for number in range(ACCOUNTS)]
+    source = write_source(tmp_path_factory.mktemp("source"), legacy_client=clients, **LISTS)
     target = str(tmp_path_factory.mktemp("finished"))
     for job in (migrate_subscribers, import_groupings, provision_web_users, migrate_wide):
         job(spark, source, target)
@@ -54,7 +59,7 @@ def contents(database: Database) -> dict[str, Counter]:
 
 
 def test_everything_arrives_once_however_often_it_is_published(spark, finished, database):
-    written = as_dict(publish_to_database(spark, finished, database), "table_name", "offered")
+    written = as_dict(publish_to_database(spark, finished, database), "table_name", "written")
     first = contents(database)
     assert written == {name: rows.total() for name, rows in first.items() if rows}
     assert [written[name] for name in ("server", "plan", "subscription", "user_role")] == [3, 1, ACCOUNTS, ACCOUNTS]
@@ -64,7 +69,7 @@ def test_everything_arrives_once_however_often_it_is_published(spark, finished,
     assert not execute(database, "PRAGMA foreign_key_check")
 
     again = publish_to_database(spark, finished, database)
-    assert rows_of(again) == Counter((name, count, count, count) for name, count in written.items())
+    assert rows_of(again) == Counter((name, count, 0) for name, count in written.items())
     assert contents(database) == first
 
 
@@ -80,6 +85,98 @@ def test_live_rows_win_except_in_the_wide_table_and_over_leftover_details(spark,
     assert execute(database, "SELECT name, cpnum_2 FROM wide_subscription WHERE id = '1'") == [("Ana Cruz", "555")]
 
 
+@pytest.mark.parametrize("has_the_plan", [False, True])
+def test_lists_and_logins_are_matched_by_name_whatever_ids_were_taken(spark, finished, database, has_the_plan):
+    for plans, taken in (("plan", 1), ("wide_plan", 2)):
+        rows = [(taken, "Business", 50, "Mbps", 999900), *[(9, "Home", 10, "Mbps", 500)] * has_the_plan]
+        execute(database, f"INSERT INTO {plans} (id, name, speed, unit, price) VALUES {', '.join(map(str, rows))}")
+    execute(database, "INSERT INTO server (location, host) VALUES ('EAST', 'live'), (NULL, NULL)")
+    execute(database, "INSERT INTO wide_server (id, location) VALUES (2, 'EAST'), (4, 'WEST')")
+    execute(database, "INSERT INTO grouping VALUES ('Route')")
+    execute(database, "INSERT INTO user (id, username) VALUES (1, 'staff'), (2, '7')")
+    publish_to_database(spark, finished, database)
+    first = contents(database)
+
+    billed = "SELECT listed.name, price, count(*) FROM {0}subscription JOIN {0}plan AS listed ON listed.id = plan_id"
+    assert [execute(database, billed.format(model)) for model in ("", "wide_")] == [[("Home", 500, ACCOUNTS)]] * 2
+    assert execute(database, "SELECT DISTINCT server_id FROM wide_subscription") == [(2,)]
+    assert execute(database, "SELECT location, host FROM server ORDER BY 1") == [*[(None, None)] * 3, ("EAST", "live")]
+    assert [first[name].total() for name in ("plan", "grouping", "wide_server", "user")] == [2, 1, 5, ACCOUNTS + 1]
+    linked = "user JOIN user_subscription ON id = user_id AND username = subscription_id JOIN user_role USING (user_id)"
+    assert execute(database, f"SELECT count(*), min(id) > 2 FROM {linked}") == [(ACCOUNTS - 1, True)]
+
+    assert set(as_dict(publish_to_database(spark, finished, database), "table_name", "written").values()) == {0}
+    assert contents(database) == first
+
+
+def test_a_second_round_from_a_new_snapshot_doubles_no_named_row(spark, database, tmp_path_factory):
+    for _ in range(2):
+        source, target = tmp_path_factory.mktemp("source"), str(tmp_path_factory.mktemp("target"))
+        for table in LEGACY_TABLES:
+            write_table(table.path_in(source), table, LISTS.get(table.name, []))
+        snapshot_database(spark, database, str(source))
+        assert import_groupings(spark, str(source), target).count() == 1
+        migrate_wide(spark, str(source), target)
+        offered = as_dict(publish_to_database(spark, target, database), "table_name", "offered")
+    assert {name for name, count in offered.items() if count} == {"wide_server"}
+    locations = Counter(execute(database, "SELECT location FROM wide_server"))
+    assert locations == Counter({(None,): 4, ("UNKNOWN",): 1, ("EAST",): 1})
+
+
+def test_the_wide_migration_works_on_the_tables_that_a_database_has(spark, make_source, tmp_path, target):
+    database = Database("sqlite3", f"{tmp_path}/wide.db", {"timeout": 60}, connections=2, names=WIDE_MODEL_NAMES)
+    create_tables(database, [live for live in LIVE_TABLES.values() if live.name in WIDE_MODEL_NAMES])
+    execute(database, "INSERT INTO grouping VALUES (1, 'Not the default')")
+    execute(database, "INSERT INTO server (id, location, host_addr, user) VALUES (6, 'EAST', 'b', ''), (5, 'EAST', 'a', '')")
+    execute(database, "INSERT INTO subscription (id, cpnum_2, plan_id, grouping_id) VALUES ('A', '5', 1, 1), ('C', '', 2, 3)")
+    clients = [client(1, "A", **LISTED), client(2, "B", date_entry="soon"), client(3, None)]
+    source, run_time = make_source(legacy_client=clients, **LISTS), datetime(2030, 1, 1)
+    for list_rows in (10, 12):
+        assert rows_of(migrate_wide_database(spark, source, database, run_time=run_time)) == Counter(
+            [
+                ("A", "Ana Cruz", 8, datetime(2020, 1, 5), "5", "Home", 500, "EAST", "a", "Route", list_rows),
+                ("B", "Ana Cruz", 8, run_time, None, "UNKNOWN", 0, "UNKNOWN", "UNKNOWN", "UNKNOWN", list_rows),
+                ("C", None, None, None, "", *[None] * 5, list_rows),
+            ]
+        )
+    assert execute(database, "SELECT id, name FROM plan ORDER BY id") == [(1, "UNKNOWN"), (3, "Home")]
+    assert execute(database, "SELECT id FROM grouping WHERE name IN ('UNKNOWN', 'Route') ORDER BY name") == [(5,), (4,)]
+
+    dates = as_dict(migrate_wide_database(spark, source, database, target), "id", "reg_date")
+    assert abs(dates["B"].astimezone(UTC) - datetime.now(UTC)).days == 0
+    assert as_dict(published_table(spark, target, "wide_client_rejects"), "ord", "reasons") == {3: "null_account_number"}
+
+
+def test_repairs_reach_live_rows_but_never_overwrite_an_edit(spark, make_source, database, target):
+    execute(database, "ALTER TABLE subscriber_detail RENAME TO detail")
+    database = replace(database, names={"subscriber_detail": "detail"})
+    execute(database, "INSERT INTO subscription (id, plan_id, name) VALUES ('A', 0, NULL), ('B', 0, 'Kept'), ('C', 0, 'X')")
+    execute(database, "INSERT INTO detail (id, email, mobile) VALUES ('A', 'N/A', NULL)")
+    execute(database, "INSERT INTO user (id, username, phone) VALUES (4, 'A', '09171234567')")
+    clients = [client(number, account, profile="Home") for number, account in enumerate("ABC")]
+    source = make_source(legacy_client=clients, **LISTS)
+    assert prepare_repairs(spark, source, target, database).count() == 7
+
+    execute(database, "INSERT INTO plan (id, name) VALUES (1, 'Opened meanwhile')")
+    execute(database, "UPDATE subscription SET plan_id = 1 WHERE id = 'B'")
+    execute(database, "DELETE FROM subscription WHERE id = 'C'")
+    execute(database, "UPDATE detail SET email = NULL")
+    for _ in range(2):
+        assert rows_of(publish_repairs(spark, source, target, database)) == Counter(
+            [
+                ("subscription", "A", "name", None, "Ana Cruz", "Ana Cruz", "applied"),
+                ("subscription", "A", "plan_id", "0", "2", "2", "applied"),
+                ("subscription", "B", "plan_id", "0", "2", "1", "conflict"),
+                ("subscription", "C", "plan_id", "0", "2", None, "gone"),
+                ("detail", "A", "email", "N/A", "a@b.example", None, "conflict"),
+                ("detail", "A", "mobile", None, "09171234567", "09171234567", "applied"),
+                ("user", "4", "email", None, "a@b.example", "a@b.example", "applied"),
+            ]
+        )
+        assert execute(database, "SELECT id, name FROM plan") == [(1, "Opened meanwhile"), (2, "Home")]
+        assert execute(database, "SELECT id, plan_id, name FROM subscription") == [("A", 2, "Ana Cruz"), ("B", 1, "Kept")]
+
+
 def test_a_failure_leaves_no_subscription_without_children_and_a_retry_finishes(spark, finished, database):
     outage = "BEFORE INSERT ON subscription_installation WHEN new.id = '999' BEGIN SELECT raise(ABORT, 'outage'); END"
     execute(database, f"CREATE TRIGGER outage {outage}")
@@ -101,7 +198,7 @@ def test_a_snapshot_equals_the_database(spark, odd_source, database, tmp_path, m
         for code in tables["target_code"]:
             connection.execute(f"INSERT INTO {code['list_name']} VALUES (:id, :name)", code)
         for table in LIVE_TABLES:
-            for row in tables[table.baseline.name] if table.baseline else ():
+            for row in tables.get(table.baseline.name if table.baseline else f"live_{table.name}", ()):
                 values = [value.isoformat() if isinstance(value, datetime) else value for value in row.values()]
                 marks = ", ".join("?" * len(row))
                 connection.execute(f"INSERT INTO {table.name} ({', '.join(row)}) VALUES ({marks})", values)
