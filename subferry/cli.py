@@ -3,12 +3,13 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import UTC, datetime
 from typing import get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from subferry.defaults import PILOT_SERVERS, RUN_TIME
 from subferry.jobs import JOBS
 from subferry.session import get_session
 from subferry.sources.csv_files import write_csv
@@ -21,9 +22,16 @@ _HELP = {
     "target": "the folder of published tables; without it, a job starts from the snapshot and keeps nothing",
     "files": "the folder with the files to ingest",
     "landing": "the source folder to write the tables to",
+    "staging": "a file: folder that all executors have mounted, for files in HDFS or an object store",
+    "names": "the database's own names where they differ, such as wide_server=server wide_server.username=user",
 }
 
 
+def _renaming(text: str) -> tuple[str, str]:
+    ours, theirs = text.split("=", 1)
+    return ours, theirs
+
+
 def _parameters(job: Callable) -> list[tuple[inspect.Parameter, type]]:
     hints = get_type_hints(job)
     return [(parameter, hints[name]) for name, parameter in inspect.signature(job).parameters.items()]
@@ -42,6 +50,11 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter,
         command.add_argument(flag, required=True, help="the connection string; keep the password in a password file")
         command.add_argument("--module", default="psycopg2", help="the DB-API module (default: %(default)s)")
         command.add_argument("--connections", type=int, default=Database.connections, help="default: %(default)s")
+        command.add_argument("--names", nargs="*", default=[], type=_renaming, help=_HELP["names"])
+    elif parameter.default is PILOT_SERVERS:
+        command.add_argument(flag, nargs="*", required=True, help="the locations to move; none means all")
+    elif parameter.default is RUN_TIME:
+        command.add_argument(flag, type=datetime.fromisoformat, default=datetime.now(UTC), help="default: now")
     elif kind is bool:
         command.add_argument(flag, action="store_true")
     elif get_origin(kind) is Sequence:
@@ -67,7 +80,7 @@ def _argument(spark: SparkSession, options: argparse.Namespace, name: str, kind:
     if kind is Target:
         return Target(spark, value, options.source)
     if kind is Database:
-        return Database(options.module, value, connections=options.connections)
+        return Database(options.module, value, connections=options.connections, names=dict(options.names))
     return value
 
 

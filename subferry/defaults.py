@@ -1,4 +1,7 @@
-"""Default arguments of the jobs. Times are fixed, so that a repeated run gives equal rows."""
+"""Default arguments of the jobs as functions. Times are fixed, so that a repeated run gives equal rows.
+
+The command line runs at the present time instead, and asks for the servers.
+"""
 
 from datetime import UTC, datetime
 

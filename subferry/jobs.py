@@ -4,15 +4,20 @@ from subferry.matching import duplicates, links, names
 from subferry.models import connection_type, disconnection
 from subferry.plans import accounts as account_tables
 from subferry.plans import (
+    access,
+    billing_history,
     bills,
     catalog,
     clients,
     go_live,
+    live_repairs,
+    live_wide,
     logins,
     migration,
     repairs,
     resume,
     screening,
+    waves,
     wide,
     wide_catalog,
 )
@@ -28,6 +33,8 @@ JOBS_BY_TOPIC = {
         bills.bill_extract,
         target.published_table,
         go_live.publish_to_database,
+        live_repairs.prepare_repairs,
+        live_repairs.publish_repairs,
     ],
     "normalised migration": [
         migration.migrate_subscribers,
@@ -38,12 +45,17 @@ JOBS_BY_TOPIC = {
         clients.import_clients,
         clients.import_client_children,
         clients.import_log,
-        clients.migrate_selected_servers,
+        waves.migrate_selected_servers,
+        waves.undo_wave,
+        waves.migration_rollback,
+        billing_history.migrate_bills,
         resume.migrate_in_batches,
         resume.migrate_resume,
     ],
     "wide migration": [
         wide.migrate_wide,
+        live_wide.migrate_wide_database,
+        live_wide.live_wide_subscriptions,
         wide.wide_upsert_changes,
         wide_catalog.seeded_plan_load,
         wide_catalog.seeded_grouping_load,
@@ -55,6 +67,7 @@ JOBS_BY_TOPIC = {
         logins.migrate_then_provision,
         logins.initial_password_hashes,
         logins.login_contact_sync,
+        access.login_access_repair,
     ],
     "contact data": [
         contacts.contact_audit,

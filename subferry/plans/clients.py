@@ -7,29 +7,30 @@ already has is left alone, children included.
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from subferry.defaults import PILOT_SERVERS
 from subferry.functions.contacts import email_or_unknown, email_verdict, number_pieces, number_verdict, storable
 from subferry.functions.text import has_enye
-from subferry.operators.joins import lookup_join
 from subferry.operators.loads import first_of_new_keys, touched_by
 from subferry.operators.rejects import accepted_rows, breaks_any
 from subferry.plans.catalog import flag_inserted, inserted_by
 from subferry.plans.lookups import CODE_LIST_OF_FIELD, CodeLists, with_plan_id
 from subferry.plans.screening import client_rules, quarantined_clients
-from subferry.plans.summary import Load
+from subferry.plans.summary import Load, counted_in_passing
 from subferry.sources.inputs import LEGACY_CLIENT
 from subferry.sources.outputs import CLIENT_REJECTS, CODE, DETAIL, IMPORT_LOG, INSTALLATION, PLAN, PROFILE, SUBSCRIPTION
 from subferry.sources.scratch import materialize
-from subferry.sources.tables import read_table
+from subferry.sources.tables import Table, read_table
 from subferry.sources.target import Draft, Release, Target
 
 # The ids that a subscription gets when a lookup finds nothing. No plan has the id 0.
 DEFAULT_CODE_ID = 1
 DEFAULT_PLAN_ID = 0
 
+# The name under which a release lists the waves of a staged cutover.
+WAVES = "waves"
+
 # The client columns that the four tables are made from.
 _MIGRATED_COLUMNS = (
     *("ord", "client_name", "server_location", "note", "date_entry", "profile", *CODE_LIST_OF_FIELD),
@@ -110,24 +111,27 @@ def log_rows(clients: DataFrame) -> DataFrame:
     )
 
 
+def _record(draft: Draft, table: Table, rows: DataFrame, is_partial: bool) -> None:
+    """Log and quarantine of a whole extract replace the earlier ones. Those of a part or of a wave are added."""
+    (draft.append if is_partial or WAVES in draft.progress else draft.replace)(table, rows)
+
+
 def add_log(draft: Draft, clients: DataFrame, servers: Sequence[str] = (), continued: bool = False) -> None:
-    """Add the import log to a draft. It describes one extract, so only a ``continued`` one is extended."""
-    record = draft.append if continued else draft.replace
-    record(IMPORT_LOG, log_rows(clients.where(is_selected(servers))))
+    """Add the import log to a draft."""
+    _record(draft, IMPORT_LOG, log_rows(clients.where(is_selected(servers))), continued or bool(servers))
 
 
 def add_clients(draft: Draft, clients: DataFrame, servers: Sequence[str] = (), continued: bool = False) -> Load:
     """Add new subscriptions, their children and the quarantine to a draft.
 
-    ``continued`` says that ``clients`` are a further batch of the same extract, so that the quarantine
-    is extended instead of replaced.
+    ``continued`` says that ``clients`` are a further batch of the same extract.
     """
     stored, codes = draft.read(SUBSCRIPTION), CodeLists(draft.read(CODE))
-    selected = clients.where(is_selected(servers))
+    selected, counts = is_selected(servers), Observation()
     if continued:
-        stored = touched_by(stored, selected.select(F.col("account_number").alias("id")), ["id"])
-    record = draft.append if continued else draft.replace
-    record(CLIENT_REJECTS, quarantined_clients(selected, client_rules()))
+        stored = touched_by(stored, clients.where(selected).select(F.col("account_number").alias("id")), ["id"])
+    screened = counted_in_passing(clients, counts, ~selected, selected & breaks_any(client_rules())).where(selected)
+    _record(draft, CLIENT_REJECTS, quarantined_clients(screened, client_rules()), continued or bool(servers))
 
     load = client_load(clients, stored, servers)
     accounts = load.changes
@@ -138,7 +142,8 @@ def add_clients(draft: Draft, clients: DataFrame, servers: Sequence[str] = (), c
 
     load = with_matched_plans(load, draft.read(PLAN))
     draft.append(SUBSCRIPTION, subscription_rows(load.changes, codes).withColumn("release", F.lit(draft.number)))
-    return load
+    draft.finish_writing(CLIENT_REJECTS)
+    return replace(load, counts=counts)
 
 
 def with_children(subscriptions: DataFrame, release: Release) -> DataFrame:
@@ -166,34 +171,3 @@ def import_client_children(spark: SparkSession, source: str, target: str | None
 def import_log(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write only the log, by which staff follow up refused numbers and addresses and names with an ñ."""
     return Target(spark, target).store(IMPORT_LOG, log_rows(read_table(spark, source, LEGACY_CLIENT)))
-
-
-def row_outcomes(clients: DataFrame, servers: Sequence[str], release: Release) -> DataFrame:
-    """What became of each client row in the load that made ``release``."""
-    inserted = release.read(SUBSCRIPTION).where(inserted_by(release))
-    set_aside = F.when(~is_selected(servers), "filtered").when(breaks_any(client_rules()), "rejected")
-    rows = clients.select("ord", "account_number", "server_location", set_aside.alias("outcome"))
-    loaded = lookup_join(
-        accepted_rows(clients.where(is_selected(servers)), client_rules()),
-        inserted.select(F.col("id").alias("account_number"), "source_ord"),
-        ["account_number"],
-        "ord",
-    )
-    source_ord = F.col("source_ord")
-    outcome = F.when(source_ord.isNull(), "existing").when(source_ord == F.col("ord"), "inserted").otherwise("repeat")
-    return rows.where(F.col("outcome").isNotNull()).union(loaded.withColumn("outcome", outcome).select(rows.columns))
-
-
-def migrate_selected_servers(
-    spark: SparkSession, source: str, target: str | None = None, servers: Sequence[str] = PILOT_SERVERS
-) -> DataFrame:
-    """Load the clients of some locations; return the outcome of every source row.
-
-    A row is ``filtered``, ``rejected``, of an ``existing`` account, ``inserted``, or a ``repeat`` of an
-    inserted one. Filtered and rejected rows never block a later row of their account.
-    """
-    clients = read_table(spark, source, LEGACY_CLIENT)
-    with Target(spark, target, source).publishing() as draft:
-        add_log(draft, clients, servers)
-        add_clients(draft, clients, servers)
-    return row_outcomes(clients, servers, draft)

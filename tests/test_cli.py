@@ -1,5 +1,6 @@
 """The command line."""
 
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -22,6 +23,17 @@ def test_every_job_has_help(job, capsys):
     assert job in capsys.readouterr().out
 
 
+def test_a_job_runs_at_the_present_time_unless_told_otherwise():
+    options = build_parser().parse_args(["migrate_wide", "--source", "folder"])
+    assert abs(options.run_time - datetime.now(UTC)) < timedelta(minutes=1)
+
+
+def test_the_servers_of_a_wave_must_be_named(capsys):
+    with pytest.raises(SystemExit):
+        build_parser().parse_args(["migrate_selected_servers", "--source", "folder"])
+    assert "required: --servers" in capsys.readouterr().err
+
+
 @pytest.mark.usefixtures("spark")
 def test_migrate_export_the_log_and_go_live(make_source, target, tmp_path, capsys):
     source = make_source(legacy_client=[client(1, "A", server_location="EAST"), client(2, "B", client_name="Left Out")])

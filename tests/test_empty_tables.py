@@ -9,6 +9,9 @@ EXPECTED_ROWS = {
     "migrate_subscribers": 0,
     "migrate_wide": 0,
     "migrate_resume": 0,
+    "migrate_bills": 0,
+    "migration_rollback": 0,
+    "login_access_repair": 0,
     "migration_summary": 3,
     "seeded_plan_load": 1,
     "provision_web_users": 0,

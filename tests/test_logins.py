@@ -1,8 +1,11 @@
 """Provisioning logins, and their initial passwords."""
 
+from collections import Counter
+
 import pytest
 
 from subferry.operators.passwords import load_bcrypt
+from subferry.plans.access import BROKEN_ACCESS, login_access_repair
 from subferry.plans.logins import (
     initial_password_hashes,
     login_contact_sync,
@@ -39,6 +42,41 @@ def test_bcrypt_gives_a_known_hash():
     assert load_bcrypt()(b"U*U", known[:29]) == known
 
 
+def test_a_password_that_bcrypt_would_cut_short_is_refused():
+    with pytest.raises(ValueError, match="NUL"):
+        load_bcrypt()(b"12\x0034", b"$2a$05$CCCCCCCCCCCCCCCCCCCCC.")
+
+
+def test_access_is_repaired_once_and_broken_rows_are_quarantined(spark, make_source, target):
+    users = [(1, "A", True), (2, "B", False), (3, "staff", True), (4, "C", True), (5, "gone", None)]
+    links = [(3, "A"), (3, "B"), (3, "gone"), (4, "C"), (9, "A"), (9, "gone")]
+    source = make_source(
+        target_subscription=[{"id": account} for account in "ABC"],
+        target_user=[dict(zip(("id", "username", "verified"), user)) for user in users],
+        live_user_subscription=[dict(zip(USER_SUBSCRIPTION.columns, link)) for link in links],
+        live_user_role=[dict(zip(USER_ROLE.columns, role)) for role in [(1, 10), (4, 3), (9, 1)]],
+    )
+    after = [(1, "A", 1, "3,10"), (2, "B", 0, None), (3, "staff", 2, None), (4, "C", 1, "3"), (5, "gone", 0, None)]
+    for changes in ({1: (True, True, 0), 3: (False, False, 1)}, {}):
+        expected = ((*login[:2], *changes.get(login[0], (False, False, 0)), *login[2:]) for login in after)
+        assert rows_of(login_access_repair(spark, source, target)) == Counter(expected)
+    assert rows_of(Target(spark, target).read(BROKEN_ACCESS).drop("release")) == Counter(
+        [
+            (3, "gone", None, "no_subscription"),
+            (9, "A", None, "no_login"),
+            (9, "gone", None, "no_login,no_subscription"),
+            (9, None, 1, "no_login"),
+        ]
+    )
+
+
+def test_a_new_login_does_not_inherit_from_a_deleted_one_with_its_id(spark, make_source, target):
+    left_behind = [{"user_id": 1, "role_id": 1}]
+    source = make_source(target_subscription=[{"id": "A"}], target_detail=[{"id": "A"}], live_user_role=left_behind)
+    provision_web_users(spark, source, target)
+    assert rows_of(login_access_repair(spark, source, target)) == Counter([(1, "A", False, False, 0, 1, "3")])
+
+
 def test_each_new_login_gets_a_hash_of_its_username_with_its_own_salt(spark, make_source):
     usernames = ["", " 7", "0000000007", "ñ" * 50, "x" * 71 + "📶"]
     details = [{"id": username} for username in [*usernames, "known"]]

@@ -10,9 +10,10 @@ from pyspark.errors import AnalysisException
 
 from subferry.plans import lookups, resume
 from subferry.plans.catalog import import_groupings
-from subferry.plans.clients import client_load, log_rows, migrate_selected_servers
+from subferry.plans.clients import client_load, log_rows
 from subferry.plans.migration import migrate_subscribers
 from subferry.plans.repairs import default_plan_repair, detail_contact_backfill, subscription_catch_up
+from subferry.plans.waves import migrate_selected_servers
 from subferry.plans.wide import migrate_wide, wide_upsert_changes
 from subferry.reports.cutover import migration_reconciliation
 from subferry.reports.subscriptions import subscription_overview
@@ -157,7 +158,7 @@ def test_the_wide_upsert_keeps_the_second_number_and_can_be_repeated(spark, make
     assert ("wide_subscription", 4, 1, 1, 1) in summary
 
     assert rows_of(migrate_wide(spark, source, target, run_time)) == rows_of(first)
-    assert rows_of(Target(spark, target).read(outputs.WIDE_GROUPING)) == Counter([(1, "UNKNOWN"), (3, "g")])
+    assert rows_of(Target(spark, target).read(outputs.WIDE_GROUPING)) == Counter([(1, "UNKNOWN", 1), (3, "g", 1)])
     actions = as_dict(wide_upsert_changes(spark, source, target), "id", "action")
     assert actions == {"A": "same", "B": "same", "C": "untouched"}
 
