@@ -3,20 +3,47 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from subferry.jobs import JOBS
+from subferry.plans import wide
 from subferry.specs import has_specification, specification
 from tests.support import UNUSUAL_SESSION, assert_matches_sql, plan_of
 
 
+def check_plan(rows) -> None:
+    plan = plan_of(rows)
+    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if step in plan]
+
+
 def check_job(spark, source: str, job: str) -> None:
     result = JOBS[job](spark, source)
     assert_matches_sql(result, source, specification(job))
-    plan = plan_of(result)
-    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if step in plan]
+    check_plan(result)
     assert "password" not in result.columns
 
 
+@pytest.fixture(scope="module", autouse=True)
+def checked_writes():
+    """Most work ends in a written table rather than in the result, so the plan of every write is checked too."""
+    write = DataFrameWriter.parquet
+
+    def checked(writer: DataFrameWriter, path: str) -> None:
+        check_plan(writer._df)
+        write(writer, path)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", checked)
+        yield
+
+
+def test_a_cross_join_inside_a_job_is_noticed(spark, odd_source, monkeypatch):
+    with_copies = wide._with_copies
+    monkeypatch.setattr(wide, "_with_copies", lambda rows: with_copies(rows.crossJoin(spark.range(2).toDF("planted"))))
+    with pytest.raises(AssertionError, match="NestedLoopJoin|CartesianProduct"):
+        wide.migrate_wide(spark, odd_source)
+
+
 @pytest.fixture(scope="module")
 def checks(request, spark, sample_source, odd_source):
     """The selected checks, running several at a time, since one job on tiny tables leaves most cores idle."""
@@ -24,7 +51,7 @@ def checks(request, spark, sample_source, odd_source):
     for name, value in UNUSUAL_SESSION.items():
         unusual.conf.set(name, value)
     inputs = {"sample": (spark, sample_source), "odd": (unusual, odd_source)}
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item.callspec.params for item in request.session.items if "checks" in item.fixturenames]
     cases = [(parameters["job"], parameters["tables"]) for parameters in selected]
     pool = ThreadPoolExecutor(max_workers=6)
     yield {(job, tables): pool.submit(check_job, *inputs[tables], job) for job, tables in cases}
