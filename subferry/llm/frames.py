@@ -11,6 +11,8 @@ from subferry.session import changed_settings
 from subferry.sources.scratch import scratch_folder, scratch_scope
 
 KEY = ["key_high", "key_low"]
+# A sieve has at most this many words of 64 bits, so it can be broadcast however many keys it stands for.
+_SIEVE_WORDS = 1 << 20
 
 
 def read_corpus(spark: SparkSession, folder: str, table: str = "documents") -> DataFrame:
@@ -28,6 +30,15 @@ def content_key(*columns: Column | str) -> dict[str, Column]:
     return dict(zip(KEY, (F.xxhash64(*columns), F.hash(*columns))))
 
 
+def join_few(texts: DataFrame, few: DataFrame) -> DataFrame:
+    """Join on ``KEY`` after sieving ``texts`` by a bitmap of the wanted keys, so that the rest is not shuffled."""
+    word, place = F.pmod(F.shiftright("key_high", 6), _SIEVE_WORDS), F.pmod("key_high", 64).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    sieve = few.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.bit_get("_bits", place) == 1)
+    return texts.join(F.broadcast(sieve), passes, "left_semi").join(few, KEY)
+
+
 def map_texts(
     text: Column | str,
     compute: Callable[[Iterator[pa.Array]], Iterator[pa.Array]],

@@ -25,7 +25,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from subferry.llm.batches import Texts, changes, list_array, mix, offsets_of, owners_of, ranges, text_slices
-from subferry.llm.frames import KEY, clean, content_key, map_texts, outcome_of, read_corpus, restore, set_aside
+from subferry.llm.frames import (
+    KEY,
+    clean,
+    content_key,
+    join_few,
+    map_texts,
+    outcome_of,
+    read_corpus,
+    restore,
+    set_aside,
+)
 from subferry.llm.postings import shared_entries
 from subferry.llm.sparse import overlap_counts
 from subferry.sources.scratch import materialize
@@ -151,7 +161,7 @@ def _multiply_tile(percent: int, tile: pa.Table) -> pa.Table:
 
 def _linked_rows(documents: DataFrame, rows: DataFrame, rule: Similarity) -> DataFrame:
     candidates = _blocks_of_rows(documents, rows, rule).join(rows, "row").select("row", "copies", "blocks", "first.*")
-    texts = documents.select(*KEY, "text").join(materialize(candidates), KEY).dropDuplicates(KEY)
+    texts = join_few(documents.select(*KEY, "text"), materialize(candidates)).dropDuplicates(KEY)
     columns = map_texts("text", partial(map, partial(_columns, rule.words)), "array<long>")
     matrix = texts.select("row", "copies", "blocks", columns.alias("columns"))
     in_blocks = matrix.select("*", F.posexplode("blocks").alias("place", "own"))
