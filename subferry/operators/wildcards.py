@@ -53,8 +53,9 @@ def match_patterns(patterns: DataFrame, column: str, named_ids: DataFrame) -> Da
     )
     # A pattern is compiled for each pair that it is tried on, so the cheap test comes first.
     has_every_run = F.forall("_runs", lambda run: F.col("_name").contains(run))
+    # Spark takes an exploded frame to be as small as its input, and would broadcast it on that estimate.
     return (
-        probes.join(offers, "_probe")
+        probes.join(offers.hint("merge"), "_probe")
         .where(has_every_run & F.regexp_like("_name", F.col("_regex")))
         .groupBy(column)
         .agg(F.sum("_ids").alias("match_count"), F.min("_id").alias("match_id"))

@@ -20,6 +20,9 @@ CLIENT_QUARANTINE = Table("legacy_client_quarantine", "ord bigint, file, fields
 # What the result of an ingest shows of each loaded record.
 _SHOWN_COLUMNS = ("account_number", "client_name", "address", "contact_number", "email", "note", "saved_at")
 
+# Damaged files are remembered by a hash of their name with this many values, however many files there are.
+_FILE_GROUPS = 4096
+
 _BROKEN_RECORD = "_broken_record"
 _FORMAT = {
     "header": True,
@@ -78,9 +81,10 @@ def ingest_client_csv(spark: SparkSession, files: str, landing: str, windows_lin
     records = read_csv(spark, files, LEGACY_CLIENT, windows_lines)
     is_broken = F.col("reason").isNotNull()
     first_pass = Observation()
-    watched = records.observe(first_pass, F.collect_set(F.when(is_broken, F.col("file"))).alias("damaged"))
+    file_group = F.pmod(F.xxhash64("file"), _FILE_GROUPS)
+    watched = records.observe(first_pass, F.collect_set(F.when(is_broken, file_group)).alias("damaged"))
     land_tables(spark, landing, {LEGACY_CLIENT: watched.where(~is_broken)})
-    broken = records.where(F.col("file").isin(list(first_pass.get["damaged"])) & is_broken)
+    broken = records.where(file_group.isin(list(first_pass.get["damaged"])) & is_broken)
     land_tables(spark, landing, {CLIENT_QUARANTINE: broken})
 
     loaded, quarantined = read_tables(spark, landing, LEGACY_CLIENT, CLIENT_QUARANTINE)
