@@ -9,10 +9,11 @@ equal windows have equal anchors. That turns one corpus-sized suffix array into
 3. Each task sorts the suffixes of a few shards. A window repeats if it is a common prefix of adjacent suffixes.
 
 The edge of a very common passage has a different piece in every document. A shard that is crowded in this way is
-searched again with whole windows as anchors, which leaves no two different windows together.
+dealt over many suffix arrays. Each settles the repeats that it sees and passes on one copy of each of its windows,
+and those are searched again with whole windows as anchors, under which no shard can be crowded.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from math import ceil
 
@@ -36,6 +37,7 @@ _WINDOWS_PER_PIECE = 8192
 _WINDOWS_AT_ONCE = 1 << 16
 
 _KEY_TYPES = "key_high long, key_low int"
+_SPANS = f"{_KEY_TYPES}, start int, stop int"
 _ENTRY = np.dtype([("key", "i8"), ("owner", "i8"), *zip(KEY, ("i8", "i4")), ("start", "i4"), ("stop", "i4")])
 
 
@@ -100,44 +102,87 @@ def _cut_pieces(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         yield pa.record_batch(keys | {"offset": starts.astype(np.int32), "shard": shards, "data": data})
 
 
+def _classified_windows(pieces: Texts, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each position, whether a window that occurs twice starts there, and whether the first of its kind does."""
+    is_window, is_repeated = np.zeros((2, len(pieces.bytes)), bool)
+    is_window[ranges(pieces.offsets[:-1], np.diff(pieces.offsets) - length + 1)] = True
+    order = suffix_array(pieces.bytes, length)
+    windows = order[is_window[order]]
+    equals_next = adjacent_common_prefixes(pieces.bytes, windows, length) == length
+    is_repeated[windows[1:][equals_next]] = True
+    is_first = is_window & ~is_repeated
+    is_repeated[windows[:-1][equals_next]] = True
+    return is_repeated, is_first
+
+
+def _spans_of(is_marked: np.ndarray, pieces: Texts, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The piece, start and stop of the bytes under each run of marked windows."""
+    marked = np.flatnonzero(is_marked)
+    piece_of = np.searchsorted(pieces.offsets, marked, "right") - 1
+    opens = changes(piece_of, marked - np.arange(len(marked)))
+    places = (marked - pieces.offsets[piece_of]).astype(np.int32)
+    return piece_of[opens], places[opens], places[np.roll(opens, -1)] + length
+
+
+def _span_rows(pieces: pa.Table, piece_of: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.Table:
+    return pa.table({name: pieces[name].take(piece_of) for name in KEY} | {"start": starts, "stop": stops})
+
+
 def _search_shards(length: int, pieces: pa.Table) -> pa.Table:
-    """The spans of the single pieces that are covered by windows which occur twice among all the pieces."""
+    """For whole shards, the covered spans of their single pieces; a piece with copies is covered anyway."""
     shards = pieces["shard"].to_numpy()
     pieces = pieces.filter(np.isin(shards, shards[pieces["copies"].to_numpy() == 1]))
     texts = Texts(pieces["data"].combine_chunks())
-    is_window = np.zeros(len(texts.bytes), bool)
-    is_window[ranges(texts.offsets[:-1], np.diff(texts.offsets) - length + 1)] = True
+    is_repeated, _ = _classified_windows(texts, length)
+    is_single = np.repeat(pieces["copies"].to_numpy() == 1, np.diff(texts.offsets))
+    return _span_rows(pieces, *_spans_of(is_repeated & is_single, texts, length))
+
+
+def _search_part(length: int, pieces: pa.Table) -> pa.Table:
+    """For a part of a crowd, the spans found covered, and spans with their ``data`` that hold each window once."""
+    texts = Texts(pieces["data"].combine_chunks())
+    covered, distinct = (_spans_of(is_marked, texts, length) for is_marked in _classified_windows(texts, length))
+    contents = pieces["data"].to_pylist()
+    data = pa.array([contents[piece][start:stop] for piece, start, stop in zip(*distinct)], pa.binary())
+    both = [_span_rows(pieces, *covered), _span_rows(pieces, *distinct).append_column("data", data)]
+    return pa.concat_tables(both, promote_options="default")
 
-    order = suffix_array(texts.bytes, length)
-    windows = order[is_window[order]]
-    equals_next = adjacent_common_prefixes(texts.bytes, windows, length) == length
-    is_repeated = np.zeros(len(texts.bytes), bool)
-    is_repeated[windows[:-1][equals_next]] = is_repeated[windows[1:][equals_next]] = True
 
-    repeated = np.flatnonzero(is_repeated & np.repeat(pieces["copies"].to_numpy() == 1, np.diff(texts.offsets)))
-    piece_of = np.searchsorted(texts.offsets, repeated, "right") - 1
-    opens = changes(piece_of, repeated - np.arange(len(repeated)))
-    places = (repeated - texts.offsets[piece_of]).astype(np.int32)
-    keys = {name: pieces[name].take(piece_of[opens]) for name in KEY}
-    return pa.table(keys | {"start": places[opens], "stop": places[np.roll(opens, -1)] + length})
+def _in_arrays(pieces: DataFrame, size: int, dealt_by: str, search: Callable, schema: str) -> DataFrame:
+    """Search pieces of ``size`` bytes in all, in as many suffix arrays as it takes to keep each small."""
+
+    def searched(some: pa.Table) -> pa.Table:
+        return search(some)
+
+    array = F.pmod(F.xxhash64(dealt_by), ceil((size or 1) / BYTES_PER_ARRAY))
+    return pieces.withColumn("array", array).groupBy("array").applyInArrow(searched, schema)
+
+
+def _in_texts(cuts: DataFrame, own_key: dict[str, Column], spans: DataFrame) -> DataFrame:
+    """Spans within cuts, by the cuts' ``own_key``, as spans of the texts in which they lie at an ``offset``."""
+    found = cuts.withColumns({"text": F.struct(*KEY)} | own_key).join(spans, KEY)
+    return found.select("text.*", *((F.col("offset") + F.col(end)).alias(end) for end in ("start", "stop")))
+
+
+def _covered_in_crowd(crowd: DataFrame, size: int, length: int) -> DataFrame:
+    parts = materialize(_in_arrays(crowd, size, "key_high", partial(_search_part, length), f"{_SPANS}, data binary"))
+    passed_on = parts.where(F.col("data").isNotNull()).select(*KEY, F.col("start").alias("offset"), "data")
+    own_key = content_key(*KEY, "offset")
+    across_parts = _covered(passed_on.withColumns(own_key).drop("offset"), length, anchor=length)
+    within_parts = parts.where(F.col("data").isNull()).drop("data")
+    return within_parts.union(materialize(_in_texts(passed_on, own_key, across_parts)))
 
 
 def _covered_in_pieces(pieces: DataFrame, length: int, anchor: int) -> DataFrame:
     """The covered spans of distinct pieces, by the pieces' own ``KEY``."""
     found = pieces.where(F.col("copies") > 1).select(*KEY, F.lit(0).alias("start"), F.col("size").alias("stop"))
-    shards = pieces.groupBy("shard").agg(F.sum("size").alias("size"))
-    total, largest = (size or 1 for size in shards.agg(F.sum("size"), F.max("size")).first())
-    if largest > CROWDED_SHARD_BYTES and anchor < length:
-        crowded = materialize(shards.where(F.col("size") > CROWDED_SHARD_BYTES))
-        crowd = materialize(pieces.join(crowded, "shard", "left_semi").select(*KEY, "data"))
-        found = found.union(_covered(crowd, length, anchor=length))
+    shards, is_crowded = pieces.groupBy("shard").agg(F.sum("size").alias("size")), F.col("size") > CROWDED_SHARD_BYTES
+    size, crowd_size = shards.agg(F.sum("size"), F.sum(F.when(is_crowded, F.col("size")))).first()
+    if crowd_size and anchor < length:
+        crowded = materialize(shards.where(is_crowded))
+        found = found.union(_covered_in_crowd(pieces.join(crowded, "shard", "left_semi"), crowd_size, length))
         pieces = pieces.join(crowded, "shard", "left_anti")
-
-    def search(some_shards: pa.Table) -> pa.Table:
-        return _search_shards(length, some_shards)
-
-    arrays = pieces.withColumn("array", F.pmod(F.xxhash64("shard"), ceil(total / BYTES_PER_ARRAY))).groupBy("array")
-    return found.union(arrays.applyInArrow(search, f"{_KEY_TYPES}, start int, stop int"))
+    return found.union(_in_arrays(pieces, size, "shard", partial(_search_shards, length), _SPANS))
 
 
 def _covered(texts: DataFrame, length: int, anchor: int) -> DataFrame:
@@ -146,13 +191,11 @@ def _covered(texts: DataFrame, length: int, anchor: int) -> DataFrame:
     shard = F.when(F.col("holders") <= _FEW_HOLDERS, F.col("leader")).otherwise(F.col("key")).alias("shard")
     windows = anchors.groupBy(*KEY).agg(F.sort_array(F.collect_set(F.struct("start", "stop", shard))).alias("windows"))
     schema = f"{_KEY_TYPES}, offset int, shard long, data binary"
-    cut = materialize(texts.join(materialize(windows), KEY).mapInArrow(partial(_cut_pieces, length), schema))
+    cuts = materialize(texts.join(materialize(windows), KEY).mapInArrow(partial(_cut_pieces, length), schema))
 
-    folded = cut.groupBy("shard", "data").agg(F.count("*").alias("copies"))
+    folded = cuts.groupBy("shard", "data").agg(F.count("*").alias("copies"))
     pieces = materialize(folded.withColumns(content_key("data") | {"size": F.length("data")}))
-    places = cut.select(F.struct(*KEY).alias("text"), "offset", "data").withColumns(content_key("data"))
-    found = places.join(_covered_in_pieces(pieces, length, anchor), KEY)
-    return found.select("text.*", *((F.col("offset") + F.col(end)).alias(end) for end in ("start", "stop")))
+    return _in_texts(cuts, content_key("data"), _covered_in_pieces(pieces, length, anchor))
 
 
 def _bytes(text: Column | str) -> Column:
