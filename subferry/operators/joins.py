@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from subferry.functions.numbers import or_zero
-from subferry.operators.sampling import SAMPLED_PER_SHARE, balance_sample
+from subferry.operators.sampling import SAMPLED_PER_SHARE, balance_sample, share_count
 
 # What a field takes in a broadcast table beyond its text, counted generously.
 _BYTES_PER_FIELD = 16
@@ -48,10 +48,12 @@ class SaltedJoin:
         # Equal keys of different types would hash differently.
         self._hash = F.xxhash64(*(F.col(key).cast(like.schema[key].dataType) for key in keys))
         sampled = Counter(key_hash for (key_hash,) in balance_sample(like.select(self._hash)).collect())
+        # Very wide rows give a smaller sample than was asked for.
+        per_share = max(sampled.total() / share_count(like.sparkSession), SAMPLED_PER_SHARE / 8)
         heavy = [
-            {"_heavy_hash": key_hash, "_salts": ceil(2 * count / SAMPLED_PER_SHARE)}
+            {"_heavy_hash": key_hash, "_salts": ceil(2 * count / per_share)}
             for key_hash, count in sampled.items()
-            if count > SAMPLED_PER_SHARE
+            if count > per_share
         ]
         self._heavy = like.sparkSession.createDataFrame(pa.Table.from_pylist(heavy)) if heavy else None
 

@@ -19,6 +19,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def share_count(spark: SparkSession) -> int:
+    """The number of shares that work is spread over."""
+    return min(shuffle_partitions(spark), MAX_SHARES)
+
+
 def _fewest_rows(rows: DataFrame) -> int:
     """A low estimate of the number of rows, from the size of the files behind them; a count if there are none."""
     scans = rows._jdf.queryExecution().analyzed().collectLeaves()
@@ -29,6 +34,6 @@ def _fewest_rows(rows: DataFrame) -> int:
 
 def balance_sample(rows: DataFrame) -> DataFrame:
     """At most ``SAMPLED_PER_SHARE`` rows for each share, in one pass: too many are drawn, and then thinned out."""
-    wanted = min(shuffle_partitions(rows.sparkSession), MAX_SHARES) * SAMPLED_PER_SHARE
+    wanted = share_count(rows.sparkSession) * SAMPLED_PER_SHARE
     drawn = rows.sample(fraction=wanted / max(_fewest_rows(rows), wanted), seed=0)
     return drawn.orderBy(F.rand(seed=1)).limit(wanted)

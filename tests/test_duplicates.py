@@ -111,7 +111,8 @@ def by_all_pairs(accounts: list) -> dict[tuple[str, str], Counter]:
     for one, other in combinations(sorted(accounts, key=lambda account: account.account_number), 2):
         agreeing = [field for field in FIELD_BITS if one[field] is not None and one[field] == other[field]]
         pattern = sum(map(FIELD_BITS.get, agreeing)) & BOTH_NAMES
-        if pattern != BOTH_NAMES and tuple((account.name or "").translate(spelling) for account in (one, other)) in near:
+        spelt = tuple((account.name or "").translate(spelling) for account in (one, other))
+        if pattern != BOTH_NAMES and spelt in near:
             pattern += NEAR_NAME
         contacts = [field for field in agreeing if field in CONTACT_FIELDS]
         trusts = [1 / (1 + ((holders[field, one[field]] - 1) / HALF_TRUST_HOLDERS) ** 2) for field in contacts]

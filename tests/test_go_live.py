@@ -127,8 +127,9 @@ def test_the_wide_migration_works_on_the_tables_that_a_database_has(spark, make_
     database = Database("sqlite3", f"{tmp_path}/wide.db", {"timeout": 60}, connections=2, names=WIDE_MODEL_NAMES)
     create_tables(database, [live for live in LIVE_TABLES.values() if live.name in WIDE_MODEL_NAMES])
     execute(database, "INSERT INTO grouping VALUES (1, 'Not the default')")
-    execute(database, "INSERT INTO server (id, location, host_addr, user) VALUES (6, 'EAST', 'b', ''), (5, 'EAST', 'a', '')")
-    execute(database, "INSERT INTO subscription (id, cpnum_2, plan_id, grouping_id) VALUES ('A', '5', 1, 1), ('C', '', 2, 3)")
+    servers, stored = "(6, 'EAST', 'b', ''), (5, 'EAST', 'a', '')", "('A', '5', 1, 1), ('C', '', 2, 3)"
+    execute(database, f"INSERT INTO server (id, location, host_addr, user) VALUES {servers}")
+    execute(database, f"INSERT INTO subscription (id, cpnum_2, plan_id, grouping_id) VALUES {stored}")
     clients = [client(1, "A", **LISTED), client(2, "B", date_entry="soon"), client(3, None)]
     source, run_time = make_source(legacy_client=clients, **LISTS), datetime(2030, 1, 1)
     for list_rows in (10, 12):
@@ -144,13 +145,15 @@ def test_the_wide_migration_works_on_the_tables_that_a_database_has(spark, make_
 
     dates = as_dict(migrate_wide_database(spark, source, database, target), "id", "reg_date")
     assert abs(dates["B"].astimezone(UTC) - datetime.now(UTC)).days == 0
-    assert as_dict(published_table(spark, target, "wide_client_rejects"), "ord", "reasons") == {3: "null_account_number"}
+    quarantined = published_table(spark, target, "wide_client_rejects")
+    assert as_dict(quarantined, "ord", "reasons") == {3: "null_account_number"}
 
 
 def test_repairs_reach_live_rows_but_never_overwrite_an_edit(spark, make_source, database, target):
     execute(database, "ALTER TABLE subscriber_detail RENAME TO detail")
     database = replace(database, names={"subscriber_detail": "detail"})
-    execute(database, "INSERT INTO subscription (id, plan_id, name) VALUES ('A', 0, NULL), ('B', 0, 'Kept'), ('C', 0, 'X')")
+    planless = "('A', 0, NULL), ('B', 0, 'Kept'), ('C', 0, 'X')"
+    execute(database, f"INSERT INTO subscription (id, plan_id, name) VALUES {planless}")
     execute(database, "INSERT INTO detail (id, email, mobile) VALUES ('A', 'N/A', NULL)")
     execute(database, "INSERT INTO user (id, username, phone) VALUES (4, 'A', '09171234567')")
     clients = [client(number, account, profile="Home") for number, account in enumerate("ABC")]
@@ -174,7 +177,8 @@ def test_repairs_reach_live_rows_but_never_overwrite_an_edit(spark, make_source,
             ]
         )
         assert execute(database, "SELECT id, name FROM plan") == [(1, "Opened meanwhile"), (2, "Home")]
-        assert execute(database, "SELECT id, plan_id, name FROM subscription") == [("A", 2, "Ana Cruz"), ("B", 1, "Kept")]
+        stored = execute(database, "SELECT id, plan_id, name FROM subscription")
+        assert stored == [("A", 2, "Ana Cruz"), ("B", 1, "Kept")]
 
 
 def test_a_failure_leaves_no_subscription_without_children_and_a_retry_finishes(spark, finished, database):

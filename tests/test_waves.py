@@ -14,7 +14,8 @@ FAMILY = (outputs.SUBSCRIPTION, outputs.DETAIL, outputs.PROFILE, outputs.INSTALL
 
 def test_waves_keep_their_logs_and_can_be_undone_one_by_one(spark, make_source, target, monkeypatch):
     east, west = {"server_location": "EAST"}, {"server_location": "WEST"}
-    clients = [client(1, "A", **east), client(2, "A", email=None, **east), client(3, "B", **west), client(4, "C", **west)]
+    clients = [client(1, "A", **east), client(2, "A", email=None, **east)]
+    clients += [client(3, "B", **west), client(4, "C", **west)]
     details = [{"id": account, "email": "left over"} for account in "ABD"]
     source = make_source(legacy_client=clients, target_subscription=[{"id": "C"}], target_detail=details)
     tables = Target(spark, target, source)
