@@ -72,7 +72,7 @@ def _templates(pages: DataFrame, min_pages: int, min_share: float) -> DataFrame:
     tokens = materialize(tokens.where(F.col("pages") >= min_pages))
     # The token that stands for the whole page occurs in every page of its host.
     hosts = tokens.where(F.col("role") == 0).select("host", (min_share * F.col("pages")).alias("needed"))
-    frequent = tokens.join(hosts, "host").where(F.col("pages") >= F.col("needed"))
+    frequent = lookup_join(tokens, hosts, ["host"], "role", "inner").where(F.col("pages") >= F.col("needed"))
     classes = frequent.groupBy("host", "vector", "pages").agg(
         F.sort_array(F.collect_list(F.struct("place", "role", "prose"))).alias("members"),
         F.bool_or("is_tag").alias("has_tag"),
