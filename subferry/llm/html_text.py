@@ -11,7 +11,7 @@ part of a template occur equally often in every page, so they have the same *occ
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -26,9 +26,9 @@ from subferry.llm.html_tokens import Token, page_tokens
 from subferry.operators.joins import lookup_join
 from subferry.sources.scratch import materialize
 
-# A child element is the article if it has this share of its parent's prose; an <article> needs less of the page's.
-_MAIN_SHARE = 2 / 3
-_ARTICLE_SHARE = 1 / 4
+# The article lies in a child element that has this share of its parent's prose. For an element of the template
+# the usual page decides, with a plain majority. An <article> is believed unless it has very little of the page.
+_MAIN_SHARE, _MAIN_SHARE_IN_TEMPLATE, _ARTICLE_SHARE = 2 / 3, 1 / 2, 1 / 4
 
 
 class _Member(NamedTuple):
@@ -113,50 +113,84 @@ def _nested_template(tokens: list[Token], members: dict[int, _Member]) -> dict[i
     return {role: members[role] for role in present}
 
 
-def _child_containers(tokens: list[Token], parent: int) -> Iterator[int]:
-    place = parent + 1
-    while place < tokens[parent].end:
-        if tokens[place].is_container:
-            yield place
-        place = max(place, tokens[place].end) + 1
-
-
-def _main_text(source: str, members: dict[int, _Member]) -> str:
-    tokens = page_tokens(source)
-    template = _nested_template(tokens, members)
-    fixed_before = [0, *accumulate(token.prose if token.text and token.role in template else 0 for token in tokens)]
-
-    def fixed_prose(place: int) -> int:
-        return fixed_before[tokens[place].end] - fixed_before[place]
-
-    def usual_prose(place: int) -> float:
-        start = tokens[place]
-        return template[start.role].usual_prose if start.role in template else start.prose
-
-    def weight(place: int) -> float:
-        return (tokens[place].prose + usual_prose(place)) / 2 - fixed_prose(place)
-
-    main = max((place for place, token in enumerate(tokens) if token.name == "article"), key=weight, default=0)
-    if weight(main) < _ARTICLE_SHARE * weight(0):
-        main = 0
-    while tokens[main].name != "article":
-        child = max(_child_containers(tokens, main), key=weight, default=None)
-        if child is None or weight(child) <= _MAIN_SHARE * weight(main):
-            break
-        main = child
-
-    blocks = [token for token in tokens[main : tokens[main].end] if token.text and token.prose]
-    slots = [block for block in blocks if block.role not in template]
-    # Where the "template" is most of the article, the pages are copies of one article rather than frames for many.
-    is_copy = not slots or 2 * fixed_prose(main) > usual_prose(main)
-    return " ".join(block.text for block in (blocks if is_copy else slots))
+class _Slots:
+    """A page with its nested template. Elements are named by the position of their start tag."""
+
+    def __init__(self, source: str, members: dict[int, _Member]):
+        self._tokens = page_tokens(source)
+        self._template = _nested_template(self._tokens, members)
+        fixed = (token.prose if token.text and token.role in self._template else 0 for token in self._tokens)
+        self._fixed_before = [0, *accumulate(fixed)]
+
+    def _children(self, parent: int) -> Iterator[int]:
+        place = parent + 1
+        while place < self._tokens[parent].end:
+            if self._tokens[place].name:
+                yield place
+            place = max(place, self._tokens[place].end) + 1
+
+    def _fixed(self, element: int) -> int:
+        return self._fixed_before[self._tokens[element].end] - self._fixed_before[element]
+
+    def _varying(self, element: int) -> int:
+        return self._tokens[element].prose - self._fixed(element)
+
+    def _usual(self, element: int) -> float:
+        """The varying prose that the element has in an average page of the host, if that is known."""
+        member = self._template.get(self._tokens[element].role)
+        return member.usual_prose - self._fixed(element) if member else self._varying(element)
+
+    def _weight(self, element: int) -> float:
+        return self._varying(element) + self._usual(element)
+
+    def _main_child(self, parent: int) -> int | None:
+        """The one container that holds the article, unless the article is spread over ``parent`` itself."""
+        containers = [child for child in self._children(parent) if self._tokens[child].is_container]
+        filled = sorted((child for child in containers if self._varying(child)), key=self._weight, reverse=True)
+        if not filled or self._tokens[parent].name == "article":
+            return None
+        best, *others = (self._tokens[child] for child in filled)
+        if (best.label or best.name == "section") and any((o.name, o.label) == (best.name, best.label) for o in others):
+            return None
+        if best.role in self._template:
+            return filled[0] if self._usual(filled[0]) > _MAIN_SHARE_IN_TEMPLATE * self._usual(parent) else None
+        return filled[0] if self._varying(filled[0]) > _MAIN_SHARE * self._varying(parent) else None
+
+    def _article(self) -> list[int]:
+        """The element that holds the article, after any headlines that stand above it."""
+        articles = (place for place, token in enumerate(self._tokens) if token.name == "article")
+        main, headlines = max(articles, key=self._weight, default=0), []
+        if self._weight(main) < _ARTICLE_SHARE * self._weight(0):
+            main = 0
+        while (child := self._main_child(main)) is not None:
+            headlines += [place for place in self._children(main) if place < child and self._tokens[place].name == "h1"]
+            main = child
+        return [*headlines, main]
+
+    def _boxes(self, main: int) -> Iterator[int]:
+        """The lesser containers in the article that the template gives a caption, as it does comments or adverts."""
+        for child in self._children(main):
+            if self._tokens[child].is_container and self._fixed(child) and 2 * self._usual(child) < self._usual(main):
+                yield child
+
+    def main_text(self) -> str:
+        def within(elements: Iterable[int]) -> list[int]:
+            return [place for element in elements for place in range(element, self._tokens[element].end)]
+
+        *_, main = article = self._article()
+        blocks = [place for place in within(article) if self._tokens[place].text and self._tokens[place].prose]
+        boxed = set(within(self._boxes(main)))
+        slots = [place for place in blocks if place not in boxed and self._tokens[place].role not in self._template]
+        # Where the "template" is most of the article, the pages are copies of one article rather than frames for many.
+        is_copy = not slots or self._fixed(main) > self._usual(main)
+        return " ".join(self._tokens[place].text for place in (blocks if is_copy else slots))
 
 
 def _main_texts(sources: pa.Array, templates: pa.Array) -> pa.Array:
     coded = templates.dictionary_encode(null_encoding="encode")
     members = [_members(template) for template in coded.dictionary.to_pylist()]
-    texts = (_main_text(source.as_py(), members[code]) for source, code in zip(sources, coded.indices.to_pylist()))
-    return pa.array(texts, pa.string())
+    pages = (_Slots(source.as_py(), members[code]) for source, code in zip(sources, coded.indices.to_pylist()))
+    return pa.array([page.main_text() for page in pages], pa.string())
 
 
 def _host(url: str) -> Column:

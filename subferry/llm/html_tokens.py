@@ -30,10 +30,14 @@ _ENDED_BY = {"li": {"li"}, "tr": {"tr", "td", "th"}}
 _ENDED_BY |= dict.fromkeys(("td", "th"), {"td", "th"}) | dict.fromkeys(("dt", "dd"), {"dt", "dd"})
 # Words in a class, id or role by which a page itself says that an element is not the article.
 _SURROUNDING_WORDS = set(
-    """ad ads advert advertisement banner promo sponsor sponsored nav navbar navigation menu breadcrumb breadcrumbs
-    pagination header masthead footer contentinfo sidebar complementary widget related share social notice alert
-    cookie cookies consent popup modal dialog newsletter subscribe search comment comments reply replies""".split()
+    """ad ads advert advertisement advertising banner promo sponsor sponsored
+    nav navbar navigation menu breadcrumb breadcrumbs pagination toolbar topbar
+    header masthead foot footer contentinfo copyright side sidebar complementary widget related share social
+    notice alert disclaimer cookie cookies consent popup modal dialog newsletter subscribe signup login search
+    comment comments reply replies""".split()
 )
+# A block is a menu if links make up this share of it; a paragraph needs more, and more than one link.
+_MENU_SHARE, _MENU_SHARE_OF_PARAGRAPH = 0.5, 0.8
 
 
 @dataclass
@@ -41,13 +45,14 @@ class Token:
     """``role`` hashes the token with the path to it, so equal markup in two places of a page is two tokens.
 
     ``prose`` counts the characters, here or inside the element, that could belong to an article. The start tag of
-    an element has its ``name`` and the position of its ``end`` tag.
+    an element has its ``name``, the words of its ``label``, and the position of its ``end`` tag.
     """
 
     role: int
     prose: int = 0
     text: str = ""
     name: str = ""
+    label: str = ""
     end: int = 0
 
     @property
@@ -81,13 +86,15 @@ class _Page:
         self._open = [_OpenElement(self.tokens[0], False)]
         self._open_names = Counter()
         self._parts: list[str] = []
-        self._in_link = self._has_plain_text = False
+        self._link_sizes: list[int] = []
+        self._in_link = False
 
     def text(self, text: str) -> None:
         if "&" in text:
-            text = html.unescape(_OVERLONG_REFERENCE.sub("�", text))
+            text = html.unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
         self._parts.append(text)
-        self._has_plain_text |= not self._in_link and bool(text.strip(" \t\r\n|·»"))
+        if self._in_link:
+            self._link_sizes.append(len(text.strip()))
 
     def tag(self, name: str, closes: bool, attributes: str) -> None:
         if name == "a":
@@ -97,6 +104,7 @@ class _Page:
         elif name in _BLOCKS:
             self._end_block()
             if closes:
+                self._in_link = False
                 while self._open_names[name] and self._close() != name:
                     pass
             elif name != "hr":
@@ -110,23 +118,27 @@ class _Page:
 
     def _end_block(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).split())):
-            parent = self._open[-1]
-            is_prose = not parent.is_surrounding and (self._has_plain_text or parent.start.name in _PARAGRAPHS)
+            parent, linked = self._open[-1], sum(self._link_sizes) / len(text)
+            is_menu = linked > _MENU_SHARE
+            if parent.start.name in _PARAGRAPHS:
+                is_menu = linked > _MENU_SHARE_OF_PARAGRAPH and len(self._link_sizes) > 1
+            is_prose = not (parent.is_surrounding or is_menu)
             self.tokens.append(Token(_role(parent.start, text), len(text) * is_prose, text))
             parent.start.prose += self.tokens[-1].prose
-        self._parts, self._has_plain_text = [], False
+        self._parts, self._link_sizes = [], []
 
     def _start(self, name: str, attributes: str) -> None:
         while (last := self._open[-1].start.name) == "p" or last in _ENDED_BY.get(name, ()):
             self._close()
         parent, words = self._open[-1], _label_words(attributes) if attributes else []
-        label = "\n".join([name, *words, ""])
+        label = " ".join(words)
+        step = f"{name}\n{label}"
         if name in _CONTAINERS:
             # Sibling containers that look alike are told apart by their order.
-            parent.children[label] = parent.children.get(label, 0) + 1
-            label += str(parent.children[label])
+            parent.children[step] = parent.children.get(step, 0) + 1
+            step += str(parent.children[step])
         is_marked = name in _SURROUNDINGS or not _SURROUNDING_WORDS.isdisjoint(words) or _HIDDEN.search(attributes)
-        self.tokens.append(Token(_role(parent.start, label), name=name))
+        self.tokens.append(Token(_role(parent.start, step), name=name, label=label))
         self._open.append(_OpenElement(self.tokens[-1], name != "main" and bool(parent.is_surrounding or is_marked)))
         self._open_names[name] += 1
 

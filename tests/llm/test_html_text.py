@@ -23,6 +23,12 @@ PLAIN_SITE = """<html><body><div><a href="/">Home</a> | <a href="/x">{short}</a>
 <div><div>Welcome, reader, to the finest site.</div>{article}<p>Please tell all your friends about us.</p></div>
 <div>{terms}</div></div><div>All rights are reserved.</div></body></html>"""
 
+# Readers' comments, which on some pages are longer than the article, are not marked as such on these sites.
+TABLE_SITE = """<table><tr><td><a href="/">Home</a> ({short})<td><div class="k1">{article}</div>
+<div class="k2">{comments}</div><td>Most read: {short}<tr><td>All rights are reserved.</table>"""
+BOXED_SITE = """<div class="x">{article}<p><a href="/a">one topic</a> <a href="/b">{short}</a></p>
+<div class="y"><h3>What readers say</h3>{comments}</div></div>"""
+
 
 def site(chance: random.Random, host: str, layout: str, count: int) -> list[tuple]:
     terms, pages = prose(chance, 30), []
@@ -31,7 +37,10 @@ def site(chance: random.Random, host: str, layout: str, count: int) -> list[tupl
         if number % 2:
             lines.append("Half of the articles say that 1 < 2 & so on.")
         body = f"<h1>{title}</h1>" + "".join(f"<p>{html.escape(line)}" + chance.choice(["</p>", ""]) for line in lines)
-        source = layout.format(article=body, other=prose(chance, 2), short=f"{number} times", terms=terms)
+        replies = number % 3 if number else 12
+        comments = "".join(f"<div><b>reader</b><p>{prose(chance, 1)}</div>" for _ in range(replies))
+        parts = {"other": prose(chance, 2), "short": f"{number} times", "terms": terms, "comments": comments}
+        source = layout.format(article=body, **parts)
         pages.append((f"https://{chance.choice([host, host.upper()])}/{number}", source, " ".join([title, *lines])))
     return pages
 
@@ -47,6 +56,7 @@ def assert_articles(spark, pages: list[tuple]) -> None:
 def test_each_host_loses_its_own_template(spark, settings):
     chance = random.Random(12)
     pages = site(chance, "marked.example", MARKED_SITE, 300) + site(chance, "plain.example", PLAIN_SITE, 12)
+    pages += site(chance, "table.example", TABLE_SITE, 20) + site(chance, "boxed.example", BOXED_SITE, 20)
     pages += site(chance, "small.example", MARKED_SITE, 1) + site(chance, "mirror.example", MARKED_SITE, 1) * 8
     with changed_settings(spark, settings):
         assert_articles(spark, [*pages, *pages[298:303]])
@@ -57,10 +67,14 @@ def test_markup_is_read_as_a_browser_would(spark):
         None: "",
         "": "",
         "just text": "just text",
-        "<p>in<b>line</b><br>break&nbsp; &amp;amp; &#x1F600;&copy</p><p>\n next\t</p>": "inline break &amp; 😀© next",
+        "<p>in<b>line</b><br>break&nbsp; &amp;amp; &#x1F600;&copy</p><p>\n on\t</p>": "inline break &amp; 😀© on",
         "<P title='a > b'>1 < 2<!-- <p>hidden --></P></div><style>p{}</style>": "1 < 2",
         "<ul><li>one<li>two</ul><hr>three<p hidden>no<p>yes<script>never closed": "one two three yes",
         "<article>first</article><article>other</article>": "first",
+        "<section>the longest part</section><section>end</section>": "the longest part end",
+        "<div>x</div><h1>Title</h1><div>and the text that it is the title of</div>": (
+            "Title and the text that it is the title of"
+        ),
         "<nav>menu</nav><article></article>": "",
         f"<p>&#{'9' * 5000};<a href=": "\ufffd",
         "<div>" * 20_000 + "deep": "deep",
