@@ -71,20 +71,26 @@ def _anchored_windows(texts: Texts, first: int, stop: int, length: int, anchor:
     return np.stack([text_of[kept], starts[kept], stops[np.roll(kept, -1)], hashes[kept]])
 
 
-def _anchor_entries(length: int, anchor: int, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    for batch in (whole[part] for whole in batches for part in text_slices(whole["data"])):
-        texts = Texts(batch["data"])
-        windows = len(texts.bytes) - length + 1
-        if windows <= 0:
-            continue
-        parts = [(first, min(first + _WINDOWS_AT_ONCE, windows)) for first in range(0, windows, _WINDOWS_AT_ONCE)]
-        text_of, starts, stops, hashes = np.hstack([_anchored_windows(texts, *part, length, anchor) for part in parts])
+def _entries_of_texts(batch: pa.RecordBatch, length: int, anchor: int) -> Iterator[np.ndarray]:
+    texts = Texts(batch["data"])
+    windows = len(texts.bytes) - length + 1
+    for first in range(0, windows, _WINDOWS_AT_ONCE):
+        stop = min(first + _WINDOWS_AT_ONCE, windows)
+        text_of, starts, stops, hashes = _anchored_windows(texts, first, stop, length, anchor)
         starts, stops = starts - texts.offsets[text_of], stops - texts.offsets[text_of]
         high, low = (batch[name].to_numpy()[text_of] for name in KEY)
         owner = mix((high + starts // _WINDOWS_PER_PIECE).view(np.uint64)).view(np.int64)
         yield np.rec.fromarrays([hashes, owner, high, low, starts, stops], _ENTRY)
 
 
+def _anchor_entries(length: int, anchor: int, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """A text is cut only if it is long and so stands alone, which keeps its entries the same in a retried task."""
+    for batch in (whole[part] for whole in batches for part in text_slices(whole["data"])):
+        parts = (batch[part] for part in text_slices(batch["data"], _WINDOWS_AT_ONCE))
+        if entries := [some for part in parts for some in _entries_of_texts(part, length, anchor)]:
+            yield np.concatenate(entries)
+
+
 def _cut_pieces(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes under each run of neighbouring windows that belong to one shard."""
     for batch in (whole[part] for whole in batches for part in text_slices(whole["data"])):
