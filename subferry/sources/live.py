@@ -77,8 +77,14 @@ def snapshot_database(spark: SparkSession, database: Database, landing: str) ->
 
 
 def snapshot_into(target: Target, database: Database, tables: Iterable[Table]) -> None:
-    """Publish some tables as the database has them now, so that the next jobs on the target start from there."""
+    """Publish some tables as the database has them now, so that the next jobs on the target start from there.
+
+    What was derived from an earlier snapshot is left behind, so a folder that serves a migration is refused.
+    """
     with target.publishing() as draft:
+        if draft.number > 1 and _SNAPSHOT_RELEASE not in draft.progress:
+            raise ValueError(f"{target.folder} holds other work; a snapshot needs a target folder of its own")
+        draft.start_afresh()
         for table in tables:
             draft.replace(table, table.conform(read_live(target.spark, database, table)))
         draft.progress[_SNAPSHOT_RELEASE] = draft.number

@@ -166,6 +166,10 @@ class Draft(Release):
         self._writers = ThreadPoolExecutor()
         self._writes: dict[str, Future] = {}
 
+    def start_afresh(self) -> None:
+        """Leave all tables and all progress behind. Earlier releases can still be read."""
+        self._stored, self.progress = {}, {}
+
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of ``table``."""
         self._stored[table.name] = _Stored(table.layout, table.key, [self._start_write(table, rows)])

@@ -181,6 +181,11 @@ def test_repairs_reach_live_rows_but_never_overwrite_an_edit(spark, make_source,
         assert stored == [("A", 2, "Ana Cruz"), ("B", 1, "Kept")]
 
 
+def test_a_snapshot_does_not_displace_a_migration(spark, empty_source, finished, database):
+    with pytest.raises(ValueError, match="folder of its own"):
+        prepare_repairs(spark, empty_source, finished, database)
+
+
 def test_a_failure_leaves_no_subscription_without_children_and_a_retry_finishes(spark, finished, database):
     outage = "BEFORE INSERT ON subscription_installation WHEN new.id = '999' BEGIN SELECT raise(ABORT, 'outage'); END"
     execute(database, f"CREATE TRIGGER outage {outage}")
