@@ -4,6 +4,7 @@ Unlike the normalised migration it lets an account's last row win, overwrites wh
 contact data unchecked and stores the sign-up date parsed.
 """
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import reduce
 
@@ -15,14 +16,23 @@ from subferry.functions.contacts import storable
 from subferry.functions.dates import instant, parse_date, utc_date
 from subferry.functions.text import differing_fields
 from subferry.operators.joins import prepared_lookup
-from subferry.operators.loads import absent_from, touched_by
+from subferry.operators.loads import absent_from, near_keys_of, touched_by
 from subferry.operators.picking import last_per_key
 from subferry.operators.rejects import accepted_rows, breaks_any
 from subferry.plans.clients import DEFAULT_CODE_ID, DEFAULT_PLAN_ID, detail_rows, with_children
 from subferry.plans.lookups import CodeLists, plan_lookup
 from subferry.plans.screening import quarantined_clients, wide_client_rules
 from subferry.plans.summary import Load, counted_in_passing, summarize
-from subferry.plans.wide_catalog import UNKNOWN_ID, WIDE_LISTS, add_wide_groupings, add_wide_plans, add_wide_servers
+from subferry.plans.wide_catalog import (
+    GROUPING_LIST,
+    SERVER_LIST,
+    UNKNOWN_ID,
+    WIDE_LISTS,
+    WideList,
+    add_wide_groupings,
+    add_wide_plans,
+    add_wide_servers,
+)
 from subferry.session import side_by_side
 from subferry.sources import outputs
 from subferry.sources.inputs import LEGACY_CLIENT, LEGACY_GROUP, LEGACY_PLAN, LEGACY_SERVER
@@ -58,15 +68,20 @@ def _with_copies(clients: DataFrame) -> DataFrame:
     return clients.withColumns({copy: F.col(original) for copy, original in COPIED_FROM.items()})
 
 
-def _with_catalog_ids(winners: DataFrame, release: Release) -> DataFrame:
+def _with_catalog_ids(winners: DataFrame, release: Release, is_batch: bool) -> DataFrame:
     """The smallest matching id of each list, else its default. Without the list, a row keeps the id that it has."""
-    servers = release.read(outputs.WIDE_SERVER).groupBy("location").agg(F.min("id"))
-    groupings = release.read(outputs.WIDE_GROUPING).groupBy("name").agg(F.min("id"))
+
+    def by_name(listed: WideList, column: str) -> Callable[[DataFrame], DataFrame]:
+        named = release.read(listed.table).select(*listed.key, "id").toDF(column, "id")
+        if is_batch and release.knows(listed.table):
+            named = near_keys_of(named, winners, [column])
+        return prepared_lookup(winners, named.groupBy(column).agg(F.min("id").alias(listed.reference)), [column], "id")
+
     lookups = side_by_side(
         winners.sparkSession,
         lambda: plan_lookup(winners, release.read(outputs.WIDE_PLAN)),
-        lambda: prepared_lookup(winners, servers.toDF("server_location", "server_id"), ["server_location"], "id"),
-        lambda: prepared_lookup(winners, groupings.toDF("group_name", "grouping_id"), ["group_name"], "id"),
+        lambda: by_name(SERVER_LIST, "server_location"),
+        lambda: by_name(GROUPING_LIST, "group_name"),
     )
     ids = []
     for listed in WIDE_LISTS:
@@ -76,8 +91,8 @@ def _with_catalog_ids(winners: DataFrame, release: Release) -> DataFrame:
 
 
 def _wide_rows(accepted: DataFrame, winners: DataFrame, release: Release, run_time: datetime) -> DataFrame:
-    """The whole rows of the winners, with names resolved to ids and the sign-up date parsed."""
-    rows = _with_copies(accepted.join(_with_catalog_ids(winners, release), "source_ord"))
+    """The whole rows of winners that have their list ids, with the status resolved and the sign-up date parsed."""
+    rows = _with_copies(accepted.join(winners, "source_ord"))
     rows = CodeLists(release.read(outputs.CODE)).with_ids(rows, ["status"], DEFAULT_STATUS_ID)
     rows = rows.withColumn("reg_date", F.coalesce(parse_date(F.col("date_entry")), instant(run_time)))
     rows = rows.withColumns({"date_created": F.col("reg_date"), "date_updated": F.col("reg_date")})
@@ -112,7 +127,7 @@ def upsert_wide_batch(draft: Draft, clients: DataFrame, run_time: datetime) -> N
 
     A row replaces only a row from a lower ``ord``, so batches may come in any order.
     """
-    winners = _winning_rows(draft, clients, continued=True).changes
+    winners = _with_catalog_ids(_winning_rows(draft, clients, continued=True).changes, draft, is_batch=True)
     draft.upsert(WIDE_SUBSCRIPTION, _wide_rows(_accepted(clients), winners, draft, run_time))
 
 
@@ -127,7 +142,7 @@ def add_wide_migration(draft: Draft, source: str, run_time: datetime) -> None:
         lambda: add_wide_servers(draft, servers),
         lambda: _winning_rows(draft, clients),
     )
-    rows = _wide_rows(_accepted(clients), load.changes, draft, run_time)
+    rows = _wide_rows(_accepted(clients), _with_catalog_ids(load.changes, draft, is_batch=False), draft, run_time)
     # A whole extract overwrites most rows, so readers are better served by a new version than by a patch.
     draft.replace(WIDE_SUBSCRIPTION, absent_from(load.stored, load.changes, ["id"]).unionByName(rows))
     draft.replace(outputs.WIDE_LOAD_SUMMARY, summarize([*lists, load], run_time))

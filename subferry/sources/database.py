@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 ROWS_PER_QUERY = 100_000
 _ROWS_PER_BATCH = 5_000
 
-SQL_TYPES = {"string": "TEXT", "bigint": "BIGINT", "boolean": "BOOLEAN", "timestamp": "TIMESTAMP WITH TIME ZONE"}
+_SQL_TYPES = {"string": "TEXT", "bigint": "BIGINT", "boolean": "BOOLEAN", "timestamp": "TIMESTAMP WITH TIME ZONE"}
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -95,7 +95,7 @@ class DatabaseTable:
 
 def _create_statement(database: Database, table: DatabaseTable) -> str:
     columns = partial(database.columns, table.name)
-    types = {name: SQL_TYPES[kind] for name, kind in table.types.items()}
+    types = {name: _SQL_TYPES[kind] for name, kind in table.types.items()}
     if table.assigns_ids:
         standard = "BIGINT GENERATED BY DEFAULT AS IDENTITY PRIMARY KEY"
         types["id"] = "INTEGER PRIMARY KEY AUTOINCREMENT" if database.is_sqlite else standard

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from subferry.sources.database import SQL_TYPES, Database, DatabaseTable, create_tables
+from subferry.sources.database import Database, DatabaseTable, create_tables
 from subferry.sources.scratch import materialize
 
 # Keeps a statement for the widest table below the 32,766 parameters that SQLite allows.
@@ -44,9 +44,9 @@ class _Statements:
         """Execute a statement around a list of rows, whose values have the types of ``columns``."""
         if not rows:
             return []
-        # A cast tells PostgreSQL the type of a null, but SQLite would read a time as a number.
-        kinds = (self._table.types[name] for name in columns)
-        marks = (self._mark if kind == "timestamp" else f"CAST({self._mark} AS {SQL_TYPES[kind]})" for kind in kinds)
+        # PostgreSQL would take a column of nulls for text.
+        types = self._table.types
+        marks = (f"CAST({self._mark} AS BIGINT)" if types[name] == "bigint" else self._mark for name in columns)
         listed = ", ".join([f"({', '.join(marks)})"] * len(rows))
         values = (value for row in rows for value in row)
         parameters = [value.astimezone(UTC).isoformat() if isinstance(value, datetime) else value for value in values]

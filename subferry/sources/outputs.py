@@ -38,8 +38,8 @@ USER_ROLE = Table("user_role", inputs.LIVE_ROLE.layout)
 
 # The earlier, wide model.
 WIDE_PLAN = _continuing(inputs.TARGET_WIDE_PLAN, "wide_plan", "release")
-WIDE_GROUPING = _continuing(inputs.TARGET_WIDE_GROUPING, "wide_grouping", "release")
-WIDE_SERVER = _continuing(inputs.TARGET_WIDE_SERVER, "wide_server", "release")
+WIDE_GROUPING = _continuing(inputs.TARGET_WIDE_GROUPING, "wide_grouping", "release", sorted_by=("name",))
+WIDE_SERVER = _continuing(inputs.TARGET_WIDE_SERVER, "wide_server", "release", sorted_by=("location",))
 WIDE_SUBSCRIPTION = _continuing(inputs.TARGET_WIDE, "wide_subscription", "source_ord", key=_BY_ID, sorted_by=_BY_ID)
 
 # What a run says about itself. None of these has a password column.

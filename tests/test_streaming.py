@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from subferry.plans.logins import provisioned_logins
+from subferry.plans.wide_catalog import seeded_server_load
 from subferry.session import changed_settings
 from subferry.sources import outputs
 from subferry.sources.inputs import LEGACY_CLIENT, LEGACY_PRINT, TARGET_DETAIL
@@ -106,6 +107,14 @@ def test_without_lists_to_look_up_in_a_wide_row_keeps_its_ids(deliver):
     assert ids == Counter([("known", 7, 8, 1), ("A", 1, 1, 1)])
 
 
+def test_a_list_that_the_target_has_is_looked_up(spark, deliver, make_source, target):
+    seeded_server_load(spark, make_source(legacy_server=[{"ord": 1, "location": "EAST"}]), target)
+    clients = [client(1, "known"), client(2, "A", server_location="EAST")]
+    release = deliver(upsert_arriving_clients, LEGACY_CLIENT, clients)
+    ids = rows_of(release.read(outputs.WIDE_SUBSCRIPTION), "id", "plan_id", "server_id")
+    assert ids == Counter([("known", 7, 1), ("A", 1, 2)])
+
+
 def document(number: int) -> dict:
     return printed(number, f"account {number // 3}", "BILL" if number % 3 else "RECEIPT", day(number % 200))
 
