@@ -10,6 +10,8 @@ it gives every overlap. Only the blocks of that product that can hold a link are
    of stripes is a tile of bounded size.
 3. A task multiplies the two stripes of a tile and discards the pairs whose overlap is below the bound that their
    sizes set. It reports one line per row, never one per pair.
+4. In a large block, all stripes first face one stripe only. The rows which that connects need not meet each other,
+   so a group of near copies costs in proportion to its size. Only the remaining rows face all the others.
 
 Shingles and sets are identified by 64-bit hashes; apart from their collisions the result is exact.
 """
@@ -111,6 +113,11 @@ def _leading_entries(rule: Similarity, batches: Iterator[pa.RecordBatch]) -> Ite
         yield np.rec.fromarrays([keys, np.repeat(names, taken), np.repeat(taken - prefix, taken)], _ENTRY)
 
 
+def _stripes_for(size: Column | str) -> Column:
+    """An aggregate: the number of stripes that rows of these sizes fill."""
+    return F.ceil(F.greatest(F.count("*") / ROWS_PER_STRIPE, F.sum(size) / SHINGLES_PER_STRIPE)).cast("int")
+
+
 def _blocks_of_rows(documents: DataFrame, rows: DataFrame, rule: Similarity) -> DataFrame:
     """For each row that may have a link, its ``blocks`` in order, each with its number of ``stripes``."""
     entries = shared_entries(documents.select("text"), partial(_leading_entries, rule), _ENTRY, once_per_owner=True)
@@ -120,14 +127,13 @@ def _blocks_of_rows(documents: DataFrame, rows: DataFrame, rule: Similarity) ->
     leaders = shared.select("row", F.explode(F.array_distinct(F.slice("shared.leader", 1, needed))).alias("block"))
     chosen = materialize(leaders.join(rows.select("row", "size"), "row"))
 
-    stripes = F.ceil(F.greatest(F.count("*") / ROWS_PER_STRIPE, F.sum("size") / SHINGLES_PER_STRIPE))
-    blocks = chosen.groupBy("block").agg(F.count("*").alias("rows"), stripes.cast("int").alias("stripes"))
+    blocks = chosen.groupBy("block").agg(F.count("*").alias("rows"), _stripes_for("size").alias("stripes"))
     in_company = chosen.join(materialize(blocks.where(F.col("rows") > 1)), "block")
     return in_company.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("block", "stripes"))).alias("blocks"))
 
 
-def _smallest_linked(names: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """For rows in ascending order of name and the links between them, the smallest name that each can reach."""
+def _first_reached(names: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """For rows and the links between their positions, the name of the first row that each can reach."""
     root = np.arange(len(names))
     while (apart := root[ones] != root[others]).any():
         ones, others = root[ones[apart]], root[others[apart]]
@@ -138,8 +144,8 @@ def _smallest_linked(names: np.ndarray, ones: np.ndarray, others: np.ndarray) ->
 
 
 def _multiply_tile(percent: int, tile: pa.Table) -> pa.Table:
-    """Each linked row of a tile, the smallest row that it reaches there, and how many documents it links to."""
-    tile = tile.sort_by("row").combine_chunks().to_batches()[0]
+    """Each linked row of a tile, the first row that it reaches there, and how many documents it links to."""
+    tile = tile.sort_by([("stripe", "ascending"), ("row", "ascending")]).combine_chunks().to_batches()[0]
     names, copies, stripe = (tile[name].to_numpy() for name in ("row", "copies", "stripe"))
     low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
     left, right = np.flatnonzero(stripe == low), np.flatnonzero(stripe == high)
@@ -155,30 +161,54 @@ def _multiply_tile(percent: int, tile: pa.Table) -> pa.Table:
     ones, others = left[in_left], right[in_right]
 
     links = np.bincount(ones, copies[others], len(names)) + np.bincount(others, copies[ones], len(names))
-    found = pa.table({"row": names, "reached": _smallest_linked(names, ones, others), "links": links.astype(np.int64)})
-    return found.filter(links > 0)
+    found = {"reached": _first_reached(names, ones, others), "links": links.astype(np.int64)}
+    return pa.table({name: tile[name] for name in ("block", "stripes", "row")} | found).filter(links > 0)
 
 
-def _linked_rows(documents: DataFrame, rows: DataFrame, rule: Similarity) -> DataFrame:
+def _matrix(documents: DataFrame, rows: DataFrame, rule: Similarity, count_links: bool) -> DataFrame:
+    """Each row that may have a link, with its ``columns``, once for each ``block`` that it is in."""
     candidates = _blocks_of_rows(documents, rows, rule).join(rows, "row").select("row", "copies", "blocks", "first.*")
     texts = join_few(documents.select(*KEY, "text"), materialize(candidates)).dropDuplicates(KEY)
     columns = map_texts("text", partial(map, partial(_columns, rule.words)), "array<long>")
-    matrix = texts.select("row", "copies", "blocks", columns.alias("columns"))
+    matrix = materialize(texts.select("row", "copies", "blocks", columns.alias("columns")))
+    earlier = F.slice("blocks.block", 1, "place" if count_links else 0).alias("earlier_blocks")
     in_blocks = matrix.select("*", F.posexplode("blocks").alias("place", "own"))
-    stripe = F.pmod(F.xxhash64("row"), F.col("own.stripes"))
-    in_tiles = in_blocks.withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("own.stripes") - 1))).select(
-        "own.block",
-        F.least(stripe, "facing").alias("low"),
-        F.greatest(stripe, "facing").alias("high"),
-        stripe.alias("stripe"),
-        F.slice("blocks.block", 1, "place").alias("earlier_blocks"),
-        *("row", "copies", "columns"),
-    )
+    return in_blocks.select("own.*", earlier, "row", "copies", "columns")
+
+
+def _stripe_among(count: str) -> Column:
+    return F.pmod(F.xxhash64("row"), F.col(count))
+
+
+def _multiplied(matrix: DataFrame, stripe: Column, leading: Column, percent: int) -> DataFrame:
+    """The linked rows of the tiles in which one of a block's ``leading`` stripes faces any of its ``stripes``."""
 
     def multiply(tile: pa.Table) -> pa.Table:
-        return _multiply_tile(rule.percent, tile)
+        return _multiply_tile(percent, tile)
+
+    faced = F.when(stripe < leading, F.col("stripes")).otherwise(leading)
+    facing = matrix.withColumn("stripe", stripe).withColumn("facing", F.explode(F.sequence(F.lit(0), faced - 1)))
+    tiles = facing.withColumns({"low": F.least("stripe", "facing"), "high": F.greatest("stripe", "facing")})
+    layout = "block long, stripes int, row long, reached long, links long"
+    return tiles.groupBy("block", "low", "high").applyInArrow(multiply, layout)
+
 
-    return in_tiles.groupBy("block", "low", "high").applyInArrow(multiply, "row long, reached long, links long")
+def _connecting_links(matrix: DataFrame, percent: int) -> DataFrame:
+    """The linked rows of all tiles but those whose rows are known to be connected anyway."""
+    first = materialize(_multiplied(matrix, _stripe_among("stripes"), F.lit(1), percent))
+    undecided = matrix.where(_stripe_among("stripes") > 0)
+    if undecided.isEmpty():
+        return first
+    reaching = first.where(F.col("stripes") > 1)
+    hubs = materialize(reaching.groupBy("block").agg(F.mode("reached", deterministic=True).alias("reached")))
+    connected = reaching.join(hubs, ["block", "reached"]).select("block", "row", F.lit(True).alias("is_connected"))
+    undecided = materialize(undecided.join(connected, ["block", "row"], "left"))
+
+    is_loose = F.col("is_connected").isNull()
+    loose = materialize(undecided.where(is_loose).groupBy("block").agg(_stripes_for(F.size("columns")).alias("loose")))
+    stripe = F.when(is_loose, _stripe_among("loose")).otherwise(F.col("loose") + _stripe_among("stripes") - 1)
+    dealt = undecided.join(loose, "block").withColumns({"stripe": stripe, "stripes": F.expr("loose + stripes - 1")})
+    return first.union(materialize(_multiplied(dealt, F.col("stripe"), F.col("loose"), percent)))
 
 
 def _groups(edges: DataFrame) -> DataFrame:
@@ -203,15 +233,19 @@ def _itself() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", *KEY)
 
 
-def _grouped_documents(documents: DataFrame, rule: Similarity) -> DataFrame:
-    """Each document's ``KEY``, id, set size and links, with the ``first`` document of its group."""
+def _grouped_documents(documents: DataFrame, rule: Similarity, count_links: bool = False) -> DataFrame:
+    """Each document's ``KEY``, id, set size and the links found, with the ``first`` document of its group."""
     keyed = documents.select("doc_id", clean("text").alias("text")).withColumns(content_key("doc_id", "text"))
     named = map_texts("text", partial(map, partial(_name_and_size, rule.words)), "row long, size long")
     members = materialize(keyed.select("doc_id", *KEY, named.alias("set")).select("doc_id", *KEY, "set.*"))
     folded = (F.max("size").alias("size"), F.count("*").alias("copies"), F.min(_itself()).alias("first"))
     rows = materialize(members.where(F.col("size") > 0).groupBy("row").agg(*folded))
 
-    linked = materialize(_linked_rows(keyed, rows, rule))
+    matrix = _matrix(keyed, rows, rule, count_links)
+    if count_links:
+        linked = materialize(_multiplied(matrix, _stripe_among("stripes"), F.col("stripes"), rule.percent))
+    else:
+        linked = _connecting_links(matrix, rule.percent)
     links = linked.groupBy("row").agg(F.sum("links").alias("links"))
     grouped = materialize(_groups(linked).join(links, "row").join(rows.select("row", "first"), "row"))
     firsts = materialize(grouped.groupBy("group").agg(F.min("first").alias("group_first")))
@@ -228,30 +262,32 @@ def _grouped_documents(documents: DataFrame, rule: Similarity) -> DataFrame:
     )
 
 
-def jaccard_groups(documents: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
-    """One row per input row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+def jaccard_groups(documents: DataFrame, rule: Similarity = Similarity(), count_links: bool = False) -> DataFrame:
+    """One row per input row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 
     Words are runs between ASCII white space, with A-Z lower-cased. A text of fewer than ``rule.words`` words is
-    one shingle. ``component_id`` is the smallest id that links lead to, and ``n_links`` counts the other rows that
-    link directly; a similarity exactly at the threshold links.
+    one shingle, and a similarity exactly at the threshold links. ``count_links`` adds ``n_links``, the number of
+    other rows that link directly; for that, the rows of a large group must all meet each other after all.
 
     A null, empty or blank text has no shingles and no links. Repeated rows are copies of each other. A row with a
     null id takes part, and its component is null only if no member has an id. Texts of any length are compared
     whole, other columns are ignored, and an empty table gives no rows.
     """
-    found = outcome_of(documents.sparkSession, partial(_grouped_documents, documents, rule))
-    return found.select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), "n_links")
+    found = outcome_of(documents.sparkSession, partial(_grouped_documents, documents, rule, count_links))
+    groups = found.select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), "n_links")
+    return groups if count_links else groups.drop("n_links")
 
 
 def drop_near_duplicates(documents: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
     """Keep one row, with all its columns, of each component of ``jaccard_groups``: the one with the smallest id.
 
-    Texts without words link to nothing and stay. Of rows that are equal in id and text, one stays.
+    Texts without words link to nothing and stay. Of rows that are equal in id and text, one stays, the same in
+    every run.
     """
     found = outcome_of(documents.sparkSession, partial(_grouped_documents, documents, rule))
     firsts = found.where(F.col("first") == _itself()).select(*KEY)
     kept = set_aside(documents, **content_key("doc_id", clean("text"))).join(firsts, KEY, "left_semi")
-    repeat = F.row_number().over(Window.partitionBy(*KEY).orderBy(*KEY))
+    repeat = F.row_number().over(Window.partitionBy(*KEY).orderBy(F.xxhash64(F.struct("*").cast("string"))))
     return restore(documents, kept.withColumn("repeat", repeat).where(F.col("repeat") == 1))
 
 
@@ -287,8 +323,5 @@ WITH RECURSIVE worded AS (
     UNION
     SELECT reached.doc_id, other_id FROM reached JOIN links ON links.doc_id = reached_id
 )
-SELECT doc_id, n_shingles,
-    (SELECT min(reached_id) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id,
-    (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
-FROM sizes
+SELECT doc_id, n_shingles, min(reached_id) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
 """

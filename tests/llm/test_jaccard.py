@@ -52,9 +52,21 @@ def test_groups_and_links_equal_those_of_all_pairs(spark, monkeypatch, rule, is_
         monkeypatch.setattr(postings, "SAMPLED_SHARE", 0.5)
         monkeypatch.setattr(postings, "HEAVY_IN_SAMPLE", 10)
     rows = awkward_corpus()
+    documents = with_clashes(frame(spark, rows), "component_id")
     with changed_settings(spark, UNUSUAL_SESSION if is_cramped else {}):
-        found = rows_of(jaccard_groups(with_clashes(frame(spark, rows), "component_id"), rule))
-    assert found == by_all_pairs(rows, rule)
+        counted, plain = (rows_of(jaccard_groups(documents, rule, count_links)) for count_links in (True, False))
+    assert counted == by_all_pairs(rows, rule)
+    assert plain == Counter(row[:3] for row in counted.elements())
+
+
+def test_a_row_that_links_to_one_member_of_a_large_group_joins_it(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "ROWS_PER_STRIPE", 4)
+    core = [f"core{number}" for number in range(100)]
+    texts = [core + [f"own{member}-{n}" for n in range(extra)] for member in range(60) for extra in (5, 16)]
+    rows, rule = [(number, " ".join(text)) for number, text in enumerate(texts)], Similarity(1, 90)
+    found = rows_of(jaccard_groups(frame(spark, rows), rule))
+    assert found == Counter(row[:3] for row in by_all_pairs(rows, rule))
+    assert {component for _, _, component in found} == {0}
 
 
 def test_a_similarity_exactly_at_the_threshold_links(spark):
