@@ -9,7 +9,6 @@ import hashlib
 import heapq
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import partial
 from itertools import count, islice
 
 import duckdb
@@ -28,8 +27,8 @@ from subferry.llm.vocabulary import Vocabulary
 MAX_QUERY_WORD_BYTES = 256
 # A task forgets the words that it has encoded when there are this many.
 MAX_KNOWN_WORDS = 500_000
-_ENCODED_AT_ONCE = 4 << 20
-_DECODED_AT_ONCE = 1 << 18
+_ENCODED_AT_ONCE = 2 << 20
+_ROWS_PER_QUERY = 1 << 17
 
 _CONTRACT = """
 WITH RECURSIVE merging AS (
@@ -105,8 +104,9 @@ class _Encoder:
         if len(self._ids) > MAX_KNOWN_WORDS:
             self._forget()
         words = [np.fromiter(map(self._numbers.__getitem__, self._split(text)), np.int32) for text in texts.to_pylist()]
-        if new := [word.encode() for word in islice(self._numbers, len(self._ids), None)]:
-            self._ids = pa.concat_arrays([self._ids, self._encode_words(new)])
+        new = [word.encode() for word in islice(self._numbers, len(self._ids), None)]
+        learned = (self._encode_words(new[part]) for part in bounded_slices(list(map(len, new)), _ROWS_PER_QUERY))
+        self._ids = pa.concat_arrays([self._ids, *learned])
         ids = self._ids.take(np.concatenate(words))
         return pa.ListArray.from_arrays(ids.offsets.take(offsets_of(list(map(len, words)))), ids.values)
 
@@ -133,9 +133,22 @@ class _Encoder:
         return list_array(np.bincount(merged["word"].to_numpy()), merged["token"].to_numpy())
 
 
-def _encode_task(vocabulary: Vocabulary, merges: pa.Table, slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    with _connect() as database:
-        yield from map(_Encoder(database, vocabulary, merges).encode, slices)
+class _Decoder:
+    """One task's decoder."""
+
+    def __init__(self, database, tokens: pa.Table):
+        self._database = database
+        database.register("tokens", tokens)
+        database.execute("CREATE TABLE spellings AS SELECT token, hex(bytes) AS digits FROM tokens")
+
+    def decode(self, lists: pa.Array) -> pa.Array:
+        sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
+        contents = [pa.array([], pa.binary())]
+        for part in bounded_slices(sizes, _ROWS_PER_QUERY):
+            places = {"text": owners_of(sizes[part]), "place": ranges(0, sizes[part]).astype(np.int32)}
+            self._database.register("placed", pa.table(places | {"token": lists[part].flatten()}))
+            contents += self._database.sql(_DECODE, params=[len(sizes[part])]).to_arrow_table().column(0).chunks
+        return pa.concat_arrays(contents)
 
 
 def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
@@ -145,20 +158,13 @@ def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
     merges first. The ids depend on the text alone, so repeated rows and other columns do not matter, and an empty
     table gives no rows.
     """
-    return map_texts(text, partial(_encode_task, vocabulary, vocabulary.merges()), "array<int>", _ENCODED_AT_ONCE)
+    merges = vocabulary.merges()
 
+    def encoded(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        with _connect() as database:
+            yield from map(_Encoder(database, vocabulary, merges).encode, slices)
 
-def _decoded(tokens: pa.Table, lists: pa.Array) -> pa.Array:
-    sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
-    contents = [pa.array([], pa.binary())]
-    with _connect() as database:
-        database.register("tokens", tokens)
-        database.execute("CREATE TABLE spellings AS SELECT token, hex(bytes) AS digits FROM tokens")
-        for part in bounded_slices(sizes, _DECODED_AT_ONCE):
-            places = {"text": owners_of(sizes[part]), "place": ranges(0, sizes[part]).astype(np.int32)}
-            database.register("placed", pa.table(places | {"token": lists[part].flatten()}))
-            contents += database.sql(_DECODE, params=[len(sizes[part])]).to_arrow_table().column(0).chunks
-    return pa.concat_arrays(contents)
+    return map_texts(text, encoded, "array<int>", _ENCODED_AT_ONCE)
 
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -166,29 +172,36 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     tokens = vocabulary.tokens()
 
     @F.arrow_udf("binary")
-    def decoded(lists: pa.Array) -> pa.Array:
-        return _decoded(tokens, lists)
+    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        with _connect() as database:
+            yield from map(_Decoder(database, tokens).decode, batches)
 
     return decoded(ids)
 
 
-def ids_sha256(ids: Column | str) -> Column:
-    """The SHA-256 of token ids as training shards store them: little-endian unsigned 32-bit integers."""
+def round_trip(text: Column | str, vocabulary: Vocabulary) -> Column:
+    """``encode`` and ``decode`` in one Python process: a struct of the ``ids`` and their ``decoded`` bytes.
+
+    ``ids_sha256`` is the digest of the ids as training shards store them, in little-endian unsigned 32 bits.
+    """
+    merges, tokens = vocabulary.merges(), vocabulary.tokens()
 
-    @F.arrow_udf("string")
-    def digests(lists: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(own.values.to_numpy().astype("<u4")).hexdigest() for own in lists], pa.string())
+    def there_and_back(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        with _connect() as database:
+            decoder = _Decoder(database, tokens)
+            for ids in map(_Encoder(database, vocabulary, merges).encode, slices):
+                digests = [hashlib.sha256(own.values.to_numpy().astype("<u4")).hexdigest() for own in ids]
+                yield pa.StructArray.from_arrays([ids, digests, decoder.decode(ids)], ["ids", "ids_sha256", "decoded"])
 
-    return digests(ids)
+    return map_texts(text, there_and_back, "ids array<int>, ids_sha256 string, decoded binary", _ENCODED_AT_ONCE)
 
 
 def encoding_report(spark: SparkSession, corpus: str, ranks: str | None = None) -> DataFrame:
     """Encode and decode each document of a corpus folder by a rank file, with digests of both results."""
-    vocabulary = Vocabulary.load(ranks)
-    encoded = read_corpus(spark, corpus).select("doc_id", encode("text", vocabulary).alias("ids"))
-    return encoded.select(
+    coded = round_trip("text", Vocabulary.load(ranks))
+    return read_corpus(spark, corpus).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        ids_sha256("ids").alias("ids_sha256"),
-        F.sha2(decode("ids", vocabulary), 256).alias("decoded_sha256"),
+        F.size(coded["ids"]).cast("long").alias("n_tokens"),
+        coded["ids_sha256"].alias("ids_sha256"),
+        F.sha2(coded["decoded"], 256).alias("decoded_sha256"),
     )

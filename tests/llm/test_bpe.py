@@ -10,18 +10,19 @@ from subferry.llm.vocabulary import Vocabulary
 from tests.llm.support import ODD_TEXTS, frame, prose, records, with_clashes, words
 
 
-def round_trip(spark, texts: list, vocabulary: Vocabulary) -> list[dict]:
+def there_and_back(spark, texts: list, vocabulary: Vocabulary) -> list[dict]:
     encoded = with_clashes(frame(spark, enumerate(texts))).withColumn("ids", encode("text", vocabulary))
     return records(encoded.withColumn("decoded", decode("ids", vocabulary)))
 
 
 def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, vocabulary, expected_ids):
     chance = random.Random(8)
-    pieces = [*"aet \n\t\r'sé1²٣!_\x00\x1c\x85\u00a0\u2003\u180e\ufeff中ก😀\u0301", "  ", "'ll", "the", "<|endoftext|>"]
+    pieces = [*"aet \n\t\r'sé1²٣!_\x00\x1c\x85\u00a0\u2003\u180e\ufeff中ก😀\u0301"]
+    pieces += ["  ", "'ll", "the", "<|endoftext|>"]
     texts = [*ODD_TEXTS, *ODD_TEXTS, prose(chance, 5000), *("".join(chance.choices(pieces, k=40)) for _ in range(500))]
     texts += [letter * (MAX_QUERY_WORD_BYTES + more) for letter in "a.- " for more in (-1, 0, 1)]
     texts += ["".join(words(chance, 5000)), "ha" * 20_000, "中文" * 3000]
-    found = round_trip(spark, texts, vocabulary)
+    found = there_and_back(spark, texts, vocabulary)
     assert len(found) == len(texts)
     assert [row["text"] for row in found if row["ids"] != expected_ids(row["text"])] == []
     assert all(row["decoded"] == (row["text"] or "").encode() for row in found)
@@ -29,7 +30,7 @@ def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, vocabulary, exp
 
 def test_the_leftmost_of_equal_pairs_merges_first_and_a_whole_token_needs_no_merges(spark):
     ranks = {bytes([byte]): byte for byte in range(256)} | {b"aaa": 256, b"aa": 257, b"xyz": 258}
-    found = round_trip(spark, ["aaaa", "baaaaa", "xyz", "xyzx"], Vocabulary("tiny", ranks))
+    found = there_and_back(spark, ["aaaa", "baaaaa", "xyz", "xyzx"], Vocabulary("tiny", ranks))
     assert [row["ids"] for row in found] == [[256, 97], [98, 256, 257], [258], list(b"xyzx")]
 
 
@@ -45,7 +46,7 @@ def test_bytes_that_are_not_text_are_replaced(spark, vocabulary, expected_ids):
 
 
 def test_an_empty_table_gives_no_rows(spark, vocabulary):
-    assert round_trip(spark, [], vocabulary) == []
+    assert there_and_back(spark, [], vocabulary) == []
 
 
 def test_a_rank_file_must_cover_every_byte(tmp_path):
