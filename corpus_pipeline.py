@@ -9,7 +9,7 @@ no rows returns none.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subferry.llm.bpe import decode, encode
+from subferry.llm.bpe import round_trip
 from subferry.llm.decontamination import find_contamination
 from subferry.llm.frames import clean, read_corpus, restore, set_aside
 from subferry.llm.jaccard import Similarity, drop_near_duplicates
@@ -51,10 +51,13 @@ def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     A null or empty text has no ids. The three results replace columns of their names.
     """
-    vocabulary = Vocabulary.load()
-    encoded = docs.withColumn("token_ids", encode("text", vocabulary))
-    round_trip = decode("token_ids", vocabulary) == clean("text").cast("binary")
-    return encoded.withColumns({"n_tokens": F.size("token_ids").cast("long"), "round_trip": round_trip}).drop("text")
+    coded = round_trip("text", Vocabulary.load())
+    results = {
+        "token_ids": coded["ids"],
+        "n_tokens": F.size(coded["ids"]).cast("long"),
+        "round_trip": coded["decoded"] == clean("text").cast("binary"),
+    }
+    return docs.withColumns(results).drop("text")
 
 
 STAGES = [
