@@ -4,7 +4,6 @@ The items go to the documents, so the corpus is not shuffled. Benchmarks too lar
 of bounded size, and the corpus is searched once for each.
 """
 
-from collections.abc import Iterator
 from functools import partial
 from math import ceil
 from string import ascii_lowercase, digits

@@ -12,5 +12,5 @@ def vocabulary() -> Vocabulary:
 @pytest.fixture(scope="session")
 def expected_ids(vocabulary):
     """Encodes a text with the tiktoken library."""
-    encoding = tiktoken.Encoding("test", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
-    return lambda text: encoding.encode_ordinary(text or "")
+    coder = tiktoken.Encoding("test", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    return lambda text: coder.encode_ordinary(text or "")

@@ -12,7 +12,8 @@ from pyspark.sql.types import StructType
 _SYLLABLES = "ba ce di fo gu ha je ki lo mu ña pé qui ro su ta ve wi xo zü".split()
 _SMALL_WORDS = "the of and a to in is".split()
 
-ODD_TEXTS = [None, "", " \t\n", "\n\n\n", "a", "Two Words", "\x00", "😀 𝒳 é e\u0301 İ ß\u00a0\u2028", "a\r\nb\x0bc\x0cd"]
+ODD_TEXTS = [None, "", " \t\n", "\n\n\n", "a", "Two Words", "\x00", "😀 𝒳 é e\u0301 İ ß\u00a0\u2028"]
+ODD_TEXTS += ["a\r\nb\x0bc\x0cd"]
 # Names that the operators use for their own columns.
 WORKING_NAMES = (
     *("row", "size", "block", "bit", "key", "key_high", "key_low", "data", "first", "repeat", "runs", "host", "page"),

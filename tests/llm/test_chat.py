@@ -49,7 +49,7 @@ def test_only_what_conflicts_is_escaped(spark):
 
 
 def test_ties_repeats_and_missing_numbers_have_a_fixed_order_in_bounded_parts(spark):
-    rows = [(1, None, "a", "z"), (1, 2, "a", "y"), (1, 1, "b", "w"), (1, 1, "a", "x"), (1, 1, "a", "x"), (1, 0, "c", "v")]
+    rows = [(1, None, "a", "z"), (1, 2, "a", "y"), (1, 1, "b", "w"), *[(1, 1, "a", "x")] * 2, (1, 0, "c", "v")]
     parts = read_back(spark, rows, turns_per_part=2)
     assert [(part["part"], "".join(turn["text"] for turn in part["turns"])) for part in parts] == [
         (0, "vxxw"),

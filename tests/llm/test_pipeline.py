@@ -13,7 +13,7 @@ RESULT_NAMES = ("score", "line_scores", "hits", "items", "n_words", "secrets", "
 
 
 def documents(spark, texts):
-    return frame(spark, [(doc_id, text, None, "web", text and len(text) or 0) for doc_id, text in texts], DOCUMENTS)
+    return frame(spark, [(doc_id, text, None, "web", len(text or "")) for doc_id, text in texts], DOCUMENTS)
 
 
 @pytest.fixture(scope="module")
@@ -26,7 +26,8 @@ def corpus(spark, tmp_path_factory) -> tuple[str, dict[int, str]]:
     planted = {200: clean[1], 201: edited(chance, clean[2], 1), 202: f"{prose(chance)}\n{item}", 203: None, 204: ""}
     # The password is made up for the test.
     leaky = {3: f"Use password=made-up now.\n{clean[3]}"}
-    documents(spark, [*(clean | bad | planted | leaky).items(), (4, clean[4])]).write.parquet(f"{folder}/documents.parquet")
+    rows = [*(clean | bad | planted | leaky).items(), (4, clean[4])]
+    documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
     labels = [(number, int(number in clean)) for number in clean | bad]
     frame(spark, labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
     frame(spark, [(1, item)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")

@@ -18,7 +18,8 @@ def junk(chance: random.Random, lines: int = 4) -> str:
     """Prose, deliberately corrupted for the test."""
     text = prose(chance, lines)
     stutter = "\n".join(f"{line.split()[1]} " * 30 for line in text.splitlines())
-    return chance.choice([text.upper().replace(" ", "!! "), text.replace(" ", " | "), text.replace(" ", "$$ "), stutter])
+    shouting = text.upper().replace(" ", "!! ")
+    return chance.choice([shouting, text.replace(" ", " | "), text.replace(" ", "$$ "), stutter])
 
 
 @pytest.fixture(scope="module")
@@ -37,7 +38,8 @@ def model(corpus) -> ChainModel:
 
 def test_marginals_equal_the_sum_over_all_labellings():
     chance = np.random.default_rng(0)
-    features, model = chance.normal(size=(10, 2)), ChainModel(chance.normal(size=(3, 2)), 0.3, chance.normal(size=(2, 2)))
+    features = chance.normal(size=(10, 2))
+    model = ChainModel(chance.normal(size=(3, 2)), 0.3, chance.normal(size=(2, 2)))
     expected = []
     for chain in np.split(features, [1, 6]):
         padded = np.vstack([chain[:1], chain, chain[-1:]])

@@ -38,7 +38,8 @@ def awkward_corpus(length: int) -> list[tuple]:
     texts = [*ODD_TEXTS, very_long, edited(chance, very_long, 300), *[base] * 30]
     texts += [edited(chance, base, 3) for _ in range(30)]
     texts += [f"{prose(chance, 2)} {passage} {prose(chance, 2)}" for _ in range(40)]
-    texts += [f"1{exact}2", f"3{exact}4", f"5{short}6", f"7{short}8", halves[: length - 1], halves[length - 1 :], halves]
+    texts += [f"1{exact}2", f"3{exact}4", f"5{short}6", f"7{short}8"]
+    texts += [halves[: length - 1], halves[length - 1 :], halves]
     texts += ["y" * length, "z" * (length + 1), "x" * 20_000, noise(300) + "on and " * 3000, noise(length + 9) * 2]
     texts += [f"é{passage[::-1]}é", f"©{passage[::-1]}è"]
     rows = list(enumerate(texts))

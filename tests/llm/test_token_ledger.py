@@ -23,14 +23,15 @@ def ledger(spark, tmp_path) -> TokenLedger:
 def test_totals_follow_inserts_deletes_and_revisions(spark, ledger, vocabulary, expected_ids):
     chance, newer = random.Random(9), replace(vocabulary, version="newer")
     texts = [*ODD_TEXTS, prose(chance, 3000), *(prose(chance) for _ in range(20))]
-    rows = [(n or None, chance.choice(["web", None]), chance.choice(["en", None]), text) for n, text in enumerate(texts)]
+    rows = [(n or None, chance.choice(["web", None]), chance.choice(["en", None]), one) for n, one in enumerate(texts)]
     rows += [rows[12], (77, "gone", "en", "the only one of its source")]
     rewritten = [(doc_id, "web", "fr", prose(chance)) for doc_id, *_ in rows[15:20]]
 
     def counts(some: list[tuple], used=vocabulary):
         return count_tokens(with_clashes(frame(spark, some, DOCUMENTS), "n_tokens", "tokenizer"), used)
 
-    history = [inserted(counts(rows)), deleted(counts(rows[-1:])), revised(counts(rows[15:20]), counts(rewritten, newer))]
+    history = [inserted(counts(rows)), deleted(counts(rows[-1:]))]
+    history += [revised(counts(rows[15:20]), counts(rewritten, newer))]
     assert [ledger.commit(history[batch], batch) for batch in (0, 0, 1, 2, 1)] == [True, False, True, True, False]
 
     expected = {}
