@@ -11,22 +11,33 @@ it gives every overlap. Only the blocks of that product that can hold a link are
 3. A task multiplies the two stripes of a tile and discards the pairs whose overlap is below the bound that their
    sizes set. It reports one line per row, never one per pair.
 4. In a large block, all stripes first face one stripe only. The rows which that connects need not meet each other,
-   so a group of near copies costs in proportion to its size. Only the remaining rows face all the others.
+   so a group of near copies costs in proportion to its size. Only the remaining rows face all the others, and
+   only if enough of their columns occur in any other row: sharing a common passage is not enough.
 
 Shingles and sets are identified by 64-bit hashes; apart from their collisions the result is exact.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
-from subferry.llm.batches import Texts, changes, list_array, mix, offsets_of, owners_of, ranges, text_slices
+from subferry.llm.batches import (
+    Texts,
+    bounded_slices,
+    changes,
+    list_array,
+    mix,
+    offsets_of,
+    owners_of,
+    ranges,
+    text_slices,
+)
 from subferry.llm.frames import (
     KEY,
     clean,
@@ -45,9 +56,11 @@ from subferry.sources.scratch import materialize
 ROWS_PER_STRIPE = 1024
 SHINGLES_PER_STRIPE = 500_000
 # A prefix is chosen among about this many times as many columns, so the other columns need no counting.
-_PREFIX_CHOICE = 3
+_FIRST_CHOICE = 3
+_ALL_COLUMNS = 100
 
 _ENTRY = np.dtype([("key", "i8"), ("owner", "i8"), ("spare", "i4")])
+_Sets = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -62,7 +75,7 @@ class Similarity:
             raise ValueError("words must be positive, and percent above 0 and at most 100")
 
 
-def _shingle_sets(width: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _shingle_sets(width: int, texts: pa.Array) -> _Sets:
     """The size of each text's set, and the hashes of its shingles in ascending order."""
     lowered = Texts(pc.ascii_lower(texts))
     starts, lengths, word_counts = lowered.words()
@@ -94,25 +107,40 @@ def _columns(width: int, texts: pa.Array) -> pa.Array:
     return list_array(sizes, shingles.view(np.int64))
 
 
-def _leading_entries(rule: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """The columns that each row's prefix is chosen from, and how many of them it can ``spare``.
+def _sets_of_texts(width: int, batch: pa.RecordBatch) -> Iterator[_Sets]:
+    return (_shingle_sets(width, batch["text"][part]) for part in text_slices(batch["text"]))
+
+
+def _sets_of_rows(batch: pa.RecordBatch) -> Iterator[_Sets]:
+    sizes = batch["columns"].value_lengths().to_numpy().astype(np.int64)
+    for part in bounded_slices(sizes, SHINGLES_PER_STRIPE):
+        yield sizes[part], batch["columns"][part].flatten().to_numpy().view(np.uint64)
+
+
+def _leading_entries(percent: int, choice: int, sets_of: Callable, batches: Iterator) -> Iterator[np.ndarray]:
+    """About ``choice`` times as many columns as each row's prefix has, and how many of them it can ``spare``.
 
     All rows order the columns alike: those below a fixed hash by their frequency, then the rest by their hash.
     """
-    last_counted = np.uint64(min(2**64 - 1, 2**64 * _PREFIX_CHOICE * (100 - rule.percent) // 100))
+    last_counted = np.uint64(min(2**64 - 1, 2**64 * choice * (100 - percent) // 100))
     sent = set()
-    for texts in (batch["text"][part] for batch in batches for part in text_slices(batch["text"])):
-        sizes, shingles = _shingle_sets(rule.words, texts)
+    for sizes, shingles in (sets for batch in batches for sets in sets_of(batch)):
         unsent = {name: place for place, name in enumerate(_row_names(sizes, shingles).tolist()) if name not in sent}
         sent.update(unsent)
         names, places = np.array(list(unsent), np.int64), np.array(list(unsent.values()), np.int64)
-        prefix = np.minimum(sizes, sizes * (100 - rule.percent) // 100 + 1)[places]
+        prefix = np.minimum(sizes, sizes * (100 - percent) // 100 + 1)[places]
         counted = np.bincount(owners_of(sizes)[shingles <= last_counted], minlength=len(sizes))[places]
         taken = np.maximum(prefix, counted)
         keys = shingles[ranges(offsets_of(sizes)[places], taken)].view(np.int64)
         yield np.rec.fromarrays([keys, np.repeat(names, taken), np.repeat(taken - prefix, taken)], _ENTRY)
 
 
+def _shared_columns(rows: DataFrame, sets_of: Callable, percent: int, choice: int) -> GroupedData:
+    """By row, its leading columns that another row has too. With no more of them than it can spare, it has no link."""
+    entries = shared_entries(rows, partial(_leading_entries, percent, choice, sets_of), _ENTRY, once_per_owner=True)
+    return entries.groupBy(F.col("owner").alias("row"), "spare")
+
+
 def _stripes_for(size: Column | str) -> Column:
     """An aggregate: the number of stripes that rows of these sizes fill."""
     return F.ceil(F.greatest(F.count("*") / ROWS_PER_STRIPE, F.sum(size) / SHINGLES_PER_STRIPE)).cast("int")
@@ -120,9 +148,8 @@ def _stripes_for(size: Column | str) -> Column:
 
 def _blocks_of_rows(documents: DataFrame, rows: DataFrame, rule: Similarity) -> DataFrame:
     """For each row that may have a link, its ``blocks`` in order, each with its number of ``stripes``."""
-    entries = shared_entries(documents.select("text"), partial(_leading_entries, rule), _ENTRY, once_per_owner=True)
-    rarest_first = F.sort_array(F.collect_list(F.struct("holders", "leader")))
-    shared = entries.groupBy(F.col("owner").alias("row"), "spare").agg(rarest_first.alias("shared"))
+    by_row = _shared_columns(documents.select("text"), partial(_sets_of_texts, rule.words), rule.percent, _FIRST_CHOICE)
+    shared = by_row.agg(F.sort_array(F.collect_list(F.struct("holders", "leader"))).alias("shared"))
     needed = F.greatest(F.size("shared") - F.col("spare"), F.lit(0))
     leaders = shared.select("row", F.explode(F.array_distinct(F.slice("shared.leader", 1, needed))).alias("block"))
     chosen = materialize(leaders.join(rows.select("row", "size"), "row"))
@@ -202,6 +229,8 @@ def _connecting_links(matrix: DataFrame, percent: int) -> DataFrame:
     reaching = first.where(F.col("stripes") > 1)
     hubs = materialize(reaching.groupBy("block").agg(F.mode("reached", deterministic=True).alias("reached")))
     connected = reaching.join(hubs, ["block", "reached"]).select("block", "row", F.lit(True).alias("is_connected"))
+    shared = _shared_columns(undecided.select("columns"), _sets_of_rows, percent, _ALL_COLUMNS).count()
+    undecided = undecided.join(shared.where(F.col("count") > F.col("spare")), "row", "left_semi")
     undecided = materialize(undecided.join(connected, ["block", "row"], "left"))
 
     is_loose = F.col("is_connected").isNull()

@@ -69,6 +69,24 @@ def test_a_row_that_links_to_one_member_of_a_large_group_joins_it(spark, monkeyp
     assert {component for _, _, component in found} == {0}
 
 
+def test_neither_many_near_copies_nor_a_common_passage_make_all_pairs_meet(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "ROWS_PER_STRIPE", 20)
+    multiplied, rows_dealt = jaccard._multiplied, []
+
+    def counting(matrix, *arguments):
+        rows_dealt.append(matrix.count())
+        return multiplied(matrix, *arguments)
+
+    monkeypatch.setattr(jaccard, "_multiplied", counting)
+    chance = random.Random(16)
+    original, passage = " ".join(words(chance, 200)), " ".join(words(chance, 80))
+    texts = [f"{original} copy{number}" for number in range(600)]
+    texts += [passage + "".join(f" own{number}-{n}" for n in range(15)) for number in range(600)]
+    groups = rows_of(jaccard_groups(frame(spark, enumerate(texts)), Similarity(3, 90)), "component_id")
+    assert groups == Counter({(0,): 600} | {(number,): 1 for number in range(600, 1200)})
+    assert rows_dealt[0] > 1000 and rows_dealt[1] == 0
+
+
 def test_a_similarity_exactly_at_the_threshold_links(spark):
     def counting(prefix: str, count: int) -> str:
         return " ".join(f"{prefix}{number}" for number in range(count + 2))
