@@ -24,11 +24,16 @@ def share_count(spark: SparkSession) -> int:
     return min(shuffle_partitions(spark), MAX_SHARES)
 
 
-def _fewest_rows(rows: DataFrame) -> int:
-    """A low estimate of the number of rows, from the size of the files behind them; a count if there are none."""
+def scanned_bytes(rows: DataFrame) -> list[int]:
+    """The size of the files of each table that ``rows`` are computed from."""
     scans = rows._jdf.queryExecution().analyzed().collectLeaves()
     leaves = [scans.apply(place) for place in range(scans.size())]
-    sizes = [leaf.relation().sizeInBytes() for leaf in leaves if leaf.nodeName() == "LogicalRelation"]
+    return [leaf.relation().sizeInBytes() for leaf in leaves if leaf.nodeName() == "LogicalRelation"]
+
+
+def _fewest_rows(rows: DataFrame) -> int:
+    """A low estimate of the number of rows, from the size of the files behind them; a count if there are none."""
+    sizes = scanned_bytes(rows)
     return max(sizes) // _GENEROUS_ROW_BYTES if sizes else rows.count()
 
 
