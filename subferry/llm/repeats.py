@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subferry.llm.batches import LOW_BYTES, ODD, Texts, changes, mix, owners_of, ranges, text_slices
-from subferry.llm.frames import KEY, content_key, outcome_of, own_column, read_corpus, restore, set_aside
+from subferry.llm.frames import KEY, content_key, join_few, outcome_of, own_column, read_corpus, restore, set_aside
 from subferry.llm.postings import shared_entries
 from subferry.llm.spans import covered_length, merged, outside, span
 from subferry.llm.suffix_array import adjacent_common_prefixes, suffix_array
@@ -197,7 +197,7 @@ def _covered(texts: DataFrame, length: int, anchor: int) -> DataFrame:
     shard = F.when(F.col("holders") <= _FEW_HOLDERS, F.col("leader")).otherwise(F.col("key")).alias("shard")
     windows = anchors.groupBy(*KEY).agg(F.sort_array(F.collect_set(F.struct("start", "stop", shard))).alias("windows"))
     schema = f"{_KEY_TYPES}, offset int, shard long, data binary"
-    cuts = materialize(texts.join(materialize(windows), KEY).mapInArrow(partial(_cut_pieces, length), schema))
+    cuts = materialize(join_few(texts, materialize(windows)).mapInArrow(partial(_cut_pieces, length), schema))
 
     folded = cuts.groupBy("shard", "data").agg(F.count("*").alias("copies"))
     pieces = materialize(folded.withColumns(content_key("data") | {"size": F.length("data")}))
