@@ -13,6 +13,7 @@ from subferry.sources.scratch import scratch_folder, scratch_scope
 KEY = ["key_high", "key_low"]
 # A sieve has at most this many words of 64 bits, so it can be broadcast however many keys it stands for.
 _SIEVE_WORDS = 1 << 20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 
 def read_corpus(spark: SparkSession, folder: str, table: str = "documents") -> DataFrame:
@@ -39,6 +40,12 @@ def join_few(texts: DataFrame, few: DataFrame) -> DataFrame:
     return texts.join(F.broadcast(sieve), passes, "left_semi").join(few, KEY)
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """Unless the session has its own limit, set one: texts fill the default 64 MB, held several times off the heap."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def map_texts(
     text: Column | str,
     compute: Callable[[Iterator[pa.Array]], Iterator[pa.Array]],
@@ -46,6 +53,7 @@ def map_texts(
     slice_bytes: int = SLICE_BYTES,
 ) -> Column:
     """One value per text. ``compute`` runs once in each task, over slices of bounded size without nulls."""
+    _use_small_batches(SparkSession.active())
 
     @F.arrow_udf(returns)
     def per_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -78,6 +86,7 @@ def outcome_of(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame
 
     The shuffle files of each step are dropped as soon as its table is written, as nothing reads them again.
     """
+    _use_small_batches(spark)
     path = f"{scratch_folder(spark, 'outcome')}/rows"
     with scratch_scope(), changed_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         result = steps()
