@@ -7,12 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subferry.llm.batches import SLICE_BYTES, text_slices
+from subferry.operators.sampling import scanned_bytes, shuffle_partitions
 from subferry.session import changed_settings
-from subferry.sources.scratch import scratch_folder, scratch_scope
+from subferry.sources.scratch import materialize, scratch_folder, scratch_scope
 
 KEY = ["key_high", "key_low"]
 # A sieve has at most this many words of 64 bits, so it can be broadcast however many keys it stands for.
 _SIEVE_WORDS = 1 << 20
+_INPUT_BYTES_PER_FILE = 8 << 20
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 
@@ -81,6 +83,18 @@ def restore(rows: DataFrame, worked: DataFrame, **results: Column) -> DataFrame:
     return worked.select(*(results.get(name, f"_own_{place}") for place, name in enumerate(names))).toDF(*names)
 
 
+def _in_few_files(rows: DataFrame) -> DataFrame:
+    """Rows that come from little data, gathered so that they are not written as one tiny file per shuffle partition."""
+    spark, sizes = rows.sparkSession, scanned_bytes(rows)
+    files = max(spark.sparkContext.defaultParallelism, sum(sizes) // _INPUT_BYTES_PER_FILE)
+    return rows.repartition(files) if sizes and 4 * files < shuffle_partitions(spark) else rows
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Write an intermediate table to the shared folder, and read it back."""
+    return materialize(_in_few_files(rows))
+
+
 def outcome_of(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
     """Run steps that write intermediate tables, and keep only their result in the shared folder.
 
@@ -90,5 +104,5 @@ def outcome_of(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame
     path = f"{scratch_folder(spark, 'outcome')}/rows"
     with scratch_scope(), changed_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         result = steps()
-        result.write.parquet(path)
+        _in_few_files(result).write.parquet(path)
     return spark.read.schema(result.schema).parquet(path)

@@ -48,10 +48,10 @@ from subferry.llm.frames import (
     read_corpus,
     restore,
     set_aside,
+    stored,
 )
 from subferry.llm.postings import shared_entries
 from subferry.llm.sparse import overlap_counts
-from subferry.sources.scratch import materialize
 
 ROWS_PER_STRIPE = 1024
 SHINGLES_PER_STRIPE = 500_000
@@ -152,10 +152,10 @@ def _blocks_of_rows(documents: DataFrame, rows: DataFrame, rule: Similarity) ->
     shared = by_row.agg(F.sort_array(F.collect_list(F.struct("holders", "leader"))).alias("shared"))
     needed = F.greatest(F.size("shared") - F.col("spare"), F.lit(0))
     leaders = shared.select("row", F.explode(F.array_distinct(F.slice("shared.leader", 1, needed))).alias("block"))
-    chosen = materialize(leaders.join(rows.select("row", "size"), "row"))
+    chosen = stored(leaders.join(rows.select("row", "size"), "row"))
 
     blocks = chosen.groupBy("block").agg(F.count("*").alias("rows"), _stripes_for("size").alias("stripes"))
-    in_company = chosen.join(materialize(blocks.where(F.col("rows") > 1)), "block")
+    in_company = chosen.join(stored(blocks.where(F.col("rows") > 1)), "block")
     return in_company.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("block", "stripes"))).alias("blocks"))
 
 
@@ -195,9 +195,9 @@ def _multiply_tile(percent: int, tile: pa.Table) -> pa.Table:
 def _matrix(documents: DataFrame, rows: DataFrame, rule: Similarity, count_links: bool) -> DataFrame:
     """Each row that may have a link, with its ``columns``, once for each ``block`` that it is in."""
     candidates = _blocks_of_rows(documents, rows, rule).join(rows, "row").select("row", "copies", "blocks", "first.*")
-    texts = join_few(documents.select(*KEY, "text"), materialize(candidates)).dropDuplicates(KEY)
+    texts = join_few(documents.select(*KEY, "text"), stored(candidates)).dropDuplicates(KEY)
     columns = map_texts("text", partial(map, partial(_columns, rule.words)), "array<long>")
-    matrix = materialize(texts.select("row", "copies", "blocks", columns.alias("columns")))
+    matrix = stored(texts.select("row", "copies", "blocks", columns.alias("columns")))
     earlier = F.slice("blocks.block", 1, "place" if count_links else 0).alias("earlier_blocks")
     in_blocks = matrix.select("*", F.posexplode("blocks").alias("place", "own"))
     return in_blocks.select("own.*", earlier, "row", "copies", "columns")
@@ -222,22 +222,22 @@ def _multiplied(matrix: DataFrame, stripe: Column, leading: Column, percent: int
 
 def _connecting_links(matrix: DataFrame, percent: int) -> DataFrame:
     """The linked rows of all tiles but those whose rows are known to be connected anyway."""
-    first = materialize(_multiplied(matrix, _stripe_among("stripes"), F.lit(1), percent))
+    first = stored(_multiplied(matrix, _stripe_among("stripes"), F.lit(1), percent))
     undecided = matrix.where(_stripe_among("stripes") > 0)
     if undecided.isEmpty():
         return first
     reaching = first.where(F.col("stripes") > 1)
-    hubs = materialize(reaching.groupBy("block").agg(F.mode("reached", deterministic=True).alias("reached")))
+    hubs = stored(reaching.groupBy("block").agg(F.mode("reached", deterministic=True).alias("reached")))
     connected = reaching.join(hubs, ["block", "reached"]).select("block", "row", F.lit(True).alias("is_connected"))
     shared = _shared_columns(undecided.select("columns"), _sets_of_rows, percent, _ALL_COLUMNS).count()
     undecided = undecided.join(shared.where(F.col("count") > F.col("spare")), "row", "left_semi")
-    undecided = materialize(undecided.join(connected, ["block", "row"], "left"))
+    undecided = stored(undecided.join(connected, ["block", "row"], "left"))
 
     is_loose = F.col("is_connected").isNull()
-    loose = materialize(undecided.where(is_loose).groupBy("block").agg(_stripes_for(F.size("columns")).alias("loose")))
+    loose = stored(undecided.where(is_loose).groupBy("block").agg(_stripes_for(F.size("columns")).alias("loose")))
     stripe = F.when(is_loose, _stripe_among("loose")).otherwise(F.col("loose") + _stripe_among("stripes") - 1)
     dealt = undecided.join(loose, "block").withColumns({"stripe": stripe, "stripes": F.expr("loose + stripes - 1")})
-    return first.union(materialize(_multiplied(dealt, F.col("stripe"), F.col("loose"), percent)))
+    return first.union(stored(_multiplied(dealt, F.col("stripe"), F.col("loose"), percent)))
 
 
 def _groups(edges: DataFrame) -> DataFrame:
@@ -250,9 +250,9 @@ def _groups(edges: DataFrame) -> DataFrame:
     if edges.isEmpty():
         return edges.toDF("row", "group")
     both_ways = edges.union(edges.select("reached", "row"))
-    lowest = materialize(both_ways.groupBy("row").agg(F.min(F.least("row", "reached")).alias("lowest")))
+    lowest = stored(both_ways.groupBy("row").agg(F.min(F.least("row", "reached")).alias("lowest")))
     between = edges.join(lowest, "row").join(lowest.toDF("reached", "other_lowest"), "reached")
-    remaining = materialize(between.select("lowest", "other_lowest").toDF("row", "reached").distinct())
+    remaining = stored(between.select("lowest", "other_lowest").toDF("row", "reached").distinct())
     solved = lowest.join(_groups(remaining).toDF("lowest", "group"), "lowest", "left")
     return solved.select("row", F.coalesce("group", "lowest").alias("group"))
 
@@ -266,24 +266,24 @@ def _grouped_documents(documents: DataFrame, rule: Similarity, count_links: bool
     """Each document's ``KEY``, id, set size and the links found, with the ``first`` document of its group."""
     keyed = documents.select("doc_id", clean("text").alias("text")).withColumns(content_key("doc_id", "text"))
     named = map_texts("text", partial(map, partial(_name_and_size, rule.words)), "row long, size long")
-    members = materialize(keyed.select("doc_id", *KEY, named.alias("set")).select("doc_id", *KEY, "set.*"))
+    members = stored(keyed.select("doc_id", *KEY, named.alias("set")).select("doc_id", *KEY, "set.*"))
     folded = (F.max("size").alias("size"), F.count("*").alias("copies"), F.min(_itself()).alias("first"))
-    rows = materialize(members.where(F.col("size") > 0).groupBy("row").agg(*folded))
+    rows = stored(members.where(F.col("size") > 0).groupBy("row").agg(*folded))
 
     matrix = _matrix(keyed, rows, rule, count_links)
     if count_links:
-        linked = materialize(_multiplied(matrix, _stripe_among("stripes"), F.col("stripes"), rule.percent))
+        linked = stored(_multiplied(matrix, _stripe_among("stripes"), F.col("stripes"), rule.percent))
     else:
         linked = _connecting_links(matrix, rule.percent)
     links = linked.groupBy("row").agg(F.sum("links").alias("links"))
-    grouped = materialize(_groups(linked).join(links, "row").join(rows.select("row", "first"), "row"))
-    firsts = materialize(grouped.groupBy("group").agg(F.min("first").alias("group_first")))
+    grouped = stored(_groups(linked).join(links, "row").join(rows.select("row", "first"), "row"))
+    firsts = stored(grouped.groupBy("group").agg(F.min("first").alias("group_first")))
     outcomes = rows.join(grouped.drop("first").join(firsts, "group"), "row", "left").select(
         "row",
         F.coalesce("group_first", "first").alias("first"),
         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links"),
     )
-    return members.join(materialize(outcomes.where(F.col("links") > 0)), "row", "left").select(
+    return members.join(stored(outcomes.where(F.col("links") > 0)), "row", "left").select(
         *("doc_id", *KEY),
         F.col("size").alias("n_shingles"),
         F.coalesce("links", F.lit(0)).alias("n_links"),

@@ -23,11 +23,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subferry.llm.batches import LOW_BYTES, ODD, Texts, changes, mix, owners_of, ranges, text_slices
-from subferry.llm.frames import KEY, content_key, join_few, outcome_of, own_column, read_corpus, restore, set_aside
+from subferry.llm.frames import (
+    KEY,
+    content_key,
+    join_few,
+    outcome_of,
+    own_column,
+    read_corpus,
+    restore,
+    set_aside,
+    stored,
+)
 from subferry.llm.postings import shared_entries
 from subferry.llm.spans import covered_length, merged, outside, span
 from subferry.llm.suffix_array import adjacent_common_prefixes, suffix_array
-from subferry.sources.scratch import materialize
 
 BYTES_PER_ARRAY = 1 << 18
 CROWDED_SHARD_BYTES = 1 << 20
@@ -171,12 +180,12 @@ def _in_texts(cuts: DataFrame, own_key: dict[str, Column], spans: DataFrame) ->
 
 
 def _covered_in_crowd(crowd: DataFrame, size: int, length: int) -> DataFrame:
-    parts = materialize(_in_arrays(crowd, size, "key_high", partial(_search_part, length), f"{_SPANS}, data binary"))
+    parts = stored(_in_arrays(crowd, size, "key_high", partial(_search_part, length), f"{_SPANS}, data binary"))
     passed_on = parts.where(F.col("data").isNotNull()).select(*KEY, F.col("start").alias("offset"), "data")
     own_key = content_key(*KEY, "offset")
     across_parts = _covered(passed_on.withColumns(own_key).drop("offset"), length, anchor=length)
     within_parts = parts.where(F.col("data").isNull()).drop("data")
-    return within_parts.union(materialize(_in_texts(passed_on, own_key, across_parts)))
+    return within_parts.union(stored(_in_texts(passed_on, own_key, across_parts)))
 
 
 def _covered_in_pieces(pieces: DataFrame, length: int, anchor: int) -> DataFrame:
@@ -185,7 +194,7 @@ def _covered_in_pieces(pieces: DataFrame, length: int, anchor: int) -> DataFrame
     shards, is_crowded = pieces.groupBy("shard").agg(F.sum("size").alias("size")), F.col("size") > CROWDED_SHARD_BYTES
     size, crowd_size = shards.agg(F.sum("size"), F.sum(F.when(is_crowded, F.col("size")))).first()
     if crowd_size and anchor < length:
-        crowded = materialize(shards.where(is_crowded))
+        crowded = stored(shards.where(is_crowded))
         found = found.union(_covered_in_crowd(pieces.join(crowded, "shard", "left_semi"), crowd_size, length))
         pieces = pieces.join(crowded, "shard", "left_anti")
     return found.union(_in_arrays(pieces, size, "shard", partial(_search_shards, length), _SPANS))
@@ -197,10 +206,10 @@ def _covered(texts: DataFrame, length: int, anchor: int) -> DataFrame:
     shard = F.when(F.col("holders") <= _FEW_HOLDERS, F.col("leader")).otherwise(F.col("key")).alias("shard")
     windows = anchors.groupBy(*KEY).agg(F.sort_array(F.collect_set(F.struct("start", "stop", shard))).alias("windows"))
     schema = f"{_KEY_TYPES}, offset int, shard long, data binary"
-    cuts = materialize(join_few(texts, materialize(windows)).mapInArrow(partial(_cut_pieces, length), schema))
+    cuts = stored(join_few(texts, stored(windows)).mapInArrow(partial(_cut_pieces, length), schema))
 
     folded = cuts.groupBy("shard", "data").agg(F.count("*").alias("copies"))
-    pieces = materialize(folded.withColumns(content_key("data") | {"size": F.length("data")}))
+    pieces = stored(folded.withColumns(content_key("data") | {"size": F.length("data")}))
     return _in_texts(cuts, content_key("data"), _covered_in_pieces(pieces, length, anchor))
 
 
