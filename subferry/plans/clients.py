@@ -121,13 +121,9 @@ def add_log(draft: Draft, clients: DataFrame, servers: Sequence[str] = (), conti
     _record(draft, IMPORT_LOG, log_rows(clients.where(is_selected(servers))), continued or bool(servers))
 
 
-def add_clients(draft: Draft, clients: DataFrame, servers: Sequence[str] = (), continued: bool = False) -> Load:
-    """Add new subscriptions, their children and the quarantine to a draft.
-
-    ``continued`` says that ``clients`` are a further batch of the same extract.
-    """
-    stored, codes = draft.read(SUBSCRIPTION), CodeLists(draft.read(CODE))
-    selected, counts = is_selected(servers), Observation()
+def add_children(draft: Draft, clients: DataFrame, servers: Sequence[str] = (), continued: bool = False) -> Load:
+    """The part of ``add_clients`` that needs no plans: choose the new accounts, and add children and quarantine."""
+    stored, selected, counts = draft.read(SUBSCRIPTION), is_selected(servers), Observation()
     if continued:
         stored = touched_by(stored, clients.where(selected).select(F.col("account_number").alias("id")), ["id"])
     screened = counted_in_passing(clients, counts, ~selected, selected & breaks_any(client_rules())).where(selected)
@@ -139,11 +135,25 @@ def add_clients(draft: Draft, clients: DataFrame, servers: Sequence[str] = (), c
     draft.upsert(DETAIL, detail_rows(accounts))
     draft.append(PROFILE, accounts.withColumnsRenamed({"authentication_mode": "mode", "account_name": "username"}))
     draft.append(INSTALLATION, accounts.withColumnRenamed("date_entry", "date"))
+    return replace(load, counts=counts)
 
+
+def add_subscriptions(draft: Draft, load: Load, codes: CodeLists) -> Load:
+    """The rest of ``add_clients``, against the plans as the draft has them now."""
     load = with_matched_plans(load, draft.read(PLAN))
     draft.append(SUBSCRIPTION, subscription_rows(load.changes, codes).withColumn("release", F.lit(draft.number)))
+    # The load's counts come from this write.
     draft.finish_writing(CLIENT_REJECTS)
-    return replace(load, counts=counts)
+    return load
+
+
+def add_clients(draft: Draft, clients: DataFrame, servers: Sequence[str] = (), continued: bool = False) -> Load:
+    """Add new subscriptions, their children and the quarantine to a draft.
+
+    ``continued`` says that ``clients`` are a further batch of the same extract.
+    """
+    codes = CodeLists(draft.read(CODE))
+    return add_subscriptions(draft, add_children(draft, clients, servers, continued), codes)
 
 
 def with_children(subscriptions: DataFrame, release: Release) -> DataFrame:

@@ -8,11 +8,19 @@ from pyspark.sql import functions as F
 
 from subferry.defaults import RUN_TIME
 from subferry.plans.catalog import add_plans, add_servers, inserted_by, plan_load, server_load
-from subferry.plans.clients import add_clients, add_log, client_load, with_children, with_matched_plans
-from subferry.plans.lookups import with_plan
+from subferry.plans.clients import (
+    add_children,
+    add_log,
+    add_subscriptions,
+    client_load,
+    with_children,
+    with_matched_plans,
+)
+from subferry.plans.lookups import CodeLists, with_plan
 from subferry.plans.summary import summarize
+from subferry.session import side_by_side
 from subferry.sources.inputs import LEGACY_CLIENT, LEGACY_PLAN, LEGACY_SERVER
-from subferry.sources.outputs import LOAD_SUMMARY, PLAN, SERVER, SUBSCRIPTION
+from subferry.sources.outputs import CODE, LOAD_SUMMARY, PLAN, SERVER, SUBSCRIPTION
 from subferry.sources.tables import read_tables
 from subferry.sources.target import Release, Target
 
@@ -44,11 +52,14 @@ def migrate_subscribers(
     legacy_servers, legacy_plans, clients = read_tables(spark, source, LEGACY_SERVER, LEGACY_PLAN, LEGACY_CLIENT)
     with Target(spark, target, source).publishing() as draft:
         add_log(draft, clients, servers)
-        loads = [
-            add_servers(draft, legacy_servers),
-            add_plans(draft, legacy_plans),
-            add_clients(draft, clients, servers),
-        ]
+        *loads, accounts, codes = side_by_side(
+            spark,
+            lambda: add_servers(draft, legacy_servers),
+            lambda: add_plans(draft, legacy_plans),
+            lambda: add_children(draft, clients, servers),
+            lambda: CodeLists(draft.read(CODE)),
+        )
+        loads.append(add_subscriptions(draft, accounts, codes))
         draft.replace(LOAD_SUMMARY, summarize(loads, run_time))
     return migrated_subscribers(draft)
 
