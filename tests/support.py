@@ -64,8 +64,8 @@ def as_dict(frame: DataFrame, key: str, value: str) -> dict:
 def query(source: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over a source folder."""
     with duckdb.connect() as database:
-        for table in SOURCE_TABLES:
-            database.execute(f"CREATE VIEW {table.name} AS FROM '{table.path_in(source)}'")
+        for path in Path(source).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         result = database.execute(sql)
         return [column[0] for column in result.description], result.fetchall()
 
