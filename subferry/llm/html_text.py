@@ -202,8 +202,9 @@ def extract_main_text(pages: DataFrame, min_pages: int = 5, min_share: float = 0
     """Add ``text``: the article in each page's ``html``, its blocks trimmed and joined by single spaces.
 
     A class counts if at least ``min_pages`` pages and ``min_share`` of the pages of its ``url``'s host have it.
-    Menus, adverts, comments and the like that a page marks as such are never part of the article. A page with a null
-    or unreadable address, or of a host with too few pages, is judged by its own structure alone.
+    Menus, adverts, comments and the like that a page marks as such are not part of the article; but a form or a label
+    such as ``content-sidebar-wrap`` around the headline and most of the prose is taken for a mere wrapper. A page with
+    a null or unreadable address, or of a host with too few pages, is judged by its own structure alone.
 
     Null or empty HTML gives the empty text, and pages of any length or with broken markup are read whole. Of equally
     heavy elements the first is the article. Repeated rows get the same text. Other columns pass through, except one

@@ -3,7 +3,9 @@
 import html
 import re
 from collections import Counter
+from collections.abc import Container, Iterator
 from dataclasses import dataclass, field
+from itertools import takewhile
 
 import xxhash
 
@@ -15,27 +17,30 @@ _MARKUP = re.compile(
     r"|<[!?][^>]*+(?:>|\Z)",
     re.DOTALL | re.IGNORECASE,
 )
-_LABEL = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
-_HIDDEN = re.compile(r"""\shidden\s*(?:=|/?$)|aria-hidden=["']?true|display\s*:\s*none""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_NOT_DISPLAYED = re.compile(r"display\s*:\s*none")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 # Elements by what they do to the flow of text; all others are inline.
-_PARAGRAPHS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "pre"}
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_PARAGRAPHS = _HEADINGS | {"p", "pre"}
 _CONTAINERS = {"article", "main", "section", "div", "center", "table", "tbody", "tr", "td"}
-_SURROUNDINGS = {"nav", "menu", "header", "footer", "aside", "form", "dialog", "button", "select", "svg"}
+_SURROUNDINGS = set("nav menu header footer aside form dialog button select svg video audio object canvas".split())
 _OTHER_BLOCKS = set("ul ol li dl dt dd th thead tfoot caption blockquote figure figcaption details summary".split())
 _BLOCKS = _PARAGRAPHS | _CONTAINERS | _SURROUNDINGS | _OTHER_BLOCKS | {"address", "hr"}
 # The open elements that a start tag ends without an end tag.
 _ENDED_BY = {"li": {"li"}, "tr": {"tr", "td", "th"}}
 _ENDED_BY |= dict.fromkeys(("td", "th"), {"td", "th"}) | dict.fromkeys(("dt", "dd"), {"dt", "dd"})
 # Words in a class, id or role by which a page itself says that an element is not the article.
-_SURROUNDING_WORDS = set(
-    """ad ads advert advertisement advertising banner promo sponsor sponsored
-    nav navbar navigation menu breadcrumb breadcrumbs pagination toolbar topbar
+_ADVERT_WORDS = set("ad ads adsbygoogle advert advertisement advertising banner promo sponsor sponsored".split())
+_SURROUNDING_WORDS = _ADVERT_WORDS | set(
+    """nav navbar navigation menu breadcrumb breadcrumbs pagination toolbar topbar
     header masthead foot footer contentinfo copyright side sidebar complementary widget related share social
     notice alert disclaimer cookie cookies consent popup modal dialog newsletter subscribe signup login search
     comment comments reply replies""".split()
 )
+# Classes that tell what an element has or is about, rather than what it is.
+_INCIDENTAL_PREFIXES = ("has-", "with-", "no-", "tag-", "category-")
 # A block is a menu if links make up this share of it; a paragraph needs more, and more than one link.
 _MENU_SHARE, _MENU_SHARE_OF_PARAGRAPH = 0.5, 0.8
 
@@ -61,10 +66,30 @@ class Token:
         return self.name in _CONTAINERS
 
 
+@dataclass
+class _Mark:
+    """An element that says it is not the article, and how much prose it ``withholds`` apart from marks inside it.
+
+    A mark is ``doubtful`` if it and all around it are labels or forms, which sites also wrap whole pages in.
+    """
+
+    place: int
+    outer: "_Mark | None"
+    is_doubtful: bool
+    has_headline: bool = False
+    withholds: int = 0
+
+    def outwards(self) -> Iterator["_Mark"]:
+        mark = self
+        while mark:
+            yield mark
+            mark = mark.outer
+
+
 @dataclass
 class _OpenElement:
     start: Token
-    is_surrounding: bool
+    mark: _Mark | None
     children: dict[str, int] = field(default_factory=dict)
 
 
@@ -72,49 +97,87 @@ def _role(parent: Token, content: str) -> int:
     return xxhash.xxh3_64_intdigest(content.encode(), parent.role) >> 1
 
 
-def _label_words(attributes: str) -> list[str]:
-    """The words of an element's class, id and role, except those that tell what it has rather than what it is."""
-    names = " ".join(value.strip("\"'") for value in _LABEL.findall(attributes)).lower().split()
-    return re.findall("[a-z]+", " ".join(name for name in names if not name.startswith(("has-", "with-", "no-"))))
+def _attributes(written: str) -> dict[str, str]:
+    return {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(written.lower())} if written else {}
+
+
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    is_styled_away = "style" in attributes and bool(_NOT_DISPLAYED.search(attributes["style"]))
+    return is_styled_away or "hidden" in attributes or attributes.get("aria-hidden") == "true"
+
+
+def _label_words(name: str, attributes: dict[str, str]) -> list[str]:
+    """The words of an element's class, id and role. The id of a heading only repeats its text."""
+    labels = ("class", "role") if name in _HEADINGS else ("class", "id", "role")
+    names = " ".join(attributes.get(label, "") for label in labels).split()
+    return re.findall("[a-z]+", " ".join(name for name in names if not name.startswith(_INCIDENTAL_PREFIXES)))
 
 
 class _Page:
-    """Collects the tokens of a page, and supplies the end tags that it leaves out."""
+    """Collects the tokens of a page, and supplies the end tags that it leaves out.
+
+    The marks of the elements that start at the positions ``wrappers`` are not believed.
+    """
 
-    def __init__(self):
+    def __init__(self, pieces: list[str], wrappers: Container[int] = ()):
         self.tokens = [Token(0, name="html")]
-        self._open = [_OpenElement(self.tokens[0], False)]
+        self._wrappers = wrappers
+        self._open = [_OpenElement(self.tokens[0], None)]
         self._open_names = Counter()
+        self._marks: list[_Mark] = []
+        self._names_its_article = False
         self._parts: list[str] = []
         self._link_sizes: list[int] = []
         self._in_link = False
+        self._skipped_depth = 0
+        for text, closes, name, attributes in zip(pieces[::5], pieces[2::5], pieces[3::5], pieces[4::5]):
+            self._text(text)
+            if name:
+                self._tag(name.lower(), bool(closes), attributes)
+        self._text(pieces[-1])
+        self._end_block()
+        while self._open:
+            self._close()
 
-    def text(self, text: str) -> None:
+    def wrappers(self) -> set[int]:
+        """The doubtful marks around a headline and more prose than the rest of the page has."""
+        headed = (mark for mark in self._marks if mark.is_doubtful and mark.has_headline)
+        best = max(headed, key=lambda mark: mark.withholds, default=None)
+        if self._names_its_article or not best or best.withholds <= self.tokens[0].prose:
+            return set()
+        return {mark.place for mark in best.outwards()}
+
+    def _text(self, text: str) -> None:
+        if not text or self._skipped_depth:
+            return
         if "&" in text:
             text = html.unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
         self._parts.append(text)
         if self._in_link:
             self._link_sizes.append(len(text.strip()))
 
-    def tag(self, name: str, closes: bool, attributes: str) -> None:
+    def _tag(self, name: str, closes: bool, written: str) -> None:
         if name == "a":
-            self._in_link = not closes
+            self._in_link = not closes and "href" in written.lower()
         elif name == "br":
             self._parts.append(" ")
-        elif name in _BLOCKS:
+        elif name in ("span", "ins"):
+            self._inline(name, closes, _attributes(written))
+        elif name in _BLOCKS and not (name == "svg" and written.endswith("/")):
             self._end_block()
             if closes:
                 self._in_link = False
                 while self._open_names[name] and self._close() != name:
                     pass
             elif name != "hr":
-                self._start(name, attributes)
+                self._start(name, _attributes(written))
 
-    def finish(self) -> list[Token]:
-        self._end_block()
-        while self._open:
-            self._close()
-        return self.tokens
+    def _inline(self, name: str, closes: bool, attributes: dict[str, str]) -> None:
+        """Skip what is hidden or an advert within a line, up to its end tag or the end of the block."""
+        if self._skipped_depth:
+            self._skipped_depth += -1 if closes else 1
+        elif attributes and (_is_hidden(attributes) or not _ADVERT_WORDS.isdisjoint(_label_words(name, attributes))):
+            self._skipped_depth = 1
 
     def _end_block(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).split())):
@@ -122,24 +185,45 @@ class _Page:
             is_menu = linked > _MENU_SHARE
             if parent.start.name in _PARAGRAPHS:
                 is_menu = linked > _MENU_SHARE_OF_PARAGRAPH and len(self._link_sizes) > 1
-            is_prose = not (parent.is_surrounding or is_menu)
-            self.tokens.append(Token(_role(parent.start, text), len(text) * is_prose, text))
+            prose = 0 if is_menu else len(text)
+            if parent.mark and parent.start.name not in _HEADINGS:
+                parent.mark.withholds += prose
+            self.tokens.append(Token(_role(parent.start, text), 0 if parent.mark else prose, text))
             parent.start.prose += self.tokens[-1].prose
-        self._parts, self._link_sizes = [], []
-
-    def _start(self, name: str, attributes: str) -> None:
+        self._parts, self._link_sizes, self._skipped_depth = [], [], 0
+
+    def _mark_of(self, name: str, words: list[str], attributes: dict[str, str]) -> _Mark | None:
+        """The innermost mark that applies to the element which starts next."""
+        parent, place = self._open[-1], len(self.tokens)
+        if name == "main" or place in self._wrappers:
+            return None
+        outer = parent.mark
+        if name == "h1" and outer:
+            for mark in takewhile(lambda mark: not mark.has_headline, outer.outwards()):
+                mark.has_headline = True
+            # An article's own header holds its headline.
+            if parent.start.name == "header" and self._open_names["article"]:
+                outer = outer.outer
+        is_certain = (name in _SURROUNDINGS and name != "form") or _is_hidden(attributes)
+        if not is_certain and name != "form" and _SURROUNDING_WORDS.isdisjoint(words):
+            return outer
+        self._marks.append(_Mark(place, outer, not is_certain and (not outer or outer.is_doubtful)))
+        return self._marks[-1]
+
+    def _start(self, name: str, attributes: dict[str, str]) -> None:
         while (last := self._open[-1].start.name) == "p" or last in _ENDED_BY.get(name, ()):
             self._close()
-        parent, words = self._open[-1], _label_words(attributes) if attributes else []
+        parent, words = self._open[-1], _label_words(name, attributes) if attributes else []
         label = " ".join(words)
         step = f"{name}\n{label}"
         if name in _CONTAINERS:
             # Sibling containers that look alike are told apart by their order.
             parent.children[step] = parent.children.get(step, 0) + 1
             step += str(parent.children[step])
-        is_marked = name in _SURROUNDINGS or not _SURROUNDING_WORDS.isdisjoint(words) or _HIDDEN.search(attributes)
+        mark = self._mark_of(name, words, attributes)
+        self._names_its_article |= not mark and name in ("article", "main")
         self.tokens.append(Token(_role(parent.start, step), name=name, label=label))
-        self._open.append(_OpenElement(self.tokens[-1], name != "main" and bool(parent.is_surrounding or is_marked)))
+        self._open.append(_OpenElement(self.tokens[-1], mark))
         self._open_names[name] += 1
 
     def _close(self) -> str:
@@ -154,11 +238,6 @@ class _Page:
 
 def page_tokens(source: str) -> list[Token]:
     """The tokens of any text taken as HTML, between a start and an end tag that stand for the whole page."""
-    page, pieces = _Page(), _MARKUP.split(source)
-    for text, closes, name, attributes in zip(pieces[::5], pieces[2::5], pieces[3::5], pieces[4::5]):
-        if text:
-            page.text(text)
-        if name:
-            page.tag(name.lower(), bool(closes), attributes)
-    page.text(pieces[-1])
-    return page.finish()
+    pieces = _MARKUP.split(source)
+    page = _Page(pieces)
+    return (_Page(pieces, wrappers) if (wrappers := page.wrappers()) else page).tokens

@@ -29,6 +29,11 @@ TABLE_SITE = """<table><tr><td><a href="/">Home</a> ({short})<td><div class="k1"
 BOXED_SITE = """<div class="x">{article}<p><a href="/a">one topic</a> <a href="/b">{short}</a></p>
 <div class="y"><h3>What readers say</h3>{comments}</div></div>"""
 
+# The whole page lies in a form, and the article in elements whose classes speak of other things.
+WRAPPED_SITE = """<form id="page"><div class="site menu-closed"><div class="header"><h1>Site</h1><p>{short}</p></div>
+<div class="content-sidebar-wrap"><div class="post tag-social">{article}</div><div class="sidebar">{other}</div></div>
+<div id="comments">{comments}</div><footer>{terms}</footer></div></form>"""
+
 
 def site(chance: random.Random, host: str, layout: str, count: int) -> list[tuple]:
     terms, pages = prose(chance, 30), []
@@ -58,6 +63,7 @@ def test_each_host_loses_its_own_template(spark, settings):
     pages = site(chance, "marked.example", MARKED_SITE, 300) + site(chance, "plain.example", PLAIN_SITE, 12)
     pages += site(chance, "table.example", TABLE_SITE, 20) + site(chance, "boxed.example", BOXED_SITE, 20)
     pages += site(chance, "small.example", MARKED_SITE, 1) + site(chance, "mirror.example", MARKED_SITE, 1) * 8
+    pages += site(chance, "wrapped.example", WRAPPED_SITE, 20) + site(chance, "lone.example", WRAPPED_SITE, 1)
     with changed_settings(spark, settings):
         assert_articles(spark, [*pages, *pages[298:303]])
 
@@ -84,6 +90,22 @@ def test_markup_is_read_as_a_browser_would(spark):
     assert_articles(spark, [(url, *case) for url, case in zip(urls, cases.items())])
 
 
+def test_marks_remove_surroundings_but_not_the_article(spark):
+    cases = {
+        "<p>one <span class=ad>buy <span>it</span> now</span><span hidden>no</span>two": "one two",
+        "<p>one<ins class='adsbygoogle'>never closed<p><span class=comment>two</span>": "one two",
+        "<p>one<div hidden class=x>no</div><video>no player</video><p title='a hidden gem'>two": "one two",
+        "<p>one<svg/><p>two<svg><text>no</text></svg>": "one two",
+        "<h2 id=search-and-rescue>Search and rescue</h2><a name=top><li>one": "Search and rescue one",
+        "<header><h1>Site</h1></header><article><header><h1>Title</h1>by me</header>text</article>": "Title text",
+        "<div class=header><h1>Site</h1>a long motto</div><article>text</article>": "text",
+        "<aside><div class=widget><h1>Box</h1>a long notice</div></aside>text": "text",
+        "<form>Sign in to go on</form><div class=comments>first</div>": "",
+        "<div class=side>" * 20_000 + "<h1>deep</h1>" * 20_000: "",
+    }
+    assert_articles(spark, [(None, *case) for case in cases.items()])
+
+
 def test_text_of_a_class_that_changes_its_order_is_not_taken_for_template(spark):
     chance, pages = random.Random(13), []
     for number in range(8):
