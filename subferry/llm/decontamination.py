@@ -1,21 +1,21 @@
 """Finding the passages of benchmark items in a corpus, by a multi-pattern search over words.
 
 The items go to the documents, so the corpus is not shuffled. Benchmarks too large for that are dealt into portions
-of bounded size, and the corpus is searched once for each.
+of bounded size, and the corpus is searched once for each. Only the hits are kept between these passes.
 """
 
-from functools import partial
+from functools import partial, reduce
 from math import ceil
 from string import ascii_lowercase, digits
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subferry.llm.batches import Texts, changes, list_array, offsets_of, owners_of, ranges
-from subferry.llm.frames import clean, map_texts, own_column, read_corpus, restore, set_aside
+from subferry.llm.frames import KEY, clean, content_key, map_texts, own_column, read_corpus, restore, set_aside
 from subferry.llm.spans import covered_length, merged
 from subferry.llm.wu_manber import Matcher
 from subferry.sources.scratch import materialize
@@ -95,6 +95,22 @@ class _Portion:
         return pa.StructArray.from_arrays(found, ["n_words", "hits", "items"])
 
 
+def _stored_hits(keyed: DataFrame, found: Column) -> DataFrame:
+    """The hits of one pass by ``KEY``. They are written at once, so that no process holds several portions."""
+    return materialize(keyed.select(*KEY, found.alias("found")).where(F.size("found.hits") > 0))
+
+
+def _with_earlier_hits(searched: DataFrame, earlier: list[DataFrame]) -> DataFrame:
+    """``searched`` with the hits and items of the earlier passes in its ``found``."""
+    by_document = reduce(DataFrame.union, earlier).groupBy(*KEY).agg(F.collect_set("found").alias("earlier"))
+
+    def of_all_passes(field: str) -> Column:
+        return F.concat(f"found.{field}", F.coalesce(F.flatten(f"earlier.{field}"), F.array()))
+
+    found = F.col("found").withField("hits", merged(of_all_passes("hits"))).withField("items", of_all_passes("items"))
+    return searched.join(materialize(by_document), KEY, "left").withColumn("found", found)
+
+
 def find_contamination(documents: DataFrame, benchmark: DataFrame, width: int = 10) -> DataFrame:
     """Add ``n_words``, ``hits`` and ``items``: the spans of words inside benchmark windows, and whose these are.
 
@@ -110,18 +126,19 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, width: int =
     items = benchmark.select(F.col("item_id").cast("string").alias("item"), clean("text").alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item", "text")))).first()[0]
     passes = ceil((size or 1) / BENCHMARK_BYTES_PER_PASS)
-    searched = set_aside(documents)
-    for number in range(passes):
+
+    def found_in(number: int) -> Column:
         portion = _Portion(items.where(F.pmod(F.xxhash64("item", "text"), passes) == number).toArrow(), width)
-        found = map_texts(own_column(documents, "text"), partial(map, portion.search), _FOUND, _SEARCHED_AT_ONCE)
-        results = {name: found[name] for name in ("n_words", "hits", "items")}
-        if number > 0:
-            # Written between passes, so that a task never holds more than one portion.
-            searched = materialize(searched)
-            results |= {"hits": merged(F.concat("hits", found["hits"])), "items": F.concat("items", found["items"])}
-        searched = searched.withColumns(results)
-    listed = F.sort_array(F.array_distinct(F.array_compact("items")))
-    return restore(documents, searched, n_words=F.col("n_words"), hits=F.col("hits"), items=listed)
+        return map_texts(own_column(documents, "text"), partial(map, portion.search), _FOUND, _SEARCHED_AT_ONCE)
+
+    # Keyed by all columns, so that the copies of a text do not meet in one task.
+    keyed = set_aside(documents, **content_key("text", F.struct("*").cast("string")))
+    earlier = [_stored_hits(keyed, found_in(number)) for number in range(1, passes)]
+    searched = keyed.withColumn("found", found_in(0))
+    if earlier:
+        searched = _with_earlier_hits(searched, earlier)
+    listed = F.sort_array(F.array_distinct(F.array_compact("found.items")))
+    return restore(documents, searched, n_words=F.col("found.n_words"), hits=F.col("found.hits"), items=listed)
 
 
 def contamination_report(spark: SparkSession, corpus: str) -> DataFrame:

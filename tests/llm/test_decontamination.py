@@ -45,7 +45,8 @@ def test_hits_equal_those_of_trying_every_window(spark, monkeypatch, bytes_per_p
     texts += [" ".join(passages[2] + passages[10]), f"{prose(chance, 4000)} {items[1][1]}"]
     rows = [*enumerate(texts), (None, texts[-2]), (10, texts[10])]
 
-    found = records(find_contamination(with_clashes(frame(spark, rows), "hits"), frame(spark, items, BENCHMARK)))
+    documents = with_clashes(frame(spark, rows), "hits", "found", "earlier")
+    found = records(find_contamination(documents, frame(spark, items, BENCHMARK)))
     assert Counter((row["doc_id"], row["text"]) for row in found) == Counter(rows)
     for row in found:
         hit = [place for span in row["hits"] for place in range(span["start"], span["stop"])]
@@ -54,6 +55,23 @@ def test_hits_equal_those_of_trying_every_window(spark, monkeypatch, bytes_per_p
     assert_clashes_pass_through(found)
 
 
+def test_only_the_hits_are_written_between_the_passes_of_a_large_benchmark(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BENCHMARK_BYTES_PER_PASS", 1000)
+    materialize, written = decontamination.materialize, []
+
+    def recording(rows):
+        written.append(materialize(rows))
+        return written[-1]
+
+    monkeypatch.setattr(decontamination, "materialize", recording)
+    chance = random.Random(17)
+    items = [(number, " ".join(words(chance, 20))) for number in range(20)]
+    documents = frame(spark, enumerate([" ".join(text for _, text in items), *(prose(chance) for _ in range(50))]))
+    found = records(find_contamination(documents, frame(spark, items, BENCHMARK)).where("size(hits) > 0"))
+    assert [(row["hits"], len(row["items"])) for row in found] == [([{"start": 0, "stop": 400}], 20)]
+    assert len(written) > 1 and all(table.count() == 1 for table in written)
+
+
 def test_an_empty_benchmark_marks_nothing_and_nothing_is_shuffled(spark):
     found = find_contamination(frame(spark, [(1, "some words")]), frame(spark, [], BENCHMARK))
     assert records(found) == [{"doc_id": 1, "text": "some words", "n_words": 2, "hits": [], "items": []}]
