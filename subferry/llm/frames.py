@@ -33,13 +33,18 @@ def content_key(*columns: Column | str) -> dict[str, Column]:
     return dict(zip(KEY, (F.xxhash64(*columns), F.hash(*columns))))
 
 
-def join_few(texts: DataFrame, few: DataFrame) -> DataFrame:
-    """Join on ``KEY`` after sieving ``texts`` by a bitmap of the wanted keys, so that the rest is not shuffled."""
+def sieved(texts: DataFrame, few: DataFrame) -> DataFrame:
+    """The ``texts`` that pass a bitmap of the keys in ``few``: all with such a key, and some more. None is shuffled."""
     word, place = F.pmod(F.shiftright("key_high", 6), _SIEVE_WORDS), F.pmod("key_high", 64).cast("int")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
     sieve = few.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     passes = (word == F.col("_word")) & (F.bit_get("_bits", place) == 1)
-    return texts.join(F.broadcast(sieve), passes, "left_semi").join(few, KEY)
+    return texts.join(F.broadcast(sieve), passes, "left_semi")
+
+
+def join_few(texts: DataFrame, few: DataFrame) -> DataFrame:
+    """Join on ``KEY`` after sieving ``texts``, so that the rest is not shuffled."""
+    return sieved(texts, few).join(few, KEY)
 
 
 def _use_small_batches(spark: SparkSession) -> None:

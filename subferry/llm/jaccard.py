@@ -42,12 +42,12 @@ from subferry.llm.frames import (
     KEY,
     clean,
     content_key,
-    join_few,
     map_texts,
     outcome_of,
     read_corpus,
     restore,
     set_aside,
+    sieved,
     stored,
 )
 from subferry.llm.postings import shared_entries
@@ -194,8 +194,9 @@ def _multiply_tile(percent: int, tile: pa.Table) -> pa.Table:
 
 def _matrix(documents: DataFrame, rows: DataFrame, rule: Similarity, count_links: bool) -> DataFrame:
     """Each row that may have a link, with its ``columns``, once for each ``block`` that it is in."""
-    candidates = _blocks_of_rows(documents, rows, rule).join(rows, "row").select("row", "copies", "blocks", "first.*")
-    texts = join_few(documents.select(*KEY, "text"), stored(candidates)).dropDuplicates(KEY)
+    in_company = _blocks_of_rows(documents, rows, rule).join(rows, "row")
+    candidates = stored(in_company.select("row", "copies", "blocks", "first.*"))
+    texts = sieved(documents.select(*KEY, "text"), candidates).dropDuplicates(KEY).join(candidates, KEY)
     columns = map_texts("text", partial(map, partial(_columns, rule.words)), "array<long>")
     matrix = stored(texts.select("row", "copies", "blocks", columns.alias("columns")))
     earlier = F.slice("blocks.block", 1, "place" if count_links else 0).alias("earlier_blocks")
@@ -314,10 +315,11 @@ def drop_near_duplicates(documents: DataFrame, rule: Similarity = Similarity())
     every run.
     """
     found = outcome_of(documents.sparkSession, partial(_grouped_documents, documents, rule))
-    firsts = found.where(F.col("first") == _itself()).select(*KEY)
-    kept = set_aside(documents, **content_key("doc_id", clean("text"))).join(firsts, KEY, "left_semi")
+    firsts = found.where(F.col("first") == _itself()).select(*KEY).distinct()
+    keyed = set_aside(documents, **content_key("doc_id", clean("text")))
     repeat = F.row_number().over(Window.partitionBy(*KEY).orderBy(F.xxhash64(F.struct("*").cast("string"))))
-    return restore(documents, kept.withColumn("repeat", repeat).where(F.col("repeat") == 1))
+    # Each task folds its repeated rows before the shuffle. Spark would move a semi join ahead of that.
+    return restore(documents, keyed.withColumn("repeat", repeat).where(F.col("repeat") == 1).join(firsts, KEY))
 
 
 def near_duplicate_groups(spark: SparkSession, corpus: str) -> DataFrame:

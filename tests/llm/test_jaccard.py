@@ -1,6 +1,7 @@
 """Near duplicates, against a comparison of all pairs."""
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -9,7 +10,7 @@ from subferry.llm import jaccard, postings
 from subferry.llm.jaccard import Similarity, drop_near_duplicates, jaccard_groups
 from subferry.session import changed_settings
 from tests.llm.support import ODD_TEXTS, assert_clashes_pass_through, edited, frame, prose, records, with_clashes, words
-from tests.support import UNUSUAL_SESSION, rows_of
+from tests.support import NO_BROADCAST, UNUSUAL_SESSION, plan_of, rows_of
 
 
 def by_all_pairs(rows: list[tuple], rule: Similarity) -> Counter:
@@ -107,6 +108,15 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert_clashes_pass_through(kept)
 
 
+def test_repeated_rows_are_folded_before_their_texts_are_shuffled(spark):
+    documents = frame(spark, [(None, "the same few words")] * 3000 + [(1, "another text")])
+    with changed_settings(spark, NO_BROADCAST):
+        kept = drop_near_duplicates(documents)
+        steps = re.findall(r"^\(\d+\) (\w+)", plan_of(kept), re.MULTILINE)
+        assert rows_of(kept) == Counter([(None, "the same few words"), (1, "another text")])
+    assert steps.index("WindowGroupLimit") < steps.index("Exchange")
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert jaccard_groups(frame(spark, [])).isEmpty()
 
