@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subferry.llm.frames import clean, own_column, read_corpus, restore, set_aside
-from subferry.llm.spans import let, merged, outside, running_sums
+from subferry.llm.spans import let, merged, running_sums, text_outside
 from subferry.llm.trigrams import (
     ANY_TEXT,
     matching_documents,
@@ -107,7 +107,7 @@ def find_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFra
 
 def redact_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES, mask: str = "[REDACTED]") -> DataFrame:
     """Replace each run of ``text`` that ``find_secrets`` covers by ``mask``. All else stays, a null text too."""
-    masked = F.array_join(outside(F.col("text"), merged(F.col("secrets"))), mask)
+    masked = F.array_join(text_outside(F.col("text"), merged(F.col("secrets"))), mask)
     text = F.when(F.size("secrets") > 0, masked).otherwise(own_column(documents, "text"))
     return restore(documents, _scanned(documents, rules), text=text)
 

@@ -1,5 +1,6 @@
 """Column functions on spans: arrays of structs with a ``start`` and an exclusive ``stop``, counted from 0."""
 
+from codecs import BOM_UTF32_BE
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -47,14 +48,28 @@ def covered_length(runs: Column) -> Column:
 
 
 def inside(value: Column, spans: Column) -> Column:
-    """The part of a string or binary value under each span."""
+    """The part of a binary value under each span."""
     return let(value, lambda whole: F.transform(spans, lambda s: whole.substr(s["start"] + 1, s["stop"] - s["start"])))
 
 
 def outside(value: Column, runs: Column) -> Column:
-    """The parts of a string or binary value before, between and after ``merged`` runs."""
+    """The parts of a binary value before, between and after ``merged`` runs."""
 
     def gaps(given: Column) -> Column:
         return F.zip_with(F.array_prepend(given["stop"], 0), F.array_append(given["start"], F.length(value)), span)
 
     return inside(value, let(runs, gaps))
+
+
+def text_outside(text: Column, runs: Column) -> Column:
+    """As ``outside``, for a string and runs of its code points.
+
+    Spark walks a string from its start for every cut, so the cuts are made in a copy of four bytes per code point.
+    """
+
+    def decoded(part: Column) -> Column:
+        # The decoder drops one leading byte order mark, which must not be the text's own.
+        return F.decode(F.concat(F.lit(BOM_UTF32_BE), part), "UTF-32")
+
+    in_bytes = F.transform(runs, lambda run: span(4 * run["start"], 4 * run["stop"]))
+    return F.transform(let(F.encode(text, "UTF-32"), lambda wide: outside(wide, in_bytes)), decoded)
