@@ -14,6 +14,9 @@ import numpy as np
 
 from subferry.llm.batches import offsets_of
 
+# Chains up to this length advance together, position by position. A longer one is solved alone, by halving it.
+_LONGEST_IN_LOCKSTEP = 256
+
 
 def _neighbours(lengths: np.ndarray) -> np.ndarray:
     """Rows of the previous, own and next position; at the end of a chain a position stands in for its neighbour."""
@@ -22,14 +25,35 @@ def _neighbours(lengths: np.ndarray) -> np.ndarray:
     return np.clip(places, np.repeat(offsets[:-1], lengths), np.repeat(offsets[1:] - 1, lengths))
 
 
+def _advance(odds: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """The log odds one step later, where ``steps[a, b]`` holds the log weights of going from state a to state b."""
+    into = np.logaddexp(steps[0], odds + steps[1])
+    return into[1] - into[0]
+
+
+def _odds_along(first: float, steps: np.ndarray) -> np.ndarray:
+    """The log odds at the start of one chain and after each step. Every two steps are one step of a shorter chain."""
+    odds = np.full(steps.shape[2] + 1, first)
+    if len(odds) > 2:
+        earlier, later = steps[..., :-1:2], steps[..., 1::2]
+        joined = np.logaddexp(earlier[:, :1] + later[0], earlier[:, 1:] + later[1])
+        odds[::2] = _odds_along(first, joined - joined[0, 0])
+    odds[1::2] = _advance(odds[:-1:2], steps[..., ::2])
+    return odds
+
+
 def _forward(evidence: np.ndarray, lengths: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     """The log odds of each position, given the evidence of its chain up to and including it."""
     odds = evidence.copy()
-    places, remaining = offsets_of(lengths)[:-1], lengths
+    starts, is_long = offsets_of(lengths)[:-1], lengths > _LONGEST_IN_LOCKSTEP
+    for start, stop in zip(starts[is_long], (starts + lengths)[is_long]):
+        steps = transitions[..., None] + np.outer([0, 1], evidence[start + 1 : stop])
+        odds[start:stop] = _odds_along(evidence[start], steps)
+
+    places, remaining = starts[~is_long], lengths[~is_long]
     while (going_on := remaining > 1).any():
         places, remaining = places[going_on] + 1, remaining[going_on] - 1
-        into = np.logaddexp(transitions[0], odds[places - 1, None] + transitions[1])
-        odds[places] += into[:, 1] - into[:, 0]
+        odds[places] += _advance(odds[places - 1], transitions[..., None])
     return odds
 
 

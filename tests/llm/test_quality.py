@@ -50,6 +50,25 @@ def test_marginals_equal_the_sum_over_all_labellings():
     assert model.marginals(features, np.array([1, 0, 5, 4])) == pytest.approx(expected)
 
 
+def test_marginals_of_long_chains_equal_those_of_plain_matrix_products():
+    chance, lengths = np.random.default_rng(1), np.array([257, 3, 1024, 0, 1025, 256, 3001])
+    evidence = chance.normal(scale=3, size=lengths.sum())
+    model = ChainModel(np.array([[0.0], [1.0], [0.0]]), 0.0, np.array([[4.0, -3.0], [-5.0, 3.5]]))
+
+    def messages(weights: np.ndarray, steps: np.ndarray) -> np.ndarray:
+        incoming = np.ones_like(weights)
+        for place in range(1, len(weights)):
+            incoming[place] = (incoming[place - 1] * weights[place - 1]) @ steps
+            incoming[place] /= incoming[place].sum()
+        return incoming
+
+    expected, steps = [], np.exp(model.transitions)
+    for weights in np.split(np.exp(np.outer(evidence, [0, 1])), np.cumsum(lengths)):
+        beliefs = messages(weights, steps) * weights * messages(weights[::-1], steps.T)[::-1]
+        expected += list(beliefs[:, 1] / beliefs.sum(axis=1))
+    assert model.marginals(evidence[:, None], lengths) == pytest.approx(expected)
+
+
 def test_held_out_documents_are_judged_right(corpus, model):
     documents, labels = corpus
     scored = score_quality(documents.drop("quality").where(is_held_out(F.col("doc_id"))), model)
