@@ -143,6 +143,9 @@ class _Slots:
     def _weight(self, element: int) -> float:
         return self._varying(element) + self._usual(element)
 
+    def _has_own_paragraphs(self, element: int) -> bool:
+        return any(self._tokens[child].name == "p" and self._varying(child) for child in self._children(element))
+
     def _main_child(self, parent: int) -> int | None:
         """The one container that holds the article, unless the article is spread over ``parent`` itself."""
         containers = [child for child in self._children(parent) if self._tokens[child].is_container]
@@ -150,7 +153,10 @@ class _Slots:
         if not filled or self._tokens[parent].name == "article":
             return None
         best, *others = (self._tokens[child] for child in filled)
-        if (best.label or best.name == "section") and any((o.name, o.label) == (best.name, best.label) for o in others):
+        if (best.label or best.name == "section") and any(map(best.looks_like, others)):
+            return None
+        # Parts of an article whose end tags are missing lie inside each other instead of side by side.
+        if best.looks_like(self._tokens[parent]) and not others and self._has_own_paragraphs(parent):
             return None
         if best.role in self._template:
             return filled[0] if self._usual(filled[0]) > _MAIN_SHARE_IN_TEMPLATE * self._usual(parent) else None
@@ -173,12 +179,24 @@ class _Slots:
             if self._tokens[child].is_container and self._fixed(child) and 2 * self._usual(child) < self._usual(main):
                 yield child
 
+    def _lists_of_prose(self, main: int) -> Iterator[int]:
+        """The outermost lists and tables in the article that have more prose than bare links, and so are no menus."""
+        place = main + 1
+        while place < self._tokens[main].end:
+            token = self._tokens[place]
+            if token.is_list and token.prose > token.links:
+                yield place
+                place = token.end
+            place += 1
+
     def main_text(self) -> str:
         def within(elements: Iterable[int]) -> list[int]:
-            return [place for element in elements for place in range(element, self._tokens[element].end)]
+            places = (place for element in elements for place in range(element, self._tokens[element].end))
+            return [place for place in places if self._tokens[place].text]
 
         *_, main = article = self._article()
-        blocks = [place for place in within(article) if self._tokens[place].text and self._tokens[place].prose]
+        cited = {place for place in within(self._lists_of_prose(main)) if self._tokens[place].links}
+        blocks = [place for place in within(article) if self._tokens[place].prose or place in cited]
         boxed = set(within(self._boxes(main)))
         slots = [place for place in blocks if place not in boxed and self._tokens[place].role not in self._template]
         # Where the "template" is most of the article, the pages are copies of one article rather than frames for many.
@@ -204,7 +222,8 @@ def extract_main_text(pages: DataFrame, min_pages: int = 5, min_share: float = 0
     A class counts if at least ``min_pages`` pages and ``min_share`` of the pages of its ``url``'s host have it.
     Menus, adverts, comments and the like that a page marks as such are not part of the article; but a form or a label
     such as ``content-sidebar-wrap`` around the headline and most of the prose is taken for a mere wrapper. A page with
-    a null or unreadable address, or of a host with too few pages, is judged by its own structure alone.
+    a null or unreadable address, or of a host with too few pages, is judged by its own structure alone. A block that
+    is mostly a link counts as a menu entry, unless it stands in a list or table of the article that is mostly prose.
 
     Null or empty HTML gives the empty text, and pages of any length or with broken markup are read whole. Of equally
     heavy elements the first is the article. Repeated rows get the same text. Other columns pass through, except one

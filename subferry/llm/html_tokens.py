@@ -49,12 +49,14 @@ _MENU_SHARE, _MENU_SHARE_OF_PARAGRAPH = 0.5, 0.8
 class Token:
     """``role`` hashes the token with the path to it, so equal markup in two places of a page is two tokens.
 
-    ``prose`` counts the characters, here or inside the element, that could belong to an article. The start tag of
-    an element has its ``name``, the words of its ``label``, and the position of its ``end`` tag.
+    ``prose`` counts the characters, here or inside the element, that could belong to an article, and ``links`` those
+    that could if their blocks were not mostly links. The start tag of an element has its ``name``, the words of its
+    ``label``, and the position of its ``end`` tag.
     """
 
     role: int
     prose: int = 0
+    links: int = 0
     text: str = ""
     name: str = ""
     label: str = ""
@@ -65,6 +67,15 @@ class Token:
         """Whether this starts an element that could hold a whole article."""
         return self.name in _CONTAINERS
 
+    @property
+    def is_list(self) -> bool:
+        """Whether this starts a list or a table."""
+        return self.name in ("ul", "ol", "dl", "table")
+
+    def looks_like(self, other: "Token") -> bool:
+        """Whether two elements have the same name and label."""
+        return (self.name, self.label) == (other.name, other.label)
+
 
 @dataclass
 class _Mark:
@@ -188,10 +199,17 @@ class _Page:
             prose = 0 if is_menu else len(text)
             if parent.mark and parent.start.name not in _HEADINGS:
                 parent.mark.withholds += prose
-            self.tokens.append(Token(_role(parent.start, text), 0 if parent.mark else prose, text))
-            parent.start.prose += self.tokens[-1].prose
+            self.tokens.append(block := Token(_role(parent.start, text), text=text))
+            if not parent.mark:
+                block.prose, block.links = prose, len(text) - prose
+                self._count_in_parent(block)
         self._parts, self._link_sizes, self._skipped_depth = [], [], 0
 
+    def _count_in_parent(self, token: Token) -> None:
+        parent = self._open[-1].start
+        parent.prose += token.prose
+        parent.links += token.links
+
     def _mark_of(self, name: str, words: list[str], attributes: dict[str, str]) -> _Mark | None:
         """The innermost mark that applies to the element which starts next."""
         parent, place = self._open[-1], len(self.tokens)
@@ -232,7 +250,7 @@ class _Page:
         self.tokens.append(Token(start.role ^ 1))
         self._open_names[start.name] -= 1
         if self._open:
-            self._open[-1].start.prose += start.prose
+            self._count_in_parent(start)
         return start.name
 
 

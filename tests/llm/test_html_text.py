@@ -106,6 +106,27 @@ def test_marks_remove_surroundings_but_not_the_article(spark):
     assert_articles(spark, [(None, *case) for case in cases.items()])
 
 
+def test_parts_whose_end_tags_are_missing_all_belong_to_the_article(spark):
+    lines = prose(random.Random(14), 3000).splitlines()
+    cases = {
+        "".join(f"<div class=part><p>{line}" for line in lines[:count]): " ".join(lines[:count]) for count in (6, 3000)
+    }
+    cases[f"<div><p>A lead.</p><div>{lines[0]}</div></div>"] = f"A lead. {lines[0]}"
+    cases[f"<div class=page><p>Seen 3 times</p><div class=post>{lines[0]}</div></div>"] = lines[0]
+    assert_articles(spark, [(None, *case) for case in cases.items()])
+
+
+def test_links_stay_in_lists_and_tables_that_are_mostly_prose(spark):
+    cases = {
+        "<ul><li>two spoons of flour<li><a href=/salt>salt</a><li class=ad><a href=/x>buy</a></ul>": (
+            "two spoons of flour salt end"
+        ),
+        "<table><tr><td><a href=/lima>Lima</a><td>capital of Peru</table>": "Lima capital of Peru end",
+        "<ul><li><a href=/a>older posts</a><li><a href=/b>newer posts</a><li>page 2</ul>": "page 2 end",
+    }
+    assert_articles(spark, [(None, f"<article>{source}<p>end</article>", text) for source, text in cases.items()])
+
+
 def test_text_of_a_class_that_changes_its_order_is_not_taken_for_template(spark):
     chance, pages = random.Random(13), []
     for number in range(8):
