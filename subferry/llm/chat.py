@@ -16,10 +16,14 @@ from pyspark.sql import functions as F
 
 from subferry.llm.frames import clean
 from subferry.llm.spans import inside, let, running_sums, span
+from subferry.operators.joins import lookup_join
+from subferry.operators.ordering import SlicedWindow, running_sum
+from subferry.sources.scratch import materialize
 
 START, END = "<|im_start|>", "<|im_end|>"
 _CLOSING = f"{END}\n"
 _NEWLINE = "<|newline|>"
+_PART = ["conv_id", "part"]
 
 
 def _turn(role: Column, text: Column) -> Column:
@@ -85,29 +89,64 @@ def _loss_mask(turns: Column, trained_role: str) -> Column:
     return F.array_compact(F.zip_with(turns, stops, text_span))
 
 
-def format_chats(turns: DataFrame, trained_role: str = "assistant", turns_per_part: int = 1024) -> DataFrame:
-    """Render rows of ``conv_id``, ``turn``, ``role`` and ``text``: one row per ``conv_id`` and ``part``.
+def _quotient(number: Column, divisor: int) -> Column:
+    return F.call_function("div", number, F.lit(divisor))
+
+
+def _entry() -> Column:
+    """A row as it is gathered: what orders it, how it is written, and a hash to check the round trip by."""
+    written = _safe_turn(F.col("role"), F.col("text")).alias("written")
+    return F.struct("turn", written, F.xxhash64("role", "text").alias("source_hash")).alias("entry")
+
+
+def _gathered_whole(turns: DataFrame) -> DataFrame:
+    entries = turns.select(*_PART, F.lit(0).cast("long").alias("piece"), _entry())
+    return entries.groupBy(*_PART, "piece").agg(F.sort_array(F.collect_list("entry")).alias("entries"))
+
+
+def _gathered_in_pieces(turns: DataFrame, size: int) -> DataFrame:
+    """The entries of each part, ``size`` at a time. Copies travel as a count, and no task numbers a whole part."""
+    folded = materialize(turns.select(*_PART, _entry()).groupBy(*_PART, "entry").count())
+    counted = SlicedWindow(folded, _PART, ["entry"]).with_columns(folded, stop=running_sum(F.col("count")))
+    start, stop, piece = F.col("stop") - F.col("count"), F.col("stop"), F.col("piece")
+    dealt = counted.withColumn("piece", F.explode(F.sequence(_quotient(start, size), _quotient(stop - 1, size))))
+    copies = (F.least(stop, (piece + 1) * size) - F.greatest(start, piece * size)).cast("int").alias("copies")
+    runs = F.sort_array(F.collect_list(F.struct("entry", copies)))
+    entries = F.flatten(F.transform(runs, lambda run: F.array_repeat(run["entry"], run["copies"])))
+    return dealt.groupBy(*_PART, "piece").agg(entries.alias("entries"))
+
+
+def _gathered(turns: DataFrame, size: int) -> DataFrame:
+    """The ``entries`` of each ``piece`` of a part, in order. Only crowded parts need their rows numbered."""
+    turns = turns.withColumns({"name": F.xxhash64(*_PART), "content": F.xxhash64("turn", "role", "text")})
+    crowded = materialize(turns.groupBy("name").count().where(F.col("count") > size).select("name"))
+    if crowded.isEmpty():
+        return _gathered_whole(turns)
+    few, many = (lookup_join(turns, crowded, ["name"], "content", how) for how in ("left_anti", "left_semi"))
+    return _gathered_whole(few).union(_gathered_in_pieces(many, size))
+
+
+def format_chats(
+    turns: DataFrame, trained_role: str = "assistant", turns_per_part: int = 1024, rows_per_piece: int = 1024
+) -> DataFrame:
+    """Render rows of ``conv_id``, ``turn``, ``role`` and ``text``: one row per ``conv_id``, ``part`` and ``piece``.
 
     ``formatted`` is the rendered text, ``loss_mask`` the spans of its UTF-8 bytes that hold the texts of
     ``trained_role``, and ``round_trip`` whether the whole parses back to its turns. Turn numbers from
-    ``turns_per_part`` on go to further parts, which other tasks render; joined in order they are the conversation.
+    ``turns_per_part`` on go to further parts, and where tied or missing numbers crowd a part, its rows from
+    ``rows_per_piece`` on go to further pieces. Other tasks render these; joined in order they are the conversation.
 
     A null role or text is empty, and texts of any length stay whole. Rows with a null ``conv_id`` are one
     conversation, and those with a null ``turn`` its last part, whose number is null. Tied turns are ordered by role
     and text, and repeated rows are repeated turns. Other columns are ignored, and an empty table gives no rows.
     """
-    source = turns.select("conv_id", "turn", clean("role").alias("role"), clean("text").alias("text"))
-    written = _safe_turn(F.col("role"), F.col("text")).alias("written")
-    entries = source.select(
-        "conv_id",
-        F.call_function("div", F.col("turn"), F.lit(turns_per_part)).alias("part"),
-        F.struct("turn", written, F.xxhash64("role", "text").alias("source_hash")).alias("entry"),
-    )
-    parts = entries.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list("entry")).alias("entries"))
+    part = _quotient(F.col("turn"), turns_per_part).alias("part")
+    source = turns.select("conv_id", part, "turn", clean("role").alias("role"), clean("text").alias("text"))
+    parts = _gathered(source, rows_per_piece)
     rendered = parts.withColumn("formatted", F.array_join(F.transform("entries.written", _render), ""))
     recovered = F.transform(parse_chat(F.col("formatted")), lambda turn: F.xxhash64(turn["role"], turn["text"]))
     return rendered.select(
-        *("conv_id", "part", "formatted"),
+        *(*_PART, "piece", "formatted"),
         _loss_mask(F.col("entries.written"), trained_role).alias("loss_mask"),
         recovered.eqNullSafe(F.col("entries.source_hash")).alias("round_trip"),
     )

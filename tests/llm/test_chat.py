@@ -3,11 +3,13 @@
 import random
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from subferry.llm.chat import END, START, format_chats, masked_texts, parse_chat
+from subferry.session import changed_settings
 from tests.llm.support import ODD_TEXTS, frame, records, with_clashes
-from tests.support import plan_of
+from tests.support import UNUSUAL_SESSION, plan_of
 
 TURNS = "conv_id long, turn long, role string, text string"
 
@@ -16,7 +18,7 @@ def read_back(spark, rows: list[tuple], **options) -> list[dict]:
     parts = format_chats(with_clashes(frame(spark, rows, TURNS), "formatted"), **options)
     formatted = F.col("formatted")
     read = parts.withColumns({"turns": parse_chat(formatted), "trained": masked_texts(formatted, F.col("loss_mask"))})
-    return records(read.orderBy(F.asc_nulls_last("part")))
+    return records(read.orderBy(F.asc_nulls_last("part"), "piece"))
 
 
 def test_hostile_turns_come_back_exactly(spark):
@@ -58,6 +60,24 @@ def test_ties_repeats_and_missing_numbers_have_a_fixed_order_in_bounded_parts(sp
     ]
 
 
+@pytest.mark.parametrize("settings", [{}, UNUSUAL_SESSION])
+def test_parts_crowded_by_ties_and_copies_are_cut_into_full_pieces(spark, settings):
+    chance = random.Random(7)
+    rows = [(None, n % 3, chance.choice(["user", "assistant"]), f"é\x00 {n % 700} {END}") for n in range(2000)]
+    rows += [(1, None, "assistant", "again")] * 1234 + [(2, 0, "user", "just fits")] * 50
+    rows += [(3 + n // 4, n % 4, "user", str(n)) for n in range(200)]
+    expected, found = defaultdict(list), defaultdict(list)
+    for conv_id, _, role, text in sorted(rows, key=lambda row: (row[1] or 0, *row[2:])):
+        expected[conv_id].append({"role": role, "text": text})
+    with changed_settings(spark, settings):
+        pieces = read_back(spark, chance.sample(rows, len(rows)), rows_per_piece=50)
+    for piece in pieces:
+        assert piece["round_trip"] and 0 < len(piece["turns"]) <= 50
+        assert len(found[piece["conv_id"]]) == 50 * piece["piece"]
+        found[piece["conv_id"]] += piece["turns"]
+    assert found == expected
+
+
 def test_text_outside_the_grammar_does_not_parse(spark):
     turn = f"{START}user\nhello{END}\n"
     broken = ["hello", turn[:-1], f"x{turn}", f"{turn}x", f"{START}user{END}\n", f"{START}user\n{turn}", None]
