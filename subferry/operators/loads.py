@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from subferry.operators.picking import first_per_key
 
-# A batch with up to this many values in a key column names them to the scan; a larger one names their range.
+# A batch with up to this many values in a key column names them to the scan; a larger one names ranges of them.
 MAX_LISTED_VALUES = 1000
+MAX_LISTED_RANGES = 300
+_LONGEST_PREFIX = 16
 # Parquet tests the values of a list one by one only up to this length.
 _VALUES_PER_LIST = 10
 
@@ -20,25 +22,39 @@ def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Data
     return rows.join(stored.select(*keys), list(keys), "left_anti")
 
 
-def _is_among(column: str, values: list) -> Column:
-    if len(values) <= _VALUES_PER_LIST:
-        return F.col(column).isin(values)
-    middle = len(values) // 2
-    return _is_among(column, values[:middle]) | _is_among(column, values[middle:])
+def _any_of(tests: list[Column]) -> Column:
+    """A balanced tree, since a long chain of alternatives would overflow the optimizer's stack."""
+    if len(tests) <= 1:
+        return tests[0] if tests else F.lit(False)
+    middle = len(tests) // 2
+    return _any_of(tests[:middle]) | _any_of(tests[middle:])
+
+
+def _among_values(batch: DataFrame, key: str) -> Column:
+    values = [value for (value,) in batch.select(key).dropna().distinct().collect()]
+    starts = range(0, len(values), _VALUES_PER_LIST)
+    return _any_of([F.col(key).isin(values[start : start + _VALUES_PER_LIST]) for start in starts])
+
+
+def _within_ranges(batch: DataFrame, key: str) -> Column:
+    """One range for each group of the batch's values that begin alike, by the longest prefix that makes few groups."""
+    values = batch.select(key).dropna()
+    prefixes = [F.substring(F.col(key).cast("string"), 1, length) for length in range(_LONGEST_PREFIX, -1, -1)]
+    counts = values.agg(*map(F.approx_count_distinct, prefixes)).first()
+    prefix = next(prefix for prefix, count in zip(prefixes, counts) if count <= MAX_LISTED_RANGES)
+    ranges = values.groupBy(prefix).agg(F.min(key), F.max(key)).collect()
+    return _any_of([F.col(key).between(lowest, highest) for _, lowest, highest in ranges])
 
 
 def near_keys_of(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``stored`` with a filter that the non-null keys of ``batch`` pass, and by which Parquet can skip pages.
 
-    If ``stored`` is sorted by the keys, only the stretches that the batch falls into are read.
+    If ``stored`` is sorted by the keys, only the stretches that the batch falls into are read. So a run of new
+    account numbers that comes with a few old ones does not read the history between them.
     """
-    extents = batch.agg(*(F.struct(F.min(key), F.max(key), F.approx_count_distinct(key)) for key in keys)).first()
-    for key, (lowest, highest, count) in zip(keys, extents):
-        if count > MAX_LISTED_VALUES:
-            stored = stored.where(F.col(key).between(lowest, highest))
-        else:
-            values = batch.select(key).dropna().distinct().collect()
-            stored = stored.where(_is_among(key, [value for (value,) in values]))
+    counts = batch.agg(*map(F.approx_count_distinct, keys)).first()
+    for key, count in zip(keys, counts):
+        stored = stored.where(_within_ranges(batch, key) if count > MAX_LISTED_VALUES else _among_values(batch, key))
     return stored
 
 

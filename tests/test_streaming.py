@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from subferry.operators.loads import MAX_LISTED_VALUES, touched_by
 from subferry.plans.logins import provisioned_logins
 from subferry.plans.wide_catalog import seeded_server_load
 from subferry.session import changed_settings
@@ -138,6 +139,22 @@ def test_a_small_batch_reads_a_small_part_of_a_long_history(spark, deliver, tmp_
     assert 0 < rows_read_by(spark, tmp_path, lambda: deliver(job, table, batch)) < history / 8
 
 
+def test_a_run_of_new_accounts_with_a_few_old_ones_skips_the_history_between(spark, deliver, tables, tmp_path):
+    history, old, new = 150_000, (0, 70_000), range(150_000, 150_000 + 2 * MAX_LISTED_VALUES)
+    deliver(upsert_arriving_clients, LEGACY_CLIENT, [client(number, f"{number:010d}") for number in range(history)])
+    batch = [client(history + number, f"{number:010d}", client_name="Changed") for number in (*old, *new)]
+    assert rows_read_by(spark, tmp_path, lambda: deliver(upsert_arriving_clients, LEGACY_CLIENT, batch)) < history / 3
+    names = as_dict(tables.read(outputs.WIDE_SUBSCRIPTION).groupBy("name").count(), "name", "count")
+    assert names == {"Stale": 1, "Ana Cruz": history - len(old), "Changed": len(batch)}
+
+
+def test_a_large_batch_touches_exactly_the_stored_rows_of_its_keys(spark):
+    keys = {"name": "CASE WHEN id % 7 > 0 THEN concat(repeat('ñ', id % 20), id) END", "number": "id * id - 1000000"}
+    stored = spark.range(12_000).selectExpr("id", *(f"{value} AS {key}" for key, value in keys.items()))
+    touched = touched_by(stored, stored.where("id % 3 = 0"), list(keys))
+    assert rows_of(touched, "id") == Counter((number,) for number in range(0, 12_000, 3) if number % 7)
+
+
 def test_logins_keep_their_ids_and_later_ones_follow(deliver):
     deliver(provision_arriving_details, TARGET_DETAIL, [{"id": "Z"}, {"id": "known"}])
     release = deliver(provision_arriving_details, TARGET_DETAIL, [{"id": "A"}, {"id": "Z"}, {"id": "A"}])
