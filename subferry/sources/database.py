@@ -1,7 +1,7 @@
 """A relational database that many tasks reach through a DB-API module, and reading from it.
 
-The statements keep to the SQL that PostgreSQL and SQLite have in common, but for drawing a sample and
-declaring an id that the database assigns.
+The statements keep to the SQL that PostgreSQL and SQLite have in common, but for drawing a sample, asking
+whether a table exists and declaring an id that the database assigns.
 """
 
 import importlib
@@ -110,11 +110,36 @@ def _create_statement(database: Database, table: DatabaseTable) -> str:
     return f"CREATE TABLE IF NOT EXISTS {database.table(table.name)} ({', '.join(parts)})"
 
 
+def _index_statement(database: Database, table: DatabaseTable) -> str:
+    index = _quoted(f"{database.names.get(table.name, table.name)}_natural_key")
+    key = database.columns(table.name, table.key)
+    return f"CREATE INDEX IF NOT EXISTS {index} ON {database.table(table.name)} ({key})"
+
+
+def _exists(database: Database, cursor, table: DatabaseTable) -> bool:
+    name = database.table(table.name)
+    if database.is_sqlite:
+        cursor.execute(f"PRAGMA table_info({name})")
+    else:
+        cursor.execute(f"SELECT 1 WHERE to_regclass({database.placeholder}) IS NOT NULL", [name])
+    return bool(cursor.fetchall())
+
+
 def create_tables(database: Database, tables: Iterable[DatabaseTable]) -> None:
-    """Create those of the tables that are missing, in the given order. The others stay as they are."""
+    """Create those of the tables that are missing, in the given order. The others stay as they are.
+
+    A new list gets an index on its natural key, by which every row that is offered to it is looked up.
+    """
     with database.connect() as connection:
-        for table in tables:
-            connection.cursor().execute(_create_statement(database, table))
+        cursor = connection.cursor()
+        missing = [table for table in tables if not _exists(database, cursor, table)]
+        if missing and database.is_sqlite:
+            # The module opens no transaction for definitions, and a list must not be left without its index.
+            cursor.execute("BEGIN IMMEDIATE")
+        for table in missing:
+            cursor.execute(_create_statement(database, table))
+            if table.is_list:
+                cursor.execute(_index_statement(database, table))
         connection.commit()
 
 

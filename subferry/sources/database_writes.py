@@ -71,11 +71,17 @@ class _Statements:
 
     def insert_absent(self, rows: list[dict], *keys: Sequence[str]) -> list:
         """Insert the rows that equal no stored row in any of the keys; return the first column of each."""
-        places = {name: f"offered.column{place}" for place, name in enumerate(self._table.types, 1)}
-        matches = (f"({self._columns(key)}) = ({', '.join(map(places.get, key))})" for key in keys)
-        absent = " AND ".join(f"NOT EXISTS (SELECT 1 FROM {self._name} WHERE {match})" for match in matches)
-        after = f") AS offered WHERE {absent} RETURNING {self._columns(list(places)[:1])}"
-        return [first for (first,) in self._insert("SELECT * FROM (", rows, after)]
+        places = {name: f"column{place}" for place, name in enumerate(self._table.types, 1)}
+
+        def is_absent(key: Sequence[str]) -> str:
+            # All keys are looked up at once, so a table without an index is not scanned again for each row.
+            stored, offered = self._columns(key), ", ".join(map(places.get, key))
+            taken = f"SELECT {stored} FROM {self._name} WHERE ({stored}) IN (SELECT {offered} FROM offered)"
+            return f"(({offered}) IN ({taken})) IS NOT TRUE"
+
+        absent = " AND ".join(map(is_absent, keys))
+        after = f") SELECT * FROM offered WHERE {absent} RETURNING {self._columns(list(places)[:1])}"
+        return [first for (first,) in self._insert("WITH offered AS (", rows, after)]
 
     def smallest(self, column: str, key: Sequence[str], wanted: list[tuple]) -> dict[tuple, object]:
         """For each of the wanted values of ``key`` that is stored, the smallest value of ``column``."""
@@ -173,7 +179,8 @@ def write_list(database: Database, table: DatabaseTable, rows: DataFrame) -> tup
     content = F.to_json(F.struct(F.lit(table.name).alias("table"), *rows.drop("password").columns))
     layout = "offered bigint, written bigint, moves array<struct<id: bigint, live_id: bigint>>"
     marked = rows.withColumn("row_key", F.sha2(content, 256))
-    outcomes = materialize(_sent(database, marked, ["row_key"], partial(_send_list, table, id_shift), layout))
+    key = [*table.key, "row_key"]
+    outcomes = materialize(_sent(database, marked, key, partial(_send_list, table, id_shift), layout))
     offered, written, moved = outcomes.agg(F.sum("offered"), F.sum("written"), F.sum(F.size("moves"))).first()
     return offered or 0, written or 0, outcomes.select(F.inline("moves")) if moved else None
 
