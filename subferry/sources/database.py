@@ -6,7 +6,7 @@ whether a table exists and declaring an id that the database assigns.
 
 import importlib
 import sys
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
 from functools import partial
@@ -20,6 +20,8 @@ from pyspark.sql.types import StructType
 
 ROWS_PER_QUERY = 100_000
 _ROWS_PER_BATCH = 5_000
+# Ranges that span several sampled values are of similar size.
+_SAMPLED_PER_QUERY = 16
 
 _SQL_TYPES = {"string": "TEXT", "bigint": "BIGINT", "boolean": "BOOLEAN", "timestamp": "TIMESTAMP WITH TIME ZONE"}
 
@@ -143,11 +145,13 @@ def create_tables(database: Database, tables: Iterable[DatabaseTable]) -> None:
         connection.commit()
 
 
-def _fetch(database: Database, schema: pa.Schema, queries: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fetch(
+    database: Database, schema: pa.Schema, queries: list[tuple[str, Sequence]], places: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     with database.connect() as connection:
         cursor = connection.cursor()
-        for query in (row for batch in queries for row in batch.to_pylist()):
-            cursor.execute(query["statement"], query["bounds"])
+        for place in (place for batch in places for place in batch["id"].to_pylist()):
+            cursor.execute(*queries[place])
             while rows := cursor.fetchmany(_ROWS_PER_BATCH):
                 # Going by the values, since SQLite has neither booleans nor timestamps.
                 yield pa.record_batch(list(map(pa.array, zip(*rows))), schema.names).cast(schema)
@@ -156,16 +160,17 @@ def _fetch(database: Database, schema: pa.Schema, queries: Iterator[pa.RecordBat
 def read_rows(spark: SparkSession, database: Database, table: str, schema: StructType, split_by: str) -> DataFrame:
     """The columns of ``schema``, fetched by ranges of an indexed column, whose borders are a sample of its values."""
     source, key, mark = database.table(table), database.columns(table, [split_by]), database.placeholder
-    sample = f"TABLESAMPLE BERNOULLI ({100 / ROWS_PER_QUERY}) WHERE"
+    step = min(_SAMPLED_PER_QUERY, ROWS_PER_QUERY)
+    sample = f"TABLESAMPLE BERNOULLI ({100 * step / ROWS_PER_QUERY}) WHERE"
     if database.is_sqlite:
-        sample = f"WHERE random() % {ROWS_PER_QUERY} = 0 AND"
-    borders = database.values(f"SELECT DISTINCT {key} FROM {source} {sample} {key} IS NOT NULL ORDER BY {key}")
+        sample = f"WHERE random() % {ROWS_PER_QUERY // step} = 0 AND"
+    sampled = database.values(f"SELECT DISTINCT {key} FROM {source} {sample} {key} IS NOT NULL ORDER BY {key}")
+    borders = sampled[step - 1 :: step]
     ranges = [(f"{key} >= {mark} AND {key} < {mark}", bounds) for bounds in pairwise(borders)]
     outer = [(f"{key} IS NULL", []), (f"{key} < {mark}", borders[:1]), (f"{key} >= {mark}", borders[-1:])]
     conditions, bounds = zip(*ranges, *(outer if borders else [("1 = 1", [])]))
 
     fields = to_arrow_schema(schema)
     statements = [f"SELECT {database.columns(table, schema.names)} FROM {source} WHERE {one}" for one in conditions]
-    queries = pa.table({"statement": statements, "bounds": pa.array(bounds, pa.list_(fields.field(split_by).type))})
-    spread = spark.createDataFrame(queries).repartition(min(len(queries), database.connections))
-    return spread.mapInArrow(partial(_fetch, database, fields), schema)
+    places = spark.range(len(statements), numPartitions=min(len(statements), database.connections))
+    return places.mapInArrow(partial(_fetch, database, fields, list(zip(statements, bounds))), schema)

@@ -7,10 +7,12 @@ rows leave out what a lost attempt had written already.
 
 import sys
 from collections.abc import Callable, Iterator, Sequence
-from datetime import UTC, datetime
 from functools import partial
+from typing import Self
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +23,9 @@ from subferry.sources.database import Database, DatabaseTable, create_tables
 from subferry.sources.scratch import materialize
 
 # Keeps a statement for the widest table below the 32,766 parameters that SQLite allows.
-ROWS_PER_TRANSACTION = 1000
+ROWS_PER_STATEMENT = 1000
+# Each commit waits for the disk, so a task's transactions start at one statement and double up to this size.
+ROWS_PER_TRANSACTION = 10_000
 
 # A list row whose key holds a null matches nothing, so this table of our own remembers which of them were sent.
 SENT_ROWS = DatabaseTable("migration_sent_rows", {"row_key": "string"}, ("row_key",))
@@ -33,41 +37,58 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 class _Statements:
     """The statements on one table, in the open transaction of a cursor."""
 
+    SETTINGS: Sequence[str] = ()
+
     def __init__(self, database: Database, cursor, table: DatabaseTable):
         self._cursor, self._mark, self._table = cursor, database.placeholder, table
         self._name, self._columns = database.table(table.name), partial(database.columns, table.name)
+        self._names, self._offered = list(table.types), np.empty(0, object)
+        self._into = f"INSERT INTO {self._name} ({self._columns(self._names)})"
 
     def key_of(self, row: dict) -> tuple:
         return tuple(row[name] for name in self._table.key)
 
-    def _run(self, before: str, columns: Sequence[str], rows: list[Sequence], after: str) -> list[tuple]:
-        """Execute a statement around a list of rows, whose values have the types of ``columns``."""
-        if not rows:
-            return []
+    def _executed(self, before: str, columns: Sequence[str], rows: Sequence[Sequence], after: str) -> Iterator:
+        """The cursor after each statement around a portion of the rows, whose values have the types of ``columns``."""
         # PostgreSQL would take a column of nulls for text.
         types = self._table.types
         marks = (f"CAST({self._mark} AS BIGINT)" if types[name] == "bigint" else self._mark for name in columns)
-        listed = ", ".join([f"({', '.join(marks)})"] * len(rows))
-        values = (value for row in rows for value in row)
-        parameters = [value.astimezone(UTC).isoformat() if isinstance(value, datetime) else value for value in values]
-        self._cursor.execute(f"{before} VALUES {listed} {after}", parameters)
-        return list(map(tuple, self._cursor.fetchall()))
-
-    def _insert(self, before: str, rows: list[dict], after: str) -> list[tuple]:
-        names = list(self._table.types)
-        into = f"INSERT INTO {self._name} ({self._columns(names)}) {before}"
-        return self._run(into, names, [[row[name] for name in names] for row in rows], after)
-
-    def insert(self, rows: list[dict]) -> dict[tuple, object]:
-        """Insert or overwrite by the enforced key; return by key what children refer to in each changed row."""
-        key, action = self._columns(self._table.key), "NOTHING"
+        marked_row, values = f"({', '.join(marks)})", np.asarray(rows, object)
+        for start in range(0, len(values), ROWS_PER_STATEMENT):
+            portion = values[start : start + ROWS_PER_STATEMENT]
+            listed = ", ".join([marked_row] * len(portion))
+            self._cursor.execute(f"{before} VALUES {listed} {after}", portion.ravel().tolist())
+            yield self._cursor
+
+    def _run(self, before: str, columns: Sequence[str], rows: Sequence[Sequence], after: str) -> list[tuple]:
+        return [tuple(found) for cursor in self._executed(before, columns, rows, after) for found in cursor.fetchall()]
+
+    def _on_conflict(self) -> str:
+        action = "NOTHING"
         if self._table.overwrites:
             rest = [name for name in self._table.types if name not in self._table.key]
             stored, offered = self._columns(rest, f"{self._name}."), self._columns(rest, "excluded.")
             action = f"UPDATE SET ({self._columns(rest)}) = ({offered}) WHERE ({stored}) IS DISTINCT FROM ({offered})"
-        on_conflict = "" if self._table.is_list else f"ON CONFLICT ({key}) DO {action}"
-        referred = self._columns(["id"] if self._table.assigns_ids else self._table.key[:1])
-        return {found[1:]: found[0] for found in self._insert("", rows, f"{on_conflict} RETURNING {referred}, {key}")}
+        return "" if self._table.is_list else f"ON CONFLICT ({self._columns(self._table.key)}) DO {action}"
+
+    def offer(self, rows: Sequence[Sequence]) -> Self:
+        """Hold rows ready for the next ``insert`` or ``insert_counted``, without taking any lock."""
+        self._offered = np.asarray(rows, object)
+        return self
+
+    def _inserted(self, skipped: Sequence[int], after: str) -> Iterator:
+        return self._executed(self._into, self._names, np.delete(self._offered, skipped, axis=0), after)
+
+    def insert(self) -> dict[tuple, object]:
+        """Insert or overwrite by the enforced key; return by key what children refer to in each changed row."""
+        referred = ["id"] if self._table.assigns_ids else []
+        after = f"{self._on_conflict()} RETURNING {self._columns([*referred, *self._table.key])}"
+        changed = (tuple(found) for cursor in self._inserted([], after) for found in cursor.fetchall())
+        return {found[len(referred) :]: found[0] for found in changed}
+
+    def insert_counted(self, skipped: Sequence[int] = ()) -> int:
+        """As ``insert``, but for the rows at the ``skipped`` places; return only how many rows changed."""
+        return sum(cursor.rowcount for cursor in self._inserted(skipped, self._on_conflict()))
 
     def insert_absent(self, rows: list[dict], *keys: Sequence[str]) -> list:
         """Insert the rows that equal no stored row in any of the keys; return the first column of each."""
@@ -81,7 +102,8 @@ class _Statements:
 
         absent = " AND ".join(map(is_absent, keys))
         after = f") SELECT * FROM offered WHERE {absent} RETURNING {self._columns(list(places)[:1])}"
-        return [first for (first,) in self._insert("WITH offered AS (", rows, after)]
+        values = [[row[name] for name in self._names] for row in rows]
+        return [first for (first,) in self._run(f"{self._into} WITH offered AS (", self._names, values, after)]
 
     def smallest(self, column: str, key: Sequence[str], wanted: list[tuple]) -> dict[tuple, object]:
         """For each of the wanted values of ``key`` that is stored, the smallest value of ``column``."""
@@ -98,19 +120,54 @@ class _Statements:
         self._run(update, ["id", column, column], changes, f") AS offered WHERE {unchanged} RETURNING 1")
 
 
-_Send = Callable[[Callable[[DatabaseTable], _Statements], list[dict]], list[dict]]
+class _SingleWriterStatements(_Statements):
+    """For SQLite, where a writer locks out all others.
+
+    Handing values over takes longer than storing them. So they first go to a temporary table, which all
+    connections can do at once, and the lock is held only while they are copied from there.
+    """
+
+    # A transaction's rows and the pages that it changes stay in memory until it commits.
+    SETTINGS = ("PRAGMA temp_store = MEMORY", "PRAGMA cache_size = -65536")
+
+    @property
+    def _staged(self) -> str:
+        return f'temp."offered_{self._table.name}"'
+
+    def offer(self, rows: Sequence[Sequence]) -> Self:
+        self._cursor.execute(f"CREATE TABLE IF NOT EXISTS {self._staged} ({self._columns(self._names)})")
+        self._cursor.execute(f"DELETE FROM {self._staged}")
+        self._run(f"INSERT INTO {self._staged}", self._names, rows, "")
+        return self
+
+    def _inserted(self, skipped: Sequence[int], after: str) -> Iterator:
+        wanted = f"rowid - 1 NOT IN ({', '.join(map(str, skipped))})"
+        yield self._cursor.execute(f"{self._into} SELECT * FROM {self._staged} WHERE {wanted} {after}")
+
+
+_Send = Callable[[Callable[[DatabaseTable], _Statements], pa.RecordBatch], list[dict]]
+
+
+def _transactions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    size = ROWS_PER_STATEMENT
+    for rest in batches:
+        while len(rest):
+            yield rest[:size]
+            rest, size = rest[size:], min(2 * size, ROWS_PER_TRANSACTION)
 
 
 def _send_partition(
     database: Database, send: _Send, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     with database.connect() as connection:
-        on = partial(_Statements, database, connection.cursor())
-        for batch in batches:
-            for start in range(0, len(batch), ROWS_PER_TRANSACTION):
-                outcomes = send(on, batch.slice(start, ROWS_PER_TRANSACTION).to_pylist())
-                connection.commit()
-                yield pa.RecordBatch.from_pylist(outcomes, schema)
+        statements, cursor = _SingleWriterStatements if database.is_sqlite else _Statements, connection.cursor()
+        for setting in statements.SETTINGS:
+            cursor.execute(setting)
+        on = partial(statements, database, cursor)
+        for rows in _transactions(batches):
+            outcomes = send(on, rows)
+            connection.commit()
+            yield pa.RecordBatch.from_pylist(outcomes, schema)
 
 
 def _sent(database: Database, rows: DataFrame, key: Sequence[Column | str], send: _Send, layout: str) -> DataFrame:
@@ -121,16 +178,52 @@ def _sent(database: Database, rows: DataFrame, key: Sequence[Column | str], send
     return spread.mapInArrow(partial(_send_partition, database, send, to_arrow_schema(schema)), schema)
 
 
-def _send_families(tables: Sequence[DatabaseTable], on: Callable, families: list[dict]) -> list[dict]:
+def _iso_texts(times: pa.Array) -> pa.Array:
+    """Instants in UTC as ISO 8601 text, with microseconds only where there are any."""
+    texts = pc.replace_substring(times.cast(pa.timestamp("us")).cast(pa.string()), " ", "T")
+    return pc.binary_join_element_wise(pc.replace_substring(texts, ".000000", ""), "+00:00", "")
+
+
+def _parameters(table: DatabaseTable, rows: pa.StructArray) -> np.ndarray:
+    """A matrix of the Python values of rows, converted a column at a time."""
+    values = np.full((len(rows), len(table.types)), None, object)
+    for place, name in enumerate(table.types):
+        column = pc.struct_field(rows, name)
+        if pa.types.is_timestamp(column.type):
+            column = _iso_texts(column)
+        # Integers with nulls among them would be converted to floats.
+        values[np.asarray(column.is_valid()), place] = np.asarray(column.drop_null())
+    return values
+
+
+def _send_families(tables: Sequence[DatabaseTable], on: Callable, families: pa.RecordBatch) -> list[dict]:
     parent, *children = tables
-    parents = on(parent)
-    ids = parents.insert([family[parent.name] for family in families])
-    new = [(family, ids[key]) for family in families if (key := parents.key_of(family[parent.name])) in ids]
-    if parent.assigns_ids and None in ids.values():
-        raise RuntimeError(f"the database gives no ids to new rows of {parent.name}")
-    for child in children:
-        on(child).insert([family[child.name] | {child.key[0]: own_id} for family, own_id in new if family[child.name]])
-    return [{"offered": len(families), "written": len(new)}]
+    parent_rows = _parameters(parent, families[parent.name])
+    parents = on(parent).offer(parent_rows)
+    if not children and not parent.assigns_ids:
+        return [{"offered": len(families), "written": parents.insert_counted()}]
+
+    child_rows = [_parameters(child, families[child.name]) for child in children]
+
+    def offer_children(parent_ids: Sequence) -> list[_Statements]:
+        for child, rows in zip(children, child_rows):
+            rows[:, list(child.types).index(child.key[0])] = parent_ids
+        return [on(child).offer(rows) for child, rows in zip(children, child_rows)]
+
+    key_columns = [parent_rows[:, list(parent.types).index(name)] for name in parent.key]
+    keys = list(zip(*key_columns))
+    if parent.assigns_ids:
+        ids = parents.insert()
+        if None in ids.values():
+            raise RuntimeError(f"the database gives no ids to new rows of {parent.name}")
+        offers = offer_children(list(map(ids.get, keys)))
+    else:
+        offers = offer_children(key_columns[0])
+        ids = parents.insert()
+    is_new = np.array([key in ids for key in keys])
+    for child, offer in zip(children, offers):
+        offer.insert_counted(skipped=np.flatnonzero(~is_new | np.asarray(families[child.name].is_null())))
+    return [{"offered": len(families), "written": int(is_new.sum())}]
 
 
 def write_families(database: Database, tables: Sequence[DatabaseTable], families: DataFrame) -> tuple[int, int]:
@@ -146,11 +239,12 @@ def write_families(database: Database, tables: Sequence[DatabaseTable], families
     return offered or 0, written or 0
 
 
-def _send_list(table: DatabaseTable, id_shift: int, on: Callable, rows: list[dict]) -> list[dict]:
-    stored = on(table)
+def _send_list(table: DatabaseTable, id_shift: int, on: Callable, batch: pa.RecordBatch) -> list[dict]:
+    stored, rows = on(table), batch.to_pylist()
     keyed = [row for row in rows if None not in stored.key_of(row)]
     keyless = {row["row_key"]: row for row in rows if None in stored.key_of(row)}
-    due = keyed + [keyless[row_key] for row_key in on(SENT_ROWS).insert(list(keyless.values())).values()]
+    unsent = on(SENT_ROWS).offer([(row_key,) for row_key in keyless]).insert()
+    due = keyed + [keyless[row_key] for row_key in unsent.values()]
     if "id" not in table.types:
         return [{"offered": len(rows), "written": len(stored.insert_absent(due, table.key)), "moves": []}]
 
@@ -185,11 +279,11 @@ def write_list(database: Database, table: DatabaseTable, rows: DataFrame) -> tup
     return offered or 0, written or 0, outcomes.select(F.inline("moves")) if moved else None
 
 
-def _send_changes(table: DatabaseTable, on: Callable, changes: list[dict]) -> list[dict]:
+def _send_changes(table: DatabaseTable, on: Callable, batch: pa.RecordBatch) -> list[dict]:
     def typed(column: str, text: str | None) -> int | str | None:
         return int(text) if text is not None and table.types[column] == "bigint" else text
 
-    stored, outcomes = on(table), []
+    stored, changes, outcomes = on(table), batch.to_pylist(), []
     for column in dict.fromkeys(change["column_name"] for change in changes):
         own = {typed("id", change["id"]): change for change in changes if change["column_name"] == column}
         swaps = [(at, typed(column, one["old_value"]), typed(column, one["new_value"])) for at, one in own.items()]

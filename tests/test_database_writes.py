@@ -1,10 +1,14 @@
 """The work that writing asks of a database stays in proportion to the rows."""
 
+from datetime import UTC, datetime
+from pathlib import Path
+
 import pytest
+from pyspark.sql import functions as F
 
 from subferry.sources import outputs
-from subferry.sources.database import Database, create_tables
-from subferry.sources.database_writes import _Statements
+from subferry.sources.database import Database, DatabaseTable, create_tables
+from subferry.sources.database_writes import _Statements, write_families
 from subferry.sources.live import LIVE_TABLES
 from tests.test_go_live import execute
 
@@ -36,3 +40,41 @@ def test_a_list_without_an_index_stays_so_and_is_not_scanned_for_each_row(databa
         written = _Statements(database, connection.cursor(), table).insert_absent(offered, table.key)
     assert set(written) == {None, *(f"g{at}" for at in range(5000, 5100))}
     assert sum(steps) < 50 * 5000
+
+
+def commits_to(database: Database) -> int:
+    """SQLite counts them in the header of its file."""
+    return int.from_bytes(Path(database.address).read_bytes()[24:28])
+
+
+def test_a_large_write_takes_few_commits(spark, database):
+    table = DatabaseTable("numbers", {"id": "bigint"})
+    create_tables(database, [table])
+    rows = spark.range(100_000).select(F.struct("id").alias("numbers"))
+    assert write_families(database, [table], rows) == (100_000, 100_000)
+    assert execute(database, "SELECT count(*), max(id) FROM numbers") == [(100_000, 99_999)]
+    assert commits_to(database) < 25
+
+
+@pytest.mark.parametrize("module", ["sqlite3", "sqlite3.dbapi2"], ids=["staged", "direct"])
+def test_values_arrive_exactly_and_only_new_parents_get_their_children(spark, database, module):
+    parent = DatabaseTable("parent", {"id": "string", "amount": "bigint", "paid": "boolean", "at": "timestamp"})
+    child = DatabaseTable("child", {"id": "string", "note": "string"}, parent="parent")
+    create_tables(database, [parent, child])
+    execute(database, "INSERT INTO parent (id) VALUES ('b')")
+    parents = [
+        ("a", 2**62 + 1, True, datetime(1969, 12, 31, 23, 59, 59, 120, UTC)),
+        ("b", 1, True, None),
+        ("c", None, None, None),
+        ("d", -1, False, datetime(2300, 1, 5, tzinfo=UTC)),
+    ]
+    layout = "parent struct<id string, amount bigint, paid boolean, at timestamp>, child struct<id string, note string>"
+    families = spark.createDataFrame(zip(parents, [("a", "ñ"), ("b", "skipped"), None, ("d", None)]), layout)
+    assert write_families(Database(module, database.address, connections=1), [parent, child], families) == (4, 3)
+    assert execute(database, "SELECT * FROM parent ORDER BY id") == [
+        ("a", 2**62 + 1, 1, "1969-12-31T23:59:59.000120+00:00"),
+        ("b", None, None, None),
+        ("c", None, None, None),
+        ("d", -1, 0, "2300-01-05T00:00:00+00:00"),
+    ]
+    assert execute(database, "SELECT * FROM child ORDER BY id") == [("a", "ñ"), ("d", None)]
