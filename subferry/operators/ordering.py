@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from subferry.functions.numbers import or_zero
-from subferry.operators.sampling import SAMPLED_PER_SHARE, balance_sample
+from subferry.operators.sampling import SAMPLED_PER_SHARE, balance_sample, sorting_tasks
 
 # Slices are hashed to tasks, which evens out only if each task gets several.
 SLICES_PER_SHARE = 4
@@ -122,6 +122,9 @@ class SlicedWindow:
     distributed like those to come, usually the raw table, which is cheaper to scan than a frame
     derived from it. A poor likeness costs balance, never correctness. Null is a key like any other.
 
+    The number of tasks grows with the files behind ``like``, so what each holds does not. It is stated
+    outright, because adaptive execution goes by compressed sizes and would merge the tasks again.
+
     With ``drop_copies``, equal rows count once, without the further shuffle that ``distinct`` would take.
     """
 
@@ -132,7 +135,8 @@ class SlicedWindow:
         key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})" if keys else "0"
         self._position = F.struct(F.expr(key_hash).alias(_KEY_HASH), *order).alias(_POSITION)
 
-        sample = balance_sample(like.select(*keys, *order)).select(self._position)
+        self._tasks = sorting_tasks(like)
+        sample = balance_sample(like.select(*keys, *order), self._tasks).select(self._position)
         borders = _borders(sample)
         self._borders = [position for _, _, position in borders]
         self._borders_type = ArrayType(sample.schema[_POSITION].dataType)
@@ -148,7 +152,8 @@ class SlicedWindow:
             rows = heavy.union(rows.where(~self._is_heavy))
 
         group = self._keys if self._keys and not self._borders else [*self._keys, _SLICE]
-        placed = self.with_slice(rows).drop(_POSITION).repartition(*group)
+        sliced = self.with_slice(rows).drop(_POSITION)
+        placed = sliced.repartition(self._tasks, *group) if self._tasks else sliced.repartition(*group)
         if self._drop_copies:
             placed = placed.distinct()
         carried = dict.fromkeys(calculations, F.lit(None))

@@ -3,6 +3,8 @@
 They only decide how work is spread over tasks. No result depends on which rows were drawn.
 """
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ MAX_SHARES = 8192
 SAMPLED_PER_SHARE = 32
 # More than a row takes in a file, so that the size of the files gives too low a count of rows.
 _GENEROUS_ROW_BYTES = 256
+# Rows that are hashed and sorted take some tens of times the space that they have in a file.
+SCANNED_BYTES_PER_SORT = 8 * 1024**2
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -19,9 +23,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def share_count(spark: SparkSession) -> int:
-    """The number of shares that work is spread over."""
-    return min(shuffle_partitions(spark), MAX_SHARES)
+def share_count(spark: SparkSession, tasks: int | None = None) -> int:
+    """The number of shares that work is spread over, for so many ``tasks`` or else for the session's shuffles."""
+    return min(tasks or shuffle_partitions(spark), MAX_SHARES)
 
 
 def scanned_bytes(rows: DataFrame) -> list[int]:
@@ -31,14 +35,20 @@ def scanned_bytes(rows: DataFrame) -> list[int]:
     return [leaf.relation().sizeInBytes() for leaf in leaves if leaf.nodeName() == "LogicalRelation"]
 
 
+def sorting_tasks(rows: DataFrame) -> int | None:
+    """A number of tasks that grows with the files behind ``rows``; none if one task can sort all that they hold."""
+    needed = ceil(sum(scanned_bytes(rows)) / SCANNED_BYTES_PER_SORT)
+    return max(needed, shuffle_partitions(rows.sparkSession)) if needed > 1 else None
+
+
 def _fewest_rows(rows: DataFrame) -> int:
     """A low estimate of the number of rows, from the size of the files behind them; a count if there are none."""
     sizes = scanned_bytes(rows)
     return max(sizes) // _GENEROUS_ROW_BYTES if sizes else rows.count()
 
 
-def balance_sample(rows: DataFrame) -> DataFrame:
+def balance_sample(rows: DataFrame, tasks: int | None = None) -> DataFrame:
     """At most ``SAMPLED_PER_SHARE`` rows for each share, in one pass: too many are drawn, and then thinned out."""
-    wanted = share_count(rows.sparkSession) * SAMPLED_PER_SHARE
+    wanted = share_count(rows.sparkSession, tasks) * SAMPLED_PER_SHARE
     drawn = rows.sample(fraction=wanted / max(_fewest_rows(rows), wanted), seed=0)
     return drawn.orderBy(F.rand(seed=1)).limit(wanted)

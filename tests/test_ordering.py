@@ -8,7 +8,7 @@ from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from subferry.operators import ordering
+from subferry.operators import ordering, sampling
 from subferry.operators.numbering import assign_ids
 from subferry.operators.ordering import SlicedWindow
 from subferry.session import changed_settings
@@ -78,6 +78,17 @@ def test_heavy_keys_are_cut_into_small_slices(events):
     assert slices.agg(F.max("count")).first()[0] < events.count() / 10
 
 
+@pytest.mark.parametrize("size", [20_000, 100_000])
+def test_a_task_holds_no_more_rows_as_the_table_grows(spark, tmp_path, monkeypatch, size):
+    monkeypatch.setattr(sampling, "SCANNED_BYTES_PER_SORT", 8_000)
+    spark.range(size).coalesce(1).write.parquet(f"{tmp_path}/rows")
+    rows = spark.read.parquet(f"{tmp_path}/rows").withColumn("key", F.col("id") * (F.col("id") % 2))
+    numbered = SlicedWindow(rows, ["key"], ["id"], drop_copies=True).with_columns(rows, place=ordering.row_number())
+    placed = numbered.withColumn("task", F.spark_partition_id()).toPandas()
+    assert placed["task"].value_counts().max() < 8_000
+    assert dict(zip(placed["id"], placed["place"])) == {at: 1 if at % 2 else at // 2 + 1 for at in range(size)}
+
+
 def test_thousands_of_slices_keep_the_plan_small(spark):
     rows = spark.range(50_000)
     with changed_settings(spark, {"spark.sql.shuffle.partitions": "1000"}):
