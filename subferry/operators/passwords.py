@@ -4,11 +4,13 @@ Hashing is left to the ``bcrypt`` package or, where that is not installed, to th
 ``libcrypt``. Rows reach it in Arrow batches.
 """
 
+import base64
 import ctypes
 import secrets
 import string
 import sys
 from collections.abc import Callable
+from math import ceil
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -22,7 +24,9 @@ BCRYPT_COST = 6
 
 # Bcrypt reads this many bytes of a password, and writes its 128-bit salt in this alphabet.
 _PASSWORD_BYTES = 72
+_SALT_BYTES = 16
 _SALT_ALPHABET = "./" + string.ascii_uppercase + string.ascii_lowercase + string.digits
+_FROM_BASE64 = bytes.maketrans(f"{_SALT_ALPHABET[2:]}+/".encode(), _SALT_ALPHABET.encode())
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -49,16 +53,15 @@ def load_bcrypt() -> Callable[[bytes, bytes], bytes]:
 
 
 def _random_setting(cost: int) -> bytes:
-    # The last of the 22 characters carries only two bits.
-    salt = "".join(secrets.choice(_SALT_ALPHABET) for _ in range(21)) + secrets.choice(_SALT_ALPHABET[::16])
-    return f"$2a${cost:02d}${salt}".encode()
+    salt = base64.b64encode(secrets.token_bytes(_SALT_BYTES)).translate(_FROM_BASE64, b"=")
+    return f"$2a${cost:02d}$".encode() + salt
 
 
 def with_password_hash(rows: DataFrame, column: str, output: str, cost: int = BCRYPT_COST) -> DataFrame:
     """Add ``output``, a freshly salted hash of the non-null text in ``column``.
 
     The work is all computation on few bytes, so the rows are spread over a fixed number of tasks that
-    adaptive execution will not merge.
+    adaptive execution will not merge. It is a multiple of the cores, so that none idles during the last tasks.
     """
     if not 4 <= cost <= 31:
         raise ValueError("the bcrypt cost must be from 4 to 31")
@@ -68,5 +71,6 @@ def with_password_hash(rows: DataFrame, column: str, output: str, cost: int = BC
         bcrypt = load_bcrypt()
         return passwords.map(lambda password: bcrypt(password.encode(), _random_setting(cost)).decode())
 
-    spread = rows.repartition(shuffle_partitions(rows.sparkSession), column)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    spread = rows.repartition(cores * ceil(shuffle_partitions(rows.sparkSession) / cores), column)
     return spread.withColumn(output, hash_passwords.asNondeterministic()(column))

@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from subferry.operators.passwords import load_bcrypt
+from subferry.operators.passwords import load_bcrypt, with_password_hash
 from subferry.plans.access import BROKEN_ACCESS, login_access_repair
 from subferry.plans.logins import (
     initial_password_hashes,
@@ -12,6 +12,7 @@ from subferry.plans.logins import (
     migrate_then_provision,
     provision_web_users,
 )
+from subferry.session import changed_settings
 from subferry.sources.outputs import SUBSCRIPTION, USER, USER_ROLE, USER_SUBSCRIPTION
 from subferry.sources.target import Target
 from tests.support import as_dict, rows_of
@@ -91,6 +92,16 @@ def test_each_new_login_gets_a_hash_of_its_username_with_its_own_salt(spark, mak
         assert load_bcrypt()(username.encode(), hashed.encode()) == hashed.encode()
 
 
+def test_hashing_gives_every_core_equally_many_tasks(spark):
+    cores, rows = spark.sparkContext.defaultParallelism, spark.range(200).selectExpr("string(id) AS username")
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": str(cores + 1)}):
+        hashed = with_password_hash(rows, "username", "hash", cost=4)
+        assert hashed.rdd.getNumPartitions() == 2 * cores
+        hashes = {name.encode(): value.encode() for name, value in as_dict(hashed, "username", "hash").items()}
+    assert len({value[:29] for value in hashes.values()}) == 200
+    assert all(load_bcrypt()(name, value) == value for name, value in hashes.items())
+
+
 def test_logins_can_be_provisioned_with_initial_passwords(spark, make_source, target):
     logins = provision_web_users(spark, make_source(target_detail=[{"id": "7"}]), target, initial_passwords=True)
     assert as_dict(logins, "user_id", "needs_credential") == {1: False}
