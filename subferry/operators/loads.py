Stop rereading each batch to find repeats in stream_daily_billing

Symptom: Finding the documents that were already counted read every micro-batch five times and took most of the job's CPU.
Evidence: On 1.8 million printed rows in three batches there were 15 batch scans, 12 of them only to build a filter that skipped no stored row; the join then sorted on one struct that also held two derived columns.
Fix: Gather a batch's days in the pass that counts its keys, build no ranges over hashes, skip that pass while nothing is stored, and match documents on their time and texts alone.
Effect: at 1 GB of input CPU 974 -> 579 s, shuffle 2.60 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 4.09 -> 2.62 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 4223 -> 1918 s, shuffle 15.31 -> 12.57 GB, spill 0.00 -> 0.00 GB, read 24.57 -> 15.69 GB, longest task 27 -> 12 s, peak JVM execution memory of a task 570 -> 470 MB; with hot keys, at 1 GB of input CPU 1095 -> 519 s, shuffle 2.49 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 3.83 -> 2.46 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -2,10 +2,12 @@
 
 import operator
 from collections.abc import Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from subferry.operators.picking import first_per_key
 
@@ -30,7 +32,25 @@ def _any_of(tests: list[Column]) -> Column:
     return _any_of(tests[:middle]) | _any_of(tests[middle:])
 
 
-def _among_values(batch: DataFrame, key: str) -> Column:
+def _count_and_days(batch: DataFrame, key: str) -> Column:
+    """About how many values a key has. The calendar bounds those of a date, so they are gathered in the same pass."""
+    if batch.schema[key].dataType != DateType():
+        return F.struct(F.approx_count_distinct(key), F.lit(None))
+    days = F.collect_set(key)
+    return F.struct(F.size(days), F.when(F.size(days) <= MAX_LISTED_VALUES, days))
+
+
+def _runs(days: list[date]) -> list[tuple[date, date]]:
+    """The first and the last of each run of consecutive days."""
+    numbers = {day.toordinal() for day in days}
+    firsts = sorted(day for day in days if day.toordinal() - 1 not in numbers)
+    lasts = sorted(day for day in days if day.toordinal() + 1 not in numbers)
+    return list(zip(firsts, lasts))
+
+
+def _among_values(batch: DataFrame, key: str, days: list[date] | None) -> Column:
+    if days is not None:
+        return _any_of([F.col(key).between(first, last) for first, last in _runs(days)])
     values = [value for (value,) in batch.select(key).dropna().distinct().collect()]
     starts = range(0, len(values), _VALUES_PER_LIST)
     return _any_of([F.col(key).isin(values[start : start + _VALUES_PER_LIST]) for start in starts])
@@ -46,15 +66,19 @@ def _within_ranges(batch: DataFrame, key: str) -> Column:
     return _any_of([F.col(key).between(lowest, highest) for _, lowest, highest in ranges])
 
 
-def near_keys_of(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+def near_keys_of(stored: DataFrame, batch: DataFrame, keys: Sequence[str], hashes: Sequence[str] = ()) -> DataFrame:
     """``stored`` with a filter that the non-null keys of ``batch`` pass, and by which Parquet can skip pages.
 
     If ``stored`` is sorted by the keys, only the stretches that the batch falls into are read. So a run of new
-    account numbers that comes with a few old ones does not read the history between them.
+    account numbers that comes with a few old ones does not read the history between them. Keys that are ``hashes``
+    count only while their values can be listed, since ranges of them would skip next to nothing.
     """
-    counts = batch.agg(*map(F.approx_count_distinct, keys)).first()
-    for key, count in zip(keys, counts):
-        stored = stored.where(_within_ranges(batch, key) if count > MAX_LISTED_VALUES else _among_values(batch, key))
+    found = batch.agg(*(_count_and_days(batch, key) for key in keys)).first()
+    for key, (count, days) in zip(keys, found):
+        if count <= MAX_LISTED_VALUES:
+            stored = stored.where(_among_values(batch, key, days))
+        elif key not in hashes:
+            stored = stored.where(_within_ranges(batch, key))
     return stored
 
 

@@ -11,7 +11,7 @@ from subferry.plans.bills import PRINT_CONTENT, dated_bills_and_receipts
 from subferry.sources.inputs import LEGACY_PRINT
 from subferry.sources.scratch import materialize
 from subferry.sources.tables import Table
-from subferry.sources.target import Draft, Target
+from subferry.sources.target import Draft, Release, Target
 from subferry.streaming.feed import Feed
 
 DAILY_BILLING = Table(
@@ -25,17 +25,27 @@ COUNTED_DOCUMENTS = Table(
 )
 
 
-def _uncounted(arrived: DataFrame, counted: DataFrame) -> DataFrame:
+def _placed(documents: DataFrame) -> DataFrame:
+    """The content of documents, with the columns that the counted ones are sorted by."""
+    place = {"print_date": utc_date(F.col("printed_at")), "content_hash": F.xxhash64(*PRINT_CONTENT)}
+    return documents.select(*PRINT_CONTENT).withColumns(place)
+
+
+def _uncounted(arrived: DataFrame, release: Release) -> DataFrame:
     """Each arrived document that is not yet counted, once. The documents of other days are not read."""
-    # Within a struct, null equals null.
-    document = F.struct(*COUNTED_DOCUMENTS.columns).alias("document")
-    known = near_keys_of(counted, arrived, COUNTED_DOCUMENTS.sorted_by).select(document)
-    return absent_from(arrived.select(document).distinct(), known, ["document"]).select("document.*")
+    counted = release.read(COUNTED_DOCUMENTS)
+    if release.knows(COUNTED_DOCUMENTS):
+        counted = near_keys_of(counted, arrived, COUNTED_DOCUMENTS.sorted_by, hashes=["content_hash"])
+    # Within a struct, null equals null. The time is never null, and spares the sorts most comparisons of texts.
+    texts = F.struct(*(name for name in PRINT_CONTENT if name != "printed_at")).alias("texts")
+    once = arrived.select(*PRINT_CONTENT).distinct().select("printed_at", texts)
+    new = absent_from(once, counted.select("printed_at", texts), once.columns)
+    return _placed(new.select("printed_at", "texts.*"))
 
 
 def add_daily_totals(draft: Draft, arrived: DataFrame) -> None:
     """Add the documents that were not seen before to the totals of their days."""
-    new = materialize(_uncounted(arrived, draft.read(COUNTED_DOCUMENTS)))
+    new = materialize(_uncounted(arrived, draft))
     draft.append(COUNTED_DOCUMENTS, new)
     cents = F.col("cents")
     additions = new.withColumn("cents", money_cents(F.col("amount_due"))).select(
@@ -52,6 +62,4 @@ def total_arriving_documents(feed: Feed, target: Target) -> StreamingQuery:
     Files may arrive in any order. A late document counts on its own day, however late it is.
     """
     dated = dated_bills_and_receipts(feed.rows(target.spark, LEGACY_PRINT))
-    placed = {"print_date": utc_date(F.col("printed_at")), "content_hash": F.xxhash64(*PRINT_CONTENT)}
-    documents = dated.select(*PRINT_CONTENT).withColumns(placed)
-    return feed.publish(documents, target, "daily_billing", add_daily_totals)
+    return feed.publish(_placed(dated), target, "daily_billing", add_daily_totals)

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -9,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from subferry.operators.loads import MAX_LISTED_VALUES, touched_by
+from subferry.operators.loads import MAX_LISTED_VALUES, near_keys_of, touched_by
 from subferry.plans.logins import provisioned_logins
 from subferry.plans.wide_catalog import seeded_server_load
 from subferry.session import changed_settings
@@ -198,6 +199,36 @@ def test_daily_totals_count_reprints_once_and_late_rows_on_their_day(deliver):
     )
 
 
+def test_daily_totals_read_a_large_batch_twice_at_most(spark, deliver, tmp_path_factory):
+    size = 5 * MAX_LISTED_VALUES
+    for number, passes in enumerate((1, 2)):
+        batch = [printed(place, str(place), "BILL", day(number)) for place in range(size)]
+        run = partial(deliver, total_arriving_documents, LEGACY_PRINT, batch)
+        # The new documents are then read twice: to remember them, and to add them up.
+        assert rows_read_by(spark, tmp_path_factory.mktemp("log"), run) < (passes + 2.5) * size
+
+
+@pytest.mark.parametrize("others", [0, 2 * MAX_LISTED_VALUES])
+def test_daily_totals_tell_odd_documents_apart_in_batches_of_any_size(spark, deliver, others):
+    blank = printed(1, None, "BILL", day(0), None)
+    # The first three have one hash, since hashing passes over nulls.
+    odd = [blank | {name: "7"} for name in ("account_number", "account_name", "amount_due")]
+    odd += [blank, blank | {"account_number": ""}, blank | {"printed_at": None}, blank | {"doc_type": None}]
+    usual = [printed(number, "A", "RECEIPT", day(number + 1)) for number in range(others)]
+    with changed_settings(spark, UNUSUAL_SESSION):
+        for batch in (odd[::3] + usual, [], odd * 2 + usual, odd):
+            release = deliver(total_arriving_documents, LEGACY_PRINT, batch)
+    expected = [(row["printed_at"].date(), "RECEIPT", 1, 0, 1000) for row in usual]
+    assert rows_of(release.read(DAILY_BILLING)) == Counter([(day(0).date(), "BILL", 5, 4, 700), *expected])
+
+
+@pytest.mark.parametrize("days", [(), (2, 3, 4, 7, 9, 10)])
+def test_only_the_days_of_a_batch_are_near_it(spark, days):
+    stored = spark.range(12).selectExpr("id", "date_from_unix_date(nullif(int(id), 0)) AS day")
+    near = near_keys_of(stored, stored.where(stored.id.isin(0, *days)), ["day"])
+    assert rows_of(near, "id") == Counter((number,) for number in days)
+
+
 def test_receipts_answer_bills_whenever_they_arrive(spark, deliver, target):
     early = [printed(1, "A", "RECEIPT", day(40)), printed(2, "B", "BILL", day(0)), printed(3, "B", "BILL", day(340))]
     later = [printed(4, "A", "BILL", day(10)), printed(5, "A", "BILL", day(9.9999)), printed(6, "B", "RECEIPT", day(0))]
