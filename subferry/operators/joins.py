@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from math import ceil
 
@@ -13,6 +13,7 @@ from pyspark.sql.types import StringType
 
 from subferry.functions.numbers import or_zero
 from subferry.operators.sampling import SAMPLED_PER_SHARE, balance_sample, share_count
+from subferry.sources.scratch import materialize
 
 # What a field takes in a broadcast table beyond its text, counted generously.
 _BYTES_PER_FIELD = 16
@@ -74,6 +75,18 @@ class SaltedJoin:
         return marked.select(*side.columns, salt.alias("_salt"))
 
 
+def shared_likeness(rows: DataFrame, table_sizes: Mapping[str, int]) -> DataFrame:
+    """The ``like`` for several lookups from ``rows``, given the key of each and the number of rows in its table.
+
+    Each lookup that cannot broadcast scans it for heavy keys. If several will, one stored sample serves them all.
+    """
+    # A lookup table has a key and a value at least.
+    most_rows = _broadcast_limit(rows.sparkSession) // (2 * _BYTES_PER_FIELD)
+    if sum(size > most_rows for size in table_sizes.values()) < 2:
+        return rows
+    return materialize(balance_sample(rows.select(*table_sizes)))
+
+
 def prepared_lookup(
     like: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str, how: str = "left"
 ) -> Callable[[DataFrame], DataFrame]:

@@ -3,10 +3,10 @@
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from subferry.operators.joins import lookup_join
+from subferry.operators.joins import lookup_join, shared_likeness
 from subferry.plans.go_live import publish_to_database
 from subferry.plans.wide import add_wide_migration
 from subferry.session import side_by_side
@@ -43,15 +43,17 @@ def live_wide_subscriptions(spark: SparkSession, database: Database) -> DataFram
     A dangling reference shows nulls. ``list_rows`` is the size of the three lists together.
     """
 
-    def fetch(table: Table) -> DataFrame:
-        return materialize(read_live(spark, database, table, *_SHOWN[table]).toDF(*_SHOWN[table].values()))
+    def fetch(table: Table) -> tuple[DataFrame, int]:
+        shown, size = read_live(spark, database, table, *_SHOWN[table]).toDF(*_SHOWN[table].values()), Observation()
+        return materialize(shown.observe(size, F.count("*").alias("rows"))), size.get["rows"]
 
-    subscriptions, *lists = side_by_side(spark, *(partial(fetch, table) for table in _SHOWN))
-    rows = subscriptions
-    for listed in lists:
+    (rows, _), *lists = side_by_side(spark, *(partial(fetch, table) for table in _SHOWN))
+    sizes = {listed.columns[0]: size for listed, size in lists}
+    like = shared_likeness(rows, sizes)
+    for listed, _ in lists:
         reference = listed.columns[0]
-        rows = lookup_join(rows, listed, [reference], "id", like=subscriptions).drop(reference)
-    return rows.withColumn("list_rows", F.lit(sum(listed.count() for listed in lists)).cast("bigint"))
+        rows = lookup_join(rows, listed, [reference], "id", like=like).drop(reference)
+    return rows.withColumn("list_rows", F.lit(sum(sizes.values())).cast("bigint"))
 
 
 def migrate_wide_database(

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from subferry.functions.dates import instant
+from subferry.functions.numbers import or_zero
 from subferry.sources.outputs import LOAD_SUMMARY
 from subferry.sources.tables import Table
 
@@ -21,6 +22,17 @@ def counted_in_passing(source: DataFrame, counts: Observation, filtered: Column,
     return source.observe(counts, F.count("*").alias("rows_read"), *set_aside)
 
 
+def _per_change(updated: Column | bool) -> dict[str, Column]:
+    is_new = ~F.lit(updated)
+    return {"inserted": is_new, "updated": F.lit(updated), "rows_of_new_keys": F.when(is_new, F.col("row_count"))}
+
+
+def changes_counted_in_passing(changes: DataFrame, counts: Observation, updated: Column | bool = False) -> DataFrame:
+    """``changes``, such that the job that writes them also fills in the ``change_counts`` of a ``Load``."""
+    sums = (or_zero(F.sum(amount.cast("bigint"))).alias(name) for name, amount in _per_change(updated).items())
+    return changes.observe(counts, *sums)
+
+
 @dataclass(frozen=True)
 class Load:
     """What loading one extract does to one table. All frames are lazy.
@@ -28,7 +40,8 @@ class Load:
     ``stored`` is the table before the load. ``changes`` are the rows to store, each with the
     ``row_count`` of the accepted source rows that have its key. ``filtered`` and ``rejected`` are
     conditions on the source rows; ``updated`` and ``planless`` are conditions on the changes.
-    With ``counts`` from another pass over the source, the summary makes no pass of its own.
+    With ``counts`` from another pass over the source, the summary makes no pass of its own. So it is
+    with ``rows_before`` for ``stored``, and with ``change_counts``, which leave out ``planless``, for ``changes``.
     """
 
     table: Table
@@ -40,6 +53,8 @@ class Load:
     updated: Column | bool = False
     planless: Column | None = None
     counts: Observation | None = None
+    rows_before: int | None = None
+    change_counts: Observation | None = None
 
     def tallies(self) -> list[DataFrame]:
         """Narrow frames whose columns add up to the load's counts. The first lets an empty load show."""
@@ -48,20 +63,15 @@ class Load:
             numbers = (F.lit(amount).cast("bigint").alias(name) for name, amount in amounts.items())
             return rows.select(F.lit(self.table.name).alias("target"), *numbers)
 
-        is_new = ~F.lit(self.updated)
         one_row = self.source.sparkSession.range(1, numPartitions=1)
         per_row = {"rows_read": 1, "filtered": self.filtered, "rejected": self.rejected}
+        per_change = {**_per_change(self.updated), "default_plans": self.planless}
+        size = self.rows_before
         return [
             tally(one_row, default_plans=None if self.planless is None else 0),
             tally(one_row, **self.counts.get) if self.counts else tally(self.source, **per_row),
-            tally(self.stored, rows_before=1),
-            tally(
-                self.changes,
-                inserted=is_new,
-                updated=self.updated,
-                rows_of_new_keys=F.when(is_new, F.col("row_count")),
-                default_plans=self.planless,
-            ),
+            tally(self.stored, rows_before=1) if size is None else tally(one_row, rows_before=size),
+            tally(one_row, **self.change_counts.get) if self.change_counts else tally(self.changes, **per_change),
         ]
 
 

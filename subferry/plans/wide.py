@@ -5,6 +5,7 @@ contact data unchecked and stores the sign-up date parsed.
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import datetime
 from functools import reduce
 
@@ -15,14 +16,14 @@ from subferry.defaults import RUN_TIME
 from subferry.functions.contacts import storable
 from subferry.functions.dates import instant, parse_date, utc_date
 from subferry.functions.text import differing_fields
-from subferry.operators.joins import prepared_lookup
+from subferry.operators.joins import prepared_lookup, shared_likeness
 from subferry.operators.loads import absent_from, near_keys_of, touched_by
 from subferry.operators.picking import last_per_key
 from subferry.operators.rejects import accepted_rows, breaks_any
 from subferry.plans.clients import DEFAULT_CODE_ID, DEFAULT_PLAN_ID, detail_rows, with_children
 from subferry.plans.lookups import CodeLists, plan_lookup
 from subferry.plans.screening import quarantined_clients, wide_client_rules
-from subferry.plans.summary import Load, counted_in_passing, summarize
+from subferry.plans.summary import Load, changes_counted_in_passing, counted_in_passing, summarize
 from subferry.plans.wide_catalog import (
     GROUPING_LIST,
     SERVER_LIST,
@@ -32,6 +33,7 @@ from subferry.plans.wide_catalog import (
     add_wide_groupings,
     add_wide_plans,
     add_wide_servers,
+    list_states,
 )
 from subferry.session import side_by_side
 from subferry.sources import outputs
@@ -68,14 +70,14 @@ def _with_copies(clients: DataFrame) -> DataFrame:
     return clients.withColumns({copy: F.col(original) for copy, original in COPIED_FROM.items()})
 
 
-def _with_catalog_ids(winners: DataFrame, release: Release, is_batch: bool) -> DataFrame:
+def _with_catalog_ids(winners: DataFrame, release: Release, like: DataFrame, is_batch: bool) -> DataFrame:
     """The smallest matching id of each list, else its default. Without the list, a row keeps the id that it has."""
 
     def by_name(listed: WideList, column: str) -> Callable[[DataFrame], DataFrame]:
         named = release.read(listed.table).select(*listed.key, "id").toDF(column, "id")
         if is_batch and release.knows(listed.table):
             named = near_keys_of(named, winners, [column])
-        return prepared_lookup(winners, named.groupBy(column).agg(F.min("id").alias(listed.reference)), [column], "id")
+        return prepared_lookup(like, named.groupBy(column).agg(F.min("id").alias(listed.reference)), [column], "id")
 
     lookups = side_by_side(
         winners.sparkSession,
@@ -113,13 +115,15 @@ def _winning_rows(draft: Draft, clients: DataFrame, continued: bool = False) ->
     kept = stored.select("id", F.struct("cpnum_2", "source_ord", *references).alias("stored"))
     narrow = _accepted(clients).select("id", "source_ord", "profile", "server_location", "group_name")
     last = last_per_key(narrow, ["id"], "source_ord")
+    is_update, changed = F.col("stored").isNotNull(), None
     if continued:
         is_newer = F.coalesce(F.col("source_ord") > F.col("stored.source_ord"), F.lit(True))
         winners = materialize(last.join(touched_by(kept, narrow, ["id"]), "id", "left").where(is_newer))
     else:
-        winners = materialize(last.join(kept, "id", "left"))
+        changed = Observation()
+        winners = materialize(changes_counted_in_passing(last.join(kept, "id", "left"), changed, is_update))
     draft.finish_writing(outputs.WIDE_CLIENT_REJECTS)
-    return Load(WIDE_SUBSCRIPTION, clients, stored, winners, updated=F.col("stored").isNotNull(), counts=counts)
+    return Load(WIDE_SUBSCRIPTION, clients, stored, winners, updated=is_update, counts=counts, change_counts=changed)
 
 
 def upsert_wide_batch(draft: Draft, clients: DataFrame, run_time: datetime) -> None:
@@ -127,7 +131,8 @@ def upsert_wide_batch(draft: Draft, clients: DataFrame, run_time: datetime) -> N
 
     A row replaces only a row from a lower ``ord``, so batches may come in any order.
     """
-    winners = _with_catalog_ids(_winning_rows(draft, clients, continued=True).changes, draft, is_batch=True)
+    winners = _winning_rows(draft, clients, continued=True).changes
+    winners = _with_catalog_ids(winners, draft, like=winners, is_batch=True)
     draft.upsert(WIDE_SUBSCRIPTION, _wide_rows(_accepted(clients), winners, draft, run_time))
 
 
@@ -135,14 +140,19 @@ def add_wide_migration(draft: Draft, source: str, run_time: datetime) -> None:
     """Load the three lists and upsert each account's last accepted row, keeping the stored ``cpnum_2``."""
     spark, extracts = draft.target.spark, (LEGACY_PLAN, LEGACY_GROUP, LEGACY_SERVER, LEGACY_CLIENT)
     plans, groups, servers, clients = read_tables(spark, source, *extracts)
+    plan_state, grouping_state, server_state = list_states(draft, *WIDE_LISTS)
     *lists, load = side_by_side(
         spark,
-        lambda: add_wide_plans(draft, plans),
-        lambda: add_wide_groupings(draft, groups),
-        lambda: add_wide_servers(draft, servers),
-        lambda: _winning_rows(draft, clients),
+        lambda: add_wide_plans(draft, plans, plan_state),
+        lambda: add_wide_groupings(draft, groups, grouping_state),
+        lambda: add_wide_servers(draft, servers, server_state),
+        lambda: replace(_winning_rows(draft, clients), rows_before=plan_state.wide_rows),
     )
-    rows = _wide_rows(_accepted(clients), _with_catalog_ids(load.changes, draft, is_batch=False), draft, run_time)
+    # A failed write must raise here, since its counts would never come.
+    draft.finish_writing()
+    _, grouping_rows, server_rows = (added.rows_before + added.change_counts.get["inserted"] for added in lists)
+    like = shared_likeness(load.changes, {"group_name": grouping_rows, "server_location": server_rows})
+    rows = _wide_rows(_accepted(clients), _with_catalog_ids(load.changes, draft, like, is_batch=False), draft, run_time)
     # A whole extract overwrites most rows, so readers are better served by a new version than by a patch.
     draft.replace(WIDE_SUBSCRIPTION, absent_from(load.stored, load.changes, ["id"]).unionByName(rows))
     draft.replace(outputs.WIDE_LOAD_SUMMARY, summarize([*lists, load], run_time))

@@ -4,11 +4,13 @@ Each table has an ``UNKNOWN`` row, normally id 1, that failed lookups point to.
 with running ids, and a skipped row leaves a gap.
 """
 
+import operator
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from subferry.operators.loads import rows_to_insert
@@ -16,7 +18,7 @@ from subferry.operators.numbering import assign_ids
 from subferry.operators.rejects import accepted_rows, breaks_any
 from subferry.plans.catalog import parsed_plans
 from subferry.plans.screening import quarantined_plans, wide_plan_rules
-from subferry.plans.summary import Load
+from subferry.plans.summary import Load, changes_counted_in_passing
 from subferry.sources.inputs import LEGACY_GROUP, LEGACY_PLAN, LEGACY_SERVER
 from subferry.sources.outputs import (
     PLAN_KEY,
@@ -46,6 +48,21 @@ UNKNOWN_GROUPING = {"name": UNKNOWN}
 UNKNOWN_SERVER = dict.fromkeys(("location", "host_addr", "port", "username", "password"), UNKNOWN)
 
 
+@dataclass(frozen=True)
+class ListState:
+    """A list before a load; by default one that does not exist yet.
+
+    ``last_id`` is the highest id that is stored or referred to, and ``is_taken`` tells whether a row has
+    ``UNKNOWN_ID``. ``wide_rows`` is the size of the wide table, if that was searched for references.
+    """
+
+    size: int = 0
+    last_id: int = UNKNOWN_ID
+    is_taken: bool = False
+    default_id: int | None = None
+    wide_rows: int | None = None
+
+
 @dataclass(frozen=True)
 class WideList:
     """A list with its natural ``key``, its ``default_row``, and the wide table's ``reference`` to it."""
@@ -55,38 +72,37 @@ class WideList:
     default_row: Mapping[str, object]
     reference: str
 
+    def is_default(self) -> Column:
+        """Whether a row has the default row's key."""
+        return reduce(operator.and_, (F.col(column) == self.default_row[column] for column in self.key))
+
     def default_id(self, release: Release) -> int | None:
         """The smallest id that has the default row's key. A load notes it, so that lookups need not search."""
         if f"default_{self.reference}" in release.progress:
             return release.progress[f"default_{self.reference}"]
-        rows = release.read(self.table)
-        for column in self.key:
-            rows = rows.where(F.col(column) == self.default_row[column])
-        return rows.agg(F.min("id")).first()[0]
+        return release.read(self.table).where(self.is_default()).agg(F.min("id")).first()[0]
 
-    def add(self, draft: Draft, batch: DataFrame) -> Load:
+    def add(self, draft: Draft, batch: DataFrame, state: ListState | None = None) -> Load:
         """Add the default row if it is absent, and then the new rows of ``batch``.
 
         A list that exists already gives ids above all that are stored or referred to, so that no
         dangling reference comes to mean a new row.
         """
-        stored, default_id, last_id, is_taken = draft.read(self.table), None, UNKNOWN_ID, False
-        if draft.knows(self.table):
-            referred = draft.read(WIDE_SUBSCRIPTION).select(self.reference, F.lit(False))
-            used = stored.select("id", (F.col("id") == UNKNOWN_ID).alias("is_first")).union(referred)
-            last_id, is_taken = used.agg(F.greatest(F.max("id"), F.lit(last_id)), F.bool_or("is_first")).first()
-            default_id = self.default_id(draft)
+        state = state or list_states(draft, self)[0]
+        stored, default_id, size = draft.read(self.table), state.default_id, state.size
         seeds = stored.limit(0)
         if default_id is None:
-            default_id = last_id + 1 if is_taken else UNKNOWN_ID
+            default_id = state.last_id + 1 if state.is_taken else UNKNOWN_ID
             seed = pa.Table.from_pylist([{"id": default_id, **self.default_row}])
             seeds = self.table.conform(batch.sparkSession.createDataFrame(seed))
+            size += 1
         draft.progress[f"default_{self.reference}"] = default_id
 
-        stored = stored.union(seeds)
-        inserted = rows_to_insert(assign_ids(batch, after=max(last_id, default_id)), stored, self.key)
-        draft.append(self.table, seeds.union(self.table.conform(inserted)).withColumn("release", F.lit(draft.number)))
-        return Load(self.table, batch, stored, inserted)
+        stored, counts = stored.union(seeds), Observation()
+        inserted = rows_to_insert(assign_ids(batch, after=max(state.last_id, default_id)), stored, self.key)
+        added = seeds.union(self.table.conform(changes_counted_in_passing(inserted, counts)))
+        draft.append(self.table, added.withColumn("release", F.lit(draft.number)))
+        return Load(self.table, batch, stored, inserted, rows_before=size, change_counts=counts)
 
 
 PLAN_LIST = WideList(WIDE_PLAN, PLAN_KEY, UNKNOWN_PLAN, "plan_id")
@@ -95,22 +111,44 @@ SERVER_LIST = WideList(WIDE_SERVER, ("location",), UNKNOWN_SERVER, "server_id")
 WIDE_LISTS = (PLAN_LIST, GROUPING_LIST, SERVER_LIST)
 
 
-def add_wide_plans(draft: Draft, plans: DataFrame) -> Load:
+def list_states(release: Release, *lists: WideList) -> list[ListState]:
+    """The state of each list, from one scan of it and one scan of the wide table that serves them all."""
+    states = {listed.reference: ListState() for listed in lists}
+    if known := [listed for listed in lists if release.knows(listed.table)]:
+        highest = (F.max(listed.reference).alias(listed.reference) for listed in known)
+        referred = release.read(WIDE_SUBSCRIPTION).agg(F.count("*").alias("wide_rows"), *highest)
+        used = referred.unpivot("wide_rows", None, "list", "id")
+        for listed in known:
+            marks = F.lit(listed.reference).alias("list"), listed.is_default().alias("is_default")
+            used = used.unionByName(release.read(listed.table).select("id", *marks), allowMissingColumns=True)
+        is_stored = F.col("wide_rows").isNull()
+        state = F.struct(
+            F.count_if(is_stored).alias("size"),
+            F.greatest(F.max("id"), F.lit(UNKNOWN_ID)).alias("last_id"),
+            F.bool_or(is_stored & F.col("id").eqNullSafe(UNKNOWN_ID)).alias("is_taken"),
+            F.min(F.when(F.col("is_default"), F.col("id"))).alias("default_id"),
+            F.max("wide_rows").alias("wide_rows"),
+        )
+        states |= {name: ListState(**found.asDict()) for name, found in used.groupBy("list").agg(state).collect()}
+    return list(states.values())
+
+
+def add_wide_plans(draft: Draft, plans: DataFrame, state: ListState | None = None) -> Load:
     """Add the default plan and the new plans, described and tagged by their name, which may be null."""
     draft.replace(WIDE_PLAN_REJECTS, quarantined_plans(plans, wide_plan_rules()))
     batch = parsed_plans(accepted_rows(plans, wide_plan_rules()))
     batch = batch.withColumns({"description": F.col("name"), "tag": F.col("name")})
-    return replace(PLAN_LIST.add(draft, batch), source=plans, rejected=breaks_any(wide_plan_rules()))
+    return replace(PLAN_LIST.add(draft, batch, state), source=plans, rejected=breaks_any(wide_plan_rules()))
 
 
-def add_wide_groupings(draft: Draft, groups: DataFrame) -> Load:
+def add_wide_groupings(draft: Draft, groups: DataFrame, state: ListState | None = None) -> Load:
     """Add the default grouping and the new group names."""
-    return GROUPING_LIST.add(draft, groups.select("ord", "name"))
+    return GROUPING_LIST.add(draft, groups.select("ord", "name"), state)
 
 
-def add_wide_servers(draft: Draft, servers: DataFrame) -> Load:
+def add_wide_servers(draft: Draft, servers: DataFrame, state: ListState | None = None) -> Load:
     """Add the default server and the new locations."""
-    return SERVER_LIST.add(draft, servers.withColumnRenamed("address", "host_addr"))
+    return SERVER_LIST.add(draft, servers.withColumnRenamed("address", "host_addr"), state)
 
 
 def seeded_plan_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

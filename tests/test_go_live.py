@@ -21,7 +21,7 @@ from subferry.sources.live import LIVE_TABLES, snapshot_database
 from subferry.sources.tables import read_table
 from subferry.sources.target import published_table
 from tests.odd_tables import odd_tables
-from tests.support import UNUSUAL_SESSION, as_dict, client, rows_of, write_source, write_table
+from tests.support import UNUSUAL_SESSION, as_dict, client, rows_of, rows_read_by, write_source, write_table
 
 ACCOUNTS = 2500
 LISTED = {"profile": "Home", "server_location": "EAST", "group_name": "Route"}
@@ -149,6 +149,37 @@ def test_the_wide_migration_works_on_the_tables_that_a_database_has(spark, make_
     assert as_dict(quarantined, "ord", "reasons") == {3: "null_account_number"}
 
 
+def test_a_wide_rerun_makes_few_passes_over_the_accounts(spark, make_source, database, tmp_path):
+    accounts = 4 * ACCOUNTS
+    source = make_source(legacy_client=[client(number, str(number), **LISTED) for number in range(accounts)], **LISTS)
+    stored = ", ".join(f"('{number}')" for number in range(accounts))
+    execute(database, f"INSERT INTO wide_subscription (id) VALUES {stored}")
+    with changed_settings(spark, UNUSUAL_SESSION):
+        assert rows_read_by(spark, tmp_path, lambda: migrate_wide_database(spark, source, database)) < 14 * accounts
+
+
+def test_the_wide_summary_accounts_for_null_and_repeated_keys(spark, make_source, empty_source, database, target):
+    def summary(source: str) -> dict[str, tuple]:
+        migrate_wide_database(spark, source, database, target)
+        counts = "rows_read", "rejected", "inserted", "updated", "skipped_existing", "skipped_repeat", "rows_after"
+        rows = rows_of(published_table(spark, target, "wide_load_summary"), "target", *counts)
+        return {row[0]: row[1:] for row in rows}
+
+    assert list(summary(empty_source).values()).count((0, 0, 0, 0, 0, 0, 1)) == 3
+    execute(database, "INSERT INTO wide_grouping VALUES (NULL, 'Route'), (7, 'Route'), (8, NULL)")
+    execute(database, "INSERT INTO wide_subscription (id, server_id) VALUES ('A', NULL), ('C', 40), (NULL, NULL)")
+    clients = [client(number, account) for number, account in enumerate(["A", "A", "B", "B", "", None])]
+    groups = [{"ord": number, "name": name} for number, name in enumerate(["Route", "New", "New", None, ""])]
+    assert summary(make_source(**LISTS | {"legacy_client": clients, "legacy_group": groups})) == {
+        "wide_plan": (1, 0, 1, 0, 0, 0, 2),
+        "wide_grouping": (5, 0, 3, 0, 1, 1, 7),
+        "wide_server": (3, 0, 3, 0, 0, 0, 4),
+        "wide_subscription": (6, 1, 2, 1, 1, 1, 5),
+    }
+    assert execute(database, "SELECT id FROM wide_server ORDER BY id") == [(1,), (41,), (42,), (43,)]
+    assert execute(database, "SELECT id FROM wide_grouping WHERE name = 'New'") == [(10,)]
+
+
 def test_repairs_reach_live_rows_but_never_overwrite_an_edit(spark, make_source, database, target):
     execute(database, "ALTER TABLE subscriber_detail RENAME TO detail")
     database = replace(database, names={"subscriber_detail": "detail"})

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from subferry.operators.joins import SaltedJoin, fits_broadcast, lookup_join
+from subferry.operators.joins import SaltedJoin, fits_broadcast, lookup_join, shared_likeness
 from subferry.operators.loads import overlay, rows_to_insert
 from subferry.operators.totals import rolled_up
 from subferry.session import changed_settings
@@ -43,6 +43,17 @@ def test_only_a_table_measured_to_be_small_is_broadcast(spark, rows, table, thre
         assert ("_salt" not in plan_of(lookup_join(rows, table, ["key"], "id"))) == fits
 
 
+def test_lookups_in_large_tables_share_a_sample_that_shows_the_heavy_keys(spark, rows, table):
+    assert shared_likeness(rows, {"key": 10**9, "id": 600}) is rows
+    with changed_settings(spark, NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
+        like = shared_likeness(rows, {"key": 600, "id": 600})
+        assert like.count() < rows.count() / 10
+        joined = lookup_join(rows, table, ["key"], "id", like=like)
+        assert rows_of(joined) == rows_of(rows.join(table, "key", "left"))
+        tasks = Counter(key for key, _ in rows_of(joined.withColumn("task", F.spark_partition_id()), "key", "task"))
+    assert min(tasks[7], tasks[None]) > 2
+
+
 def test_the_first_row_of_a_new_key_and_every_keyless_row_is_inserted(spark):
     batch = spark.createDataFrame([(1, None), (2, None), (3, "a"), (5, "b"), (4, "b")], "ord bigint, name string")
     stored = spark.createDataFrame([("a",), ("a",), (None,)], "name string")
