@@ -72,5 +72,6 @@ def with_password_hash(rows: DataFrame, column: str, output: str, cost: int = BC
         return passwords.map(lambda password: bcrypt(password.encode(), _random_setting(cost)).decode())
 
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    spread = rows.repartition(cores * ceil(shuffle_partitions(rows.sparkSession) / cores), column)
+    # Spark would skip a shuffle by the column itself after a join on it, and then merge that join's small tasks.
+    spread = rows.repartition(cores * ceil(shuffle_partitions(rows.sparkSession) / cores), F.xxhash64(column))
     return spread.withColumn(output, hash_passwords.asNondeterministic()(column))

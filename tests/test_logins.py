@@ -15,7 +15,7 @@ from subferry.plans.logins import (
 from subferry.session import changed_settings
 from subferry.sources.outputs import SUBSCRIPTION, USER, USER_ROLE, USER_SUBSCRIPTION
 from subferry.sources.target import Target
-from tests.support import as_dict, rows_of
+from tests.support import NO_BROADCAST, as_dict, rows_of
 
 
 @pytest.mark.parametrize("job", [provision_web_users, migrate_then_provision])
@@ -102,6 +102,20 @@ def test_hashing_gives_every_core_equally_many_tasks(spark):
     assert all(load_bcrypt()(name, value) == value for name, value in hashes.items())
 
 
+def test_hashing_stays_spread_after_a_shuffled_join(spark, make_source):
+    cores = spark.sparkContext.defaultParallelism
+    usernames = [*map(str, range(40 * cores)), "", "twice", "twice"]
+    source = make_source(
+        target_detail=[{"id": username} for username in (*usernames, "known")],
+        target_user=[{"id": 1, "username": "known"}, {"id": 2, "username": None}],
+    )
+    with changed_settings(spark, NO_BROADCAST | {"spark.sql.shuffle.partitions": str(2 * cores)}):
+        result = initial_password_hashes(spark, source, cost=4)
+    assert rows_of(result, "username") == Counter((username,) for username in usernames)
+    assert len(rows_of(result, "password_hash")) == len(usernames)
+    assert len(result.inputFiles()) == 2 * cores
+
+
 def test_logins_can_be_provisioned_with_initial_passwords(spark, make_source, target):
     logins = provision_web_users(spark, make_source(target_detail=[{"id": "7"}]), target, initial_passwords=True)
     assert as_dict(logins, "user_id", "needs_credential") == {1: False}
